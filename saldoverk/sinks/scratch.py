@@ -1,0 +1,62 @@
+"""Intermediate results on shared storage, where losing an executor does not lose them."""
+
+import tempfile
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+from saldoverk.sinks.filesystem import locate
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    """The application's own folder under `spark.checkpoint.dir`."""
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if configured is None and context.master.partition("[")[0] != "local":
+            raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach")
+        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="saldoverk-"))
+    return context.getCheckpointDir()
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """Make a folder that lasts until the application ends."""
+    folder = f"{_shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    files, path = locate(spark, folder)
+    files.mkdirs(path)
+    files.deleteOnExit(path)
+    return folder
+
+
+@contextmanager
+def short_lived_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """Make a folder that lasts for one block, so that a stream does not pile up scratch data."""
+    folder = new_folder(spark, purpose)
+    try:
+        yield folder
+    finally:
+        files, path = locate(spark, folder)
+        files.delete(path, True)
+
+
+def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write a new Parquet table and return it as read from there."""
+    rows.write.partitionBy(*partition_by).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def stored(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Compute rows once as a table: its readers prune columns, and the planner knows its true size.
+
+    Also worth doing for totals that are joined back on their own grouping keys. Spark splits the hot
+    key of a join between two tables, but not of a join that reads straight from an aggregate.
+    """
+    return write_table(rows, f"{new_folder(rows.sparkSession, 'table')}/rows", partition_by)
+
+
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Compute rows once as a checkpoint, which is cheaper than a table for rows that are read whole."""
+    _shared_folder(rows.sparkSession)
+    return rows.checkpoint()
