@@ -42,9 +42,10 @@ def imbalanced(register: DataFrame, tolerance: Decimal = TOLERANCE) -> DataFrame
     return register.withColumn("balance", F.expr("debit + credit")).where(is_imbalanced("balance", tolerance))
 
 
-def journal_order(ledger: DataFrame) -> DataFrame:
-    """Add `journal_no`, a ledger row's place in its book's journal."""
-    return running(ledger, ["book_id"], [*VOUCHER_ORDER, *LINE_ORDER], journal_no=row_number())
+def journal_order(postings: DataFrame) -> DataFrame:
+    """The keys that the journal is sorted by, with `journal_no`, each posting's place in it."""
+    order = [*VOUCHER_ORDER, "code", "split_guid"]
+    return running(postings.select("book_id", *order), ["book_id"], order, journal_no=row_number())
 
 
 def voucher_lines(ledger: DataFrame) -> DataFrame:

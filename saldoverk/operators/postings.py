@@ -107,9 +107,14 @@ def is_posting() -> Column:
     return F.expr("code IS NOT NULL AND post_date IS NOT NULL AND value IS NOT NULL")
 
 
+def coded_rows(joined: DataFrame) -> DataFrame:
+    """The joined rows with an account code. The siblings of a dropped split stay, unbalancing their voucher."""
+    return joined.where("code IS NOT NULL").drop("has_account", "raw_code")
+
+
 def valid_rows(joined: DataFrame) -> DataFrame:
-    """The joined rows that are postings. The siblings of a dropped split stay, unbalancing their voucher."""
-    return joined.where(is_posting()).drop("has_account", "raw_code")
+    """The joined rows that are postings: coded, and with a valid date and value."""
+    return coded_rows(joined).where(is_posting())
 
 
 def rejection_reason() -> Column:
