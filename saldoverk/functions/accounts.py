@@ -7,7 +7,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from saldoverk.functions.columns import ColumnOrName, as_column
-from saldoverk.functions.text import strip_newlines
+from saldoverk.functions.text import extract_integer, strip_newlines
 
 # Assets lie below the first of these codes, and the whole balance sheet below the second.
 FIRST_LIABILITY_CODE = 2000
@@ -27,8 +27,7 @@ VAT_CODES = (1650, 2611, 2612, 2614, 2641, 2645, 2650)
 
 def account_code(text: ColumnOrName) -> Column:
     """The number in a hand-typed code, or null: ' 1930 ', '01930' and '1930.7' all give 1930."""
-    whole_part = F.regexp_extract(strip_newlines(text), r"^ *([+-]?[0-9]{1,9})(?:\.[0-9]*)? *\z", 1)
-    return whole_part.try_cast("int")
+    return extract_integer(strip_newlines(text), r"^ *([+-]?[0-9]{1,9})(?:\.[0-9]*)? *\z")
 
 
 def is_balance_code(code: ColumnOrName = "code") -> Column:

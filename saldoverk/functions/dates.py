@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from saldoverk.functions.columns import ColumnOrName
+from saldoverk.functions.columns import ColumnOrName, as_column
 from saldoverk.functions.text import strip_newlines
 
 COMPACT_DATE = "yyyyMMdd"
@@ -11,12 +11,18 @@ COMPACT_DATE = "yyyyMMdd"
 
 def parse_compact_date(text: ColumnOrName) -> Column:
     """The date that exactly eight digits spell, or null. The calendar has no year 0000."""
-    return F.try_to_date(F.regexp_extract(text, r"^(?!0000)[0-9]{8}\z", 0), COMPACT_DATE)
+    return F.when(as_column(text).rlike(r"^(?!0000)[0-9]{8}\z"), F.try_to_date(text, COMPACT_DATE))
 
 
-def posting_date(timestamp_text: ColumnOrName) -> Column:
-    """The day of `yyyy-MM-dd HH:mm:ss` or `yyyyMMddHHmmss` text, or null. No time zone is applied."""
-    return parse_compact_date(F.substring(F.replace(strip_newlines(timestamp_text), F.lit("-")), 1, 8))
+def posting_date(text: ColumnOrName) -> Column:
+    """The day of `yyyy-MM-dd HH:mm:ss` or `yyyyMMddHHmmss` text, or null. No time zone is applied.
+
+    It is what the first eight characters spell once hyphens and line feeds are gone.
+    """
+    first_eight = F.substring(F.replace(strip_newlines(text), F.lit("-")), 1, 8)
+    # A cast reads the usual layout several times faster than a date pattern does.
+    is_usual = as_column(text).rlike("^[12][0-9]{3}-[0-9]{2}-[0-9]{2}")
+    return F.when(is_usual, F.substring(text, 1, 10).try_cast("date")).otherwise(parse_compact_date(first_eight))
 
 
 def compact_date(date: ColumnOrName) -> Column:

@@ -16,6 +16,12 @@ def one_line(text: ColumnOrName) -> Column:
     return F.coalesce(strip_newlines(text), F.lit(""))
 
 
+def extract_integer(text: ColumnOrName, pattern: str, integer_type: str = "int") -> Column:
+    """The integer in the pattern's first group, or null where the text does not match."""
+    # A failing cast costs an exception even in its `try` form, so only matches are cast.
+    return F.when(F.rlike(text, F.lit(pattern)), F.regexp_extract(text, pattern, 1).try_cast(integer_type))
+
+
 def label(text: ColumnOrName) -> Column:
     """The form in which two descriptions are compared: one line, no outer spaces, lower case."""
     return F.lower(F.trim(one_line(text)))

@@ -34,7 +34,7 @@ class MonthTotals:
     def catch_up(self, postings: DataFrame) -> None:
         """Apply a history as one load per year of entry, in order, and the undated postings last.
 
-        Postings need the detail `enter_date`. They are read once, however many loads there are.
+        Postings need the detail `entered_on`. They are read once, however many loads there are.
         """
         load = F.coalesce(F.date_format("entered_on", "yyyy"), F.lit(UNDATED_LOAD))
         totals = stored(month_totals(postings.withColumn("load", load), "load"), partition_by=["load"])

@@ -19,7 +19,7 @@ def store_postings(books: Books, output: str, denominator: Denominator = "quanti
 
 def quarantine_rejected_rows(books: Books, output: str) -> DataFrame:
     """Write only the rejected rows, as a work list for bookkeepers."""
-    return replace_table(rejected_rows(joined_rows(books)), output, "quarantine")
+    return replace_table(rejected_rows(books), output, "quarantine")
 
 
 def store_ledger(

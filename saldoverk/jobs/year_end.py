@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from saldoverk.functions.accounts import VAT_CODES
 from saldoverk.jobs.notices import log, warn_of, warn_of_unreadable
 from saldoverk.operators import journal, statements, vat
-from saldoverk.operators.ledger import Match, build_ledger, with_posting_time
+from saldoverk.operators.ledger import Match, build_ledger, document_ledger, with_posting_time
 from saldoverk.operators.objects import dimension_objects
 from saldoverk.operators.periods import current_year_postings, current_years, reported_periods
-from saldoverk.operators.postings import Denominator, joined_rows, rejected_rows
+from saldoverk.operators.postings import Denominator, rejected_rows
 from saldoverk.operators.readiness import book_setup
 from saldoverk.operators.sie_records import document_lines, unencodable_books
 from saldoverk.session import run_together
@@ -101,10 +101,12 @@ class Closing:
     register: DataFrame
 
     @classmethod
-    def of(cls, books: Books, options: ExportOptions = DEFAULT_OPTIONS) -> Closing:
+    def of(cls, books: Books, options: ExportOptions = DEFAULT_OPTIONS, whole_ledger: bool = False) -> Closing:
+        """Unless `whole_ledger` is asked for, the ledger keeps only what documents and statements use."""
         headers = books.headers.join(current_years(books.periods), "book_id", "left_semi")
         books = books.replace(headers=headers, periods=books.only(books.headers).periods)
-        ledger = stored(build_ledger(books, options.match, options.denominator))
+        build = build_ledger if whole_ledger else document_ledger
+        ledger = stored(build(books, options.match, options.denominator))
         register = journal.number_vouchers(journal.vouchers(current_year_postings(ledger)))
         return cls(books, ledger, statements.account_figures(ledger, books.periods), register)
 
@@ -183,7 +185,7 @@ def _publish(spark: SparkSession, output: str, write: Callable[[Export], None])
 def _write_year_end(books: Books, options: ExportOptions, export: Export, also_skipped: DataFrame | None = None) -> None:
     books.require(*BOOK_TABLES, "periods", "headers")
     _list_skipped(books, export, also_skipped)
-    closing = Closing.of(books, options)
+    closing = Closing.of(books, options, whole_ledger=True)
     periods = closing.books.periods
     vat_months = vat.vat_debit_credit(closing.ledger, options.vat_codes)
     reports = {
@@ -194,7 +196,7 @@ def _write_year_end(books: Books, options: ExportOptions, export: Export, also_s
         csv_reports.VAT_TOTAL: vat.vat_net(vat_months),
     }
     findings = {
-        "rejected_rows": rejected_rows(joined_rows(books, denominator=options.denominator)),
+        "rejected_rows": rejected_rows(books, options.denominator),
         "imbalanced_vouchers": journal.imbalanced(closing.register),
         "year_totals": statements.statement_summary(closing.figures, periods),
     }

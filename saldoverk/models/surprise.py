@@ -59,7 +59,7 @@ def _surprise(name: str) -> Column:
 def rank_by_surprise(postings: DataFrame) -> DataFrame:
     """Every voucher of year 0 with its surprises, `score`, `main_reason` and `review_rank` in its book.
 
-    Learns from all postings up to the year end, which need the details `description` and `enter_date`.
+    Learns from all postings up to the year end, which need the details `description` and `entered_on`.
     """
     entries = stored(_entries(postings))
     patterns = stored(entries.groupBy("pattern", "book_id").agg(_moments("size")))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from saldoverk.functions.dates import parse_compact_date
 from saldoverk.functions.sie import field_values, text_lines
+from saldoverk.functions.text import extract_integer
 
 
 def header_lines(headers: DataFrame) -> DataFrame:
@@ -30,7 +31,7 @@ def stated_years(lines: DataFrame) -> DataFrame:
         .select(
             "book_id",
             "line_no",
-            F.regexp_extract(F.get("fields", 1), r"^-?[0-9]{1,9}\z", 0).try_cast("int").alias("year_code"),
+            extract_integer(F.get("fields", 1), r"^(-?[0-9]{1,9})\z").alias("year_code"),
             parse_compact_date(F.get("fields", 2)).alias("header_start"),
             parse_compact_date(F.get("fields", 3)).alias("header_end"),
         )

@@ -98,8 +98,9 @@ def look_up_transactions(transactions: DataFrame, index: DataFrame) -> DataFrame
 
 def look_up_splits(splits: DataFrame, index: DataFrame) -> DataFrame:
     """Attach the candidate that reaches a split through its lot."""
-    # Most splits have no lot, and are spread in the same way.
-    return _look_up(splits, index, BY_LOT, "coalesce(lot_guid, split_guid) = match_key AND lot_guid IS NOT NULL")
+    # Most splits have no lot. Scanning twice to lead them past the join costs less than shuffling them.
+    in_lots = _look_up(splits.where("lot_guid IS NOT NULL"), index, BY_LOT, "lot_guid = match_key")
+    return in_lots.unionByName(splits.where("lot_guid IS NULL"), allowMissingColumns=True)
 
 
 def choose_invoice(rows: DataFrame) -> DataFrame:

@@ -89,7 +89,7 @@ def general_ledger(postings: DataFrame) -> DataFrame:
 def voucher_renumbering(postings: DataFrame) -> DataFrame:
     """How entries made after the year ended have shifted the numbers of an export from its last day.
 
-    Postings also need the detail `enter_date`. Vouchers that kept their number are left out.
+    Postings also need the detail `entered_on`. Vouchers that kept their number are left out.
     """
     late = F.expr("coalesce(entered_on > year_end, false) AS late")
     numbered = running(

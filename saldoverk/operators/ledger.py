@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from saldoverk.operators.invoices import owned_invoices, with_all_invoices, with_best_invoice
-from saldoverk.operators.periods import through_year_end
 from saldoverk.operators.postings import (
     Denominator,
     join_accounts,
@@ -18,7 +17,7 @@ from saldoverk.sources.books import Books
 
 Match = Literal["best", "all"]
 
-LEDGER_DETAILS = ("num", "enter_date", "description", "lot_guid", "memo")
+LEDGER_DETAILS = ("num", "raw_post_date", "enter_date", "description", "lot_guid", "memo")
 INVOICE_COLUMNS = ("invoice_id", "customer_id", "customer_name", "vendor_id", "vendor_name")
 
 # What a ledger row shows, in the order of the exported file.
@@ -53,12 +52,28 @@ def match_invoices(transactions: DataFrame, splits: DataFrame, invoices: DataFra
     return _MATCHERS[match](transactions, splits, invoices)
 
 
+def matched_postings(
+    books: Books, *details: str, match: Match = "best", denominator: Denominator = "quantity_denom"
+) -> DataFrame:
+    """`postings.reported_postings` with `invoice_guid` and the `INVOICE_COLUMNS`: a ledger of chosen details."""
+    details = (*details, "num", "lot_guid")
+    transactions = typed_transactions(books.transactions, details, books.periods)
+    splits = join_accounts(typed_splits(books.splits, details, denominator), books.accounts)
+    return valid_rows(match_invoices(transactions, splits, owned_invoices(books), match))
+
+
 def build_ledger(books: Books, match: Match = "best", denominator: Denominator = "quantity_denom") -> DataFrame:
     """The ledger of every book that has a year 0, with `LEDGER_COLUMNS` and that year's bounds."""
-    transactions = through_year_end(typed_transactions(books.transactions, LEDGER_DETAILS), books.periods)
-    splits = join_accounts(typed_splits(books.splits, LEDGER_DETAILS, denominator), books.accounts)
-    rows = match_invoices(transactions, splits, owned_invoices(books), match)
-    return valid_rows(rows).select(*LEDGER_COLUMNS, "year_start", "year_end")
+    rows = matched_postings(books, *LEDGER_DETAILS, match=match, denominator=denominator)
+    return rows.select(*LEDGER_COLUMNS, "year_start", "year_end")
+
+
+def document_ledger(books: Books, match: Match = "best", denominator: Denominator = "quantity_denom") -> DataFrame:
+    """As much of the ledger as a document needs. Earlier years are only summed, so their details are null."""
+    rows = matched_postings(books, "description", "memo", match=match, denominator=denominator)
+    listed = ("tx_guid", "split_guid", "invoice_guid", "description", "memo", *INVOICE_COLUMNS)
+    summed = ("book_id", "account_guid", "name", "code", "post_date", "value", "current_year")
+    return rows.selectExpr(*summed, *(f"if(current_year, {name}, NULL) AS {name}" for name in listed))
 
 
 def with_posting_time(ledger: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ there are. As that keeps Spark from pruning columns, callers name the `DETAILS`
 """
 
 from collections.abc import Collection
+from functools import partial
 from typing import Literal, get_args
 
 from pyspark.sql import Column, DataFrame
@@ -24,12 +25,18 @@ Denominator = Literal["quantity_denom", "value_denom"]
 TRANSACTION_KEY = ["tx_guid", "book_id"]
 ACCOUNT_KEY = ["account_guid", "book_id"]
 
-_TRANSACTION_DETAILS = ("num", "enter_date", "description")
+_TRANSACTION_DETAILS = {
+    "num": partial(F.col, "num"),
+    "raw_post_date": partial(F.col, "post_date"),
+    "enter_date": partial(strip_newlines, "enter_date"),
+    "entered_on": partial(posting_date, "enter_date"),
+    "description": partial(one_line, "description"),
+}
 _SPLIT_DETAILS = ("lot_guid", "memo", "value_denom")
-DETAILS = _TRANSACTION_DETAILS + _SPLIT_DETAILS
+DETAILS = (*_TRANSACTION_DETAILS, *_SPLIT_DETAILS)
 
 
-def _chosen(details: Collection[str], offered: tuple[str, ...]) -> list[str]:
+def _chosen(details: Collection[str], offered: Collection[str]) -> list[str]:
     if unknown := set(details) - set(DETAILS):
         raise ValueError(f"Unknown posting details {sorted(unknown)}; choose from {DETAILS}")
     return [name for name in offered if name in details]
@@ -40,19 +47,20 @@ def _once(rows: DataFrame, guid: str) -> DataFrame:
     return rows.dropDuplicates([guid, "book_id"]) if rows.isStreaming else rows.distinct()
 
 
-def typed_transactions(transactions: DataFrame, details: Collection[str] = ()) -> DataFrame:
-    """Each transaction once, with `post_date` as a date (null if invalid) beside `raw_post_date`.
+def typed_transactions(
+    transactions: DataFrame, details: Collection[str] = (), periods: DataFrame | None = None
+) -> DataFrame:
+    """Each transaction once, with `post_date` as a date (null if invalid).
 
-    The detail `enter_date` stays text and brings its day along as `entered_on`.
+    With `periods` they are cut by `through_year_end`, so that no later step handles those beyond it.
     """
-    kept = _chosen(details, _TRANSACTION_DETAILS)
-    rows = transactions.selectExpr("guid AS tx_guid", "book_id", "post_date AS raw_post_date", *kept)
-    typed = {"post_date": posting_date("raw_post_date")}
-    if "enter_date" in kept:
-        typed |= {"enter_date": strip_newlines("enter_date"), "entered_on": posting_date("enter_date")}
-    if "description" in kept:
-        typed["description"] = one_line("description")
-    return _once(rows, "tx_guid").withColumns(typed)
+    rows = transactions.select(
+        F.col("guid").alias("tx_guid"),
+        "book_id",
+        posting_date("post_date").alias("post_date"),
+        *(_TRANSACTION_DETAILS[name]().alias(name) for name in _chosen(details, _TRANSACTION_DETAILS)),
+    )
+    return _once(rows if periods is None else through_year_end(rows, periods), "tx_guid")
 
 
 def typed_splits(
@@ -135,8 +143,9 @@ def with_outcome(joined: DataFrame) -> DataFrame:
     return joined.withColumns({"reason": rejection_reason(), "outcome": outcome}).drop("has_account")
 
 
-def rejected_rows(joined: DataFrame) -> DataFrame:
+def rejected_rows(books: Books, denominator: Denominator = "quantity_denom") -> DataFrame:
     """The joined rows that are not postings, with the reason and the raw values to repair."""
+    joined = joined_rows(books, "raw_post_date", denominator=denominator)
     return joined.where(~is_posting()).select(
         "book_id", "tx_guid", "split_guid", rejection_reason().alias("reason"), "raw_code", "raw_post_date"
     )
@@ -153,6 +162,6 @@ def all_postings(books: Books, *details: str, denominator: Denominator = "quanti
 
 def reported_postings(books: Books, *details: str, denominator: Denominator = "quantity_denom") -> DataFrame:
     """The postings up to the end of each book's year 0, with the columns that `through_year_end` adds."""
-    transactions = through_year_end(typed_transactions(books.transactions, details), books.periods)
+    transactions = typed_transactions(books.transactions, details, books.periods)
     splits = join_accounts(typed_splits(books.splits, details, denominator), books.accounts)
     return valid_rows(join_splits(transactions, splits))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from saldoverk.functions.accounts import PAYABLES_CODE, RECEIVABLES_CODE
 from saldoverk.functions.money import cents, sum_if
+from saldoverk.functions.text import extract_integer
 from saldoverk.operators.components import connected_components
 from saldoverk.operators.invoices import typed_invoices, with_best_invoice
 from saldoverk.operators.periods import current_years
@@ -135,7 +136,7 @@ def invoice_number_gaps(invoices: DataFrame, customers: DataFrame) -> DataFrame:
     numbers = (
         typed_invoices(invoices)
         .join(customers.selectExpr("guid AS owner_guid", "book_id"), ["owner_guid", "book_id"], "left_semi")
-        .select("book_id", F.regexp_extract("invoice_id", r"^ *([0-9]{1,18}) *\z", 1).try_cast("bigint").alias("no"))
+        .select("book_id", extract_integer("invoice_id", r"^ *([0-9]{1,18}) *\z", "bigint").alias("no"))
         .where("no IS NOT NULL")
         .groupBy("book_id", "no")
         .count()

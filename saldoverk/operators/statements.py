@@ -32,7 +32,8 @@ def result_postings(rows: DataFrame) -> DataFrame:
 
 
 def _code_name() -> Column:
-    return F.coalesce(F.min("name"), F.lit("")).alias("name")
+    # Under a plain `min`, Spark would drop the hash aggregate before this one and sort every posting.
+    return F.coalesce(F.min_by("name", "name"), F.lit("")).alias("name")
 
 
 def account_universe(postings: DataFrame) -> DataFrame:
@@ -210,7 +211,7 @@ def result_reconciliation(postings: DataFrame, periods: DataFrame) -> DataFrame:
 def late_entry_restatement(postings: DataFrame, periods: DataFrame) -> DataFrame:
     """The figures that changed after their period ended: as `known` on its last day, and `final`.
 
-    Postings need the detail `enter_date`. One without a valid entry day is not late.
+    Postings need the detail `entered_on`. One without a valid entry day is not late.
     """
     days = postings.groupBy("book_id", "code", "post_date", "entered_on").agg(
         F.sum("value").alias("value"), F.count("*").alias("postings")

@@ -6,15 +6,15 @@ from pyspark.sql import functions as F
 from saldoverk.functions.money import in_cents, millionths
 from saldoverk.functions.sie import object_list
 from saldoverk.operators import journal, objects
-from saldoverk.operators.ledger import build_ledger
+from saldoverk.operators.ledger import matched_postings
 from saldoverk.operators.periods import current_year_postings
 from saldoverk.operators.postings import reported_postings
 from saldoverk.operators.sie_records import POSTING_COLUMNS, object_line
 from saldoverk.sources.books import Books, read_books
 
 
-def current_ledger(books: Books) -> DataFrame:
-    return current_year_postings(build_ledger(books))
+def current_ledger(books: Books, *details: str) -> DataFrame:
+    return current_year_postings(matched_postings(books, *details))
 
 
 def journal_postings(books: Books, *details: str) -> DataFrame:
@@ -34,7 +34,8 @@ def voucher_register(spark: SparkSession, folder: str) -> DataFrame:
 
 def voucher_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The journal: every voucher's lines in order, each tagged with its customer, vendor and invoice."""
-    return journal.voucher_lines(current_ledger(read_books(spark, folder)).select(POSTING_COLUMNS)).select(
+    ledger = current_ledger(read_books(spark, folder), "description", "memo")
+    return journal.voucher_lines(ledger.select(POSTING_COLUMNS)).select(
         "book_id",
         "split_guid",
         "journal_no",
@@ -63,7 +64,7 @@ def general_ledger(spark: SparkSession, folder: str) -> DataFrame:
 
 def voucher_renumbering(spark: SparkSession, folder: str) -> DataFrame:
     """From the voucher numbers of an export made on the year's last day to today's."""
-    return journal.voucher_renumbering(journal_postings(read_books(spark, folder), "enter_date"))
+    return journal.voucher_renumbering(journal_postings(read_books(spark, folder), "entered_on"))
 
 
 def audit_sample(spark: SparkSession, folder: str) -> DataFrame:

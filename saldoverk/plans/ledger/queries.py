@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from saldoverk.functions.money import in_cents
 from saldoverk.jobs import tables
 from saldoverk.operators import invoices
-from saldoverk.operators.ledger import INVOICE_COLUMNS, build_ledger
+from saldoverk.operators.ledger import INVOICE_COLUMNS, matched_postings
 from saldoverk.operators.postings import typed_splits, typed_transactions
 from saldoverk.sinks.scratch import new_folder
 from saldoverk.sources.books import read_books
@@ -92,7 +92,7 @@ def clean_ledger(spark: SparkSession, folder: str, output: str | None = None) ->
 
 def ledger_all_matches(spark: SparkSession, folder: str) -> DataFrame:
     """The ledger with a row for every invoice that a posting matches, each with the posting's full value."""
-    return build_ledger(read_books(spark, folder), match="all").select(
+    return matched_postings(read_books(spark, folder), match="all").select(
         "book_id", "split_guid", "invoice_guid", "tx_guid", "post_date", "code", *INVOICE_COLUMNS, *in_cents("value")
     )
 

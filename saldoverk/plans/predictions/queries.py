@@ -75,4 +75,4 @@ def book_segments(spark: SparkSession, folder: str) -> DataFrame:
 
 def unusual_vouchers(spark: SparkSession, folder: str) -> DataFrame:
     """The current year's vouchers, ranked within each book by how unusual their accounts, amount and timing are."""
-    return rank_by_surprise(reported_postings(read_books(spark, folder), "description", "enter_date"))
+    return rank_by_surprise(reported_postings(read_books(spark, folder), "description", "entered_on"))

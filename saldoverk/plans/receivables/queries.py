@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from saldoverk.functions.money import in_cents
 from saldoverk.operators import parties, receivables
-from saldoverk.operators.ledger import build_ledger
+from saldoverk.operators.ledger import matched_postings
 from saldoverk.operators.postings import all_postings, reported_postings
 from saldoverk.plans.journal.queries import current_ledger
 from saldoverk.sources.books import Books, read_books
@@ -46,7 +46,7 @@ def settlement_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def party_statements(spark: SparkSession, folder: str) -> DataFrame:
     """A statement of account for every customer and vendor, with a running balance."""
-    return parties.party_statements(build_ledger(read_books(spark, folder))).select(
+    return parties.party_statements(matched_postings(read_books(spark, folder))).select(
         "book_id", "split_guid", "side", "party_id", "entry_no", "post_date", "invoice_id", *in_cents("value", "balance")
     )
 

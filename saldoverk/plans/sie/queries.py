@@ -31,7 +31,7 @@ def sie_account_records(spark: SparkSession, folder: str) -> DataFrame:
 
 def sie_voucher_records(spark: SparkSession, folder: str) -> DataFrame:
     """Each book's #VER and #TRANS lines, with their braces, in order."""
-    return sie_records.voucher_records(current_ledger(read_books(spark, folder)))
+    return sie_records.voucher_records(current_ledger(read_books(spark, folder), "description", "memo"))
 
 
 def cp437_audit(spark: SparkSession, folder: str) -> DataFrame:

@@ -78,7 +78,7 @@ def result_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 def late_entry_restatement(spark: SparkSession, folder: str) -> DataFrame:
     """The figures that entries made after the end of their period have changed, before and after."""
     books = read_books(spark, folder)
-    return statements.late_entry_restatement(reported_postings(books, "enter_date"), books.periods).select(
+    return statements.late_entry_restatement(reported_postings(books, "entered_on"), books.periods).select(
         *PERIOD_KEY, "code", "late_postings", "last_entered", *in_cents("known", "final")
     )
 

@@ -85,4 +85,5 @@ def sie_ver(spark: SparkSession, folder: str) -> DataFrame:
 
 def sie_trans(spark: SparkSession, folder: str) -> DataFrame:
     """The #TRANS line of each of the current year's postings."""
-    return sie_records.posting_records(current_ledger(read_books(spark, folder))).select("book_id", "split_guid", "line")
+    ledger = current_ledger(read_books(spark, folder), "description", "memo")
+    return sie_records.posting_records(ledger).select("book_id", "split_guid", "line")

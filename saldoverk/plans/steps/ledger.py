@@ -23,7 +23,8 @@ def _with_every_match(books: Books, typed_invoices: DataFrame) -> DataFrame:
 def join_splits(spark: SparkSession, folder: str) -> DataFrame:
     """Every transaction with its splits. An empty transaction keeps one row."""
     books = read_books(spark, folder)
-    rows = postings.join_splits(postings.typed_transactions(books.transactions), postings.typed_splits(books.splits))
+    transactions = postings.typed_transactions(books.transactions, ["raw_post_date"])
+    rows = postings.join_splits(transactions, postings.typed_splits(books.splits))
     return rows.select(*_ROW, "raw_post_date", "account_guid", *in_cents("value"))
 
 
@@ -70,5 +71,6 @@ def current_year_postings(spark: SparkSession, folder: str) -> DataFrame:
 def ledger_order(spark: SparkSession, folder: str) -> DataFrame:
     """The row of the exported ledger that each split is on. The file itself does not name splits."""
     order = ["posting_time", "tx_guid", "split_guid"]
-    rows = ledger.with_posting_time(postings.reported_postings(read_books(spark, folder))).select("book_id", *order)
+    timed = ledger.with_posting_time(postings.reported_postings(read_books(spark, folder), "raw_post_date"))
+    rows = timed.select("book_id", *order)
     return running(rows, ["book_id"], order, row_no=row_number()).select(*_ROW, "row_no")

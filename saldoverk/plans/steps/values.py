@@ -23,7 +23,8 @@ def account_code(spark: SparkSession, folder: str) -> DataFrame:
 
 def posting_date(spark: SparkSession, folder: str) -> DataFrame:
     """Every transaction's posting timestamp as stored and as a day."""
-    return typed_transactions(read_books(spark, folder).transactions).select("book_id", "tx_guid", "raw_post_date", "post_date")
+    typed = typed_transactions(read_books(spark, folder).transactions, ["raw_post_date"])
+    return typed.select("book_id", "tx_guid", "raw_post_date", "post_date")
 
 
 def month_end(spark: SparkSession, folder: str) -> DataFrame:

@@ -51,5 +51,5 @@ def reexport_changed_books(spark: SparkSession, folder: str, output: str | None
 def incremental_month_totals(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Build a stored table of monthly account totals one year of entry at a time."""
     totals = MonthTotals(spark, output or new_folder(spark, "month-totals"))
-    totals.catch_up(all_postings(read_books(spark, folder), "enter_date"))
+    totals.catch_up(all_postings(read_books(spark, folder), "entered_on"))
     return totals.read().select("book_id", "code", "month", *in_cents("debit", "credit"), "posting_count", "load_count")

@@ -14,6 +14,12 @@ RUNTIME_DEFAULTS = {
     # One book, account or transaction may hold a large share of all rows. Split its join partition
     # even when that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Join by hashing instead of sorting when every partition of one side turns out to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Most aggregates here group by guids, which nearly always miss the small first-level hash map.
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
+    # The reports share their first stages. Without a stage number in its name, they share the compiled code.
+    "spark.sql.codegen.useIdInClassName": "false",
     # A repeated row may come at any time, so streams remember every key. That must not be on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -25,6 +31,7 @@ STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a Python call site per column expression takes longer than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
