@@ -19,7 +19,7 @@ class SaveArchive:
         self.folder = VersionedFolder(spark, root)
 
     def saves(self) -> Saves:
-        return Saves(self.folder.read("tables", UNPACKED))
+        return Saves(self.folder.read("tables", UNPACKED, partitioned=True))
 
     def ingest(self, files: DataFrame) -> Saves:
         """Add the uploads whose `file_id` is new, and return the whole archive."""

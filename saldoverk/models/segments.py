@@ -38,7 +38,8 @@ def _best_clustering(points: DataFrame, segments: int, starts: int) -> KMeansMod
 def book_segments(profiles: DataFrame, segments: int = 5, starts: int = 3) -> DataFrame:
     """Each book's `segment` and its `distance` from that segment's mean, from the best of several starts."""
     points = stored(profiles).withColumn("features", array_to_vector("profile"))
-    if points.isEmpty():
+    # Spark's k-means fails unless there are two different points.
+    if points.select("profile").distinct().limit(2).count() < 2:
         return points.selectExpr("book_id", "0 AS segment", "0D AS distance")
     model = _best_clustering(points, segments, starts)
     assigned = model.transform(points).selectExpr("book_id", "profile", "prediction AS segment")

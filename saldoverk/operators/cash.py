@@ -16,7 +16,7 @@ def daily_cash_position(postings: DataFrame, low_days: int = 30) -> DataFrame:
     """
     year = ["book_id", "year_start", "year_end"]
     changes = (
-        postings.where(code_within(CASH_CODES))
+        postings.where(code_within(CASH_CODES) & F.expr("year_start <= year_end"))
         .groupBy("tx_guid", *year, "post_date", "current_year")
         .agg(F.sum("value").alias("change"))
     )

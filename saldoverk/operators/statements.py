@@ -149,6 +149,7 @@ def monthly_balances(postings: DataFrame) -> DataFrame:
         sum_if("current_year").alias("movement"),
         sum_if(is_balance_code() | F.col("current_year")).alias("change"),
     )
+    months = months.where("year_start <= year_end")
     every_month = fill_series(months, account, "month_no", month_number("year_start"), month_number("year_end"))
     return every_month.select(
         "book_id",
