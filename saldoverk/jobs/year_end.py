@@ -103,8 +103,8 @@ class Closing:
     @classmethod
     def of(cls, books: Books, options: ExportOptions = DEFAULT_OPTIONS, whole_ledger: bool = False) -> Closing:
         """Unless `whole_ledger` is asked for, the ledger keeps only what documents and statements use."""
-        headers = books.headers.join(current_years(books.periods), "book_id", "left_semi")
-        books = books.replace(headers=headers, periods=books.only(books.headers).periods)
+        periods = stored(books.only(books.headers).periods)
+        books = books.replace(periods=periods, headers=books.only(current_years(periods)).headers)
         build = build_ledger if whole_ledger else document_ledger
         ledger = stored(build(books, options.match, options.denominator))
         register = journal.number_vouchers(journal.vouchers(current_year_postings(ledger)))

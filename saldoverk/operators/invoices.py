@@ -89,22 +89,26 @@ def _look_up(rows: DataFrame, index: DataFrame, rule: int, condition: str) -> Da
     return joined.drop("match_key", "match_book")
 
 
-def look_up_transactions(transactions: DataFrame, index: DataFrame) -> DataFrame:
-    """Attach the candidates that reach every split of a transaction."""
-    # Most transactions have no number. They are shuffled by their own guid, not all to the same task.
-    numbered = _look_up(transactions, index, BY_NUMBER, "if(num <> '', num, tx_guid) = match_key AND num <> ''")
-    return _look_up(numbered, index, BY_TRANSACTION, "tx_guid = match_key")
+def look_up_by_transaction(rows: DataFrame, index: DataFrame) -> DataFrame:
+    """Attach the candidate invoice that a row's transaction posted."""
+    return _look_up(rows, index, BY_TRANSACTION, "tx_guid = match_key")
 
 
-def look_up_splits(splits: DataFrame, index: DataFrame) -> DataFrame:
-    """Attach the candidate that reaches a split through its lot."""
+def look_up_by_lot(splits: DataFrame, index: DataFrame) -> DataFrame:
+    """Attach the candidate invoice that has a split's lot."""
     # Most splits have no lot. Scanning twice to lead them past the join costs less than shuffling them.
     in_lots = _look_up(splits.where("lot_guid IS NOT NULL"), index, BY_LOT, "lot_guid = match_key")
     return in_lots.unionByName(splits.where("lot_guid IS NULL"), allowMissingColumns=True)
 
 
+def look_up_by_number(transactions: DataFrame, index: DataFrame) -> DataFrame:
+    """Attach the candidate invoice whose id is a transaction's number."""
+    # Many transactions have no number. They are shuffled by their own guid, not all to the same task.
+    return _look_up(transactions, index, BY_NUMBER, "if(num <> '', num, tx_guid) = match_key AND num <> ''")
+
+
 def choose_invoice(rows: DataFrame) -> DataFrame:
-    """Replace the candidates of the two look-ups with the columns of the one under the lowest rule."""
+    """Replace the candidates of the three look-ups with the columns of the one under the lowest rule."""
     candidates = [f"invoice_{rule}" for rule in _INVOICE_KEYS]
     return rows.withColumn("best", F.coalesce(*candidates)).select("*", "best.*").drop("best", *candidates)
 
@@ -112,7 +116,9 @@ def choose_invoice(rows: DataFrame) -> DataFrame:
 def with_best_invoice(transactions: DataFrame, splits: DataFrame, invoices: DataFrame) -> DataFrame:
     """`join_splits` with each row's best invoice: lowest rule, then lowest guid. No row is added or lost."""
     index = invoice_index(invoices)
-    return choose_invoice(join_splits(look_up_transactions(transactions, index), look_up_splits(splits, index)))
+    rows = join_splits(look_up_by_number(transactions, index), look_up_by_lot(splits, index))
+    # This look-up reuses the join's partitioning. Done first, it would keep Spark from splitting a hot key.
+    return choose_invoice(look_up_by_transaction(rows, index))
 
 
 def _matching_pairs(rows: DataFrame, invoices: DataFrame) -> DataFrame:

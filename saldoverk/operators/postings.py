@@ -102,7 +102,10 @@ def join_accounts(splits: DataFrame, accounts: DataFrame) -> DataFrame:
 
 def join_splits(transactions: DataFrame, splits: DataFrame) -> DataFrame:
     """Typed transactions with their typed splits. Empty transactions stay and orphan splits vanish."""
-    return transactions.join(splits, TRANSACTION_KEY, "left")
+    # Spark cannot split a hot key on the right of a left join, so the empty transactions are a branch of
+    # their own. It is optimised away wherever only rows with a split are kept.
+    empty = transactions.join(splits.select(TRANSACTION_KEY).distinct(), TRANSACTION_KEY, "left_anti")
+    return transactions.join(splits, TRANSACTION_KEY).unionByName(empty, allowMissingColumns=True)
 
 
 def joined_rows(books: Books, *details: str, denominator: Denominator = "quantity_denom") -> DataFrame:

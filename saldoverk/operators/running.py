@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from saldoverk.functions.columns import ColumnOrName
+from saldoverk.session import task_count
 from saldoverk.sinks.scratch import checkpointed
 
 SLICE = "_slice"
@@ -96,11 +97,12 @@ def accumulate(
         .where("_slices > 1")
         .drop("_slices")
     )
-    rows = Window.partitionBy(*group, SLICE).orderBy(*order)
+    rows = Window.partitionBy(SLICE, *group).orderBy(*order)
     merged = {name: measure.merge(measure.within_slice(rows), f"_{name}") for name, measure in measures.items()}
     # Only a slice's first and last group can reach beyond it: the broadcast has at most two rows per slice.
     return (
-        sliced.join(F.broadcast(carried), [*group, SLICE], "left")
+        sliced.repartitionById(task_count(sliced.sparkSession), SLICE)
+        .join(F.broadcast(carried), [*group, SLICE], "left")
         .withColumns(merged)
         .drop(*(f"_{name}" for name in measures))
     )

@@ -12,7 +12,8 @@ from saldoverk.sources.books import read_books
 
 ACTIVITY_PER_ACCOUNT_TYPE = """
 WITH invoiced_lots AS (
-    SELECT i.book_id, i.post_lot, count(c.guid) > 0 AS of_customer, count(v.guid) > 0 AS of_vendor
+    -- The hint lets Spark split a hot lot in the join below.
+    SELECT /*+ REBALANCE */ i.book_id, i.post_lot, count(c.guid) > 0 AS of_customer, count(v.guid) > 0 AS of_vendor
     FROM invoices i
     LEFT JOIN customers c ON c.guid = i.owner_guid AND c.book_id = i.book_id
     LEFT JOIN vendors v ON v.guid = i.owner_guid AND v.book_id = i.book_id

@@ -36,15 +36,16 @@ class LiveLedger(LiveReport):
     def follow(self, splits: DataFrame, books: Books) -> StreamingQuery:
         """Append a stream of splits. The other tables are taken from `books` as they are now."""
         index = stored(invoices.invoice_index(invoices.owned_invoices(books)))
+        numbered = invoices.look_up_by_number(typed_transactions(books.transactions, LEDGER_DETAILS), index)
         transactions = stored(
-            invoices.look_up_transactions(typed_transactions(books.transactions, LEDGER_DETAILS), index)
+            invoices.look_up_by_transaction(numbered, index)
             .join(current_years(books.periods), "book_id", "left")
             .withColumn("has_transaction", F.lit(True))
         )
 
         def append(batch: DataFrame, label: str) -> None:
             with short_lived_folder(self.spark, "batch") as scratch, self._folder.publish(label, full=False) as version:
-                new = invoices.look_up_splits(join_accounts(self._as_table(batch, scratch), books.accounts), index)
+                new = invoices.look_up_by_lot(join_accounts(self._as_table(batch, scratch), books.accounts), index)
                 rows = _judge(invoices.choose_invoice(new.join(transactions, TRANSACTION_KEY, "left")))
                 rows.write.parquet(f"{version.path}/rows")
 
