@@ -23,6 +23,9 @@ _YEAR_FIGURE = ([_YEAR, _NUMBER, _AMOUNT], [_QUANTITY])
 _OBJECT_FIGURE = ([_YEAR, _NUMBER, _OBJECTS, _AMOUNT], [_QUANTITY])
 _MONTH_FIGURE = ([_YEAR, _MONTH, _NUMBER, _OBJECTS, _AMOUNT], [_QUANTITY])
 
+# A posting, and one that was added to or removed from its voucher afterwards.
+POSTING_TAGS = ("#TRANS", "#RTRANS", "#BTRANS")
+
 # The four groups of records in the order they must come, with each tag's required and optional fields.
 RECORD_GROUPS = [
     {"#FLAGGA": (["[01]"], [])},
@@ -58,7 +61,7 @@ RECORD_GROUPS = [
         **dict.fromkeys(["#OIB", "#OUB"], _OBJECT_FIGURE),
         **dict.fromkeys(["#PSALDO", "#PBUDGET"], _MONTH_FIGURE),
         "#VER": ([_TEXT, _TEXT, _DATE], [_TEXT, _DATE_OR_EMPTY, _TEXT]),
-        **dict.fromkeys(["#TRANS", "#RTRANS", "#BTRANS"], _POSTING),
+        **dict.fromkeys(POSTING_TAGS, _POSTING),
         **dict.fromkeys(["{", "}"], ([], [])),
     },
 ]

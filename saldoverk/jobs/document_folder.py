@@ -41,7 +41,9 @@ class DocumentFolder:
         if not self.folder.published():
             self.refresh(books, options=options)
 
-    def refresh(self, books: Books, only: DataFrame | None = None, options: ExportOptions = DEFAULT_OPTIONS) -> DataFrame:
+    def refresh(
+        self, books: Books, only: DataFrame | None = None, options: ExportOptions = DEFAULT_OPTIONS
+    ) -> DataFrame:
         """Bring the folder up to date with `books`. The first refresh exports them all.
 
         `only` names the books that can have changed, and spares the others from being rendered. A book
@@ -65,5 +67,7 @@ class DocumentFolder:
         return (
             self.record()
             .join(before.selectExpr("book_id", "line_count AS lines_before", "folder AS old_folder"), "book_id", "left")
-            .selectExpr("book_id", "NOT folder <=> old_folder AS rewritten", "lines_before", "line_count AS lines_after")
+            .selectExpr(
+                "book_id", "NOT folder <=> old_folder AS rewritten", "lines_before", "line_count AS lines_after"
+            )
         )

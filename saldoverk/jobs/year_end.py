@@ -153,7 +153,9 @@ def export_saved_books(
     return _publish(spark, output, write)
 
 
-def export_documents(books: Books, output: str, options: ExportOptions = DEFAULT_OPTIONS, cp437: bool = False) -> Export:
+def export_documents(
+    books: Books, output: str, options: ExportOptions = DEFAULT_OPTIONS, cp437: bool = False
+) -> Export:
     """Write only the SIE documents, in UTF-8 or else in code page 437."""
 
     def write(export: Export) -> None:
@@ -182,7 +184,9 @@ def _publish(spark: SparkSession, output: str, write: Callable[[Export], None])
     return export
 
 
-def _write_year_end(books: Books, options: ExportOptions, export: Export, also_skipped: DataFrame | None = None) -> None:
+def _write_year_end(
+    books: Books, options: ExportOptions, export: Export, also_skipped: DataFrame | None = None
+) -> None:
     books.require(*BOOK_TABLES, "periods", "headers")
     _list_skipped(books, export, also_skipped)
     closing = Closing.of(books, options, whole_ledger=True)

@@ -26,9 +26,8 @@ _CUSTOMER = ["owner_guid", "book_id"]
 
 def labelled_invoices(settlement: DataFrame) -> DataFrame:
     """The customer rows of `receivables.invoice_settlement`, with `actual_days` where it is known."""
-    return settlement.where("side = 'customer'").selectExpr(
-        *_CUSTOMER, "invoice_guid", "invoice_date", f"if(days_to_settle <= {MAX_DAYS}, days_to_settle, NULL) AS actual_days"
-    )
+    actual_days = F.expr(f"if(days_to_settle <= {MAX_DAYS}, days_to_settle, NULL) AS actual_days")
+    return settlement.where("side = 'customer'").select(*_CUSTOMER, "invoice_guid", "invoice_date", actual_days)
 
 
 def _leaning(wider: Column, level: str, prior: float) -> Column:

@@ -42,8 +42,8 @@ def _entries(postings: DataFrame) -> DataFrame:
 
 def _moments(name: str) -> Column:
     # Decimal sums are the same in any order, which keeps ties, and so ranks, repeatable.
-    sums = f"double(sum(cast({name} AS decimal(18,9)))) AS total, double(sum(cast({name} * {name} AS decimal(18,9)))) AS squares"
-    return F.expr(f"struct(count({name}) AS n, {sums}) AS {name}_moments")
+    total, squares = (f"double(sum(cast({term} AS decimal(18,9))))" for term in (name, f"{name} * {name}"))
+    return F.expr(f"struct(count({name}) AS n, {total} AS total, {squares} AS squares) AS {name}_moments")
 
 
 def _surprise(name: str) -> Column:

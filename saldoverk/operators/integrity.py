@@ -74,7 +74,9 @@ def double_count_impact(postings: DataFrame, invoices: DataFrame) -> DataFrame:
 
     Takes postings up to the year end with the details `num` and `lot_guid`. Unaffected codes are left out.
     """
-    rows = behind_current_figures(postings).select("split_guid", "book_id", "tx_guid", "lot_guid", "num", "code", "value")
+    rows = behind_current_figures(postings).select(
+        "split_guid", "book_id", "tx_guid", "lot_guid", "num", "code", "value"
+    )
     return (
         with_match_count(rows, invoices)
         .withColumn("times", F.expr("greatest(match_count, 1)"))

@@ -33,7 +33,9 @@ SHOWN_COLUMNS = (
     *INVOICE_COLUMNS,
     "value",
 )
-LEDGER_COLUMNS = ("book_id", "split_guid", "invoice_guid", "account_guid", "raw_post_date", "current_year", *SHOWN_COLUMNS)
+LEDGER_COLUMNS = (
+    "book_id", "split_guid", "invoice_guid", "account_guid", "raw_post_date", "current_year", *SHOWN_COLUMNS
+)
 
 # The order of a book's exported ledger, given the column that `with_posting_time` adds.
 LEDGER_ORDER = ("posting_time", "tx_guid", "split_guid", "invoice_guid")

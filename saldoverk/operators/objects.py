@@ -79,7 +79,9 @@ def listing_order(objects: DataFrame) -> DataFrame:
 
 def object_audit(ledger: DataFrame) -> DataFrame:
     """The objects that postings use but the document declares never, or more than once."""
-    uses = [F.struct(F.lit(dim).alias("dim"), F.col(name).alias("object_id")) for dim, name in DIMENSION_COLUMNS.items()]
+    uses = [
+        F.struct(F.lit(dim).alias("dim"), F.col(name).alias("object_id")) for dim, name in DIMENSION_COLUMNS.items()
+    ]
     mentions = [
         *(F.struct(use.alias("used"), F.lit(None).alias("declared")) for use in uses),
         *(F.struct(F.lit(None).alias("used"), declared.alias("declared")) for declared in _declarations()),
@@ -94,7 +96,10 @@ def object_audit(ledger: DataFrame) -> DataFrame:
             F.coalesce("used.dim", "declared.dim").alias("dim"),
             F.coalesce("used.object_id", "declared.object_id").alias("object_id"),
         )
-        .agg(F.expr("sum(count) FILTER (WHERE used IS NOT NULL) AS use_count"), F.count("declared").alias("declared_count"))
+        .agg(
+            F.expr("sum(count) FILTER (WHERE used IS NOT NULL) AS use_count"),
+            F.count("declared").alias("declared_count"),
+        )
         .where("use_count > 0 AND declared_count <> 1")
         .selectExpr(
             "book_id",

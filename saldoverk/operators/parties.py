@@ -23,7 +23,9 @@ def party_statements(ledger: DataFrame) -> DataFrame:
     """Each party's receivable or payable postings in date order, with `entry_no` and a running `balance`."""
     code = F.col("code")
     party, order = ["book_id", "side", "party_id"], ["post_date", "tx_guid", "split_guid"]
-    rows = _by_party(ledger, code == RECEIVABLES_CODE, code == PAYABLES_CODE).select(*party, *order, "invoice_id", "value")
+    rows = _by_party(ledger, code == RECEIVABLES_CODE, code == PAYABLES_CODE).select(
+        *party, *order, "invoice_id", "value"
+    )
     return running(rows, party, order, entry_no=row_number(), balance=running_sum("value"))
 
 
@@ -93,7 +95,9 @@ def similar_party_names(customers: DataFrame, vendors: DataFrame) -> DataFrame:
     pairs = shared.unionByName(_names_one_edit_apart(names).withColumn("distance", F.lit(1)))
     bearers = parties.join(names, ["plain", *scope])
     for end in "ab":
-        pairs = pairs.join(bearers.selectExpr(f"name_id AS name_{end}", *scope, f"guid AS {end}"), [f"name_{end}", *scope])
+        pairs = pairs.join(
+            bearers.selectExpr(f"name_id AS name_{end}", *scope, f"guid AS {end}"), [f"name_{end}", *scope]
+        )
     return pairs.where("distance = 1 OR a < b").selectExpr(
         *scope, "least(a, b) AS guid_a", "greatest(a, b) AS guid_b", "distance"
     )

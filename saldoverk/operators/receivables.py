@@ -116,7 +116,9 @@ def propose_invoices(postings: DataFrame, settlement: DataFrame) -> DataFrame:
     same_amount = ["value_cents", "book_id", "side"]
     invoice_days = (
         settlement.where("open_cents <> 0")
-        .groupBy(F.negative("open_cents").alias("value_cents"), "book_id", "side", F.col("invoice_date").alias("post_date"))
+        .groupBy(
+            F.negative("open_cents").alias("value_cents"), "book_id", "side", F.col("invoice_date").alias("post_date")
+        )
         .agg(F.count("*").alias("invoices"), F.min("invoice_guid").alias("invoice_guid"))
     )
     payments = postings.select("book_id", "split_guid", "side", "post_date", cents("value").alias("value_cents"))

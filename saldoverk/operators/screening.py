@@ -50,7 +50,9 @@ def reversed_vouchers(postings: DataFrame, max_days: int = 60) -> DataFrame:
             _debit_cents(),
         )
         .where("own <> negated")
-        .selectExpr(*TRANSACTION_KEY, "post_date", "debit_cents", "least(own, negated) AS series", "own < negated AS sign")
+        .selectExpr(
+            *TRANSACTION_KEY, "post_date", "debit_cents", "least(own, negated) AS series", "own < negated AS sign"
+        )
     )
     looked_back = running(
         transactions,

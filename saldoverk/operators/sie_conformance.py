@@ -11,6 +11,7 @@ from saldoverk.functions.sie import field_value, field_values
 from saldoverk.functions.sie_standard import (
     CHECKSUM_TAG,
     DATE_FIELDS,
+    POSTING_TAGS,
     REQUIRED_TAGS,
     is_well_formed,
     record_fields,
@@ -40,8 +41,6 @@ SEVERITIES = {
     "opening_not_carried": "warning",
 }
 
-_IN_VOUCHER = "('{', '#TRANS', '#RTRANS', '#BTRANS')"
-
 
 def check_documents(lines: DataFrame) -> DataFrame:
     """One row per violation in (book_id, line_no, line): its `rule`, `severity` and `detail`.
@@ -131,12 +130,13 @@ def _whole_documents(records: DataFrame) -> DataFrame:
 def _sequence(in_context: DataFrame) -> DataFrame:
     """Rules that compare a record with the one before it."""
     follows = "concat(tag, ' after ', coalesce(previous.tag, 'nothing'))"
-    misplaced = f"""(tag = '{{') <> (previous.tag <=> '#VER')
-                    OR (tag IN ('#TRANS', '#RTRANS', '#BTRANS', '}}')) <> coalesce(previous.tag IN {_IN_VOUCHER}, false)"""
+    tag, before = F.col("tag"), F.expr("coalesce(previous.tag, '')")
+    opens_wrongly = (tag == "{") != (before == "#VER")
+    continues_wrongly = tag.isin(*POSTING_TAGS, "}") != before.isin("{", *POSTING_TAGS)
     return _violations(
         in_context,
         record_order=F.expr(f"if(place < previous.place, {follows}, NULL)"),
-        voucher_structure=F.expr(f"if({misplaced}, {follows}, NULL)"),
+        voucher_structure=F.when(opens_wrongly | continues_wrongly, F.expr(follows)),
         voucher_numbering=F.expr(
             "if(series = voucher.series AND number <= voucher.number, concat(number, ' after ', voucher.number), NULL)"
         ),
@@ -149,7 +149,9 @@ def _voucher_balances(in_context: DataFrame) -> DataFrame:
         .groupBy("book_id", F.col("voucher.line_no").alias("line_no"))
         .agg(F.sum("value").alias("balance"))
     )
-    return _violations(balances, unbalanced_voucher=F.expr("if(balance <> 0, concat('off by ', round(balance, 2)), NULL)"))
+    return _violations(
+        balances, unbalanced_voucher=F.expr("if(balance <> 0, concat('off by ', round(balance, 2)), NULL)")
+    )
 
 
 def _voucher_dates(records: DataFrame) -> DataFrame:
@@ -159,7 +161,9 @@ def _voucher_dates(records: DataFrame) -> DataFrame:
         .join(stated_years(records).where("year_code = 0"), "book_id")
         .where("date NOT BETWEEN header_start AND header_end")
     )
-    return _violations(dated, voucher_outside_year=F.expr("concat(date, ' is not in ', header_start, ' to ', header_end)"))
+    return _violations(
+        dated, voucher_outside_year=F.expr("concat(date, ' is not in ', header_start, ' to ', header_end)")
+    )
 
 
 def _declarations(records: DataFrame) -> DataFrame:
@@ -176,7 +180,9 @@ def _declarations(records: DataFrame) -> DataFrame:
     listed = field_values(F.regexp_extract(F.expr("if(tag = '#TRANS', get(fields, 2), '')"), r"(?s)^\{(.*)\}\z", 1))
     needs = """concat(
         array(if(tag <> '#KONTO', '#KONTO ' || account, NULL), if(tag = '#OBJEKT', '#DIM ' || get(fields, 1), NULL)),
-        transform(coalesce(listed, array()), (dim, i) -> if(i % 2 = 0, '#OBJEKT ' || dim || ' ' || get(listed, i + 1), NULL))
+        transform(
+            coalesce(listed, array()), (dim, i) -> if(i % 2 = 0, '#OBJEKT ' || dim || ' ' || get(listed, i + 1), NULL)
+        )
     )"""
     needed = records.withColumn("listed", listed).selectExpr("book_id", "line_no", f"explode({needs}) AS subject")
 
@@ -202,9 +208,9 @@ def _figures(records: DataFrame) -> DataFrame:
         )
     )
     return _violations(
-        accounts,
+        accounts.withColumn("summed", F.expr("opening + posted")),
         figures_disagree=F.expr(
-            "if(stated <> opening + posted, concat(account, ' states ', stated, ' but sums to ', opening + posted), NULL)"
+            "if(stated <> summed, concat(account, ' states ', stated, ' but sums to ', summed), NULL)"
         ),
         opening_not_carried=F.expr(
             "if(opening <> carried, concat(account, ' opens with ', opening, ' but closed with ', carried), NULL)"

@@ -128,7 +128,9 @@ def posting_records(ledger: DataFrame) -> DataFrame:
 
 def _section_ends(book_ids: DataFrame) -> DataFrame:
     sections = F.explode(F.sequence(F.lit(Section.ACCOUNTS.value), F.lit(Section.OBJECTS.value)))
-    return book_ids.select("book_id", sections.alias("section"), F.lit(_LAST_PART).alias("part"), F.lit("").alias("line"))
+    return book_ids.select(
+        "book_id", sections.alias("section"), F.lit(_LAST_PART).alias("part"), F.lit("").alias("line")
+    )
 
 
 def document_lines(

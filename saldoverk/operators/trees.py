@@ -48,7 +48,9 @@ def cycle_members(nodes: DataFrame) -> DataFrame:
 def _roll_up_forest(nodes: DataFrame, sums: Sequence[str]) -> DataFrame:
     """Each node's `root`, `depth` and subtree sums, where all parents are known and there is no cycle."""
     state, (walking,) = _stored_counting(
-        nodes.selectExpr(*_NODE, "parent AS jump", "coalesce(parent, node) AS root", "int(parent IS NOT NULL) AS depth", *sums),
+        nodes.selectExpr(
+            *_NODE, "parent AS jump", "coalesce(parent, node) AS root", "int(parent IS NOT NULL) AS depth", *sums
+        ),
         "jump IS NOT NULL",
     )
     while walking:
@@ -101,7 +103,9 @@ def nearest_marked_ancestor(nodes: DataFrame) -> DataFrame:
     """(book_id, node, ancestor, distance) for each unmarked node below one whose column `marked` is true."""
     marked = nodes.where("marked").selectExpr("node AS jump", "book_id", "marked AS found")
     start = nodes.where("NOT marked AND parent IS NOT NULL").selectExpr(*_NODE, "parent AS jump", "1L AS distance")
-    state, (found, searching) = _stored_counting(start.join(marked, _JUMP, "left").fillna({"found": False}), "found", "NOT found")
+    state, (found, searching) = _stored_counting(
+        start.join(marked, _JUMP, "left").fillna({"found": False}), "found", "NOT found"
+    )
     # A node that is yet to find one has an ancestor that finds it in the next pass. The rest go in circles.
     found_before = 0
     while searching and found > found_before:

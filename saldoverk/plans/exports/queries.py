@@ -30,8 +30,11 @@ def year_end_export(spark: SparkSession, folder: str, output: str | None = None)
 def saved_books_export(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The whole year-end job from each book's newest readable file: the documents, with the file used."""
     books = read_books(spark, folder)
-    export = year_end.export_saved_books(books.files, books.headers, books.periods, output or new_folder(spark, "export"))
-    return export.documents().join(export.findings("used_files"), "book_id").select("book_id", "line_no", "file_id", "line")
+    export = year_end.export_saved_books(
+        books.files, books.headers, books.periods, output or new_folder(spark, "export")
+    )
+    lines = export.documents().join(export.findings("used_files"), "book_id")
+    return lines.select("book_id", "line_no", "file_id", "line")
 
 
 def ledger_csv(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

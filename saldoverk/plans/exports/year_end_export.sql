@@ -1,7 +1,8 @@
 -- uses: ledger_csv, balance_csv, result_csv, vat_months, sie_document, sie_document_cp437, current_years
 WITH files AS (
     SELECT book_id, year_code, year(end_date)::INT AS fiscal_year,
-           unnest(['balance', 'result'] || if(year_code = 0, ['ledger', 'vat', 'vat_total', 'sie', 'sie_cp437'], [])) AS output
+           unnest(['balance', 'result'] || if(year_code = 0, ['ledger', 'vat', 'vat_total', 'sie', 'sie_cp437'], []))
+               AS output
     FROM book_periods JOIN current_years USING (book_id) JOIN book_headers USING (book_id)
 ), written AS (
     SELECT book_id, 'ledger' AS output, 0 AS year_code FROM ledger_csv

@@ -3,7 +3,8 @@
 SELECT mode, book_id, split_guid,
        row_number() OVER (PARTITION BY mode, book_id ORDER BY voucher_no, code, split_guid, invoice_guid) AS journal_no,
        voucher_no,
-       row_number() OVER (PARTITION BY mode, book_id, voucher_no ORDER BY code, split_guid, invoice_guid)::INT AS line_no,
+       row_number() OVER (PARTITION BY mode, book_id, voucher_no ORDER BY code, split_guid, invoice_guid)::INT
+           AS line_no,
        code,
        concat_ws(' ',
            '"8" "' || replace(nullif(customer_id, ''), '"', '\"') || '"',

@@ -2,7 +2,8 @@
 SELECT *, match_rule < 4 AND row_number() OVER by_preference = 1 AS is_best
 FROM (
     SELECT book_id, split_guid, i.guid AS invoice_guid, tx_guid,
-           CASE WHEN post_txn = tx_guid THEN 1 WHEN post_lot = lot_guid THEN 2 WHEN id <> '' THEN 3 ELSE 4 END AS match_rule
+           CASE WHEN post_txn = tx_guid THEN 1 WHEN post_lot = lot_guid THEN 2 WHEN id <> '' THEN 3 ELSE 4 END
+               AS match_rule
     FROM valued_splits
     JOIN dated_transactions USING (book_id, tx_guid)
     JOIN book_invoices i USING (book_id)

@@ -5,7 +5,8 @@ WITH links AS (
     UNION
     SELECT book_id, 'accounts', guid, 'parent_guid', parent_guid FROM book_accounts
     UNION
-    SELECT book_id, 'invoices', guid, unnest(['post_txn', 'post_lot', 'owner_guid']), unnest([post_txn, post_lot, owner_guid])
+    SELECT book_id, 'invoices', guid, unnest(['post_txn', 'post_lot', 'owner_guid']),
+           unnest([post_txn, post_lot, owner_guid])
     FROM book_invoices
 ), targets AS (
     SELECT book_id, unnest(['tx_guid', 'post_txn']) AS column_name, guid AS target FROM book_transactions

@@ -3,7 +3,8 @@ WITH books AS (
     SELECT book_id FROM book_transactions UNION SELECT book_id FROM book_periods UNION SELECT book_id FROM book_headers
 ), bad_periods AS (
     SELECT p.book_id
-    FROM book_periods p LEFT JOIN book_periods earlier ON earlier.book_id = p.book_id AND earlier.year_code = p.year_code - 1
+    FROM book_periods p
+    LEFT JOIN book_periods earlier ON earlier.book_id = p.book_id AND earlier.year_code = p.year_code - 1
     WHERE p.start_date > p.end_date OR p.start_date <> earlier.end_date + 1
 ), ambiguous AS (
     SELECT book_id, split_guid FROM invoice_matches WHERE match_rule < 4 GROUP BY ALL HAVING count(*) > 1

@@ -1,6 +1,7 @@
 -- uses: typed_postings
 WITH months AS (
-    SELECT book_id, code, lower(trim(description, ' ')) AS label, value_cents, last_day(post_date) AS month, count(*) AS n
+    SELECT book_id, code, lower(trim(description, ' ')) AS label, value_cents, last_day(post_date) AS month,
+           count(*) AS n
     FROM typed_postings
     WHERE code >= 3000 AND value_cents <> 0 AND label <> ''
     GROUP BY ALL

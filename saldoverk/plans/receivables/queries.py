@@ -22,7 +22,9 @@ def invoice_settlement(spark: SparkSession, folder: str) -> DataFrame:
 def open_invoice_aging(spark: SparkSession, folder: str) -> DataFrame:
     """The receivables and payables that were open at the year end, per owner and by age."""
     books = read_books(spark, folder)
-    at_year_end = receivables.invoice_settlement(reported_postings(books, "lot_guid"), receivables.sided_invoices(books))
+    at_year_end = receivables.invoice_settlement(
+        reported_postings(books, "lot_guid"), receivables.sided_invoices(books)
+    )
     return receivables.open_invoice_aging(at_year_end, books.periods)
 
 
@@ -46,9 +48,9 @@ def settlement_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def party_statements(spark: SparkSession, folder: str) -> DataFrame:
     """A statement of account for every customer and vendor, with a running balance."""
-    return parties.party_statements(matched_postings(read_books(spark, folder))).select(
-        "book_id", "split_guid", "side", "party_id", "entry_no", "post_date", "invoice_id", *in_cents("value", "balance")
-    )
+    entries = parties.party_statements(matched_postings(read_books(spark, folder)))
+    amounts = in_cents("value", "balance")
+    return entries.select("book_id", "split_guid", "side", "party_id", "entry_no", "post_date", "invoice_id", *amounts)
 
 
 def top_parties(spark: SparkSession, folder: str) -> DataFrame:

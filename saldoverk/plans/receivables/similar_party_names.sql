@@ -4,7 +4,8 @@ WITH parties AS (
     WHERE len(letters) > 0
 ), shortened AS (
     SELECT *, array_to_string(letters, '') AS plain,
-           [coalesce(array_to_string(letters[:i - 1] || letters[i + 1:], ''), '') FOR i IN generate_series(1, len(letters))]
+           [coalesce(array_to_string(letters[:i - 1] || letters[i + 1:], ''), '')
+               FOR i IN generate_series(1, len(letters))]
                AS less_one
     FROM parties
 )

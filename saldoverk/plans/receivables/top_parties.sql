@@ -1,6 +1,7 @@
 -- uses: ledgers
 WITH amounts AS (
-    SELECT book_id, if(code < 4000, 'customer', 'vendor') AS party_side, if(code < 4000, customer_id, vendor_id) AS party_id,
+    SELECT book_id, if(code < 4000, 'customer', 'vendor') AS party_side,
+           if(code < 4000, customer_id, vendor_id) AS party_id,
            round_even(sum(if(code < 4000, -value, value)) / 10000, 0)::BIGINT AS amount_cents
     FROM ledgers
     WHERE mode = 'best' AND current_year AND code BETWEEN 3000 AND 7999 AND party_id IS NOT NULL

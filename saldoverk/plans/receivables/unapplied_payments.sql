@@ -8,5 +8,6 @@ SELECT p.*, count(invoice_guid) AS candidate_count,
        first(invoice_guid ORDER BY invoice_date DESC, invoice_guid) AS invoice_guid
 FROM unapplied p
 LEFT JOIN invoice_settlement i
-       ON i.book_id = p.book_id AND i.side = p.side AND open_cents = -value_cents AND open_cents <> 0 AND invoice_date <= post_date
+       ON i.book_id = p.book_id AND i.side = p.side AND open_cents = -value_cents AND open_cents <> 0
+           AND invoice_date <= post_date
 GROUP BY ALL

@@ -1,5 +1,6 @@
 SELECT book_id, generate_subscripts(lines, 1)::INT AS line_no, unnest(lines) AS line
 FROM (
-    SELECT book_id, string_split(replace(replace(content, chr(13) || chr(10), chr(10)), chr(13), chr(10)), chr(10)) AS lines
+    SELECT book_id,
+           string_split(replace(replace(content, chr(13) || chr(10), chr(10)), chr(13), chr(10)), chr(10)) AS lines
     FROM book_headers
 )

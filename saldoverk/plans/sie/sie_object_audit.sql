@@ -9,7 +9,8 @@ WITH uses AS (
     WHERE object_id <> ''
     GROUP BY ALL
 )
-SELECT book_id, dim, object_id, if(count(seq) = 0, 'undeclared', 'repeated') AS problem, use_count, count(seq) AS declared_count
+SELECT book_id, dim, object_id, if(count(seq) = 0, 'undeclared', 'repeated') AS problem, use_count,
+       count(seq) AS declared_count
 FROM uses LEFT JOIN dimension_objects USING (book_id, dim, object_id)
 GROUP BY book_id, dim, object_id, use_count
 HAVING count(seq) <> 1

@@ -7,7 +7,8 @@ WITH exported AS (
 ), records AS (
     SELECT mode, book_id, section, 0 AS block, seq, line FROM account_sections
     UNION ALL
-    SELECT mode, book_id, 6, 0, unnest([1, 2, 3]), unnest(['#DIM 8 Kund', '#DIM 9 Leverantör', '#DIM 10 Faktura']) FROM exported
+    SELECT mode, book_id, 6, 0, unnest([1, 2, 3]), unnest(['#DIM 8 Kund', '#DIM 9 Leverantör', '#DIM 10 Faktura'])
+    FROM exported
     UNION ALL
     SELECT mode, book_id, 7, 0, seq, line FROM object_lists
     UNION ALL

@@ -1,5 +1,6 @@
 -- uses: chart_of_accounts, account_figures
-SELECT book_id, report, year_code, row_number() OVER (PARTITION BY book_id, report, year_code ORDER BY code)::INT AS seq,
+SELECT book_id, report, year_code,
+       row_number() OVER (PARTITION BY book_id, report, year_code ORDER BY code)::INT AS seq,
        code, name, value_cents
 FROM (
     SELECT book_id, 'chart' AS report, 0 AS year_code, code, name, NULL AS value_cents FROM chart_of_accounts

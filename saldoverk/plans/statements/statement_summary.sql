@@ -4,7 +4,8 @@ SELECT book_id, year_code, year(end_date)::INT AS fiscal_year,
        round_even(sum(if(code BETWEEN 2000 AND 2999, value, 0)) / 10000, 0)::BIGINT AS equity_liabilities_cents,
        round_even(sum(if(code < 3000, value, 0)) / 10000, 0)::BIGINT AS computed_result_cents,
        round_even(sum(if(code >= 3000, value, 0)) / 10000, 0)::BIGINT AS net_result_cents,
-       format('{}{:,}.{:02d}', if(net_result_cents < 0, '-', ''), abs(net_result_cents) // 100, abs(net_result_cents) % 100)
+       format('{}{:,}.{:02d}', if(net_result_cents < 0, '-', ''), abs(net_result_cents) // 100,
+           abs(net_result_cents) % 100)
            AS net_result_text
 FROM book_periods
 JOIN current_years USING (book_id)

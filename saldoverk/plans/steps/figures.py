@@ -44,7 +44,8 @@ def zero_fill(spark: SparkSession, folder: str) -> DataFrame:
     """Every code's movement within every period, with a zero where it had none."""
     books = read_books(spark, folder)
     postings = reported_postings(books)
-    sums = periods.assign_periods(postings, books.periods, "activity").groupBy(_FIGURE).agg(F.sum("value").alias("value"))
+    within = periods.assign_periods(postings, books.periods, "activity")
+    sums = within.groupBy(_FIGURE).agg(F.sum("value").alias("value"))
     grid = statements.account_universe(postings).join(books.periods, "book_id").select(_FIGURE)
     return filling.zero_fill(sums, grid, _FIGURE).select(*_FIGURE, *in_cents("value"))
 

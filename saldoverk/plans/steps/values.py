@@ -1,7 +1,6 @@
 """How single values are read and shown, each beside what it was made from."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from saldoverk.functions import accounts, dates, money, sie, text
 from saldoverk.operators.postings import typed_splits, typed_transactions
@@ -29,7 +28,9 @@ def posting_date(spark: SparkSession, folder: str) -> DataFrame:
 
 def month_end(spark: SparkSession, folder: str) -> DataFrame:
     """The month that every transaction is reported in, by its last day."""
-    return posting_date(spark, folder).select("book_id", "tx_guid", "post_date", dates.month_end("post_date").alias("month"))
+    return posting_date(spark, folder).select(
+        "book_id", "tx_guid", "post_date", dates.month_end("post_date").alias("month")
+    )
 
 
 def amount(spark: SparkSession, folder: str) -> DataFrame:

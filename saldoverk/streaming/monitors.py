@@ -102,9 +102,8 @@ class LiveLateEntries(LiveReport):
         alerts = (
             dated.join(salted, ["book_id", "salt"])
             .where(counts_in_period("activity") & F.expr("entered_on > end_date"))
-            .selectExpr(
-                "book_id", "tx_guid", "year_code", "post_date", "entered_on", "datediff(entered_on, end_date) AS days_after_end"
-            )
+            .withColumn("days_after_end", F.datediff("entered_on", "end_date"))
+            .select("book_id", "tx_guid", "year_code", "post_date", "entered_on", "days_after_end")
             .dropDuplicates([*TRANSACTION_KEY, "year_code"])
         )
         return self._writer(alerts).format("parquet").start(f"{self.root}/table")

@@ -67,7 +67,14 @@ def _fill(book: Book, random: Random, texts: list) -> None:
     for number, code in enumerate(codes):
         account_type = random.choice([None, "", "ASSET", "INCOME", "EXPENSE", "income"])
         parent = random.choice([link("a", len(codes)), f"a{number + 1}"])
-        book.add("accounts", guid=f"a{number}", name=random.choice(texts), account_type=account_type, code=code, parent_guid=parent)
+        book.add(
+            "accounts",
+            guid=f"a{number}",
+            name=random.choice(texts),
+            account_type=account_type,
+            code=code,
+            parent_guid=parent,
+        )
     for table, numbers in [("customers", range(6)), ("vendors", range(5, 11))]:
         for number in numbers:
             book.add(table, guid=f"p{number}", id=random.choice(NUMBERS), name=random.choice(NAMES + texts[-2:]))
@@ -86,11 +93,12 @@ def _fill(book: Book, random: Random, texts: list) -> None:
         value = recipe.choice([0, 1, 2, 5, 125, 2675, 10000, 10000, 3 * 10**9])
         for line in range(recipe.choice([0, 1, 2, 2, 2, 2, 3, 6])):
             denominator = recipe.choice([100] * 8 + [1000, 1000, 3, -100, 10**7, 0, None])
+            account = f"a{recipe.choice([0, 6, *range(len(codes))])}"
             book.add(
                 "splits",
                 guid=f"s{random.randrange(10**6)}-{number}",
                 tx_guid=tx_guid if random.random() < 0.97 else link("t", 60),
-                account_guid=f"a{recipe.choice([0, 6, *range(len(codes))])}" if random.random() < 0.8 else link("a", len(codes)),
+                account_guid=account if random.random() < 0.8 else link("a", len(codes)),
                 lot_guid=lot if line == 0 else random.choice([None, None, None, link("lot", 20)]),
                 memo=random.choice(texts),
                 value_num=None if random.random() < 0.02 else sign * value * (-1) ** line,
@@ -99,7 +107,14 @@ def _fill(book: Book, random: Random, texts: list) -> None:
             )
         if random.random() < 0.35:
             posted_by = random.choice([tx_guid] * 4 + [link("t", 60)])
-            book.add("invoices", guid=f"i{number}", id=random.choice(NUMBERS), post_txn=posted_by, post_lot=lot, owner_guid=link("p", 11))
+            book.add(
+                "invoices",
+                guid=f"i{number}",
+                id=random.choice(NUMBERS),
+                post_txn=posted_by,
+                post_lot=lot,
+                owner_guid=link("p", 11),
+            )
 
 
 def awkward_books(seed: int) -> Tables:

@@ -77,7 +77,10 @@ class Book(defaultdict):
     def post(self, guid: str, day: str, *lines: tuple, **columns: object) -> None:
         """Add a transaction. A line is (code, amount) or (code, amount, lot), and becomes split `<guid>-<n>`."""
         moment = day if " " in day else f"{day} 10:59:00"
-        self.add("transactions", **{"guid": guid, "num": "", "post_date": moment, "enter_date": moment, "description": ""} | columns)
+        self.add(
+            "transactions",
+            **{"guid": guid, "num": "", "post_date": moment, "enter_date": moment, "description": ""} | columns,
+        )
         for number, (code, amount, *lot) in enumerate(lines, start=1):
             if not self.row("accounts", f"a{code}"):
                 self.add("accounts", guid=f"a{code}", name=f"Konto {code}", code=str(code))

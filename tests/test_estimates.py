@@ -39,12 +39,17 @@ def test_activity_estimates_are_within_five_percent(spark, folder, postings):
         by_month[posting["post_date"].year * 12 + posting["post_date"].month].append(posting)
 
     def distinct(column: str, last_month: int, months: int = 1) -> int:
-        return len({(row["book_id"], row[column]) for back in range(months) for row in by_month.get(last_month - back, [])})
+        return len(
+            {(row["book_id"], row[column]) for back in range(months) for row in by_month.get(last_month - back, [])}
+        )
 
     rows = rows_of(monthly_activity_estimates(spark, folder))
     assert len(rows) == len(by_month)
     for month_end, count, *estimates in rows:
         month = month_end.year * 12 + month_end.month
-        exact = [*(distinct(column, month) for column in ("book_id", "tx_guid", "account_guid")), distinct("account_guid", month, 12)]
+        exact = [
+            *(distinct(column, month) for column in ("book_id", "tx_guid", "account_guid")),
+            distinct("account_guid", month, 12),
+        ]
         assert count == len(by_month[month])
         assert estimates == pytest.approx(exact, rel=0.05, abs=2)

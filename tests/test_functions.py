@@ -37,7 +37,9 @@ def test_posting_dates_come_in_two_layouts(check):
 
 def test_posting_dates_ignore_the_session_time_zone(check, configure):
     configure({"spark.sql.session.timeZone": "Pacific/Kiritimati"})
-    check(dates.compact_date(dates.posting_date("a")), {"2024-12-31 23:59:59": "20241231", "20240101000000": "20240101"})
+    check(
+        dates.compact_date(dates.posting_date("a")), {"2024-12-31 23:59:59": "20241231", "20240101000000": "20240101"}
+    )
 
 
 def test_month_numbers_lead_back_to_month_ends(check):
@@ -110,7 +112,9 @@ def test_text_outside_code_page_437_is_never_encoded(check):
 
 def test_fingerprints_depend_on_how_often_but_not_in_what_order(spark):
     groups = {"one": [1, 2, 2], "reordered": [2, 1, 2], "fewer": [1, 2], "more": [1, 2, 2, 2, 2], "other": [1, 1, 2]}
-    rows = spark.createDataFrame([(name, value) for name, values in groups.items() for value in values], "name string, v int")
+    rows = spark.createDataFrame(
+        [(name, value) for name, values in groups.items() for value in values], "name string, v int"
+    )
     prints = dict(rows.groupBy("name").agg(fingerprint("v")).collect())
     assert prints["one"] == prints["reordered"]
     assert len(set(prints.values())) == 4

@@ -20,7 +20,9 @@ def test_components_are_found_across_many_small_chunks(spark, configure):
     chain, star = shuffled_names("n", 600), shuffled_names("s", 300)
     links = [("a", x, y) for x, y in zip(chain, chain[1:])] + [("a", "hub", leaf) for leaf in star]
     links += [("b", "n1", "n2"), ("b", "n2", "n1"), ("b", "n3", "n4"), ("b", "n5", "n5")]
-    found = connected_components(spark.createDataFrame(links, "book_id string, a string, b string"), batches_per_chunk=1)
+    found = connected_components(
+        spark.createDataFrame(links, "book_id string, a string, b string"), batches_per_chunk=1
+    )
 
     groups = defaultdict(list)
     for book_id, component, node in rows_of(found, "book_id", "component", "node"):

@@ -43,7 +43,13 @@ def test_matches_are_counted_without_listing_them(books_of):
     book = Book()
     book.post("t", "2024-01-01", *[(1510, 1, "lot")] * size)
     for number in range(size):
-        book.add("invoices", guid=f"i{number}", id="", post_lot="lot" if number % 2 else None, post_txn="t" if number % 3 else None)
+        book.add(
+            "invoices",
+            guid=f"i{number}",
+            id="",
+            post_lot="lot" if number % 2 else None,
+            post_txn="t" if number % 3 else None,
+        )
     books = books_of(book)
     rows = all_postings(books, "num", "lot_guid").select("book_id", "split_guid", "tx_guid", "lot_guid", "num")
     assert rows_of(with_match_count(rows, books.invoices).groupBy("match_count").count()) == [(size, size)]
@@ -100,7 +106,9 @@ def test_vouchers_are_numbered_by_code_point_not_by_time_of_day(books_of):
 def test_reports_can_start_from_a_stored_ledger(spark, books_of, output):
     books = books_of(example_book())
     store_ledger(books, output)
-    assert_same(statements.monthly_balances(read_table(spark, output)), statements.monthly_balances(reported_postings(books)))
+    assert_same(
+        statements.monthly_balances(read_table(spark, output)), statements.monthly_balances(reported_postings(books))
+    )
 
 
 def test_rejected_rows_are_stored_beside_the_postings(spark, books_of, output):

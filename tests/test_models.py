@@ -54,7 +54,9 @@ def test_a_stored_model_prefers_a_books_own_habit_and_ignores_test_labels(spark,
     suggestions = queries.suggest_account_codes(spark, landed(tables), output)
     assert rows_of(suggestions.select("book_id", "suggested_code").distinct()) == expected
 
-    later = AccountCodeModel.load(spark, f"{output}/model").suggest(all_postings(books_of(tables), "description", "memo"))
+    later = AccountCodeModel.load(spark, f"{output}/model").suggest(
+        all_postings(books_of(tables), "description", "memo")
+    )
     assert rows_of(later.select("book_id", "suggested_code").distinct()) == expected
 
 
@@ -94,14 +96,18 @@ def test_predicted_delays_do_not_depend_on_later_payments(spark, landed):
 def test_the_forecast_beats_repeating_the_last_month(spark, large):
     forecast = queries.sales_forecast(spark, large).toArrow().to_pandas()
     sales = defined_result("postings", large).to_pandas().query("3000 <= code <= 3999")
-    monthly = sales.groupby(["book_id", sales.post_date.map("{:%Y-%m}".format)]).value.sum().map(lambda value: round(-value / 10_000))
+    millionths = sales.groupby(["book_id", sales.post_date.map("{:%Y-%m}".format)]).value.sum()
+    monthly = millionths.map(lambda value: round(-value / 10_000))
     active = {book_id for book_id, month in monthly.index if "2023-07" <= month <= "2024-06"}
     assert sorted(forecast.book_id) == sorted([*active] * 6)
-    assert list(forecast.actual_cents) == [monthly.get((row.book_id, f"{row.month:%Y-%m}"), 0) for row in forecast.itertuples()]
+    assert list(forecast.actual_cents) == [
+        monthly.get((row.book_id, f"{row.month:%Y-%m}"), 0) for row in forecast.itertuples()
+    ]
 
     june = forecast.book_id.map(lambda book_id: monthly.get((book_id, "2024-06"), 0))
     assert np.isfinite(forecast.forecast_cents).all()
-    assert (forecast.actual_cents - forecast.forecast_cents).abs().mean() <= 0.95 * (forecast.actual_cents - june).abs().mean()
+    error, baseline = ((forecast.actual_cents - guess).abs().mean() for guess in (forecast.forecast_cents, june))
+    assert error <= 0.95 * baseline
 
 
 def test_the_forecast_does_not_depend_on_later_postings(spark, sample, sample_folder, landed):
@@ -127,7 +133,8 @@ def test_a_busy_book_is_forecast_with_its_own_season(spark, landed):
 
 def test_segments_are_tight_and_books_lie_nearest_their_own(spark, large):
     postings = defined_result("reported_postings", large).to_pandas().query("current_year and 3000 <= code <= 7999")
-    turnover = postings.value.astype(float).abs().groupby([postings.book_id, postings.code // 100]).sum().unstack(fill_value=0)
+    sizes = postings.value.astype(float).abs()
+    turnover = sizes.groupby([postings.book_id, postings.code // 100]).sum().unstack(fill_value=0)
     profiles = turnover.div(turnover.sum(axis=1), axis=0).dropna()
     found = queries.book_segments(spark, large).toArrow().to_pandas().set_index("book_id").sort_index()
     assert list(found.index) == list(profiles.index) and set(found.segment) <= set(range(5))
@@ -158,7 +165,9 @@ def test_planted_oddities_rank_first_each_for_its_own_reason(spark, landed):
     book.post("timing", "2024-03-15", (5010, 1100), (1930, -1100), enter_date="2025-02-01")
     ranked = queries.unusual_vouchers(spark, landed(book))
     assert rows_of(ranked, "review_rank") == [(rank,) for rank in range(1, 104)]
-    assert rows_of(ranked.where("review_rank <= 3"), "tx_guid", "main_reason") == [(name, name) for name in ("account", "amount", "timing")]
+    assert rows_of(ranked.where("review_rank <= 3"), "tx_guid", "main_reason") == [
+        (name, name) for name in ("account", "amount", "timing")
+    ]
 
 
 def test_every_voucher_gets_a_finite_score(spark, sample_folder):

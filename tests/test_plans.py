@@ -43,5 +43,7 @@ def test_choosing_companies_reaches_every_scan(spark, sample_folder, plan_of):
 
 @pytest.mark.parametrize("name", ["voucher_register", "general_ledger", "party_statements", "dimension_objects"])
 def test_numbering_windows_see_a_slice_at_a_time(spark, sample_folder, plan_of, name):
-    windows = re.findall(r"windowspecdefinition\((.*?ASC.*?), specifiedwindowframe", plan_of(all_queries()[name](spark, sample_folder)))
+    windows = re.findall(
+        r"windowspecdefinition\((.*?ASC.*?), specifiedwindowframe", plan_of(all_queries()[name](spark, sample_folder))
+    )
     assert windows and all("_slice" in window for window in windows)

@@ -53,7 +53,11 @@ def test_unreadable_files_are_quarantined_whole(books_of, output):
 def test_readable_files_are_stored_unchanged(books_of, output):
     with_write_ahead_log = INTACT[:18] + b"\x02\x02" + INTACT[20:]
     with_more = altered("CREATE TABLE notes (text)", "ALTER TABLE vendors RENAME COLUMN name TO NAME")
-    files = [upload(1, "wal", 1, with_write_ahead_log), upload(2, "more", 1, with_more), upload(3, "empty", 1, sqlite_file({}))]
+    files = [
+        upload(1, "wal", 1, with_write_ahead_log),
+        upload(2, "more", 1, with_more),
+        upload(3, "empty", 1, sqlite_file({})),
+    ]
     books = books_of(merged(example_book("wal"), example_book("more"), {"files": files}))
     saves = Saves.unpack(books.files, output)
     assert_same(saves.books(saves.newest()).stacked(), books.stacked())
@@ -66,13 +70,17 @@ def test_ingest_reports_control_totals_per_upload(spark, sample, sample_folder):
         totals = [None] * 8
         if book := open_upload(file):
             debits = sum(max(split["value_num"] or 0, 0) for split in book["splits"])
-            totals = [*map(len, book.values()), debits, sum(len(row["description"] or "") for row in book["transactions"])]
+            totals = [
+                *map(len, book.values()), debits, sum(len(row["description"] or "") for row in book["transactions"])
+            ]
         expected.append((file["file_id"], file["book_id"], book is not None, *totals))
     assert rows_of(book_file_ingest(spark, sample_folder)) == sorted(expected)
 
 
 def test_no_upload_is_stored_twice(spark, books_of, output):
-    files = books_of({"files": [upload(1, "ex", 1, INTACT), upload(2, "ex", 2, None), upload(3, "ex", 3, INTACT)]}).files
+    files = books_of(
+        {"files": [upload(1, "ex", 1, INTACT), upload(2, "ex", 2, None), upload(3, "ex", 3, INTACT)]}
+    ).files
     archive = SaveArchive(spark, output)
     archive.ingest(files.where("file_id < 3"))
     with stopped_before_publishing():

@@ -48,7 +48,9 @@ def test_the_ledger_gets_each_split_once_across_a_failed_batch(spark, books_of,
         report.follow(splits.stream, books).awaitTermination()
     report.follow(splits.stream, books).awaitTermination()
     assert_same(report.read(), build_ledger(books).select(*LEDGER_COLUMNS))
-    assert rows_of(report.quarantined(), "split_guid", "reason") == [("orphan", "no_transaction"), ("t7-2", "blank_code")]
+    assert rows_of(report.quarantined(), "split_guid", "reason") == [
+        ("orphan", "no_transaction"), ("t7-2", "blank_code")
+    ]
 
 
 def test_a_batch_that_was_stored_but_not_committed_is_not_added_again(spark, books_of, inbox, output):
@@ -107,7 +109,9 @@ def test_a_settled_lot_leaves_and_returns_with_its_history(spark, books_of, inbo
     book, splits, report = example_book(), inbox("splits"), LiveOpenLots(spark, output)
     book.post("refund", "2024-06-01", (1510, 50, "lot1"))
     invoices = books_of(book).invoices
-    for guids, expected in [(["t4-2"], [("i1", -125000, 1)]), (["t3-1", "t4-2"], []), (["refund-1"], [("i1", 5000, 3)])]:
+    for guids, expected in [
+        (["t4-2"], [("i1", -125000, 1)]), (["t3-1", "t4-2"], []), (["refund-1"], [("i1", 5000, 3)])
+    ]:
         splits.deliver([book.row("splits", guid) for guid in guids])
         report.follow(splits.stream, invoices).awaitTermination()
         assert rows_of(report.read(), "invoice_guid", "open_cents", "split_count") == expected

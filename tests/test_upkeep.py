@@ -93,7 +93,9 @@ def test_a_refresh_touches_only_documents_that_change(spark, books_of, output):
         folder.refresh(books)
     assert dict(rows_of(folder.record(), "book_id", "folder")) == first_record
 
-    assert rows_of(folder.refresh(books), "book_id", "rewritten") == [("edited", True), ("new", True), ("next year", False)]
+    assert rows_of(folder.refresh(books), "book_id", "rewritten") == [
+        ("edited", True), ("new", True), ("next year", False)
+    ]
     record = dict(rows_of(folder.record(), "book_id", "folder"))
     assert record["next year"] == first_record["next year"]
     assert file_bytes(f"{output}/{record['edited']}/book_id=edited").decode() == DOCUMENT.replace("Konsult", "Ny text")

@@ -62,7 +62,10 @@ def test_an_empty_book_gets_empty_reports(export):
             "code,month,debit,credit 2611,2023-12-31,0.00,-100.00 2611,2024-01-31,20.00,-250.00"
             " 2641,2024-02-29,50.00,0.00",
         ),
-        ("vat_total/book_id=ex", "code,month,value 2611,2023-12-31,-100.00 2611,2024-01-31,-230.00 2641,2024-02-29,50.00"),
+        (
+            "vat_total/book_id=ex",
+            "code,month,value 2611,2023-12-31,-100.00 2611,2024-01-31,-230.00 2641,2024-02-29,50.00",
+        ),
     ],
 )
 def test_csv_reports(export, file, content):
@@ -100,7 +103,8 @@ def test_problems_are_reported_without_stopping_the_run(export):
     assert rows_of(export.findings("skipped_books")) == [("headless", "no header"), ("yearless", "no year 0")]
     assert of_example("rejected_rows", "tx_guid", "reason") == [("t7", "blank_code"), ("t9", "no_splits")]
     assert of_example("imbalanced_vouchers", "voucher_no", "balance") == [(5, Decimal(-10))]
-    assert of_example("year_totals", "fiscal_year", "assets", "equity_liabilities", "computed_result", "net_result") == [
+    totals = of_example("year_totals", "fiscal_year", "assets", "equity_liabilities", "computed_result", "net_result")
+    assert totals == [
         (2023, 25500, -25100, 400, -400),
         (2024, 26640, -25530, 1110, -720),
     ]
@@ -152,7 +156,9 @@ def test_saved_files_give_the_same_document_as_landed_tables(books_of, output, c
     assert file_bytes(f"{export.path}/sie/book_id=ex").decode() == DOCUMENT
     assert csv_rows(f"{export.path}/vat_total/book_id=ex")[1:] == [["2641", "2024-02-29", "50.00"]]
     assert rows_of(export.findings("unreadable_files"), "file_id") == [(4,), (5,)]
-    assert rows_of(export.findings("skipped_books")) == [("broken", "no readable file"), ("unknown", "no header and no year 0")]
+    assert rows_of(export.findings("skipped_books")) == [
+        ("broken", "no readable file"), ("unknown", "no header and no year 0")
+    ]
     assert "File 4 of book ex is unreadable" in caplog.text
 
 
