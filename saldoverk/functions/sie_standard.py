@@ -16,7 +16,8 @@ _DATE_OR_EMPTY = rf'(?:{_DATE}|"")'
 _MONTH = r"[0-9]{6}"
 _AMOUNT = r"-?[0-9]++(?:\.[0-9]{1,2})?"
 _QUANTITY = r'(?:-?[0-9]++(?:\.[0-9]++)?|"")'
-_OBJECTS = rf"\{{(?:[ \t]*+{_NUMBER}[ \t]++{_TEXT})*+[ \t]*+\}}"
+_OBJECT = rf"{_NUMBER}[ \t]++{_TEXT}"
+_OBJECTS = rf"\{{(?:[ \t]*+{_OBJECT})*+[ \t]*+\}}"
 
 _POSTING = ([_NUMBER, _OBJECTS, _AMOUNT], [_DATE_OR_EMPTY, _TEXT, _QUANTITY, _TEXT])
 _YEAR_FIGURE = ([_YEAR, _NUMBER, _AMOUNT], [_QUANTITY])
@@ -80,6 +81,11 @@ def record_fields(line: ColumnOrName) -> Column:
     return F.regexp_extract_all(line, F.lit(rf'\{{(?:{_CLOSED_QUOTE}|[^"}}])*+\}}|{QUOTED_FIELD}|{PLAIN_FIELD}'), 0)
 
 
+def listed_objects(field: ColumnOrName) -> Column:
+    """The pairs of dimension and id in a list of objects, each as written."""
+    return F.regexp_extract_all(field, F.lit(_OBJECT), 0)
+
+
 def record_group(tag: ColumnOrName) -> Column:
     """The place of a tag's group in `RECORD_GROUPS`, or null if it has none."""
     return F.coalesce(*(F.when(as_column(tag).isin(*tags), place) for place, tags in enumerate(RECORD_GROUPS)))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from saldoverk.functions.fingerprints import fingerprint
 from saldoverk.jobs.year_end import DEFAULT_OPTIONS, Closing, ExportOptions
 from saldoverk.operators.sie_records import number_lines
-from saldoverk.sinks.scratch import stored
+from saldoverk.scratch import stored
 from saldoverk.sinks.sie_files import read_documents, write_documents
 from saldoverk.sinks.versions import VersionedFolder
 from saldoverk.sources.books import Books

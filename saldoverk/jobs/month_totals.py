@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from saldoverk.functions.money import MONEY_SUM
 from saldoverk.operators.vat import month_totals
+from saldoverk.scratch import stored
 from saldoverk.sinks.keyed_table import KeyedTable
-from saldoverk.sinks.scratch import stored
 
 _KEYS = ["book_id", "code", "month"]
 _SUMS = {"debit": MONEY_SUM, "credit": MONEY_SUM, "posting_count": "bigint", "load_count": "bigint"}

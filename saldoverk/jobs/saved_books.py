@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from saldoverk.jobs.notices import warn_of_unreadable
+from saldoverk.scratch import stored
 from saldoverk.sinks.save_table import SaveTable
-from saldoverk.sinks.scratch import stored
 from saldoverk.sinks.versions import VersionedFolder
 from saldoverk.sources.books import Books
 from saldoverk.sources.saves import UNPACKED, Saves

@@ -12,16 +12,17 @@ from pyspark.sql import functions as F
 from saldoverk.functions.accounts import VAT_CODES
 from saldoverk.jobs.notices import log, warn_of, warn_of_unreadable
 from saldoverk.operators import journal, statements, vat
+from saldoverk.operators.headers import header_period_check
 from saldoverk.operators.ledger import Match, build_ledger, document_ledger, with_posting_time
 from saldoverk.operators.objects import dimension_objects
 from saldoverk.operators.periods import current_year_postings, current_years, reported_periods
 from saldoverk.operators.postings import Denominator, rejected_rows
 from saldoverk.operators.readiness import book_setup
 from saldoverk.operators.sie_records import document_lines, unencodable_books
+from saldoverk.scratch import new_folder, stored, write_table
 from saldoverk.session import run_together
 from saldoverk.sinks import csv_reports, sie_files
 from saldoverk.sinks.csv_reports import CsvReport
-from saldoverk.sinks.scratch import new_folder, stored, write_table
 from saldoverk.sinks.versions import VersionedFolder
 from saldoverk.sources.books import Books
 from saldoverk.sources.saves import Saves
@@ -64,9 +65,10 @@ class Export:
         return sie_files.read_document_bytes(self.spark, f"{self.path}/{CP437_DOCUMENTS}")
 
     def findings(self, name: str) -> DataFrame:
-        """'skipped_books', 'rejected_rows', 'imbalanced_vouchers', 'year_totals' or 'unencodable_books'.
+        """One kind of finding.
 
-        An export of saved files also has 'used_files' and 'unreadable_files'.
+        A whole export has 'skipped_books', 'rejected_rows', 'imbalanced_vouchers', 'stale_headers',
+        'unencodable_books' and 'year_totals'. One of saved files adds 'used_files' and 'unreadable_files'.
         """
         return self.spark.read.parquet(self.findings_path(name))
 
@@ -103,12 +105,18 @@ class Closing:
     @classmethod
     def of(cls, books: Books, options: ExportOptions = DEFAULT_OPTIONS, whole_ledger: bool = False) -> Closing:
         """Unless `whole_ledger` is asked for, the ledger keeps only what documents and statements use."""
-        periods = stored(books.only(books.headers).periods)
+        periods = stored(books.only(books.headers).only(current_years(books.periods)).periods)
         books = books.replace(periods=periods, headers=books.only(current_years(periods)).headers)
         build = build_ledger if whole_ledger else document_ledger
         ledger = stored(build(books, options.match, options.denominator))
-        register = journal.number_vouchers(journal.vouchers(current_year_postings(ledger)))
-        return cls(books, ledger, statements.account_figures(ledger, books.periods), register)
+        figures, register = run_together(
+            ledger.sparkSession,
+            [
+                lambda: stored(statements.account_figures(ledger, periods)),
+                lambda: journal.number_vouchers(journal.vouchers(current_year_postings(ledger))),
+            ],
+        )
+        return cls(books, ledger, figures, register)
 
     def document_lines(self) -> DataFrame:
         current = current_year_postings(self.ledger)
@@ -202,6 +210,7 @@ def _write_year_end(
     findings = {
         "rejected_rows": rejected_rows(books, options.denominator),
         "imbalanced_vouchers": journal.imbalanced(closing.register),
+        "stale_headers": header_period_check(closing.books.headers, periods).where("status <> 'ok'"),
         "year_totals": statements.statement_summary(closing.figures, periods),
     }
 

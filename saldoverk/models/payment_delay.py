@@ -13,7 +13,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from saldoverk.sinks.scratch import stored
+from saldoverk.scratch import stored
 
 # An invoice settled later than this was written off or forgotten rather than paid, and teaches nothing.
 MAX_DAYS = 365

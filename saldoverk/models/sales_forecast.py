@@ -14,7 +14,7 @@ from saldoverk.functions.accounts import SALES_CODES, code_within
 from saldoverk.functions.dates import month_from_number, month_number
 from saldoverk.functions.money import cents
 from saldoverk.operators.filling import fill_series
-from saldoverk.sinks.scratch import stored
+from saldoverk.scratch import stored
 
 _LEVEL_MONTHS = 12
 _SEASON_MONTHS = 24

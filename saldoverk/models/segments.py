@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from saldoverk.functions.accounts import COST_CODES, SALES_CODES, code_within
+from saldoverk.scratch import stored
 from saldoverk.session import run_together
-from saldoverk.sinks.scratch import stored
 
 _CODES = (SALES_CODES[0], COST_CODES[1])
 _FIRST_GROUP, _LAST_GROUP = (code // 100 for code in _CODES)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from saldoverk.functions.money import cents, sum_if
 from saldoverk.operators.postings import TRANSACTION_KEY
 from saldoverk.operators.running import row_number, running
-from saldoverk.sinks.scratch import stored
+from saldoverk.scratch import stored
 
 # Before any evidence, log sizes and log delays are taken to vary by about 1, with the weight of two entries.
 _PRIOR_VARIANCE, _PRIOR_WEIGHT = 1.0, 2

@@ -7,7 +7,7 @@ from saldoverk.operators.filling import zero_fill
 from saldoverk.operators.periods import behind_current_figures, current_years
 from saldoverk.operators.postings import typed_accounts
 from saldoverk.operators.trees import nearest_marked_ancestor, roll_up
-from saldoverk.sinks.scratch import stored
+from saldoverk.scratch import stored
 
 
 def account_tree_totals(postings: DataFrame, accounts: DataFrame, periods: DataFrame) -> DataFrame:

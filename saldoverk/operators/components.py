@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from saldoverk.operators.local_components import contract
-from saldoverk.sinks.scratch import stored
+from saldoverk.scratch import stored
 
 _NODE = ["node", "book_id"]
 

@@ -6,11 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from saldoverk.functions.accounts import is_balance_code
-from saldoverk.functions.money import amount, cents
-from saldoverk.operators.invoices import with_match_count
+from saldoverk.functions.money import amount, cents, sum_if
+from saldoverk.operators.invoices import typed_invoices, with_ambiguity, with_match_count
 from saldoverk.operators.periods import behind_current_figures
-from saldoverk.operators.postings import ACCOUNT_KEY, typed_accounts
-from saldoverk.sinks.scratch import stored
+from saldoverk.operators.postings import (
+    ACCOUNT_KEY,
+    join_accounts,
+    typed_accounts,
+    typed_splits,
+    typed_transactions,
+    valid_rows,
+)
+from saldoverk.scratch import stored
 from saldoverk.sources.books import Books
 from saldoverk.sources.schemas import STACKED
 
@@ -69,21 +76,28 @@ def account_code_audit(accounts: DataFrame) -> DataFrame:
     )
 
 
-def double_count_impact(postings: DataFrame, invoices: DataFrame) -> DataFrame:
-    """How far year 0's figures are off when a split counts once per matching invoice.
-
-    Takes postings up to the year end with the details `num` and `lot_guid`. Unaffected codes are left out.
-    """
-    rows = behind_current_figures(postings).select(
-        "split_guid", "book_id", "tx_guid", "lot_guid", "num", "code", "value"
+def double_count_impact(books: Books) -> DataFrame:
+    """How far year 0's figures are off when a split counts once per matching invoice, for the codes affected."""
+    rows = with_ambiguity(
+        typed_transactions(books.transactions, ["num"], books.periods),
+        join_accounts(typed_splits(books.splits, ["lot_guid"]), books.accounts),
+        typed_invoices(books.invoices),
+        even_empty=True,
+    )
+    # Only the ambiguous postings keep their keys and have their matches counted. The rest are summed per code.
+    keys = [F.expr(f"if(ambiguous, {key}, '') AS {key}") for key in ("tx_guid", "lot_guid", "num")]
+    groups = (
+        behind_current_figures(valid_rows(rows))
+        .groupBy("book_id", "code", "ambiguous", *keys)
+        .agg(F.sum("value").alias("value"), F.count("*").alias("postings"))
     )
     return (
-        with_match_count(rows, invoices)
-        .withColumn("times", F.expr("greatest(match_count, 1)"))
+        with_match_count(groups, books.invoices)
+        .withColumn("times", F.expr("if(ambiguous, match_count, 1)"))
         .groupBy("book_id", "code")
         .agg(
-            F.expr("count_if(times > 1) AS repeated_splits"),
-            F.expr("sum(times - 1) AS extra_rows"),
+            sum_if("ambiguous", "postings").alias("repeated_splits"),
+            F.expr("sum(postings * (times - 1)) AS extra_rows"),
             cents(F.sum("value")).alias("single_cents"),
             cents(F.expr("sum(value * times)")).alias("repeated_cents"),
         )

@@ -13,7 +13,7 @@ is an equality on a key of its own. Transactions need the detail `num`, and spli
 
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from saldoverk.functions.text import strip_newlines
@@ -26,12 +26,13 @@ BY_TRANSACTION, BY_LOT, BY_NUMBER, BY_EMPTY_NUMBER = 1, 2, 3, 4
 _SPLIT_KEYS = {BY_TRANSACTION: "tx_guid", BY_LOT: "lot_guid", BY_NUMBER: "num"}
 _INVOICE_KEYS = {BY_TRANSACTION: "post_txn", BY_LOT: "post_lot", BY_NUMBER: "id"}
 
+_CANDIDATES = [f"invoice_{rule}" for rule in _INVOICE_KEYS]
+
 
 def typed_invoices(invoices: DataFrame) -> DataFrame:
     """Invoices keyed by `invoice_guid`, with the `invoice_id` to show beside the raw `id` to match."""
-    return invoices.selectExpr("guid AS invoice_guid", "book_id", "owner_guid", *_INVOICE_KEYS.values()).withColumn(
-        "invoice_id", strip_newlines("id")
-    )
+    keyed = invoices.selectExpr("guid AS invoice_guid", "book_id", "owner_guid", *_INVOICE_KEYS.values())
+    return keyed.withColumn("invoice_id", strip_newlines("id"))
 
 
 def _join_owners(invoices: DataFrame, parties: DataFrame, side: str) -> DataFrame:
@@ -72,13 +73,13 @@ def _per_rule(rows: DataFrame, keys: dict[int, str]) -> DataFrame:
     return rows.select("*", F.inline(F.array(*options))).where("match_key IS NOT NULL")
 
 
+def _by_key(invoices: DataFrame) -> GroupedData:
+    return _per_rule(invoices, _INVOICE_KEYS).groupBy("match_key", "book_id", "match_rule")
+
+
 def invoice_index(invoices: DataFrame) -> DataFrame:
     """The lowest-guid `invoice` per book, rule and key. Looking a row up in it never multiplies the row."""
-    return (
-        _per_rule(invoices, _INVOICE_KEYS)
-        .groupBy("match_key", "book_id", "match_rule")
-        .agg(F.min(F.struct(*_shown_columns(invoices))).alias("invoice"))
-    )
+    return _by_key(invoices).agg(F.min(F.struct(*_shown_columns(invoices))).alias("invoice"))
 
 
 def _look_up(rows: DataFrame, index: DataFrame, rule: int, condition: str) -> DataFrame:
@@ -101,24 +102,36 @@ def look_up_by_lot(splits: DataFrame, index: DataFrame) -> DataFrame:
     return in_lots.unionByName(splits.where("lot_guid IS NULL"), allowMissingColumns=True)
 
 
-def look_up_by_number(transactions: DataFrame, index: DataFrame) -> DataFrame:
+def look_up_by_number(transactions: DataFrame, index: DataFrame, even_empty: bool = False) -> DataFrame:
     """Attach the candidate invoice whose id is a transaction's number."""
     # Many transactions have no number. They are shuffled by their own guid, not all to the same task.
-    return _look_up(transactions, index, BY_NUMBER, "if(num <> '', num, tx_guid) = match_key AND num <> ''")
+    counts = "num IS NOT NULL" if even_empty else "num <> ''"
+    return _look_up(transactions, index, BY_NUMBER, f"if({counts}, num, tx_guid) = match_key AND {counts}")
+
+
+def _with_candidates(transactions: DataFrame, splits: DataFrame, index: DataFrame, even_empty: bool) -> DataFrame:
+    rows = join_splits(look_up_by_number(transactions, index, even_empty), look_up_by_lot(splits, index))
+    # This look-up reuses the join's partitioning. Done first, it would keep Spark from splitting a hot key.
+    return look_up_by_transaction(rows, index)
 
 
 def choose_invoice(rows: DataFrame) -> DataFrame:
     """Replace the candidates of the three look-ups with the columns of the one under the lowest rule."""
-    candidates = [f"invoice_{rule}" for rule in _INVOICE_KEYS]
-    return rows.withColumn("best", F.coalesce(*candidates)).select("*", "best.*").drop("best", *candidates)
+    return rows.withColumn("best", F.coalesce(*_CANDIDATES)).select("*", "best.*").drop("best", *_CANDIDATES)
 
 
 def with_best_invoice(transactions: DataFrame, splits: DataFrame, invoices: DataFrame) -> DataFrame:
     """`join_splits` with each row's best invoice: lowest rule, then lowest guid. No row is added or lost."""
-    index = invoice_index(invoices)
-    rows = join_splits(look_up_by_number(transactions, index), look_up_by_lot(splits, index))
-    # This look-up reuses the join's partitioning. Done first, it would keep Spark from splitting a hot key.
-    return choose_invoice(look_up_by_transaction(rows, index))
+    return choose_invoice(_with_candidates(transactions, splits, invoice_index(invoices), even_empty=False))
+
+
+def with_ambiguity(transactions: DataFrame, splits: DataFrame, invoices: DataFrame, even_empty: bool) -> DataFrame:
+    """`join_splits` with the flag `ambiguous`: several invoices match, under rule 4 too if `even_empty`."""
+    index = _by_key(invoices).agg(F.expr("struct(min(invoice_guid) AS guid, count(*) AS sharing) AS invoice"))
+    guids, sharing = ([f"{candidate}.{field}" for candidate in _CANDIDATES] for field in ("guid", "sharing"))
+    ambiguous = (F.greatest(*sharing) > 1) | (F.least(*guids) != F.greatest(*guids))
+    rows = _with_candidates(transactions, splits, index, even_empty)
+    return rows.withColumn("ambiguous", F.coalesce(ambiguous, F.lit(False))).drop(*_CANDIDATES)
 
 
 def _matching_pairs(rows: DataFrame, invoices: DataFrame) -> DataFrame:
@@ -176,7 +189,7 @@ def _per_rule_set(rows: DataFrame, keys: dict[int, str]) -> DataFrame:
 
 
 def with_match_count(rows: DataFrame, invoices: DataFrame) -> DataFrame:
-    """Add to distinct joined rows `match_count`, the number of invoices that match under any rule.
+    """Add `match_count`, the number of matching invoices, to distinct rows with the keys of a split.
 
     Matching pairs can number splits times invoices, so they are counted without being listed: by
     inclusion and exclusion over how many invoices share each combination of the row's three keys.

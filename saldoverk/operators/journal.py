@@ -15,7 +15,7 @@ from saldoverk.operators.periods import current_year_postings
 from saldoverk.operators.postings import TRANSACTION_KEY
 from saldoverk.operators.running import SLICE, accumulate, group_sum, in_slices, row_number, running, running_sum
 from saldoverk.operators.statements import balance_postings
-from saldoverk.sinks.scratch import stored
+from saldoverk.scratch import stored
 
 # Text compares by code point, not by Swedish collation, and the time of day plays no part.
 VOUCHER_ORDER = ["post_date", "description", "tx_guid"]

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from saldoverk.functions.accounts import COST_CODES, PAYABLES_CODE, RECEIVABLES_CODE, SALES_CODES, code_within
 from saldoverk.functions.money import cents
 from saldoverk.operators.running import row_number, running, running_sum
-from saldoverk.sinks.scratch import stored
+from saldoverk.scratch import stored
 
 
 def _by_party(ledger: DataFrame, of_customers: Column, of_vendors: Column) -> DataFrame:

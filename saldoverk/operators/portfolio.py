@@ -11,7 +11,7 @@ from saldoverk.functions.text import label
 from saldoverk.operators.postings import TRANSACTION_KEY
 from saldoverk.operators.running import group_sum, running, running_sum
 from saldoverk.operators.statements import posted_figures
-from saldoverk.sinks.scratch import stored
+from saldoverk.scratch import stored
 
 # Sketches of 2**14 registers, with a standard error below one percent.
 _SKETCH_BITS = 14

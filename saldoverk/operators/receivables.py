@@ -20,7 +20,7 @@ from saldoverk.operators.postings import (
     valid_rows,
 )
 from saldoverk.operators.running import earlier_max, running, running_sum
-from saldoverk.sinks.scratch import stored
+from saldoverk.scratch import stored
 from saldoverk.sources.books import Books
 
 # The columns of the aging report, each with the ages in days that it takes.

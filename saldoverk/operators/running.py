@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from saldoverk.functions.columns import ColumnOrName
+from saldoverk.scratch import checkpointed
 from saldoverk.session import task_count
-from saldoverk.sinks.scratch import checkpointed
 
 SLICE = "_slice"
 

@@ -11,7 +11,7 @@ from saldoverk.operators.filling import fill_series
 from saldoverk.operators.postings import TRANSACTION_KEY
 from saldoverk.operators.running import earlier_max, running
 from saldoverk.operators.statements import result_postings
-from saldoverk.sinks.scratch import stored
+from saldoverk.scratch import stored
 
 
 def _debit_cents() -> Column:
@@ -42,21 +42,22 @@ def reversed_vouchers(postings: DataFrame, max_days: int = 60) -> DataFrame:
     Transactions with the same postings up to sign form one series in date order. Each looks back to the
     latest one of the opposite sign, so even a long series of equal amounts is never paired up.
     """
-    transactions = (
+    series = ["series", "book_id"]
+    transactions = stored(
         postings.groupBy(*TRANSACTION_KEY, "post_date")
         .agg(
             fingerprint("code", "value").alias("own"),
             fingerprint("code", F.negative("value")).alias("negated"),
             _debit_cents(),
         )
-        .where("own <> negated")
-        .selectExpr(
-            *TRANSACTION_KEY, "post_date", "debit_cents", "least(own, negated) AS series", "own < negated AS sign"
-        )
+        .withColumns({"series": F.least("own", "negated"), "sign": F.expr("own < negated")})
+        .drop("own", "negated")
     )
+    # Few series have both signs. One of transactions that negate themselves never does.
+    two_sided = transactions.groupBy(*series).agg(F.expr("max(sign) <> min(sign) AS has_both")).where("has_both")
     looked_back = running(
-        transactions,
-        ["series", "book_id"],
+        transactions.join(stored(two_sided), series, "left_semi"),
+        series,
         ["post_date", "tx_guid"],
         last_plus=earlier_max(F.expr("if(sign, struct(post_date, tx_guid), NULL)")),
         last_minus=earlier_max(F.expr("if(sign, NULL, struct(post_date, tx_guid))")),

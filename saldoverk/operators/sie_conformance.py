@@ -7,19 +7,21 @@ from pyspark.sql import functions as F
 
 from saldoverk.functions.cp437 import fits_cp437, outside_cp437
 from saldoverk.functions.dates import parse_compact_date
-from saldoverk.functions.sie import field_value, field_values
+from saldoverk.functions.money import MONEY
+from saldoverk.functions.sie import field_value
 from saldoverk.functions.sie_standard import (
     CHECKSUM_TAG,
     DATE_FIELDS,
     POSTING_TAGS,
     REQUIRED_TAGS,
     is_well_formed,
+    listed_objects,
     record_fields,
     record_group,
 )
 from saldoverk.operators.headers import stated_years
-from saldoverk.operators.running import earlier_max, running
-from saldoverk.sinks.scratch import stored
+from saldoverk.operators.running import accumulate, earlier_max, in_slices
+from saldoverk.scratch import stored
 
 # Importers may refuse a document with an error. They usually let a warning pass.
 SEVERITIES = {
@@ -47,9 +49,10 @@ def check_documents(lines: DataFrame) -> DataFrame:
 
     What a document lacks altogether is reported at line 0.
     """
-    records = stored(_parse(lines))
-    in_context = running(
-        records.where("place IS NOT NULL").select("book_id", "line_no", "tag", "place", "series", "number", "value"),
+    # Slicing first gives the costly parsing evenly sized tasks, however the files were cut.
+    records = stored(_parse(in_slices(lines, ["book_id", "line_no"])))
+    in_context = accumulate(
+        records.where("place IS NOT NULL"),
         ["book_id"],
         ["line_no"],
         previous=earlier_max(F.struct("line_no", "tag", "place")),
@@ -70,23 +73,44 @@ def check_documents(lines: DataFrame) -> DataFrame:
     )
 
 
+def _field(position: int) -> Column:
+    return field_value(F.get("fields", position))
+
+
 def _parse(lines: DataFrame) -> DataFrame:
-    """The lines that are not blank, with their `fields` and the values that the rules compare."""
+    """The lines that are not blank, each with the values that the rules look at. `subject` is what it states."""
+    tag = F.col("tag")
+    is_figure, is_voucher, is_posting = tag.isin("#IB", "#UB", "#RES"), tag == "#VER", tag == "#TRANS"
+    subject = (
+        F.when(is_figure | (tag == "#OBJEKT"), F.concat_ws(" ", tag, _field(1), _field(2)))
+        .when(tag.isin("#KONTO", "#DIM", "#RAR"), F.concat_ws(" ", tag, _field(1)))
+        .when((F.col("place") <= 1) & (tag != "#PROSA"), tag)
+    )
+    dates = [F.when(tag == name, _field(at)) for name, positions in DATE_FIELDS.items() for at in positions]
+    impossible = [F.when(text.rlike(r"^[0-9]{8}\z") & F.isnull(parse_compact_date(text)), text) for text in dates]
     return (
         lines.withColumn("line", F.regexp_replace("line", r"\r\z", ""))
-        .withColumn("fields", F.transform(record_fields("line"), field_value))
         .where(F.col("line").rlike(r"[^ \t]"))
-        .withColumn("tag", F.get("fields", 0))
+        .withColumn("fields", record_fields("line"))
+        .withColumn("tag", _field(0))
         .withColumn("place", record_group("tag"))
-        .selectExpr(
-            "*",
-            "get(fields, CASE WHEN tag IN ('#KONTO', '#TRANS') THEN 1 WHEN tag IN ('#IB', '#UB', '#RES') THEN 2 END)"
-            " AS account",
-            "if(tag IN ('#IB', '#UB', '#RES'), get(fields, 1), NULL) AS year_code",
-            "if(tag IN ('#IB', '#UB', '#RES', '#TRANS'), try_cast(get(fields, 3) AS decimal(28,6)), NULL) AS value",
-            "if(tag = '#VER', get(fields, 1), NULL) AS series",
-            "if(tag = '#VER', try_cast(get(fields, 2) AS bigint), NULL) AS number",
+        .withColumns(
+            {
+                "well_formed": is_well_formed("line"),
+                "has_control": F.concat_ws("", "fields").rlike(r"[\x00-\x1F\x7F]"),
+                "impossible_date": F.coalesce(*impossible),
+                "subject": subject,
+                "account": F.when(is_posting, _field(1)).when(is_figure, _field(2)),
+                "dimension": F.when(tag == "#OBJEKT", _field(1)),
+                "objects": F.when(is_posting, listed_objects(F.get("fields", 2))),
+                "year_code": F.when(is_figure, _field(1)),
+                "value": F.when(is_figure | is_posting, _field(3).try_cast(MONEY)),
+                "series": F.when(is_voucher, _field(1)),
+                "number": F.when(is_voucher, _field(2).try_cast("bigint")),
+                "date": F.when(is_voucher, parse_compact_date(_field(3))),
+            }
         )
+        .drop("fields")
     )
 
 
@@ -99,17 +123,13 @@ def _violations(rows: DataFrame, **details: Column) -> DataFrame:
 def _single_lines(records: DataFrame) -> DataFrame:
     tag, line = F.col("tag"), F.col("line")
     is_known = F.isnotnull("place")
-    dates = F.coalesce(
-        *(F.when(tag == name, F.array(*(F.get("fields", at) for at in places))) for name, places in DATE_FIELDS.items())
-    )
-    impossible = F.filter(dates, lambda text: text.rlike(r"^[0-9]{8}\z") & F.isnull(parse_compact_date(text)))
     return _violations(
         records,
         not_a_record=F.when(~is_known & ~tag.startswith("#"), line),
         unknown_tag=F.when(~is_known & tag.startswith("#") & (tag != CHECKSUM_TAG), tag),
-        malformed_record=F.when(is_known & ~is_well_formed(line), line),
-        impossible_date=F.get(impossible, 0),
-        control_character=F.when(F.concat_ws("", "fields").rlike(r"[\x00-\x1F\x7F]"), line),
+        malformed_record=F.when(is_known & ~F.col("well_formed"), line),
+        impossible_date=F.col("impossible_date"),
+        control_character=F.when(F.col("has_control"), line),
         outside_code_page=F.when(~fits_cp437(line), outside_cp437(line)),
     )
 
@@ -157,8 +177,7 @@ def _voucher_balances(in_context: DataFrame) -> DataFrame:
 def _voucher_dates(records: DataFrame) -> DataFrame:
     dated = (
         records.where("tag = '#VER'")
-        .withColumn("date", parse_compact_date(F.get("fields", 3)))
-        .join(stated_years(records).where("year_code = 0"), "book_id")
+        .join(stated_years(records.where("tag = '#RAR'")).where("year_code = 0"), "book_id")
         .where("date NOT BETWEEN header_start AND header_end")
     )
     return _violations(
@@ -168,25 +187,16 @@ def _voucher_dates(records: DataFrame) -> DataFrame:
 
 def _declarations(records: DataFrame) -> DataFrame:
     """Accounts, dimensions and objects must be declared, and nothing may be stated twice."""
-    # What a record states is its tag and the fields that identify its subject.
-    subject_length = """CASE WHEN tag IN ('#OBJEKT', '#IB', '#UB', '#RES') THEN 3
-                             WHEN tag IN ('#KONTO', '#DIM', '#RAR') THEN 2
-                             WHEN place <= 1 AND tag <> '#PROSA' THEN 1 END"""
-    stated = records.selectExpr(
-        "book_id", "line_no", f"array_join(slice(fields, 1, {subject_length}), ' ') AS subject"
-    ).where("subject IS NOT NULL")
+    stated = records.where("subject IS NOT NULL").select("book_id", "line_no", "subject")
     first_stated = stored(stated.groupBy("subject", "book_id").agg(F.min("line_no").alias("first_line")))
 
-    listed = field_values(F.regexp_extract(F.expr("if(tag = '#TRANS', get(fields, 2), '')"), r"(?s)^\{(.*)\}\z", 1))
-    needs = """concat(
-        array(if(tag <> '#KONTO', '#KONTO ' || account, NULL), if(tag = '#OBJEKT', '#DIM ' || get(fields, 1), NULL)),
-        transform(
-            coalesce(listed, array()), (dim, i) -> if(i % 2 = 0, '#OBJEKT ' || dim || ' ' || get(listed, i + 1), NULL)
-        )
-    )"""
-    needed = records.withColumn("listed", listed).selectExpr("book_id", "line_no", f"explode({needs}) AS subject")
-
-    undeclared = needed.where("subject IS NOT NULL").join(first_stated, ["subject", "book_id"], "left_anti")
+    named = records.selectExpr("book_id", "line_no", "coalesce('#KONTO ' || account, '#DIM ' || dimension) AS subject")
+    listed = (
+        records.select("book_id", "line_no", F.explode("objects").alias("object"))
+        .withColumn("fields", record_fields("object"))
+        .select("book_id", "line_no", F.concat_ws(" ", F.lit("#OBJEKT"), _field(0), _field(1)))
+    )
+    undeclared = named.dropna().union(listed).join(first_stated, ["subject", "book_id"], "left_anti")
     repeated = stated.join(first_stated, ["subject", "book_id"]).where("line_no > first_line")
     return _violations(undeclared, undeclared=F.col("subject")).union(
         _violations(repeated, repeated=F.expr("concat(subject, ', first on line ', first_line)"))

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from saldoverk.sinks.scratch import stored
+from saldoverk.scratch import stored
 
 _NODE = ["node", "book_id"]
 _JUMP = ["jump", "book_id"]

@@ -12,8 +12,8 @@ from saldoverk.operators import statements, vat
 from saldoverk.operators.ledger import SHOWN_COLUMNS, build_ledger, with_posting_time
 from saldoverk.operators.postings import reported_postings
 from saldoverk.plans.statements.queries import figures_of
+from saldoverk.scratch import new_folder
 from saldoverk.sinks import csv_reports
-from saldoverk.sinks.scratch import new_folder
 from saldoverk.sources.books import Books, read_books
 
 
@@ -22,9 +22,23 @@ def _written(report: csv_reports.CsvReport, rows: DataFrame, books: Books, outpu
     return year_end.export_report(report, rows, books.periods, output).report(report)
 
 
-def year_end_export(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """The whole year-end job over the landed books: one row per file, with its number of records."""
-    return year_end.export_year_end(read_books(spark, folder), output or new_folder(spark, "export")).inventory()
+def year_end_export(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    companies: Collection[str] | None = None,
+    periods: DataFrame | None = None,
+) -> DataFrame:
+    """The whole year-end job over the landed books: one row per file, with its number of records.
+
+    It covers all companies and their landed fiscal years, unless `companies` or `periods` say otherwise.
+    """
+    books = read_books(spark, folder)
+    if periods is not None:
+        books = books.replace(periods=periods)
+    if companies is not None:
+        books = books.only(companies)
+    return year_end.export_year_end(books, output or new_folder(spark, "export")).inventory()
 
 
 def saved_books_export(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

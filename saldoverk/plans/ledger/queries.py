@@ -7,7 +7,7 @@ from saldoverk.jobs import tables
 from saldoverk.operators import invoices
 from saldoverk.operators.ledger import INVOICE_COLUMNS, matched_postings
 from saldoverk.operators.postings import typed_splits, typed_transactions
-from saldoverk.sinks.scratch import new_folder
+from saldoverk.scratch import new_folder
 from saldoverk.sources.books import read_books
 
 ACTIVITY_PER_ACCOUNT_TYPE = """

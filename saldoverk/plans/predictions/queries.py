@@ -13,7 +13,7 @@ from saldoverk.models.surprise import rank_by_surprise
 from saldoverk.operators.periods import current_year_postings
 from saldoverk.operators.postings import all_postings, is_posting, joined_rows, reported_postings
 from saldoverk.plans.receivables.queries import settlement_of
-from saldoverk.sinks.scratch import new_folder, stored
+from saldoverk.scratch import new_folder, stored
 from saldoverk.sinks.versions import replace_table
 from saldoverk.sources.books import read_books
 

@@ -30,8 +30,7 @@ def inherited_account_codes(spark: SparkSession, folder: str) -> DataFrame:
 
 def double_count_impact(spark: SparkSession, folder: str) -> DataFrame:
     """How far counting a split once per matching invoice misstates each account."""
-    books = read_books(spark, folder)
-    return integrity.double_count_impact(reported_postings(books, "num", "lot_guid"), books.invoices)
+    return integrity.double_count_impact(read_books(spark, folder))
 
 
 def denominator_impact(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,7 +8,7 @@ from saldoverk.operators.postings import reported_postings
 from saldoverk.operators.statements import chart_of_accounts
 from saldoverk.plans.journal.queries import current_ledger
 from saldoverk.plans.statements.queries import figures_of
-from saldoverk.sinks.scratch import new_folder
+from saldoverk.scratch import new_folder
 from saldoverk.sources.books import read_books
 
 

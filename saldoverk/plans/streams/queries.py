@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from saldoverk.functions.accounts import statement_kind
 from saldoverk.functions.money import in_cents, millionths
-from saldoverk.sinks.scratch import new_folder
+from saldoverk.scratch import new_folder
 from saldoverk.sources.books import read_books
 from saldoverk.streaming.arrivals import backfill
 from saldoverk.streaming.figures import LiveStatements, LiveVat

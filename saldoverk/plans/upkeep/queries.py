@@ -8,8 +8,8 @@ from saldoverk.jobs.month_totals import MonthTotals
 from saldoverk.jobs.saved_books import BookStore, SaveArchive
 from saldoverk.operators.integrity import book_changes
 from saldoverk.operators.postings import all_postings
+from saldoverk.scratch import new_folder, stored
 from saldoverk.session import run_together
-from saldoverk.sinks.scratch import new_folder, stored
 from saldoverk.sources.books import Books, read_books
 from saldoverk.sources.saves import Saves
 

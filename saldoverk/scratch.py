@@ -7,7 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from saldoverk.sinks.filesystem import locate
+from saldoverk.filesystem import locate
 
 
 def _shared_folder(spark: SparkSession) -> str:

@@ -1 +1 @@
-"""Where results go: ordered files, tables that change over time, and scratch space."""
+"""Where results go: ordered files, and tables that change over time."""

@@ -20,8 +20,8 @@ from urllib.parse import quote, unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from saldoverk.sinks.filesystem import create_marker, list_names
-from saldoverk.sinks.scratch import write_table
+from saldoverk.filesystem import create_marker, list_names
+from saldoverk.scratch import write_table
 
 
 @dataclass(frozen=True)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StringType, StructField, StructType
 
-from saldoverk.sinks.scratch import write_table
+from saldoverk.scratch import write_table
 from saldoverk.sources import sqlite_book
 from saldoverk.sources.books import Books
 from saldoverk.sources.schemas import BOOK_TABLES, SQLITE_LAYOUT, STACKED, TABLES

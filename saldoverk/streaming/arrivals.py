@@ -4,8 +4,8 @@ from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 
+from saldoverk.scratch import new_folder
 from saldoverk.session import apply_defaults
-from saldoverk.sinks.scratch import new_folder, write_table
 from saldoverk.sources.books import landed_path, read_books
 from saldoverk.sources.schemas import TABLES
 
@@ -24,5 +24,6 @@ def backfill(spark: SparkSession, landed: str, table: str, batches: int = 3) ->
     rows, path = read_books(spark, landed).table(table), landed_path(landed, table)
     if len(rows.inputFiles()) < batches:
         path = f"{new_folder(spark, 'backfill')}/rows"
-        rows = write_table(rows.repartition(batches * max(1, rows.rdd.getNumPartitions())), path)
+        rows.write.option("maxRecordsPerFile", ceil(rows.count() / batches)).parquet(path)
+        rows = spark.read.schema(rows.schema).parquet(path)
     return read_arrivals(spark, path, table, ceil(len(rows.inputFiles()) / batches))

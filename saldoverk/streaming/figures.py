@@ -19,10 +19,10 @@ from saldoverk.operators.postings import (
     typed_transactions,
 )
 from saldoverk.operators.vat import vat_debit_credit, vat_postings
+from saldoverk.scratch import stored
 from saldoverk.sinks.keyed_table import KeyedTable
-from saldoverk.sinks.scratch import stored
 from saldoverk.sources.books import Books
-from saldoverk.streaming.live_report import LiveReport
+from saldoverk.streaming.live_report import LiveReport, salted_join
 
 
 class LiveVat(LiveReport):
@@ -35,14 +35,15 @@ class LiveVat(LiveReport):
 
     def follow(self, splits: DataFrame, books: Books, codes: Collection[int] = VAT_CODES) -> StreamingQuery:
         """Count a stream of splits. Transactions and accounts are taken from `books` as they are now."""
-        accounts = vat_postings(typed_accounts(books.accounts), codes).select(*ACCOUNT_KEY, "code")
-        dates = stored(typed_transactions(books.transactions).select(*TRANSACTION_KEY, "post_date").dropna())
+        accounts = stored(vat_postings(typed_accounts(books.accounts), codes).select(*ACCOUNT_KEY, "code"))
+        dates = stored(typed_transactions(books.transactions).dropna())
+        # Other splits are dropped first, so that the stream need not remember having seen them.
+        on_vat_accounts = typed_splits(salted_join(splits, accounts, ACCOUNT_KEY)).where("value IS NOT NULL")
 
         def sums(new_splits: DataFrame) -> DataFrame:
-            postings = new_splits.where("value IS NOT NULL").join(accounts, ACCOUNT_KEY).join(dates, TRANSACTION_KEY)
-            return vat_debit_credit(postings, codes)
+            return vat_debit_credit(new_splits.join(accounts, ACCOUNT_KEY).join(dates, TRANSACTION_KEY), codes)
 
-        return self._add_into(self._table, typed_splits(splits).select(*ACCOUNT_KEY, "tx_guid", "value"), sums)
+        return self._add_into(self._table, on_vat_accounts.select(*ACCOUNT_KEY, "tx_guid", "value"), sums)
 
     def read(self) -> DataFrame:
         return self._table.read()
@@ -75,7 +76,7 @@ class LiveStatements(LiveReport):
                 .agg(F.sum("value").alias("value"), F.sum("postings").alias("posting_count"))
             )
 
-        return self._add_into(self._table, typed_transactions(transactions).select(*TRANSACTION_KEY, "post_date"), sums)
+        return self._add_into(self._table, typed_transactions(transactions), sums)
 
     def read(self) -> DataFrame:
         return self._table.read()

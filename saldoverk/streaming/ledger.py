@@ -17,7 +17,7 @@ from saldoverk.operators.postings import (
     typed_splits,
     typed_transactions,
 )
-from saldoverk.sinks.scratch import short_lived_folder, stored
+from saldoverk.scratch import short_lived_folder, stored
 from saldoverk.sinks.versions import VersionedFolder
 from saldoverk.sources.books import Books
 from saldoverk.streaming.live_report import LiveReport

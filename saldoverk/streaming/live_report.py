@@ -3,12 +3,25 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from saldoverk.scratch import short_lived_folder, write_table
 from saldoverk.sinks.keyed_table import KeyedTable
-from saldoverk.sinks.scratch import short_lived_folder, write_table
 from saldoverk.sinks.versions import VersionedFolder
 
+_SALTS = 16
+
+
+def salted_join(stream: DataFrame, table: DataFrame, keys: list[str]) -> DataFrame:
+    """Join a stream of rows that have a `guid` with a much smaller table.
+
+    Spark does not split a hot key inside a stream, so each of the table's rows goes to several tasks.
+    """
+    rows = stream.withColumn("_salt", F.expr(f"pmod(hash(guid), {_SALTS})"))
+    copies = table.withColumn("_salt", F.expr(f"explode(sequence(0, {_SALTS - 1}))"))
+    return rows.join(copies, [*keys, "_salt"]).drop("_salt")
+
 
 class LiveReport:
     """A stored report under `root`. `follow` starts the stream that feeds it and `read` gives its content.

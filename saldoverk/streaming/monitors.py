@@ -10,11 +10,9 @@ from saldoverk.functions.dates import posting_date
 from saldoverk.functions.money import MONEY_SUM, cents, is_imbalanced, sum_if
 from saldoverk.operators.periods import counts_in_period
 from saldoverk.operators.postings import TRANSACTION_KEY, typed_splits
+from saldoverk.scratch import stored
 from saldoverk.sinks.keyed_table import KeyedTable
-from saldoverk.sinks.scratch import stored
-from saldoverk.streaming.live_report import LiveReport
-
-_SALTS = 16
+from saldoverk.streaming.live_report import LiveReport, salted_join
 
 
 class LiveTransactionProblems(LiveReport):
@@ -91,18 +89,15 @@ class LiveLateEntries(LiveReport):
     def follow(self, transactions: DataFrame, periods: DataFrame) -> StreamingQuery:
         dated = transactions.select(
             "book_id",
-            F.col("guid").alias("tx_guid"),
+            "guid",
             posting_date("post_date").alias("post_date"),
             posting_date("enter_date").alias("entered_on"),
-            F.pmod(F.xxhash64("guid"), _SALTS).cast("int").alias("salt"),
         )
-        # Spark does not split a hot key inside a stream, so each book's periods go to several tasks.
-        salted = periods.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
         # Copies are dropped last, so that the state holds a key per alert rather than per transaction.
         alerts = (
-            dated.join(salted, ["book_id", "salt"])
+            salted_join(dated, periods, ["book_id"])
             .where(counts_in_period("activity") & F.expr("entered_on > end_date"))
-            .withColumn("days_after_end", F.datediff("entered_on", "end_date"))
+            .withColumns({"tx_guid": F.col("guid"), "days_after_end": F.datediff("entered_on", "end_date")})
             .select("book_id", "tx_guid", "year_code", "post_date", "entered_on", "days_after_end")
             .dropDuplicates([*TRANSACTION_KEY, "year_code"])
         )

@@ -9,8 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from saldoverk.functions.money import MONEY_SUM
 from saldoverk.operators.periods import behind_current_figures
 from saldoverk.operators.postings import reported_postings
+from saldoverk.scratch import short_lived_folder, write_table
 from saldoverk.sinks.save_table import SaveTable
-from saldoverk.sinks.scratch import short_lived_folder, write_table
 from saldoverk.sinks.versions import VersionedFolder
 from saldoverk.sources.saves import Saves
 from saldoverk.streaming.live_report import LiveReport

@@ -7,7 +7,7 @@ import pytest
 
 from saldoverk.operators.components import connected_components
 from saldoverk.operators.trees import nearest_marked_ancestor, roll_up
-from saldoverk.sinks.scratch import stored
+from saldoverk.scratch import stored
 from tests.support.comparing import rows_of
 
 

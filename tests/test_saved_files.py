@@ -96,7 +96,7 @@ def test_files_on_disk_are_shared_between_tasks_and_left_unchanged(spark, books_
     (tmp_path / "b.2024.db").write_bytes(INTACT)
     (tmp_path / "empty.db").write_bytes(sqlite_file({}))
     before = snapshot(str(tmp_path))
-    scanned = scan_book_files(spark, str(tmp_path), rows_per_task=3)
+    scanned = scan_book_files(spark, str(tmp_path), bytes_per_task=5000)
     expected = books_of(merged(example_book("Åsa & co"), example_book("b.2024")))
     assert_same(scanned.splits, expected.splits)
     assert_same(scanned.stacked(), expected.stacked())

@@ -6,7 +6,7 @@ from urllib.parse import urlparse
 
 import pytest
 
-from saldoverk.sinks import scratch
+from saldoverk import scratch
 from saldoverk.sinks.keyed_table import KeyedTable
 from saldoverk.sinks.versions import VersionedFolder
 from tests.support.comparing import rows_of

@@ -9,6 +9,8 @@ from pyspark.errors import AnalysisException
 from saldoverk import Export, ExportOptions, export_documents, export_saved_books, export_year_end, read_books
 from saldoverk.jobs.year_end import export_report
 from saldoverk.operators.ledger import SHOWN_COLUMNS, build_ledger, with_posting_time
+from saldoverk.operators.periods import fiscal_years
+from saldoverk.plans.exports.queries import year_end_export
 from saldoverk.sinks import csv_reports
 from saldoverk.sources.books import landed_path
 from saldoverk.sources.schemas import TABLES
@@ -111,6 +113,15 @@ def test_problems_are_reported_without_stopping_the_run(export):
     assert not list(Path(export.path).glob("*/book_id=*less"))
 
 
+def test_a_header_that_states_other_years_than_those_exported_is_reported(spark, landed, output):
+    folder = landed(merged(example_book(), example_book("left out")))
+    periods = fiscal_years(read_books(spark, folder).headers, 2023, count=1)
+    inventory = year_end_export(spark, folder, output, companies=["ex"], periods=periods)
+    assert rows_of(inventory, "book_id", "fiscal_year") == [("ex", 2023)] * 7
+    stale = Export.latest(spark, output).findings("stale_headers")
+    assert rows_of(stale, "year_code", "status") == [(-1, "not_in_periods"), (0, "differs")]
+
+
 def test_a_missing_table_stops_the_export_before_any_write(spark, tmp_path, output):
     for table in set(TABLES) - {"vendors"}:
         write_rows(table, example_book()[table], landed_path(str(tmp_path), table))
