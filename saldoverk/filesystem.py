@@ -1,21 +1,21 @@
 """The few folder operations that DataFrames lack, on whatever file system the cluster uses."""
 
+from collections.abc import Sequence
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
 def locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system and path of a location."""
-    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names of a folder's entries in order; none if the folder does not exist."""
+def list_entries(spark: SparkSession, folder: str) -> Sequence[JavaObject]:
+    """The Hadoop status of each of a folder's entries; none if the folder does not exist."""
     files, path = locate(spark, folder)
-    if not files.exists(path):
-        return []
-    return sorted(entry.getPath().getName() for entry in files.listStatus(path))
+    return files.listStatus(path) if files.exists(path) else []
 
 
 def create_marker(spark: SparkSession, location: str) -> None:

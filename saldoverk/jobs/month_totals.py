@@ -38,6 +38,7 @@ class MonthTotals:
         """
         load = F.coalesce(F.date_format("entered_on", "yyyy"), F.lit(UNDATED_LOAD))
         totals = stored(month_totals(postings.withColumn("load", load), "load"), partition_by=["load"])
+        # Only the names of the loads are collected: one per calendar year.
         for name in sorted(row.load for row in totals.select("load").distinct().collect()):
             self._add(name, totals.where(F.col("load") == name).drop("load"))
 

@@ -22,6 +22,7 @@ def book_profiles(postings: DataFrame) -> DataFrame:
         .groupBy("book_id", F.expr("int(code div 100) AS account_group"))
         .agg(F.sum(F.abs("value")).alias("turnover"))
     )
+    # A book has at most fifty groups.
     books = groups.groupBy("book_id").agg(
         F.sum("turnover").alias("total"),
         F.expr("map_from_entries(collect_list(struct(account_group, double(turnover)))) AS by_group"),

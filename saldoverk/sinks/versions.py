@@ -20,7 +20,7 @@ from urllib.parse import quote, unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from saldoverk.filesystem import create_marker, list_names
+from saldoverk.filesystem import create_marker, list_entries
 from saldoverk.scratch import write_table
 
 
@@ -39,10 +39,15 @@ class VersionedFolder:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self._published: list[Version] = []
 
     def published(self) -> list[Version]:
         """Every version ever published, oldest first."""
-        return [self._version(name) for name in list_names(self.spark, f"{self.root}/_published")]
+        markers = list_entries(self.spark, f"{self.root}/_published")
+        # A long-running stream has many markers and asks often. They are only ever added.
+        if len(markers) != len(self._published):
+            self._published = [self._version(name) for name in sorted(each.getPath().getName() for each in markers)]
+        return self._published
 
     def current(self) -> list[Version]:
         """The versions that make up the present content: the last full one and those after it."""
@@ -75,6 +80,7 @@ class VersionedFolder:
         if self.published() != before:
             raise RuntimeError(f"Another run published to {self.root} while this one was writing")
         create_marker(self.spark, f"{self.root}/_published/{name}")
+        self._published = [*before, self._version(name)]
 
     def read(self, table: str, schema: StructType | str, *, partitioned: bool = False) -> DataFrame:
         """A Parquet table of which every current version holds a share; empty before the first version."""

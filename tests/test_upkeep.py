@@ -101,6 +101,9 @@ def test_a_refresh_touches_only_documents_that_change(spark, books_of, output):
     assert file_bytes(f"{output}/{record['edited']}/book_id=edited").decode() == DOCUMENT.replace("Konsult", "Ny text")
     assert before.items() <= snapshot(output).items()
 
+    assert folder.refresh(books).where("rewritten").isEmpty()
+    assert folder.documents().count() == 3 * DOCUMENT.count("\n")
+
 
 def test_a_merge_is_all_or_nothing_and_never_goes_back(spark, books_of, tmp_path):
     def saves(name: str, *files: dict) -> Saves:

@@ -122,6 +122,10 @@ def test_a_header_that_states_other_years_than_those_exported_is_reported(spark,
     assert rows_of(stale, "year_code", "status") == [(-1, "not_in_periods"), (0, "differs")]
 
 
+def test_an_export_may_have_no_documents_at_all(books_of, output):
+    assert export_documents(books_of(with_memo("euro", "10 €")), output, cp437=True).cp437_documents().isEmpty()
+
+
 def test_a_missing_table_stops_the_export_before_any_write(spark, tmp_path, output):
     for table in set(TABLES) - {"vendors"}:
         write_rows(table, example_book()[table], landed_path(str(tmp_path), table))
