@@ -13,8 +13,8 @@ from saldoverk.sources.books import Books
 
 def store_postings(books: Books, output: str, denominator: Denominator = "quantity_denom") -> DataFrame:
     """Write all joined rows in one pass, partitioned by `outcome`: 'posted', or 'rejected' with a `reason`."""
-    judged = with_outcome(joined_rows(books, *LEDGER_DETAILS, denominator=denominator))
-    return replace_table(judged, output, "postings", partition_by=["outcome"])
+    rows = with_outcome(joined_rows(books, *LEDGER_DETAILS, denominator=denominator))
+    return replace_table(rows, output, "postings", partition_by=["outcome"])
 
 
 def quarantine_rejected_rows(books: Books, output: str) -> DataFrame:

@@ -135,7 +135,7 @@ def export_year_end(books: Books, output: str, options: ExportOptions = DEFAULT_
 
     Narrow the companies with `books.only(...)` and choose the years with `books.replace(periods=...)`.
     Bad rows, imbalanced vouchers and skipped books become findings and never stop the run. The export
-    replaces the earlier one in `output` when all of it has been written, and not before.
+    replaces the whole earlier one in `output` when all of it has been written, and not before.
     """
     return _publish(books.periods.sparkSession, output, partial(_write_year_end, books, options))
 

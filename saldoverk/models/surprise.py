@@ -6,7 +6,7 @@ Three surprises, each a negative log likelihood up to a constant, add up to the
 - amount: how far the voucher's size is from that of the others with the same combination;
 - timing: how far the time until it was entered is from the book's habit.
 
-A voucher is left out of the statistics it is judged by, so an outlier cannot hide by widening them.
+A voucher is left out of the statistics it is measured against, so an outlier cannot hide by widening them.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -19,7 +19,7 @@ from saldoverk.scratch import stored
 
 # Before any evidence, log sizes and log delays are taken to vary by about 1, with the weight of two entries.
 _PRIOR_VARIANCE, _PRIOR_WEIGHT = 1.0, 2
-# Degrees of freedom of the Student distribution that deviations are judged by. Books have heavy tails.
+# Degrees of freedom of the Student distribution that deviations are measured against. Books have heavy tails.
 _TAIL = 8
 
 _SURPRISES = ("account", "amount", "timing")

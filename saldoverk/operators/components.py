@@ -12,7 +12,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from saldoverk.operators.local_components import contract
+from saldoverk.operators.local_components import chunk_roots
 from saldoverk.scratch import stored
 
 _NODE = ["node", "book_id"]
@@ -21,11 +21,12 @@ _NODE = ["node", "book_id"]
 def _local_roots(links: DataFrame, seed: int, batches_per_chunk: int) -> DataFrame:
     # With both directions a node meets all its neighbours. Fresh random ranks keep long chains shrinking.
     both_ways = links.selectExpr("book_id", "stack(2, a, b, b, a) AS (a, b)").distinct()
+    find_roots = partial(chunk_roots, batches_per_chunk=batches_per_chunk)
     return (
         both_ways.repartitionByRange("book_id", "a", "b")
         .sortWithinPartitions("book_id", "a", "b")
         .withColumns({f"{end}_rank": F.xxhash64(F.lit(seed), end) for end in "ab"})
-        .mapInPandas(partial(contract, batches_per_chunk=batches_per_chunk), "book_id string, node string, root string")
+        .mapInPandas(find_roots, "book_id string, node string, root string")
     )
 
 

@@ -25,7 +25,7 @@ def _lowest_connected(node_count: int, a: np.ndarray, b: np.ndarray) -> np.ndarr
     return root
 
 
-def contract(batches: Iterable[pd.DataFrame], batches_per_chunk: int) -> Iterator[pd.DataFrame]:
+def chunk_roots(batches: Iterable[pd.DataFrame], batches_per_chunk: int) -> Iterator[pd.DataFrame]:
     """Give each node of each chunk the node of lowest rank that the chunk's own links connect it to."""
     for chunk in batched(batches, batches_per_chunk):
         links = pd.concat(chunk)

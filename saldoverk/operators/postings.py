@@ -109,7 +109,7 @@ def join_splits(transactions: DataFrame, splits: DataFrame) -> DataFrame:
 
 
 def joined_rows(books: Books, *details: str, denominator: Denominator = "quantity_denom") -> DataFrame:
-    """Every transaction with its splits and their accounts, typed but not yet judged."""
+    """Every transaction with its splits and their accounts, typed but not yet checked."""
     splits = join_accounts(typed_splits(books.splits, details, denominator), books.accounts)
     return join_splits(typed_transactions(books.transactions, details), splits)
 
@@ -141,7 +141,7 @@ def rejection_reason() -> Column:
 
 
 def with_outcome(joined: DataFrame) -> DataFrame:
-    """Judge joined rows without dropping any: `outcome` is 'posted', or 'rejected' with a `reason`."""
+    """Sort out joined rows without dropping any: `outcome` is 'posted', or 'rejected' with a `reason`."""
     outcome = F.when(is_posting(), "posted").otherwise("rejected")
     return joined.withColumns({"reason": rejection_reason(), "outcome": outcome}).drop("has_account")
 

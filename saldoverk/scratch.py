@@ -39,6 +39,7 @@ def short_lived_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
     finally:
         files, path = locate(spark, folder)
         files.delete(path, True)
+        files.cancelDeleteOnExit(path)
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -27,7 +27,7 @@ def recency() -> Column:
 
 
 class Saves:
-    """Unpacked uploads: the six book tables with a `file_id` on every row, and a verdict on each file."""
+    """Unpacked uploads: the six book tables with a `file_id` on every row, and whether each file was readable."""
 
     def __init__(self, unpacked: DataFrame):
         self._rows = unpacked

@@ -46,7 +46,7 @@ class LiveLedger(LiveReport):
         def append(batch: DataFrame, label: str) -> None:
             with short_lived_folder(self.spark, "batch") as scratch, self._folder.publish(label, full=False) as version:
                 new = invoices.look_up_by_lot(join_accounts(self._as_table(batch, scratch), books.accounts), index)
-                rows = _judge(invoices.choose_invoice(new.join(transactions, TRANSACTION_KEY, "left")))
+                rows = _posted_or_rejected(invoices.choose_invoice(new.join(transactions, TRANSACTION_KEY, "left")))
                 rows.write.parquet(f"{version.path}/rows")
 
         return self._once_per_batch(typed_splits(splits, LEDGER_DETAILS), self._folder, append)
@@ -63,7 +63,7 @@ class LiveLedger(LiveReport):
         return self._folder.read("rows", ", ".join(f"{name} {_TYPES.get(name, 'string')}" for name in _COLUMNS))
 
 
-def _judge(joined: DataFrame) -> DataFrame:
+def _posted_or_rejected(joined: DataFrame) -> DataFrame:
     """The ledger rows and the rejected rows among joined splits. Valid ones beyond year 0 are neither."""
     return (
         joined.withColumn("reason", F.when(F.col("has_transaction"), rejection_reason()).otherwise("no_transaction"))

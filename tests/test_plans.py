@@ -6,7 +6,10 @@ import pytest
 from pyspark.sql import DataFrame
 
 from saldoverk import build_ledger, read_books
+from saldoverk.operators.postings import rejected_rows
 from saldoverk.plans.catalog import all_queries
+from saldoverk.scratch import stored
+from tests.support.example_book import example_book
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -28,6 +31,24 @@ def test_the_ledger_needs_only_equality_joins_and_no_python(spark, sample_folder
     assert joins_on_book_alone and all("year_end" in condition for condition in joins_on_book_alone)
 
 
+@pytest.mark.parametrize(("rows_from", "hot_joins"), [(build_ledger, 4), (rejected_rows, 2)])
+def test_hot_transactions_accounts_and_lots_are_split(spark, books_of, configure, plan_of, rows_from, hot_joins):
+    configure(
+        {
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        }
+    )
+    books = books_of(example_book())
+    hot = spark.range(50_000).selectExpr(
+        "'ex'", "md5(string(id))", "'t3'", "'a1510'", "'lot1'", "''", "id", "100", "100"
+    )
+    rows = rows_from(books.replace(splits=stored(books.splits.union(hot))))
+    rows.toArrow()
+    final_plan = plan_of(rows).partition("== Initial Plan ==")[0]
+    assert final_plan.count("skew=true") == hot_joins
+
+
 def test_statements_read_no_text_and_push_the_year_to_the_scan(spark, sample_folder, plan_of):
     plan = plan_of(all_queries()["opening_closing_balances"](spark, sample_folder))
     columns_read = " ".join(re.findall("ReadSchema: (.*)", plan))

@@ -191,6 +191,8 @@ def test_large_files_are_written_in_pieces_that_join_up(spark, sample_folder, ou
     assert file_bytes(document_file).decode() == "".join(f"{line}\n" for _, _, line in rows_of(lines))
     assert csv_rows(ledger_file) == [list(SHOWN_COLUMNS), *([str(value) for value in row[2:]] for row in rows_of(rows))]
 
+    opened_before = document.documents()
     configure({"spark.sql.files.maxPartitionBytes": "2000"})
+    assert_same(opened_before, lines)
     assert_same(document.documents(), lines)
     assert_same(ledger.report(csv_reports.LEDGER).select(rows.columns), rows)
