@@ -1,12 +1,11 @@
 """A folder of SIE documents that is kept current by rewriting only the documents that change."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from saldoverk.frames import union_all
 from saldoverk.functions.fingerprints import fingerprint
-from saldoverk.jobs.year_end import DEFAULT_OPTIONS, Closing, ExportOptions
+from saldoverk.jobs.closing import DEFAULT_OPTIONS, Closing, ExportOptions
 from saldoverk.operators.sie_records import number_lines
 from saldoverk.scratch import stored
 from saldoverk.sinks.sie_files import read_documents, write_documents
@@ -33,7 +32,7 @@ class DocumentFolder:
             read_documents(self.spark, f"{version.path}/sie").withColumn("folder", F.lit(f"{version.name}/sie"))
             for version in self.folder.current() or [self.folder.latest()]
         ]
-        current = reduce(DataFrame.union, written).join(self.record(), ["book_id", "folder"], "left_semi")
+        current = union_all(written).join(self.record(), ["book_id", "folder"], "left_semi")
         return current.drop("folder")
 
     def seed(self, books: Books, options: ExportOptions = DEFAULT_OPTIONS) -> None:

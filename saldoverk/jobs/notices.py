@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 
 log = logging.getLogger("saldoverk")
 
-_ROWS_IN_LOG = 50
+UNREADABLE_FILE = "File {file_id} of book {book_id} is unreadable: {reason}"
+
+_ROWS_IN_LOG = 25
 
 
 def warn_of(rows: DataFrame, location: str, message: str) -> None:
@@ -16,7 +18,3 @@ def warn_of(rows: DataFrame, location: str, message: str) -> None:
         log.warning(message.format(**row.asDict()))
     if len(first) > _ROWS_IN_LOG:
         log.warning("There are more of these; %s lists them all", location)
-
-
-def warn_of_unreadable(quarantined: DataFrame, location: str) -> None:
-    warn_of(quarantined, location, "File {file_id} of book {book_id} is unreadable: {reason}")

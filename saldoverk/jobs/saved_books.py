@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from saldoverk.jobs.notices import warn_of_unreadable
+from saldoverk.jobs.notices import UNREADABLE_FILE, warn_of
 from saldoverk.scratch import stored
 from saldoverk.sinks.save_table import SaveTable
 from saldoverk.sinks.versions import VersionedFolder
@@ -27,7 +27,7 @@ class SaveArchive:
         known = before.readable.select("file_id").union(before.quarantined.select("file_id"))
         with self.folder.publish("ingest", full=False) as version:
             added = Saves.unpack(files.join(known, "file_id", "left_anti"), f"{version.path}/tables")
-        warn_of_unreadable(added.quarantined, f"{version.path}/tables/table_name=quarantine")
+        warn_of(added.quarantined, f"{version.path}/tables/table_name=quarantine", UNREADABLE_FILE)
         return self.saves()
 
 

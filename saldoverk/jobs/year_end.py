@@ -2,23 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
-from dataclasses import dataclass
-from functools import partial, reduce
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saldoverk.functions.accounts import VAT_CODES
-from saldoverk.jobs.notices import log, warn_of, warn_of_unreadable
+from saldoverk.frames import union_all
+from saldoverk.jobs.closing import DEFAULT_OPTIONS, Closing, ExportOptions
+from saldoverk.jobs.notices import UNREADABLE_FILE, log, warn_of
 from saldoverk.operators import journal, statements, vat
 from saldoverk.operators.headers import header_period_check
-from saldoverk.operators.ledger import Match, build_ledger, document_ledger, with_posting_time
-from saldoverk.operators.objects import dimension_objects
-from saldoverk.operators.periods import current_year_postings, current_years, reported_periods
-from saldoverk.operators.postings import Denominator, rejected_rows
-from saldoverk.operators.readiness import book_setup
-from saldoverk.operators.sie_records import document_lines, unencodable_books
+from saldoverk.operators.ledger import with_posting_time
+from saldoverk.operators.periods import current_years, reported_periods
+from saldoverk.operators.postings import rejected_rows
+from saldoverk.operators.readiness import blocked_books
+from saldoverk.operators.sie_records import unencodable_books
 from saldoverk.scratch import new_folder, stored, write_table
 from saldoverk.session import run_together
 from saldoverk.sinks import csv_reports, sie_files
@@ -30,17 +30,17 @@ from saldoverk.sources.schemas import BOOK_TABLES
 
 UTF8_DOCUMENTS, CP437_DOCUMENTS = "sie", "sie_cp437"
 
-
-@dataclass(frozen=True)
-class ExportOptions:
-    """See `ledger.match_invoices` for `match` and `postings.typed_splits` for `denominator`."""
-
-    match: Match = "best"
-    denominator: Denominator = "quantity_denom"
-    vat_codes: Collection[int] = VAT_CODES
-
-
-DEFAULT_OPTIONS = ExportOptions()
+# What an export reports beside its files, with the warning that each row of a finding is logged as.
+FINDINGS = {
+    "skipped_books": "Book {book_id} is not exported: {reason}",
+    "unencodable_books": "Book {book_id} gets no code page 437 document: {bad_lines} of its lines do not fit",
+    "stale_headers": "The header and periods of book {book_id} disagree on year {year_code}: {status}",
+    "rejected_rows": "Transaction {tx_guid} of book {book_id} has a row that is left out: {reason}",
+    "imbalanced_vouchers": "Voucher {voucher_no} of book {book_id} is off by {balance}",
+    "unreadable_files": UNREADABLE_FILE,
+    "used_files": None,
+    "year_totals": None,
+}
 
 
 class Export:
@@ -65,15 +65,8 @@ class Export:
         return sie_files.read_document_bytes(self.spark, f"{self.path}/{CP437_DOCUMENTS}")
 
     def findings(self, name: str) -> DataFrame:
-        """One kind of finding.
-
-        A whole export has 'skipped_books', 'rejected_rows', 'imbalanced_vouchers', 'stale_headers',
-        'unencodable_books' and 'year_totals'. One of saved files adds 'used_files' and 'unreadable_files'.
-        """
-        return self.spark.read.parquet(self.findings_path(name))
-
-    def findings_path(self, name: str) -> str:
-        return f"{self.path}/findings/{name}"
+        """One of the `FINDINGS`. The two about files exist only in an export of saved files."""
+        return self.spark.read.parquet(f"{self.path}/findings/{name}")
 
     def inventory(self) -> DataFrame:
         """One row per file of a whole export, with the number of `records` read back from it."""
@@ -83,8 +76,7 @@ class Export:
         def files_of(output: str) -> DataFrame:
             return counters[output](self.spark, f"{self.path}/{output}").withColumn("output", F.lit(output))
 
-        listed = run_together(self.spark, [partial(files_of, output) for output in counters])
-        files = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), listed)
+        files = union_all(run_together(self.spark, [partial(files_of, output) for output in counters]))
         return (
             files.drop("fiscal_year")
             .fillna({"year_code": 0})
@@ -93,43 +85,6 @@ class Export:
         )
 
 
-@dataclass(frozen=True)
-class Closing:
-    """What the outputs of an export share, computed once for the books that have a header and a year 0."""
-
-    books: Books
-    ledger: DataFrame
-    figures: DataFrame
-    register: DataFrame
-
-    @classmethod
-    def of(cls, books: Books, options: ExportOptions = DEFAULT_OPTIONS, whole_ledger: bool = False) -> Closing:
-        """Unless `whole_ledger` is asked for, the ledger keeps only what documents and statements use."""
-        periods = stored(books.only(books.headers).only(current_years(books.periods)).periods)
-        books = books.replace(periods=periods, headers=books.only(current_years(periods)).headers)
-        build = build_ledger if whole_ledger else document_ledger
-        ledger = stored(build(books, options.match, options.denominator))
-        figures, register = run_together(
-            ledger.sparkSession,
-            [
-                lambda: stored(statements.account_figures(ledger, periods)),
-                lambda: journal.number_vouchers(journal.vouchers(current_year_postings(ledger))),
-            ],
-        )
-        return cls(books, ledger, figures, register)
-
-    def document_lines(self) -> DataFrame:
-        current = current_year_postings(self.ledger)
-        return document_lines(
-            headers=self.books.headers,
-            chart=statements.chart_of_accounts(self.ledger),
-            figures=self.figures,
-            objects=dimension_objects(current),
-            register=self.register,
-            current_ledger=current,
-        )
-
-
 def export_year_end(books: Books, output: str, options: ExportOptions = DEFAULT_OPTIONS) -> Export:
     """Write all reports and both documents for every book that has a header and a year 0.
 
@@ -137,68 +92,62 @@ def export_year_end(books: Books, output: str, options: ExportOptions = DEFAULT_
     Bad rows, imbalanced vouchers and skipped books become findings and never stop the run. The export
     replaces the whole earlier one in `output` when all of it has been written, and not before.
     """
-    return _publish(books.periods.sparkSession, output, partial(_write_year_end, books, options))
+    books.require(*BOOK_TABLES, "periods", "headers")
+    with _publishing(books.periods.sparkSession, output) as export:
+        _report(export, "skipped_books", blocked_books(books))
+        _write_everything(export, books, options)
+    return export
 
 
 def export_saved_books(
     files: DataFrame, headers: DataFrame, periods: DataFrame, output: str, options: ExportOptions = DEFAULT_OPTIONS
 ) -> Export:
     """`export_year_end` straight from uploaded SQLite files, using each book's newest readable one."""
-    spark = files.sparkSession
-    saves = Saves.unpack(files, f"{new_folder(spark, 'saves')}/rows")
-
-    def write(export: Export) -> None:
-        path = export.findings_path("unreadable_files")
-        warn_of_unreadable(write_table(saves.quarantined, path), path)
-        used = write_table(saves.newest(), export.findings_path("used_files"))
+    saves = Saves.unpack(files, f"{new_folder(files.sparkSession, 'saves')}/rows")
+    with _publishing(files.sparkSession, output) as export:
+        _report(export, "unreadable_files", saves.quarantined)
+        used = _report(export, "used_files", saves.newest())
         # A book without a readable file is reported as such, not exported as if it were empty.
-        known = reduce(DataFrame.union, (table.select("book_id") for table in (files, headers, periods)))
-        without_file = known.distinct().join(used, "book_id", "left_anti")
         setup = Books.of(headers=headers, periods=periods).only(used)
         books = saves.books(used).replace(headers=setup.headers, periods=setup.periods)
-        _write_year_end(books, options, export, without_file.withColumn("reason", F.lit("no readable file")))
-
-    return _publish(spark, output, write)
+        known = union_all(table.select("book_id") for table in (files, headers, periods)).distinct()
+        without_file = known.join(used, "book_id", "left_anti").withColumn("reason", F.lit("no readable file"))
+        _report(export, "skipped_books", blocked_books(books).union(without_file))
+        _write_everything(export, books, options)
+    return export
 
 
 def export_documents(
     books: Books, output: str, options: ExportOptions = DEFAULT_OPTIONS, cp437: bool = False
 ) -> Export:
     """Write only the SIE documents, in UTF-8 or else in code page 437."""
-
-    def write(export: Export) -> None:
-        write_lines = _write_cp437 if cp437 else _write_utf8
-        run_together(
-            export.spark,
-            [
-                lambda: _list_skipped(books, export),
-                lambda: write_lines(Closing.of(books, options).document_lines(), export),
-            ],
-        )
-
-    return _publish(books.periods.sparkSession, output, write)
+    books.require(*BOOK_TABLES, "periods", "headers")
+    with _publishing(books.periods.sparkSession, output) as export:
+        list_skipped = partial(_report, export, "skipped_books", blocked_books(books))
+        closing, _ = run_together(export.spark, [partial(Closing.of, books, options), list_skipped])
+        if cp437:
+            _write_cp437(export, stored(closing.document_lines()))
+        else:
+            _write_utf8(export, closing.document_lines())
+    return export
 
 
 def export_report(report: CsvReport, rows: DataFrame, periods: DataFrame, output: str) -> Export:
     """Write only one CSV report, for every book that has a year 0."""
-    return _publish(rows.sparkSession, output, partial(_write_report, report, rows, periods))
+    with _publishing(rows.sparkSession, output) as export:
+        _write_csv(export, report, rows, periods)
+    return export
 
 
-def _publish(spark: SparkSession, output: str, write: Callable[[Export], None]) -> Export:
+@contextmanager
+def _publishing(spark: SparkSession, output: str) -> Iterator[Export]:
     with VersionedFolder(spark, output).publish("export", full=True) as version:
-        export = Export(spark, version.path)
-        write(export)
-    log.info("Published %s", export.path)
-    return export
+        yield Export(spark, version.path)
+    log.info("Published %s", version.path)
 
 
-def _write_year_end(
-    books: Books, options: ExportOptions, export: Export, also_skipped: DataFrame | None = None
-) -> None:
-    books.require(*BOOK_TABLES, "periods", "headers")
-    _list_skipped(books, export, also_skipped)
+def _write_everything(export: Export, books: Books, options: ExportOptions) -> None:
     closing = Closing.of(books, options, whole_ledger=True)
-    periods = closing.books.periods
     vat_months = vat.vat_debit_credit(closing.ledger, options.vat_codes)
     reports = {
         csv_reports.LEDGER: with_posting_time(closing.ledger),
@@ -210,45 +159,42 @@ def _write_year_end(
     findings = {
         "rejected_rows": rejected_rows(books, options.denominator),
         "imbalanced_vouchers": journal.imbalanced(closing.register),
-        "stale_headers": header_period_check(closing.books.headers, periods).where("status <> 'ok'"),
-        "year_totals": statements.statement_summary(closing.figures, periods),
+        "stale_headers": header_period_check(closing.headers, closing.periods).where("status <> 'ok'"),
+        "year_totals": statements.statement_summary(closing.figures, closing.periods),
     }
 
     def write_documents() -> None:
         lines = stored(closing.document_lines())
-        run_together(export.spark, [partial(write, lines, export) for write in (_write_utf8, _write_cp437)])
+        run_together(export.spark, [partial(write, export, lines) for write in (_write_utf8, _write_cp437)])
 
     run_together(
         export.spark,
         [
             write_documents,
-            *(partial(_write_report, report, rows, periods, export) for report, rows in reports.items()),
-            *(partial(rows.write.parquet, export.findings_path(name)) for name, rows in findings.items()),
+            *(partial(_write_csv, export, report, rows, closing.periods) for report, rows in reports.items()),
+            *(partial(_report, export, name, rows) for name, rows in findings.items()),
         ],
     )
 
 
-def _list_skipped(books: Books, export: Export, also_skipped: DataFrame | None = None) -> None:
-    reason = "concat_ws(' and ', if(has_header, NULL, 'no header'), if(has_year, NULL, 'no year 0')) AS reason"
-    skipped = book_setup(books).where("NOT (has_header AND has_year)").selectExpr("book_id", reason)
-    if also_skipped is not None:
-        skipped = skipped.unionByName(also_skipped)
-    path = export.findings_path("skipped_books")
-    warn_of(write_table(skipped, path), path, "Book {book_id} is not exported: {reason}")
+def _report(export: Export, finding: str, rows: DataFrame) -> DataFrame:
+    path = f"{export.path}/findings/{finding}"
+    written = write_table(rows, path)
+    if warning := FINDINGS[finding]:
+        warn_of(written, path, warning)
+    return written
 
 
-def _write_report(report: CsvReport, rows: DataFrame, periods: DataFrame, export: Export) -> None:
+def _write_csv(export: Export, report: CsvReport, rows: DataFrame, periods: DataFrame) -> None:
     files = reported_periods(periods) if "year_code" in report.file_keys else current_years(periods)
     report.write(rows, files, f"{export.path}/{report.name}")
 
 
-def _write_utf8(lines: DataFrame, export: Export) -> None:
+def _write_utf8(export: Export, lines: DataFrame) -> None:
     sie_files.write_documents(lines, f"{export.path}/{UTF8_DOCUMENTS}")
 
 
-def _write_cp437(lines: DataFrame, export: Export) -> None:
+def _write_cp437(export: Export, lines: DataFrame) -> None:
     """No character is ever dropped or replaced, so a book with one that does not fit gets no such file."""
-    path = export.findings_path("unencodable_books")
-    left_out = write_table(unencodable_books(lines), path)
-    warn_of(left_out, path, "Book {book_id} gets no code page 437 document: {bad_lines} of its lines do not fit")
+    left_out = _report(export, "unencodable_books", unencodable_books(lines))
     sie_files.write_cp437_documents(lines.join(left_out, "book_id", "left_anti"), f"{export.path}/{CP437_DOCUMENTS}")

@@ -1,10 +1,9 @@
 """Flaws in a book's structure that make the reports drop, merge or misstate amounts without a word."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from saldoverk.frames import union_all
 from saldoverk.functions.accounts import is_balance_code
 from saldoverk.functions.money import amount, cents, sum_if
 from saldoverk.operators.invoices import typed_invoices, with_ambiguity, with_match_count
@@ -17,38 +16,39 @@ from saldoverk.operators.postings import (
     typed_transactions,
     valid_rows,
 )
-from saldoverk.scratch import stored
+from saldoverk.scratch import checkpointed, stored
 from saldoverk.sources.books import Books
 from saldoverk.sources.schemas import STACKED
 
-# Every column that points at another row, with the columns in which its target may be found.
-_LINKS = {
-    ("splits", "tx_guid"): [("transactions", "guid")],
-    ("splits", "account_guid"): [("accounts", "guid")],
-    ("accounts", "parent_guid"): [("accounts", "guid")],
-    ("invoices", "post_txn"): [("transactions", "guid")],
-    ("invoices", "post_lot"): [("splits", "lot_guid")],
-    ("invoices", "owner_guid"): [("customers", "guid"), ("vendors", "guid")],
-}
-
 
 def broken_references(books: Books) -> DataFrame:
     """One row per row and column whose `target` is not in the same book. Only a split must have one."""
 
-    def broken(table: str, column: str) -> DataFrame:
-        rows = books.table(table).selectExpr(
-            "book_id", f"'{table}' AS table_name", "guid", f"'{column}' AS column_name", f"{column} AS target"
-        )
+    def keys(table: DataFrame, column: str = "guid") -> DataFrame:
+        return table.selectExpr(f"{column} AS target", "book_id")
+
+    # These two may repeat a key any number of times, which an anti-join cannot spread over tasks.
+    transactions = checkpointed(keys(books.transactions).distinct())
+    lots = checkpointed(keys(books.splits, "lot_guid").dropna().distinct())
+    links = [
+        ("splits", "tx_guid", transactions),
+        ("splits", "account_guid", keys(books.accounts)),
+        ("accounts", "parent_guid", keys(books.accounts)),
+        ("invoices", "post_txn", transactions),
+        ("invoices", "post_lot", lots),
+        ("invoices", "owner_guid", keys(books.customers).union(keys(books.vendors))),
+    ]
+
+    def broken(table: str, column: str, targets: DataFrame) -> DataFrame:
+        rows = books.table(table).selectExpr("book_id", "guid", f"{column} AS target")
         if table != "splits":
             rows = rows.where("target IS NOT NULL")
-        found = [books.table(name).selectExpr(f"{key} AS target", "book_id") for name, key in _LINKS[table, column]]
-        targets = reduce(DataFrame.union, found)
-        if column == "post_lot":
-            targets = targets.distinct()
-        return rows.join(targets, ["target", "book_id"], "left_anti").select(rows.columns)
-
-    # Copies are dropped from the few rows found, not from the tables searched.
-    return reduce(DataFrame.union, (broken(*link) for link in _LINKS)).distinct()
+        return rows.join(targets, ["target", "book_id"], "left_anti").selectExpr(
+            "book_id", f"'{table}' AS table_name", "guid", f"'{column}' AS column_name", "target"
+        )
+
+    # Copies are dropped from the few rows found, not from all the splits.
+    return union_all(broken(*link) for link in links).distinct()
 
 
 def accounts_in_use(books: Books) -> DataFrame:

@@ -162,7 +162,7 @@ def settlement_groups(transactions: DataFrame, splits: DataFrame) -> DataFrame:
         splits.select(*TRANSACTION_KEY, "lot_guid")
         .where("lot_guid IS NOT NULL")
         .distinct()
-        .join(transactions.selectExpr("guid AS tx_guid", "book_id"), TRANSACTION_KEY, "left_semi")
+        .join(typed_transactions(transactions), TRANSACTION_KEY, "left_semi")
     )
     # Linking a transaction's lots to the first of them connects them as well as all pairs would.
     hubs = stored(touches.groupBy(*TRANSACTION_KEY).agg(F.min("lot_guid").alias("hub")))

@@ -1,10 +1,9 @@
 """Validation of SIE 4 documents from their text alone, whichever program wrote them."""
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from saldoverk.frames import union_all
 from saldoverk.functions.cp437 import fits_cp437, outside_cp437
 from saldoverk.functions.dates import parse_compact_date
 from saldoverk.functions.money import MONEY
@@ -68,7 +67,7 @@ def check_documents(lines: DataFrame) -> DataFrame:
         _figures(records),
     ]
     is_warning = F.col("rule").isin([rule for rule, severity in SEVERITIES.items() if severity == "warning"])
-    return reduce(DataFrame.unionByName, violations).select(
+    return union_all(violations).select(
         "book_id", "line_no", "rule", F.when(is_warning, "warning").otherwise("error").alias("severity"), "detail"
     )
 

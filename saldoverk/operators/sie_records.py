@@ -5,11 +5,11 @@ Each renderer turns a report into rows with `book_id`, `section`, `line` and whi
 """
 
 from enum import IntEnum
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from saldoverk.frames import union_all
 from saldoverk.functions.accounts import is_balance_code
 from saldoverk.functions.cp437 import fits_cp437, outside_cp437
 from saldoverk.functions.dates import compact_date
@@ -49,10 +49,6 @@ DOCUMENT_ORDER = ["section", *OBJECT_ORDER, *VOUCHER_ORDER, "step", *LINE_ORDER]
 POSTING_COLUMNS = ["book_id", *VOUCHER_ORDER, *LINE_ORDER, *DIMENSION_COLUMNS.values(), "value", "memo"]
 
 
-def _union(*parts: DataFrame) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
-
-
 def header_section(headers: DataFrame) -> DataFrame:
     """The header as it stands. Its own final line break gives the empty line after it."""
     return header_lines(headers).select("book_id", Section.HEADER.column(), F.col("line_no").alias("part"), "line")
@@ -143,7 +139,7 @@ def document_lines(
     current_ledger: DataFrame,
 ) -> DataFrame:
     """All eight sections, with an empty line after each but the last. All inputs cover the same books."""
-    return _union(
+    sections = [
         header_section(headers),
         chart_records(chart),
         figure_records(figures),
@@ -152,7 +148,8 @@ def document_lines(
         heading_records(register),
         posting_records(current_ledger),
         _section_ends(headers),
-    )
+    ]
+    return union_all(sections)
 
 
 def number_lines(lines: DataFrame) -> DataFrame:
@@ -163,7 +160,7 @@ def number_lines(lines: DataFrame) -> DataFrame:
 def account_records(chart: DataFrame, figures: DataFrame) -> DataFrame:
     """The four account sections alone, numbered by `seq`. A section has a line per code and year at most."""
     position = F.row_number().over(Window.partitionBy("book_id", "section").orderBy("part", "code"))
-    lines = _union(chart_records(chart), figure_records(figures))
+    lines = union_all([chart_records(chart), figure_records(figures)])
     return lines.select("book_id", "section", position.cast("bigint").alias("seq"), "line")
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from saldoverk.functions.accounts import VAT_CODES
 from saldoverk.functions.money import in_cents
 from saldoverk.jobs import year_end
+from saldoverk.jobs.closing import ExportOptions
 from saldoverk.operators import statements, vat
 from saldoverk.operators.ledger import SHOWN_COLUMNS, build_ledger, with_posting_time
 from saldoverk.operators.postings import reported_postings
@@ -103,5 +104,5 @@ def sie_document_cp437(spark: SparkSession, folder: str, output: str | None = No
 
 def sie_document_all_matches(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The documents with each split repeated for every invoice it matches, to reproduce earlier exports."""
-    options = year_end.ExportOptions(match="all")
+    options = ExportOptions(match="all")
     return year_end.export_documents(read_books(spark, folder), output or new_folder(spark, "sie"), options).documents()

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from saldoverk.jobs.year_end import Closing, export_documents
+from saldoverk.jobs.closing import Closing
+from saldoverk.jobs.year_end import export_documents
 from saldoverk.operators import headers, objects, sie_conformance, sie_reading, sie_records
 from saldoverk.operators.postings import reported_postings
 from saldoverk.operators.statements import chart_of_accounts

@@ -14,13 +14,13 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import reduce
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from saldoverk.filesystem import create_marker, list_entries
+from saldoverk.frames import union_all
 from saldoverk.scratch import write_table
 
 
@@ -97,7 +97,7 @@ class VersionedFolder:
             return self.spark.createDataFrame([], schema).limit(0)
         if partitioned:
             # Spark discovers partition folders under one root at a time.
-            return reduce(DataFrame.unionByName, map(reader.parquet, paths))
+            return union_all(map(reader.parquet, paths))
         return reader.parquet(*paths)
 
     def _version(self, name: str) -> Version:

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
-from functools import cache, reduce
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from saldoverk.frames import union_all
 from saldoverk.session import apply_defaults
 from saldoverk.sources.schemas import BOOK_TABLES, STACKED, TABLES, TABLES_WITH_COPIES
 
@@ -91,14 +92,14 @@ class Books:
     def stacked(self) -> DataFrame:
         """The six book tables, every row once, in the `schemas.STACKED` layout."""
         tables = [self.without_copies(name).withColumn("table_name", F.lit(name)) for name in BOOK_TABLES]
-        return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables).select(STACKED.names)
+        return union_all(tables).select(STACKED.names)
 
     def replace(self, **tables: DataFrame) -> Books:
         """The same books with some tables added or swapped."""
         return Books(lambda name: tables[name] if name in tables else self.table(name))
 
     def only(self, book_ids: DataFrame | Iterable[str]) -> Books:
-        """Some of the books: those in a table with a `book_id` column, or those named."""
+        """Some of the books: those in a table with one row per `book_id`, or those named."""
         if isinstance(book_ids, DataFrame):
             return Books(lambda name: self.table(name).join(book_ids, "book_id", "left_semi"))
         wanted = F.col("book_id").isin(list(book_ids))
