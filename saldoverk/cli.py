@@ -8,7 +8,9 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from saldoverk.functions.accounts import VAT_CODES
-from saldoverk.jobs.year_end import ExportOptions, export_saved_books, export_year_end
+from saldoverk.functions.money import format_amount
+from saldoverk.jobs.closing import ExportOptions
+from saldoverk.jobs.year_end import export_saved_books, export_year_end
 from saldoverk.operators.periods import fiscal_years
 from saldoverk.plans.catalog import all_queries
 from saldoverk.session import build_session
@@ -58,7 +60,9 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> None:
         export = export_saved_books(books.files, books.headers, books.periods, args.output, options)
     else:
         export = export_year_end(books, args.output, options)
-    export.findings("year_totals").orderBy("book_id", "year_code").show()
+    amounts = ("assets", "equity_liabilities", "computed_result", "net_result")
+    totals = export.findings("year_totals").withColumns({name: format_amount(name, grouped=True) for name in amounts})
+    totals.orderBy("book_id", "year_code").show()
     print(export.path)
 
 

@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from saldoverk.filesystem import locate
+from saldoverk.session import is_local
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -15,7 +16,7 @@ def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         configured = spark.conf.get("spark.checkpoint.dir", None)
-        if configured is None and context.master.partition("[")[0] != "local":
+        if configured is None and not is_local(spark):
             raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="saldoverk-"))
     return context.getCheckpointDir()

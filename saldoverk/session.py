@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 # None of these changes a result.
 RUNTIME_DEFAULTS = {
     # One book, account or transaction may hold a large share of all rows. Split its join partition
@@ -43,7 +45,22 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     builder = SparkSession.builder.appName("saldoverk").config(map={**STARTUP_SETTINGS, **(settings or {})})
     if master:
         builder = builder.master(master)
-    return apply_defaults(builder.getOrCreate())
+    spark = builder.getOrCreate()
+    fit_partitions_to_machine(spark)
+    return apply_defaults(spark)
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether Spark runs on this machine alone."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def fit_partitions_to_machine(spark: SparkSession) -> bool:
+    """Give a local session a shuffle partition per core, unless it has chosen a number. Returns whether it did."""
+    is_unset = is_local(spark) and spark.conf.get(SHUFFLE_PARTITIONS, None) is None
+    if is_unset:
+        spark.conf.set(SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    return is_unset
 
 
 def apply_defaults(spark: SparkSession) -> SparkSession:
@@ -61,7 +78,7 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
 
 def task_count(spark: SparkSession) -> int:
     """How many tasks to use for work whose cost is not in its bytes, such as opening many files."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get(SHUFFLE_PARTITIONS)))
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from saldoverk.scratch import short_lived_folder, write_table
+from saldoverk.session import SHUFFLE_PARTITIONS, fit_partitions_to_machine
 from saldoverk.sinks.keyed_table import KeyedTable
 from saldoverk.sinks.versions import VersionedFolder
 
@@ -35,8 +36,14 @@ class LiveReport:
         self.root = root
         self._trigger = {"processingTime": interval} if interval else {"availableNow": True}
 
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.writeStream.option("checkpointLocation", f"{self.root}/checkpoint").trigger(**self._trigger)
+    def _start(self, writer: DataStreamWriter) -> StreamingQuery:
+        # A stream keeps a state store per shuffle partition for good, and Spark's default 200 swamp one machine.
+        fitted = fit_partitions_to_machine(self.spark)
+        try:
+            return writer.option("checkpointLocation", f"{self.root}/checkpoint").trigger(**self._trigger).start()
+        finally:
+            if fitted:
+                self.spark.conf.unset(SHUFFLE_PARTITIONS)
 
     def _once_per_batch(
         self, stream: DataFrame, output: VersionedFolder, apply: Callable[[DataFrame, str], object]
@@ -51,7 +58,7 @@ class LiveReport:
             else:
                 apply(batch, label)
 
-        return self._writer(stream).outputMode("update").foreachBatch(on_batch).start()
+        return self._start(stream.writeStream.outputMode("update").foreachBatch(on_batch))
 
     def _upsert_into(self, table: KeyedTable, aggregate: DataFrame) -> StreamingQuery:
         """Store the rows of a streaming aggregate as they change."""

@@ -101,7 +101,7 @@ class LiveLateEntries(LiveReport):
             .select("book_id", "tx_guid", "year_code", "post_date", "entered_on", "days_after_end")
             .dropDuplicates([*TRANSACTION_KEY, "year_code"])
         )
-        return self._writer(alerts).format("parquet").start(f"{self.root}/table")
+        return self._start(alerts.writeStream.format("parquet").option("path", f"{self.root}/table"))
 
     def read(self) -> DataFrame:
         return self.spark.read.schema(self._SCHEMA).parquet(f"{self.root}/table")
