@@ -28,9 +28,11 @@ class DocumentFolder:
 
     def documents(self) -> DataFrame:
         """(book_id, line_no, line) of every book's current document."""
+        # Collects one name per refresh that still has a current document.
+        in_use = [row.folder for row in self.record().select("folder").distinct().collect()]
         written = [
-            read_documents(self.spark, f"{version.path}/sie").withColumn("folder", F.lit(f"{version.name}/sie"))
-            for version in self.folder.current() or [self.folder.latest()]
+            read_documents(self.spark, f"{self.folder.root}/{folder}").withColumn("folder", F.lit(folder))
+            for folder in in_use or [f"{self.folder.latest().name}/sie"]
         ]
         current = union_all(written).join(self.record(), ["book_id", "folder"], "left_semi")
         return current.drop("folder")

@@ -56,9 +56,9 @@ def test_an_empty_book_gets_empty_reports(export):
 @pytest.mark.parametrize(
     ("file", "content"),
     [
-        ("balance/book_id=ex/fiscal_year=2023/year_code=-1", "code,value 1930,25500.00 2081,-25000.00 2611,-100.00"),
-        ("result/book_id=ex/fiscal_year=2024/year_code=0", "code,value 3010,-920.00 4010,200.00"),
-        ("result/book_id=ex/fiscal_year=2023/year_code=-1", "code,value 3010,-400.00"),
+        ("balance/fiscal_year=2023/year_code=-1/book_id=ex", "code,value 1930,25500.00 2081,-25000.00 2611,-100.00"),
+        ("result/fiscal_year=2024/year_code=0/book_id=ex", "code,value 3010,-920.00 4010,200.00"),
+        ("result/fiscal_year=2023/year_code=-1/book_id=ex", "code,value 3010,-400.00"),
         (
             "vat/book_id=ex",
             "code,month,debit,credit 2611,2023-12-31,0.00,-100.00 2611,2024-01-31,20.00,-250.00"
