@@ -11,6 +11,7 @@ from saldoverk.functions.accounts import VAT_CODES
 from saldoverk.functions.money import format_amount
 from saldoverk.jobs.closing import ExportOptions
 from saldoverk.jobs.year_end import export_saved_books, export_year_end
+from saldoverk.operators.headers import corrected_headers
 from saldoverk.operators.periods import fiscal_years
 from saldoverk.plans.catalog import all_queries
 from saldoverk.session import build_session
@@ -31,6 +32,7 @@ def _parser() -> argparse.ArgumentParser:
     export.add_argument("--headers", metavar="PATH", nargs="+", help="<book>_header.se files, in place of book_headers")
     export.add_argument("--year", type=int, help="the year in which the fiscal year ends, in place of book_periods")
     export.add_argument("--end-month", type=int, choices=range(1, 13), default=12, metavar="MONTH", help="with --year")
+    export.add_argument("--correct-headers", action="store_true", help="write the #RAR lines from the years exported")
     export.add_argument("--books", metavar="ID", nargs="+", help="export only these companies")
     export.add_argument("--match", choices=["best", "all"], default="best", help="invoices per split")
     export.add_argument("--denominator", choices=["quantity_denom", "value_denom"], default="quantity_denom")
@@ -51,6 +53,8 @@ def _books_to_export(spark: SparkSession, args: argparse.Namespace) -> Books:
         books = books.replace(headers=scan_headers(spark, args.headers))
     if args.year:
         books = books.replace(periods=fiscal_years(books.headers, args.year, args.end_month))
+    if args.correct_headers:
+        books = books.replace(headers=corrected_headers(books.headers, books.periods))
     return books.only(args.books) if args.books else books
 
 

@@ -1,10 +1,10 @@
 """The hand-edited text that opens each book's SIE document."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from saldoverk.functions.dates import parse_compact_date
-from saldoverk.functions.sie import field_values, text_lines
+from saldoverk.functions.dates import compact_date, parse_compact_date
+from saldoverk.functions.sie import field_values, record, text_lines
 from saldoverk.functions.text import extract_integer
 
 
@@ -52,3 +52,29 @@ def header_period_check(headers: DataFrame, periods: DataFrame) -> DataFrame:
     )
     compared = stated_years(header_lines(headers)).join(periods, ["book_id", "year_code"], "full")
     return compared.withColumn("status", status)
+
+
+def corrected_headers(headers: DataFrame, periods: DataFrame) -> DataFrame:
+    """The headers with their #RAR lines written from the periods, so that a stale one misleads no importer.
+
+    The new lines stand where the first old one did, or else at the end. Other lines are kept, and all end
+    in a line feed. The header of a book without periods is left as it is.
+    """
+    line = record("#RAR", "year_code", compact_date("start_date"), compact_date("end_date"))
+    # A book has a period per year.
+    latest_first = F.sort_array(F.collect_list(F.struct("year_code", line.alias("line"))), asc=False)
+    years = periods.groupBy("book_id").agg(latest_first["line"].alias("years"))
+
+    def states_year(text: Column) -> Column:
+        return F.get(field_values(text), 0).eqNullSafe("#RAR")
+
+    lines = F.when(F.col("content") != "", text_lines(F.regexp_replace("content", r"(?:\r\n|\r|\n)\z", "")))
+    rebuilt = "concat(slice(kept, 1, position - 1), years, slice(kept, position, size(kept)), array(''))"
+    return (
+        headers.join(years, "book_id", "left")
+        .withColumn("lines", lines.otherwise(F.array()))
+        .withColumn("kept", F.filter("lines", lambda text: ~states_year(text)))
+        .withColumn("first", F.array_position(F.transform("lines", states_year), True))
+        .withColumn("position", F.expr("int(if(first > 0, first, size(lines) + 1))"))
+        .selectExpr("book_id", rf"coalesce(array_join({rebuilt}, '\n'), content) AS content")
+    )

@@ -7,7 +7,7 @@ ancestors. Nodes are (book_id, node, parent); a parent may be null, unknown or p
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from saldoverk.scratch import stored
@@ -17,10 +17,9 @@ _JUMP = ["jump", "book_id"]
 
 
 def _stored_counting(rows: DataFrame, *conditions: str) -> tuple[DataFrame, list[int]]:
-    """Store one pass, and count the rows that meet each condition while they are written."""
-    counts = Observation()
-    rows = stored(rows.observe(counts, *(F.count_if(F.expr(condition)) for condition in conditions)))
-    return rows, list(counts.get.values())
+    """Store one pass, and count its rows that meet each condition."""
+    rows = stored(rows)
+    return rows, list(rows.agg(*(F.count_if(F.expr(condition)) for condition in conditions)).first())
 
 
 def _with_next(state: DataFrame, how: str) -> DataFrame:
@@ -36,7 +35,8 @@ def cycle_members(nodes: DataFrame) -> DataFrame:
     while True:
         # On a cycle, every node jumps to one and is jumped to by one. Others drop out from both ends.
         reached = state.selectExpr("jump AS node", "book_id").distinct()
-        doubled = _with_next(state, "inner").join(reached, _NODE, "left_semi").selectExpr(
+        inner_nodes = _with_next(state, "inner").join(reached, _NODE, "left_semi")
+        doubled = inner_nodes.selectExpr(
             *_NODE, "next.jump AS jump", "least(cycle, next.cycle) AS cycle", "cycle <> next.cycle AS unsettled"
         )
         state, (left, unsettled) = _stored_counting(doubled, "true", "unsettled")
@@ -54,13 +54,15 @@ def _roll_up_forest(nodes: DataFrame, sums: Sequence[str]) -> DataFrame:
         "jump IS NOT NULL",
     )
     while walking:
-        # A node has summed all that is less than a jump below it. Those who jump to it bring the next as many levels.
+        # A node's sums cover the levels less than one jump below it. The nodes that jump to it bring
+        # as many levels again.
         below = (
             state.where("jump IS NOT NULL")
             .groupBy(F.col("jump").alias("node"), "book_id")
             .agg(F.struct(*(F.sum(name).alias(name) for name in sums)).alias("below"))
         )
-        doubled = _with_next(state, "left").join(below, _NODE, "left").selectExpr(
+        neighbours = _with_next(state, "left").join(below, _NODE, "left")
+        doubled = neighbours.selectExpr(
             *_NODE,
             "next.jump AS jump",
             "coalesce(next.root, root) AS root",
@@ -106,7 +108,7 @@ def nearest_marked_ancestor(nodes: DataFrame) -> DataFrame:
     state, (found, searching) = _stored_counting(
         start.join(marked, _JUMP, "left").fillna({"found": False}), "found", "NOT found"
     )
-    # A node that is yet to find one has an ancestor that finds it in the next pass. The rest go in circles.
+    # While any node can still reach a mark, some node reaches one in every pass. The rest go in circles.
     found_before = 0
     while searching and found > found_before:
         further = _with_next(state, "inner").selectExpr(

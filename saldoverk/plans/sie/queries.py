@@ -24,6 +24,12 @@ def header_period_check(spark: SparkSession, folder: str) -> DataFrame:
     return headers.header_period_check(books.headers, books.periods)
 
 
+def corrected_headers(spark: SparkSession, folder: str) -> DataFrame:
+    """Each header with the fiscal years that its figures are computed for, in place of those it states."""
+    books = read_books(spark, folder)
+    return headers.corrected_headers(books.headers, books.periods)
+
+
 def sie_account_records(spark: SparkSession, folder: str) -> DataFrame:
     """Each book's #KONTO, #IB, #UB and #RES lines in order."""
     books = read_books(spark, folder)

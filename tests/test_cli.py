@@ -14,8 +14,8 @@ from tests.support.files import file_bytes
 def test_sqlite_files_are_exported_for_the_chosen_company_and_year(spark, tmp_path, output, capsys):
     for book_id in ("aa", "bb"):
         (tmp_path / f"{book_id}.sqlite").write_bytes(sqlite_file(example_book()))
-        (tmp_path / f"{book_id}_header.se").write_bytes(HEADER.encode())
-    sources = ["--sqlite", f"{tmp_path}/*.sqlite", "--headers", str(tmp_path)]
+        (tmp_path / f"{book_id}_header.se").write_bytes(HEADER.replace("2024", "2019").encode())
+    sources = ["--sqlite", f"{tmp_path}/*.sqlite", "--headers", str(tmp_path), "--correct-headers"]
     main(["export", *sources, "--year", "2024", "--books", "aa", "--output", output])
     export = Path(capsys.readouterr().out.splitlines()[-1])
     assert file_bytes(export / "sie_cp437/book_id=aa") == DOCUMENT.encode("cp437")
