@@ -1,4 +1,4 @@
-"""Cleaning of free text."""
+"""Cleaning and reading of hand-typed text."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
