@@ -18,13 +18,13 @@ from saldoverk.scratch import stored
 _NODE = ["node", "book_id"]
 
 
-def _local_roots(links: DataFrame, seed: int, batches_per_chunk: int) -> DataFrame:
+def _local_roots(links: DataFrame, seed: int, batches_per_chunk: int, fits_one_chunk: bool) -> DataFrame:
     # With both directions a node meets all its neighbours. Fresh random ranks keep long chains shrinking.
     both_ways = links.selectExpr("book_id", "stack(2, a, b, b, a) AS (a, b)").distinct()
     find_roots = partial(chunk_roots, batches_per_chunk=batches_per_chunk)
+    spread = both_ways.repartition(1) if fits_one_chunk else both_ways.repartitionByRange("book_id", "a", "b")
     return (
-        both_ways.repartitionByRange("book_id", "a", "b")
-        .sortWithinPartitions("book_id", "a", "b")
+        spread.sortWithinPartitions("book_id", "a", "b")
         .withColumns({f"{end}_rank": F.xxhash64(F.lit(seed), end) for end in "ab"})
         .mapInPandas(find_roots, "book_id string, node string, root string")
     )
@@ -36,14 +36,22 @@ def connected_components(links: DataFrame, batches_per_chunk: int = 50) -> DataF
     `component` is one of the component's nodes, with no promise of which. A task holds at most
     `batches_per_chunk` Arrow batches of links at a time.
     """
-    levels = []
+    chunk_rows = batches_per_chunk * int(links.sparkSession.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch"))
+    levels, fits_one_chunk = [], False
     for seed in count():
-        roots = stored(_local_roots(links, seed, batches_per_chunk))
-        level = stored(roots.groupBy(*_NODE).agg(F.min("root").alias("component"), F.max("root").alias("other")))
-        levels.append(level.drop("other"))
+        roots = stored(_local_roots(links, seed, batches_per_chunk, fits_one_chunk))
+        level = stored(
+            roots.groupBy(*_NODE).agg(
+                F.min("root").alias("component"), F.max("root").alias("other"), F.count("*").alias("chunks")
+            )
+        )
+        levels.append(level.select(*_NODE, "component"))
         torn = level.where("component <> other")
-        if torn.isEmpty():
+        links_left = torn.agg(F.sum(F.col("chunks") - 1)).first()[0]
+        if not links_left:
             break
+        # Spreading a small remainder over many tasks would only tear it again.
+        fits_one_chunk = 2 * links_left <= chunk_rows
         links = roots.join(torn, _NODE).where("root <> component").selectExpr("book_id", "root AS a", "component AS b")
 
     components = levels.pop()

@@ -1,7 +1,8 @@
 """Spark settings that the jobs are tuned for, and a way to run independent actions side by side."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -40,9 +41,9 @@ STARTUP_SETTINGS = {
 }
 
 
-def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(master: str | None = None, overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session for the jobs. Leave `master` out under spark-submit."""
-    builder = SparkSession.builder.appName("saldoverk").config(map={**STARTUP_SETTINGS, **(settings or {})})
+    builder = SparkSession.builder.appName("saldoverk").config(map={**STARTUP_SETTINGS, **(overrides or {})})
     if master:
         builder = builder.master(master)
     spark = builder.getOrCreate()
@@ -76,6 +77,22 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
     return spark
 
 
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change settings for one block, and then put back what the session had."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    try:
+        for key, value in values.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks to use for work whose cost is not in its bytes, such as opening many files."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get(SHUFFLE_PARTITIONS)))
