@@ -61,6 +61,12 @@ def attach(docs: DataFrame, facts: DataFrame, *also: str) -> DataFrame:
     return docs.join(facts, [value == key for value, key in zip(values, keys)], "left").drop(*keys)
 
 
+def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
+    """Add the fields of a costly struct as columns. Unlike plain ones, a filter on them does not compute it again."""
+    fields = F.inline(F.array(struct))
+    return rows.drop(*rows.select(fields).columns).select("*", fields)
+
+
 def settled(rows: DataFrame) -> DataFrame:
     """Store rows on shared storage and release the shuffle files behind them, which may be as large as the corpus."""
     with settings(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):

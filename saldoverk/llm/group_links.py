@@ -80,7 +80,8 @@ def _links_across_blocks(members: DataFrame, test: Callable[[pa.RecordBatch], Pa
         _blocks_for(F.when(~is_stray, F.col("load"))).alias("core_blocks"),
     )
     draw = F.xxhash64("node")
-    block = F.when(is_stray, F.pmod(draw, "stray_blocks")).otherwise(F.col("stray_blocks") + F.pmod(draw, "core_blocks"))
+    core_block = F.col("stray_blocks") + F.pmod(draw, "core_blocks")
+    block = F.when(is_stray, F.pmod(draw, "stray_blocks")).otherwise(core_block)
     partners = F.col("stray_blocks") + F.when(is_stray, F.col("core_blocks")).otherwise(0)
     placed = members.join(settled(counts.where("stray_blocks > 0")), "group").withColumns(
         {"block": block, "partners": partners, "node": F.col("root")}
@@ -101,9 +102,8 @@ def link_groups(members: DataFrame, test: Callable[[pa.RecordBatch], PairTest])
     )
     large = settled(sizes.where("blocks > 1"))
     own_block = F.pmod(F.xxhash64("node"), F.coalesce("blocks", F.lit(1))).cast("int")
-    tiles = F.when(F.col("node") == F.col("centre"), _each("blocks", lambda block: F.xxhash64("group", block))).otherwise(
-        F.array(F.xxhash64("group", own_block))
-    )
+    every_tile = _each("blocks", lambda block: F.xxhash64("group", block))
+    tiles = F.when(F.col("node") == F.col("centre"), every_tile).otherwise(F.array(F.xxhash64("group", own_block)))
     links = settled(_span_tiles(members.join(large, "group", "left"), tiles, test))
     if not large.isEmpty():
         rooted = members.join(large, "group").join(links, ["group", "node"], "left")

@@ -33,13 +33,13 @@ def _with_targets(sources: DataFrame, budget_share: float, max_epochs: int) -> D
     """Share the budget by weight, and share again what sources cannot take.
 
     Sources fill up in order of size per weight. Supposing that all before one are full gives a level of
-    words per weight for the rest, and the highest such level is the true one.
+    words per weight for the rest, and the highest such level is the true one. The windows see a row per source.
     """
     everything = Window.partitionBy()
     earlier = Window.orderBy(F.try_divide("source_size", "weight"), "source").rowsBetween(Window.unboundedPreceding, -1)
     limit = F.when(F.col("weight") > 0, max_epochs * F.col("source_size")).otherwise(0)
-    budget_left = budget_share * F.sum("source_size").over(everything) - F.coalesce(F.sum(limit).over(earlier), F.lit(0))
-    weight_left = F.sum("weight").over(everything) - F.coalesce(F.sum("weight").over(earlier), F.lit(0))
+    budget_left = budget_share * F.sum("source_size").over(everything) - F.zeroifnull(F.sum(limit).over(earlier))
+    weight_left = F.sum("weight").over(everything) - F.zeroifnull(F.sum("weight").over(earlier))
     levels = sources.withColumn("level", F.try_divide(budget_left, weight_left))
     return levels.withColumn("target", F.least(limit.cast("double"), F.max("level").over(everything) * F.col("weight")))
 
@@ -149,7 +149,7 @@ def plan_mix(
 def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """The mix itself: each row of `docs` as many times as its plan says, with the columns unchanged."""
     share, copy = unused_name(docs, "share"), unused_name(docs, "copy")
-    shares = plan.groupBy(*ROW_KEY).agg(F.struct(F.sum("copies").alias("copies"), F.count("*").alias("rows")).alias(share))
+    shares = plan.groupBy(*ROW_KEY).agg(F.expr("struct(sum(copies) AS copies, count(*) AS rows)").alias(share))
     # Repeated rows cannot be told apart, so they deal their copies out again, as evenly as they got them.
     place = F.row_number().over(Window.partitionBy(*row_key("source")).orderBy(F.lit(0)))
     copies = F.floor((F.col(share)["copies"] + F.col(share)["rows"] - place) / F.col(share)["rows"]).cast("int")

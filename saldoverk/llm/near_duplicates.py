@@ -23,6 +23,8 @@ from saldoverk.llm.sketches import MinHash, shingle_sets
 _BATCH_BYTES = 1 << 19
 _BLOCK_BYTES = 16 << 20
 
+_SIGNED = "doc_id long, row_id long, row_hash long, n_shingles long, digest binary, buckets array<long>, sketch binary"
+
 
 def _sign(batches: Iterable[pa.RecordBatch], minhash: MinHash) -> Iterator[pa.RecordBatch]:
     for rows in rows_by_bytes(batches, "text", _BATCH_BYTES):
@@ -92,8 +94,7 @@ def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash(), block_r
     stays empty. Other columns are not read.
     """
     texts = docs.select(F.col("doc_id").cast("long"), *row_key(), or_empty().alias("text"))
-    schema = "doc_id long, row_id long, row_hash long, n_shingles long, digest binary, buckets array<long>, sketch binary"
-    signed = settled(texts.mapInArrow(partial(_sign, minhash=minhash), schema))
+    signed = settled(texts.mapInArrow(partial(_sign, minhash=minhash), _SIGNED))
     order = F.struct(F.isnull("doc_id").alias("lacks_id"), "doc_id", "row_hash")
     nodes = settled(
         signed.where("n_shingles > 0")
@@ -109,9 +110,8 @@ def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash(), block_r
     in_clusters = suspects.drop("buckets").withColumn("load", load).join(clusters, "node")
     confirmed = link_groups(in_clusters, partial(_exact_test, minhash=minhash))
 
-    labelled = settled(
-        nodes.join(confirmed, "node", "left").select("digest", "first", F.coalesce("component", "node").alias("component"))
-    )
+    component = F.coalesce("component", "node").alias("component")
+    labelled = settled(nodes.join(confirmed, "node", "left").select("digest", "first", component))
     firsts = settled(labelled.groupBy("component").agg(F.min("first").alias("first")))
     first = F.coalesce("first", order)
     return signed.join(labelled.drop("first").join(firsts, "component"), "digest", "left").select(

@@ -163,8 +163,9 @@ def _feature_counts(labelled: DataFrame, feature_bits: int) -> np.ndarray:
 
 def _sample(labelled: DataFrame, max_rows: int, max_bytes: int) -> pa.Table:
     """The rows with the lowest draws, as many as both bounds allow."""
-    first = labelled.select("draw", "bytes").where(F.col("bytes") <= max_bytes).distinct().orderBy("draw").limit(max_rows)
-    chosen = first.withColumn("bytes", F.sum("bytes").over(Window.orderBy("draw"))).where(F.col("bytes") <= max_bytes)
+    fits = F.col("bytes") <= max_bytes
+    first = labelled.select("draw", "bytes").where(fits).distinct().orderBy("draw").limit(max_rows)
+    chosen = first.withColumn("bytes", F.sum("bytes").over(Window.orderBy("draw"))).where(fits)
     return labelled.join(F.broadcast(chosen), "draw", "left_semi").distinct().toArrow().sort_by("draw")
 
 
@@ -192,7 +193,8 @@ def fit_quality_model(
     rows = []
     for batch in rows_by_bytes(sample.to_batches(), "text", _BATCH_BYTES):
         text, features = text_features(batch["text"], feature_bits)
-        for own, label in zip(np.split(features, text.searchsorted(np.arange(1, len(batch)))), batch["label"].to_pylist()):
+        by_text = np.split(features, text.searchsorted(np.arange(1, len(batch))))
+        for own, label in zip(by_text, batch["label"].to_pylist()):
             # A text's own counts would give its label away through its rare n-grams, so they are left out.
             itself = np.array([1 - label, label])
             values = log_count_ratios(counts[:, own] - itself[:, None], counts[:, bias], smoothing)
@@ -209,7 +211,8 @@ def fit_quality_model(
     ]
     slope, intercept = fit_sigmoid(np.array(margins), is_good)
     ratios = log_count_ratios(counts[:, :bias], counts[:, bias], smoothing)
-    return QualityModel(feature_bits, ratios, (slope * weights[:bias]).astype(np.float32), slope * weights[bias] + intercept)
+    weights *= slope
+    return QualityModel(feature_bits, ratios, weights[:bias].astype(np.float32), weights[bias] + intercept)
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from saldoverk.llm.corpus import WORD, or_empty, words
+from saldoverk.llm.corpus import WORD, or_empty, with_fields, words
 
 SYMBOL = "[#*$%&|<>]"
 
@@ -78,9 +78,13 @@ def _repeat_words(tokens: Column) -> Column:
     return F.when(last > 0, _let(F.sort_array(F.transform(F.sequence(F.lit(0), last), window)), covered)).otherwise(0)
 
 
+def with_capitalised(stop_words: Collection[str]) -> list[str]:
+    return sorted({form for word in stop_words for form in (word, word.capitalize())})
+
+
 def text_counts(text: Column, stop_words: Collection[str] = STOP_WORDS) -> Column:
     """A struct of everything that thresholds can refer to. Stop words count also when capitalised."""
-    stops = sorted({form for word in stop_words for form in (word, word.capitalize())})
+    stops = with_capitalised(stop_words)
 
     def counts(tokens: Column, lines: Column) -> Column:
         values = {
@@ -122,6 +126,4 @@ def apply_rules(
             .withField("failed_rules", broken(thresholds))
         )
 
-    # Unlike plain fields, those of `inline` are not computed again by a filter on them.
-    outputs = F.inline(F.transform(F.array(text_counts(or_empty(), stop_words)), verdict))
-    return docs.drop(*docs.select(outputs).columns).select("*", outputs)
+    return with_fields(docs, _let(text_counts(or_empty(), stop_words), verdict))

@@ -1,5 +1,7 @@
 """The operators with production parameters, each over a whole table of a data folder."""
 
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from saldoverk.llm.corpus import or_empty, read_corpus, settled, tokenizer_file
 from saldoverk.llm.mixing import plan_mix, repeating_weights
 from saldoverk.llm.near_duplicates import near_duplicate_groups
 from saldoverk.llm.quality_model import fit_quality_model, score_quality
-from saldoverk.llm.quality_rules import apply_rules
+from saldoverk.llm.quality_rules import STOP_WORDS, apply_rules, with_capitalised
 from saldoverk.llm.repeated_passages import remove_repeats
 from saldoverk.llm.sentence_pieces import encode_documents
 from saldoverk.llm.sharding import assign_shards
@@ -33,6 +35,13 @@ URL_RULES = (
 # Words in a host's name that mark gambling, pornography, pill shops, advertising and link farms.
 BLOCKED_HOST_TERMS = ("ads", "adult", "bets", "casino", "pills", "porn", "spam", "xxx")
 
+QUALITY_RULES_SQL = (
+    files(__package__)
+    .joinpath("quality_rules.sql")
+    .read_text(encoding="utf-8")
+    .replace("$stop_words", ", ".join(f"'{word}'" for word in with_capitalised(STOP_WORDS)))
+)
+
 
 def _text_bytes() -> Column:
     return F.octet_length(or_empty()).cast("long").alias("n_bytes")
@@ -95,7 +104,7 @@ def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     links = settled(host_links(pages))
     hosts = pages.select(host_of("url").alias("host")).union(links.select("target"))
     ill_named = names_any("host", BLOCKED_HOST_TERMS)
-    whole_sites = [rule.covers(F.col("host")) for rule in URL_RULES if (rule.verdict, rule.path) == ("allow", "/")]
+    whole_sites = [rule.covers_host() for rule in URL_RULES if (rule.verdict, rule.path) == ("allow", "/")]
     trusted = hosts.where(F.array_contains(F.array(*whole_sites), True) & ~ill_named)
     judged = judge_urls(pages, URL_RULES, host_reputation(links, trusted, hosts.where(ill_named)))
     return judged.select("page_id", "host", "path", "rule", "verdict", "trust", "distrust")

@@ -34,7 +34,7 @@ from saldoverk.llm.arrays import (
     token_spans,
     whole_groups,
 )
-from saldoverk.llm.corpus import ROW_KEY, attach, or_empty, row_key, settled
+from saldoverk.llm.corpus import ROW_KEY, attach, or_empty, row_key, settled, unused_name, with_fields
 from saldoverk.llm.suffix_array import MOST_BYTES, anchored_runs, sort_suffixes
 
 Batches = Iterable[pa.RecordBatch]
@@ -93,7 +93,9 @@ def _doubtful_fragments(batches: Batches, length: int, gram: int) -> Iterator[pa
     for rows in rows_by_bytes(batches, "text", _BATCH_BYTES):
         data, offsets = flat_bytes(rows["text"])
         text, starts, ends = _other_windows(offsets, rows["ranges"], length)
-        stretches = _of_rows(rows, text, start=starts - offsets[text], copies=np.ones_like(text), bytes=_cut(data, starts, ends))
+        stretches = _of_rows(
+            rows, text, start=starts - offsets[text], copies=np.ones_like(text), bytes=_cut(data, starts, ends)
+        )
         yield from _fragments([stretches], length, gram)
 
 
@@ -137,7 +139,8 @@ def _bounded_anchors(fragments: DataFrame, length: int, anchor_bytes: int) -> It
 
 def _unique_ranges(docs: DataFrame, length: int, anchor_bytes: int) -> DataFrame:
     """`ROW_KEY` and the `ranges` of the windows that start nowhere else, for the texts that have any."""
-    texts, sizes = docs.select(*row_key(), or_empty().alias("text")), {"length": length, "gram": _gram_lengths(length)[0]}
+    texts = docs.select(*row_key(), or_empty().alias("text"))
+    sizes = {"length": length, "gram": _gram_lengths(length)[0]}
     alone = settled(
         texts.mapInArrow(partial(_anchors, **sizes), f"{_RANGES}, anchor long, places long")
         .groupBy("anchor")
@@ -160,7 +163,8 @@ def _unique_ranges(docs: DataFrame, length: int, anchor_bytes: int) -> DataFrame
         .mapInArrow(partial(_unique_windows, length=length), _RANGES)
         .select(*ROW_KEY, F.array("range").alias("ranges"))
     )
-    return settled(alone.unionByName(sorted_out).groupBy(*ROW_KEY).agg(F.flatten(F.collect_list("ranges")).alias("ranges")))
+    by_text = alone.unionByName(sorted_out).groupBy(*ROW_KEY)
+    return settled(by_text.agg(F.flatten(F.collect_list("ranges")).alias("ranges")))
 
 
 def _to_character_edges(data: np.ndarray, places: np.ndarray, step: int) -> np.ndarray:
@@ -210,11 +214,6 @@ def remove_repeats(
         for rows in rows_by_bytes(named, "text", _BATCH_BYTES):
             yield _remove(rows["text"], rows["ranges"], min_bytes, whole_characters)
 
-    # The ranges and then the function's result pass through the column that the spans end up in.
-    passing = F.col("removed_spans")
-    unique = _unique_ranges(docs, min_bytes, anchor_bytes).withColumnRenamed("ranges", "removed_spans")
-    return (
-        attach(docs, unique)
-        .withColumn("removed_spans", remove(or_empty(), F.coalesce(passing, F.array())))
-        .withColumns({name: passing[name] for name in ["removed_spans", "n_removed", "kept_bytes"]})
-    )
+    unique = unused_name(docs, "ranges")
+    with_ranges = attach(docs, _unique_ranges(docs, min_bytes, anchor_bytes).withColumnRenamed("ranges", unique))
+    return with_fields(with_ranges, remove(or_empty(), F.coalesce(unique, F.array()))).drop(unique)

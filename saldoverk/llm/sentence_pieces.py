@@ -6,7 +6,7 @@ and a vectorised maximum stores each word's best last piece as its backpointer.
 
 A unigram model scores a path by its pieces. A BPE model's scores are merge ranks, which do not add up, so
 there a path is scored by its transitions: impossible unless merging would leave the two pieces side by
-side. Either way the ids are those that the sentencepiece library gives.
+side. Either way the ids are those of the sentencepiece library, but for unigram paths that tie within rounding.
 """
 
 from collections.abc import Iterator
@@ -19,16 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from saldoverk.llm.arrays import (
-    BASE,
-    CACHE_BYTES,
-    binary_array,
-    by_bytes,
-    flat_bytes,
-    list_array,
-    offsets_of,
-)
-from saldoverk.llm.corpus import or_empty, shipped
+from saldoverk.llm.arrays import BASE, CACHE_BYTES, binary_array, by_bytes, flat_bytes, list_array, offsets_of
+from saldoverk.llm.corpus import or_empty, shipped, with_fields
 from saldoverk.llm.piece_vocabulary import NO_PIECE, RememberedMergeOrder, Vocabulary, read_vocabulary
 
 # The search takes a step per character, which only pays with many words of that length. The rare text
@@ -112,7 +104,8 @@ class PieceCodec:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         normal = [self.library.normalize(text) for text in texts.to_pylist()]
-        codes, offsets = np.frombuffer("".join(normal).encode("utf-32-le"), np.uint32), offsets_of(list(map(len, normal)))
+        codes = np.frombuffer("".join(normal).encode("utf-32-le"), np.uint32)
+        offsets = offsets_of(list(map(len, normal)))
         cuts = self._word_cuts(codes, offsets)
         words = binary_array(codes, cuts).dictionary_encode()
         distinct, bounds = flat_bytes(words.dictionary)
@@ -151,19 +144,16 @@ def encode_documents(docs: DataFrame, model_path: str) -> DataFrame:
     """
     vocabulary = shipped(docs.sparkSession, read_vocabulary(Path(model_path).read_bytes()))
 
-    @F.arrow_udf("struct<ids: array<int>, round_trips: boolean>")
+    @F.arrow_udf("struct<token_ids: array<int>, n_tokens: long, round_trips: boolean>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = PieceCodec(vocabulary())
         for batch in batches:
             for texts in by_bytes(batch, _BATCH_BYTES):
                 ids = codec.encode(texts)
-                yield pa.StructArray.from_arrays([ids, pc.equal(codec.decode(ids), texts)], ["ids", "round_trips"])
+                columns = [ids, ids.value_lengths().cast(pa.int64()), pc.equal(codec.decode(ids), texts)]
+                yield pa.StructArray.from_arrays(columns, ["token_ids", "n_tokens", "round_trips"])
 
-    # Struct fields are read in a projection of their own, so that the function is called once.
-    encoded = F.col("token_ids")
-    return docs.withColumn("token_ids", encode(or_empty())).withColumns(
-        {"token_ids": encoded["ids"], "n_tokens": F.size(encoded["ids"]).cast("long"), "round_trips": encoded["round_trips"]}
-    )
+    return with_fields(docs, encode(or_empty()))
 
 
 def decode_documents(docs: DataFrame, model_path: str) -> DataFrame:

@@ -71,7 +71,8 @@ def rebalance(owners: Sequence[int], loads: Sequence[int], n_shards: int, tolera
             gap = totals[shard] - min(totals)
             helpful = [slot for slot in held[shard] if 0 < loads[slot] < gap]
             if helpful and gap > tolerance * sum(totals) / n_shards:
-                return min(helpful, key=lambda slot: (abs(gap - 2 * loads[slot]), slot))
+                # A slot that overshoots is the last resort, as others would have to move back for it.
+                return min(helpful, key=lambda slot: (2 * loads[slot] > gap, abs(gap - 2 * loads[slot]), slot))
         return None
 
     while (slot := best_move()) is not None:
@@ -117,7 +118,7 @@ def assign_shards(
     for shard, count in zip(owners, counts):
         first_positions.append(filled[shard])
         filled[shard] += count
-    within_slot = F.row_number().over(Window.partitionBy("virtual_slot").orderBy("doc_id", "size")) - 1
+    within_slot = F.row_number().over(Window.partitionBy("virtual_slot").orderBy("doc_id", F.xxhash64("text"))) - 1
     return slotted.withColumns(
         {
             "shard": _look_up(owners, "virtual_slot"),

@@ -36,7 +36,8 @@ def sort_suffixes(data: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]
         unsettled = np.flatnonzero(~(opens_bucket & np.append(opens_bucket[1:], True)))
         if agreed < depth and len(unsettled):
             suffixes, offset = suffixes[unsettled], min(agreed, depth - agreed)
-            refine(places[unsettled], suffixes, pointers[suffixes] << _BITS | pointers[suffixes + offset], agreed + offset)
+            keys = pointers[suffixes] << _BITS | pointers[suffixes + offset]
+            refine(places[unsettled], suffixes, keys, agreed + offset)
 
     gram, grams = min(_FIRST_GRAM, depth), np.zeros(len(data), np.int64)
     for offset in range(gram):
@@ -87,4 +88,5 @@ def anchored_runs(data: np.ndarray, offsets: np.ndarray, length: int, gram: int)
     text, start, windows, anchor = text[inside], (start - offsets[text])[inside], windows[inside], anchor[inside]
     # In periodic text the anchor turns up again every few bytes. Such runs are joined, up to a bounded length.
     heads = np.flatnonzero(run_starts(text, anchor, start // length))
-    return Runs(text[heads], start[heads], np.add.reduceat(windows, heads), anchor[heads], np.diff(heads, append=len(text)))
+    places = np.diff(heads, append=len(text))
+    return Runs(text[heads], start[heads], np.add.reduceat(windows, heads), anchor[heads], places)

@@ -34,8 +34,11 @@ class UrlRule:
     def name(self) -> str:
         return self.host + self.path
 
-    def covers(self, host: Column) -> Column:
-        return (host == self.host) | host.endswith(f".{self.host}")
+    def covers_host(self) -> Column:
+        return (F.col("host") == self.host) | F.col("host").endswith(f".{self.host}")
+
+    def fits(self) -> Column:
+        return self.covers_host() & F.col("path").startswith(self.path)
 
 
 def host_of(url: ColumnOrName) -> Column:
@@ -99,7 +102,7 @@ def host_reputation(
     A host is blocked if it is a blocked seed, or its distrust exceeds its trust by more than `threshold`.
     """
     steps = _steps(links, damping)
-    seeds = union_all(hosts.select(F.lit(kind).alias("is_trust"), "host") for kind, hosts in [(True, trusted), (False, blocked)])
+    seeds = trusted.selectExpr("true AS is_trust", "host").union(blocked.selectExpr("false", "host"))
     wave = stored(seeds.dropna().distinct().withColumn("mass", F.lit(1.0)))
     waves = [wave.withColumn("is_banned", ~F.col("is_trust"))]
     for _ in range(iterations):
@@ -132,13 +135,12 @@ def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], reputation: DataFrame
     located = pages.drop("verdict").withColumns({"host": host_of("url"), "path": path_of("url")})
 
     ranked = sorted(rules, key=lambda rule: (-len(rule.name), rule.verdict != "block"))
-    fits = [rule.covers(F.col("host")) & F.col("path").startswith(rule.path) for rule in ranked]
     by_reputation = F.when(F.col("verdict.is_blocked"), "block").otherwise("allow")
     return located.join(known, "host", "left").withColumns(
         {
             "trust": F.coalesce("verdict.trust", F.lit(0.0)),
             "distrust": F.coalesce("verdict.distrust", F.lit(0.0)),
-            "rule": F.coalesce(*(F.when(fit, rule.name) for fit, rule in zip(fits, ranked)), F.lit(None).cast("string")),
-            "verdict": F.coalesce(*(F.when(fit, rule.verdict) for fit, rule in zip(fits, ranked)), by_reputation),
+            "rule": F.coalesce(*(F.when(rule.fits(), rule.name) for rule in ranked), F.lit(None).cast("string")),
+            "verdict": F.coalesce(*(F.when(rule.fits(), rule.verdict) for rule in ranked), by_reputation),
         }
     )
