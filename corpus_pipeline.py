@@ -39,9 +39,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Cut out every passage of 200 bytes that occurs twice, count `n_chars` anew, and drop texts without a word."""
 
     def cut(rows: DataFrame) -> DataFrame:
-        text = F.col("kept_bytes").cast("string")
-        remaining = remove_repeats(rows, whole_characters=True).withColumns({"text": text, "n_chars": F.length(text).cast("long")})
-        return remaining.where(F.col("text").rlike(WORD))
+        remaining = remove_repeats(rows, whole_characters=True).withColumn("text", F.col("kept_bytes").cast("string"))
+        return remaining.where(F.col("text").rlike(WORD)).withColumn("n_chars", F.length("text").cast("long"))
 
     return _keeping_columns(docs, cut)
 
