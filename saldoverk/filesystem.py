@@ -1,5 +1,6 @@
 """The few folder operations that DataFrames lack, on whatever file system the cluster uses."""
 
+import re
 from collections.abc import Sequence
 
 from py4j.java_gateway import JavaObject
@@ -12,12 +13,42 @@ def locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def mounted_path(location: str) -> str:
+    """A location as the operating system knows it. One that only Hadoop can reach is refused."""
+    if re.match(r"(?!file:)[A-Za-z][\w+.-]*:/", location):
+        raise ValueError(f"{location} is not on a mounted file system")
+    return re.sub("^file:/+", "/", location)
+
+
 def list_entries(spark: SparkSession, folder: str) -> Sequence[JavaObject]:
     """The Hadoop status of each of a folder's entries; none if the folder does not exist."""
     files, path = locate(spark, folder)
     return files.listStatus(path) if files.exists(path) else []
 
 
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names of a folder's entries, in order."""
+    return sorted(entry.getPath().getName() for entry in list_entries(spark, folder))
+
+
+def read_hidden_files(spark: SparkSession, pattern: str, suffix: str) -> list[tuple[str, bytes]]:
+    """Path and content of the small files that Spark's readers pass over, as their names start with `_` or `.`.
+
+    Covers the files with the suffix that a glob matches, and those in the folders that it matches.
+    """
+    found = []
+    for glob in (pattern, f"{pattern}/[_.]*"):
+        files, path = locate(spark, glob)
+        for entry in files.globStatus(path, spark._jvm.org.apache.hadoop.fs.GlobFilter("[_.]*")) or []:
+            if entry.isFile() and entry.getPath().getName().endswith(suffix):
+                stream = files.open(entry.getPath())
+                try:
+                    found.append((entry.getPath().toString(), bytes(stream.readAllBytes())))
+                finally:
+                    stream.close()
+    return found
+
+
 def create_marker(spark: SparkSession, location: str) -> None:
     """Create an empty file. Having no content, it is there either wholly or not at all."""
     files, path = locate(spark, location)

@@ -1,14 +1,23 @@
 """Reading SQLite books, from uploads and from disk. The damaged files are made up for the tests."""
 
+import sqlite3
+from contextlib import closing
 from pathlib import Path
+from urllib.parse import quote
 
+import pyarrow as pa
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from saldoverk import scan_book_files, scan_headers
+from saldoverk import build_ledger, scan_book_files, scan_headers
 from saldoverk.jobs.saved_books import SaveArchive
+from saldoverk.operators.ledger import SHOWN_COLUMNS
 from saldoverk.plans.upkeep.queries import book_file_ingest
-from saldoverk.sources.saves import Saves
+from saldoverk.sources import loose_files
+from saldoverk.sources.saves import UNPACKED, Saves
+from saldoverk.sources.schemas import SQLITE_LAYOUT
+from saldoverk.sources.sqlite_book import UnreadableBook, unpack_uploads
+from tests.support.awkward_books import BOOK_IDS
 from tests.support.books import merged, sqlite_file, upload
 from tests.support.comparing import assert_same, rows_of
 from tests.support.example_book import example_book
@@ -64,6 +73,22 @@ def test_readable_files_are_stored_unchanged(books_of, output):
     assert rows_of(saves.summary())[2] == (3, "empty", True, *[0] * 8)
 
 
+def test_a_large_upload_is_passed_on_batch_by_batch_or_not_at_all():
+    many = """WITH RECURSIVE numbers(n) AS (VALUES (1) UNION ALL SELECT n + 1 FROM numbers WHERE n < 200000)
+              INSERT INTO vendors (guid, name) SELECT n, 'Firma' FROM numbers"""
+    spoil_last = "UPDATE vendors SET name = CAST(x'ff' AS text) WHERE guid = '200000'"
+
+    def unpacked(content: bytes):
+        uploads = pa.RecordBatch.from_pylist([upload(1, "ex", 1, content)])
+        return unpack_uploads([uploads], SQLITE_LAYOUT, to_arrow_schema(UNPACKED))
+
+    batches = unpacked(altered(many))
+    before = pa.total_allocated_bytes()
+    rows, sizes, held = zip(*((len(each), each.nbytes, pa.total_allocated_bytes() - before) for each in batches))
+    assert sum(rows) > 200_000 and max(held) < sum(sizes) / 3
+    assert [batch["table_name"].to_pylist() for batch in unpacked(altered(many, spoil_last))] == [["quarantine"]]
+
+
 def test_ingest_reports_control_totals_per_upload(spark, sample, sample_folder):
     expected = []
     for file in sample["files"]:
@@ -104,14 +129,76 @@ def test_files_on_disk_are_shared_between_tasks_and_left_unchanged(spark, books_
 
 
 def test_a_missing_or_foreign_file_on_disk_is_an_error(spark, tmp_path):
-    with pytest.raises(AnalysisException, match="absent.sqlite"):
+    with pytest.raises(FileNotFoundError, match="absent.sqlite"):
         scan_book_files(spark, str(tmp_path / "absent.sqlite"))
     (tmp_path / "letter.txt").write_text("Not a book. " * 20)
     with pytest.raises(Exception, match="letter.txt: file is not a database"):
         scan_book_files(spark, str(tmp_path))
 
 
+@pytest.mark.parametrize("bytes_per_task", [2**20, 5000])
+def test_a_repeated_guid_is_refused_however_the_file_is_shared(spark, tmp_path, bytes_per_task):
+    (tmp_path / "ex.sqlite").write_bytes(altered("UPDATE splits SET guid = 't1-1' WHERE rowid = 20"))
+    with pytest.raises(UnreadableBook, match="ex.sqlite: null or repeated guids in splits"):
+        scan_book_files(spark, str(tmp_path), bytes_per_task)
+
+
+def test_rows_committed_to_the_log_of_an_open_book_are_read(spark, tmp_path):
+    (tmp_path / "ex.sqlite").write_bytes(INTACT)
+    with closing(sqlite3.connect(tmp_path / "ex.sqlite", autocommit=True)) as database:
+        database.executescript(
+            """PRAGMA journal_mode = WAL;
+               INSERT INTO splits (guid) VALUES ('committed');
+               BEGIN;
+               INSERT INTO splits (guid) VALUES ('pending');"""
+        )
+        guids = rows_of(scan_book_files(spark, str(tmp_path), bytes_per_task=5000).splits, "guid")
+    assert len(guids) == 21 and ("committed",) in guids
+
+
+def test_a_book_that_changes_during_the_scan_is_refused(spark, tmp_path, monkeypatch):
+    file, store = tmp_path / "ex.sqlite", loose_files.stored
+    file.write_bytes(INTACT)
+
+    def save_meanwhile(*arguments, **options):
+        file.write_bytes(altered("CREATE TABLE notes (text)"))
+        return store(*arguments, **options)
+
+    monkeypatch.setattr(loose_files, "stored", save_meanwhile)
+    with pytest.raises(UnreadableBook, match="changed while it was read"):
+        scan_book_files(spark, str(file))
+
+
+def test_a_file_on_disk_needs_only_the_columns_that_reports_use(spark, books_of, tmp_path):
+    unused = [("splits", "guid"), ("splits", "value_denom"), ("invoices", "guid"), ("accounts", "parent_guid")]
+    (tmp_path / "ex.db").write_bytes(altered(*(f"ALTER TABLE {table} DROP COLUMN {name}" for table, name in unused)))
+    whole = books_of(example_book())
+    scanned = scan_book_files(spark, f"file://{tmp_path}/*.db", 5000).replace(periods=whole.periods)
+    assert_same(*(build_ledger(books).select(*SHOWN_COLUMNS) for books in (scanned, whole)))
+
+
+def test_every_book_id_has_a_file_name_and_none_is_skipped(spark, tmp_path):
+    book_ids = sorted([*BOOK_IDS, ".dot", "1+1"])
+    for book_id in book_ids:
+        (tmp_path / f"{quote(book_id, safe='+')}.sqlite").write_bytes(INTACT)
+        (tmp_path / f"{quote(book_id, safe='+')}_header.se").write_text(f"#FNR {book_id}", encoding="utf-8")
+    splits = scan_book_files(spark, str(tmp_path)).splits
+    assert rows_of(splits.groupBy("book_id").count()) == [(book_id, 20) for book_id in book_ids]
+    for paths in (str(tmp_path), f"{tmp_path}/*.se"):
+        assert rows_of(scan_headers(spark, paths)) == [(book_id, f"#FNR {book_id}") for book_id in book_ids]
+    assert rows_of(scan_headers(spark, f"{tmp_path}/_hidden_header.se"), "book_id") == [("_hidden",)]
+
+
+def test_two_files_of_one_book_and_files_beyond_a_mount_are_refused(spark, tmp_path):
+    for name in ("ex.sqlite", "ex.bak"):
+        (tmp_path / name).write_bytes(INTACT)
+    with pytest.raises(UnreadableBook, match="Several files"):
+        scan_book_files(spark, str(tmp_path))
+    with pytest.raises(ValueError, match="mounted"):
+        scan_book_files(spark, "hdfs://books/ex.sqlite")
+
+
 def test_header_files_are_read_verbatim(spark, tmp_path):
-    (tmp_path / "a b_header.se").write_bytes('#FNAMN "Å"\r\n\n#RAR'.encode())
-    (tmp_path / "a b.sqlite").write_bytes(INTACT)
-    assert rows_of(scan_headers(spark, str(tmp_path))) == [("a b", '#FNAMN "Å"\r\n\n#RAR')]
+    (tmp_path / "a 5%_header.se").write_bytes('#FNAMN "Å"\r\n\n#RAR'.encode())
+    (tmp_path / "a 5%.sqlite").write_bytes(INTACT)
+    assert rows_of(scan_headers(spark, str(tmp_path))) == [("a 5%", '#FNAMN "Å"\r\n\n#RAR')]
