@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame
 
 from saldoverk.functions.accounts import VAT_CODES
 from saldoverk.operators import journal, statements
-from saldoverk.operators.ledger import Match, build_ledger, document_ledger
+from saldoverk.operators.ledger import Match, document_ledger, ledger_and_rejects
 from saldoverk.operators.objects import dimension_objects
 from saldoverk.operators.periods import current_year_postings, current_years
-from saldoverk.operators.postings import Denominator
+from saldoverk.operators.postings import REJECTED_COLUMNS, Denominator
 from saldoverk.operators.sie_records import document_lines
 from saldoverk.scratch import stored
 from saldoverk.session import run_together
@@ -40,14 +40,21 @@ class Closing:
     ledger: DataFrame
     figures: DataFrame
     register: DataFrame
+    rejected: DataFrame | None
 
     @classmethod
     def of(cls, books: Books, options: ExportOptions = DEFAULT_OPTIONS, whole_ledger: bool = False) -> Closing:
-        """Unless `whole_ledger` is asked for, the ledger keeps only what documents and statements use."""
+        """Unless `whole_ledger` is asked for, the ledger keeps only what documents and statements use.
+
+        With it, the same join also gives the `rejected` rows, of all books.
+        """
         headers = books.only(current_years(books.periods)).headers
         periods = stored(books.only(headers).periods)
-        build = build_ledger if whole_ledger else document_ledger
-        ledger = stored(build(books.replace(periods=periods), options.match, options.denominator))
+        build = ledger_and_rejects if whole_ledger else document_ledger
+        ledger, rejected = stored(build(books.replace(periods=periods), options.match, options.denominator)), None
+        if whole_ledger:
+            rejected = ledger.where("reason IS NOT NULL").select(*REJECTED_COLUMNS).distinct()
+            ledger = ledger.where("reason IS NULL").drop("reason", "raw_code")
         figures, register = run_together(
             ledger.sparkSession,
             [
@@ -55,7 +62,7 @@ class Closing:
                 lambda: journal.number_vouchers(journal.vouchers(current_year_postings(ledger))),
             ],
         )
-        return cls(headers, periods, ledger, figures, register)
+        return cls(headers, periods, ledger, figures, register, rejected)
 
     def document_lines(self) -> DataFrame:
         current = current_year_postings(self.ledger)

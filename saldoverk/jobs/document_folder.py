@@ -39,7 +39,7 @@ class DocumentFolder:
 
     def seed(self, books: Books, options: ExportOptions = DEFAULT_OPTIONS) -> None:
         """Fill an empty folder. One with content is left as it is."""
-        if not self.folder.published():
+        if not self.folder.current():
             self.refresh(books, options=options)
 
     def refresh(
@@ -60,11 +60,11 @@ class DocumentFolder:
         # A document that is as recorded finds its folder here. The others are left without one.
         compared = stored(rendered.join(before, ["book_id", "line_count", "fingerprint"], "left"))
         untouched = before.limit(0) if only is None else before.join(only, "book_id", "left_anti")
-        with self.folder.publish("refresh", full=False) as version:
+        with self.folder.publish("refresh") as version:
             changed = lines.join(compared.where("folder IS NULL"), "book_id", "left_semi")
-            write_documents(changed, f"{version.path}/sie", order=["line_no"])
+            write_documents(changed, f"{version.draft}/sie", order=["line_no"])
             record = compared.fillna({"folder": f"{version.name}/sie"}).unionByName(untouched)
-            record.write.parquet(f"{version.path}/record")
+            record.write.parquet(f"{version.draft}/record")
         return (
             self.record()
             .join(before.selectExpr("book_id", "line_count AS lines_before", "folder AS old_folder"), "book_id", "left")

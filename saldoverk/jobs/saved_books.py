@@ -25,9 +25,9 @@ class SaveArchive:
         """Add the uploads whose `file_id` is new, and return the whole archive."""
         before = self.saves()
         known = before.readable.select("file_id").union(before.quarantined.select("file_id"))
-        with self.folder.publish("ingest", full=False) as version:
-            added = Saves.unpack(files.join(known, "file_id", "left_anti"), f"{version.path}/tables")
-        warn_of(added.quarantined, f"{version.path}/tables/table_name=quarantine", UNREADABLE_FILE)
+        with self.folder.publish("ingest") as version:
+            added = Saves.unpack(files.join(known, "file_id", "left_anti"), f"{version.draft}/tables")
+            warn_of(added.quarantined, f"{version.path}/tables/table_name=quarantine", UNREADABLE_FILE)
         return self.saves()
 
 
@@ -44,7 +44,7 @@ class BookStore:
 
     def seed(self, landed: Books) -> None:
         """Start an empty store from a copy of the landed tables. A store with content is left as it is."""
-        if not self.table.folder.published():
+        if not self.table.folder.current():
             self.table.reset(landed.stacked(), "landed")
 
     def merge(self, saves: Saves) -> DataFrame:

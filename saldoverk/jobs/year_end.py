@@ -16,10 +16,9 @@ from saldoverk.operators import journal, statements, vat
 from saldoverk.operators.headers import header_period_check
 from saldoverk.operators.ledger import with_posting_time
 from saldoverk.operators.periods import current_years, reported_periods
-from saldoverk.operators.postings import rejected_rows
 from saldoverk.operators.readiness import blocked_books
 from saldoverk.operators.sie_records import unencodable_books
-from saldoverk.scratch import new_folder, stored, write_table
+from saldoverk.scratch import new_folder, write_table
 from saldoverk.session import run_together
 from saldoverk.sinks import csv_reports, sie_files
 from saldoverk.sinks.csv_reports import CsvReport
@@ -126,9 +125,9 @@ def export_documents(
         list_skipped = partial(_report, export, "skipped_books", blocked_books(books))
         closing, _ = run_together(export.spark, [partial(Closing.of, books, options), list_skipped])
         if cp437:
-            _write_cp437(export, stored(closing.document_lines()))
+            _write_cp437(export, sie_files.in_pieces(closing.document_lines()))
         else:
-            _write_utf8(export, closing.document_lines())
+            sie_files.write_documents(closing.document_lines(), f"{export.path}/{UTF8_DOCUMENTS}")
     return export
 
 
@@ -142,7 +141,9 @@ def export_report(report: CsvReport, rows: DataFrame, periods: DataFrame, output
 @contextmanager
 def _publishing(spark: SparkSession, output: str) -> Iterator[Export]:
     with VersionedFolder(spark, output).publish("export", full=True) as version:
-        yield Export(spark, version.path)
+        export = Export(spark, version.draft)
+        yield export
+    export.path = version.path
     log.info("Published %s", version.path)
 
 
@@ -157,14 +158,14 @@ def _write_everything(export: Export, books: Books, options: ExportOptions) -> N
         csv_reports.VAT_TOTAL: vat.vat_net(vat_months),
     }
     findings = {
-        "rejected_rows": rejected_rows(books, options.denominator),
+        "rejected_rows": closing.rejected,
         "imbalanced_vouchers": journal.imbalanced(closing.register),
         "stale_headers": header_period_check(closing.headers, closing.periods).where("status <> 'ok'"),
         "year_totals": statements.statement_summary(closing.figures, closing.periods),
     }
 
     def write_documents() -> None:
-        lines = stored(closing.document_lines())
+        lines = sie_files.in_pieces(closing.document_lines())
         run_together(export.spark, [partial(write, export, lines) for write in (_write_utf8, _write_cp437)])
 
     run_together(
@@ -178,10 +179,9 @@ def _write_everything(export: Export, books: Books, options: ExportOptions) -> N
 
 
 def _report(export: Export, finding: str, rows: DataFrame) -> DataFrame:
-    path = f"{export.path}/findings/{finding}"
-    written = write_table(rows, path)
+    written = write_table(rows, f"{export.path}/findings/{finding}")
     if warning := FINDINGS[finding]:
-        warn_of(written, path, warning)
+        warn_of(written, f"findings/{finding}", warning)
     return written
 
 
@@ -190,11 +190,11 @@ def _write_csv(export: Export, report: CsvReport, rows: DataFrame, periods: Data
     report.write(rows, files, f"{export.path}/{report.name}")
 
 
-def _write_utf8(export: Export, lines: DataFrame) -> None:
-    sie_files.write_documents(lines, f"{export.path}/{UTF8_DOCUMENTS}")
+def _write_utf8(export: Export, pieces: DataFrame) -> None:
+    sie_files.write_pieces(pieces, f"{export.path}/{UTF8_DOCUMENTS}")
 
 
-def _write_cp437(export: Export, lines: DataFrame) -> None:
+def _write_cp437(export: Export, pieces: DataFrame) -> None:
     """No character is ever dropped or replaced, so a book with one that does not fit gets no such file."""
-    left_out = _report(export, "unencodable_books", unencodable_books(lines))
-    sie_files.write_cp437_documents(lines.join(left_out, "book_id", "left_anti"), f"{export.path}/{CP437_DOCUMENTS}")
+    left_out = _report(export, "unencodable_books", unencodable_books(pieces))
+    sie_files.write_cp437_pieces(sie_files.without_books(pieces, left_out), f"{export.path}/{CP437_DOCUMENTS}")

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from saldoverk.functions.text import strip_newlines
 from saldoverk.operators.postings import join_splits
+from saldoverk.scratch import stored
 from saldoverk.sources.books import Books
 
 BY_TRANSACTION, BY_LOT, BY_NUMBER, BY_EMPTY_NUMBER = 1, 2, 3, 4
@@ -78,8 +79,11 @@ def _by_key(invoices: DataFrame) -> GroupedData:
 
 
 def invoice_index(invoices: DataFrame) -> DataFrame:
-    """The lowest-guid `invoice` per book, rule and key. Looking a row up in it never multiplies the row."""
-    return _by_key(invoices).agg(F.min(F.struct(*_shown_columns(invoices))).alias("invoice"))
+    """The lowest-guid `invoice` per book, rule and key. Looking a row up in it never multiplies the row.
+
+    It is stored, as each rule reads it.
+    """
+    return stored(_by_key(invoices).agg(F.min(F.struct(*_shown_columns(invoices))).alias("invoice")))
 
 
 def _look_up(rows: DataFrame, index: DataFrame, rule: int, condition: str) -> DataFrame:
@@ -127,7 +131,7 @@ def with_best_invoice(transactions: DataFrame, splits: DataFrame, invoices: Data
 
 def with_ambiguity(transactions: DataFrame, splits: DataFrame, invoices: DataFrame, even_empty: bool) -> DataFrame:
     """`join_splits` with the flag `ambiguous`: several invoices match, under rule 4 too if `even_empty`."""
-    index = _by_key(invoices).agg(F.expr("struct(min(invoice_guid) AS guid, count(*) AS sharing) AS invoice"))
+    index = stored(_by_key(invoices).agg(F.expr("struct(min(invoice_guid) AS guid, count(*) AS sharing) AS invoice")))
     guids, sharing = ([f"{candidate}.{field}" for candidate in _CANDIDATES] for field in ("guid", "sharing"))
     ambiguous = (F.greatest(*sharing) > 1) | (F.least(*guids) != F.greatest(*guids))
     rows = _with_candidates(transactions, splits, index, even_empty)

@@ -6,9 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from saldoverk.operators.invoices import owned_invoices, with_all_invoices, with_best_invoice
+from saldoverk.operators.periods import current_years
 from saldoverk.operators.postings import (
     Denominator,
+    empty_transactions,
+    is_posting,
     join_accounts,
+    rejection_reason,
     typed_splits,
     typed_transactions,
     valid_rows,
@@ -70,6 +74,24 @@ def build_ledger(books: Books, match: Match = "best", denominator: Denominator =
     return rows.select(*LEDGER_COLUMNS, "year_start", "year_end")
 
 
+def ledger_and_rejects(books: Books, match: Match = "best", denominator: Denominator = "quantity_denom") -> DataFrame:
+    """The rows of `build_ledger` and, with a `reason`, those of `postings.rejected_rows`, from one join.
+
+    Under 'all', a rejected split too comes once per invoice that it matches.
+    """
+    transactions = typed_transactions(books.transactions, LEDGER_DETAILS)
+    splits = join_accounts(typed_splits(books.splits, LEDGER_DETAILS, denominator), books.accounts)
+    dated = transactions.join(current_years(books.periods), "book_id", "left")
+    return (
+        match_invoices(dated, splits, owned_invoices(books), match)
+        .where("split_guid IS NOT NULL")
+        .unionByName(empty_transactions(transactions, books.splits), allowMissingColumns=True)
+        .withColumns({"reason": rejection_reason(), "current_year": F.expr("post_date >= year_start")})
+        .where(~is_posting() | F.expr("post_date <= year_end"))
+        .select(*LEDGER_COLUMNS, "year_start", "year_end", "reason", "raw_code")
+    )
+
+
 def document_ledger(books: Books, match: Match = "best", denominator: Denominator = "quantity_denom") -> DataFrame:
     """As much of the ledger as a document needs. Earlier years are only summed, so their details are null."""
     rows = matched_postings(books, "description", "memo", match=match, denominator=denominator)

@@ -35,6 +35,8 @@ _TRANSACTION_DETAILS = {
 _SPLIT_DETAILS = ("lot_guid", "memo", "value_denom")
 DETAILS = (*_TRANSACTION_DETAILS, *_SPLIT_DETAILS)
 
+REJECTED_COLUMNS = ("book_id", "tx_guid", "split_guid", "reason", "raw_code", "raw_post_date")
+
 
 def _chosen(details: Collection[str], offered: Collection[str]) -> list[str]:
     if unknown := set(details) - set(DETAILS):
@@ -100,11 +102,21 @@ def join_accounts(splits: DataFrame, accounts: DataFrame) -> DataFrame:
     return splits.join(known, ACCOUNT_KEY, "left")
 
 
+def on_accounts(books: Books, wanted: Column) -> Books:
+    """The books with only the splits whose typed account is wanted, so that no later step handles the others."""
+    accounts = typed_accounts(books.accounts).where(wanted)
+    return books.replace(splits=books.splits.join(accounts, ACCOUNT_KEY, "left_semi"))
+
+
+def empty_transactions(transactions: DataFrame, splits: DataFrame) -> DataFrame:
+    return transactions.join(splits.select(TRANSACTION_KEY).distinct(), TRANSACTION_KEY, "left_anti")
+
+
 def join_splits(transactions: DataFrame, splits: DataFrame) -> DataFrame:
     """Typed transactions with their typed splits. Empty transactions stay and orphan splits vanish."""
     # Spark cannot split a hot key on the right of a left join, so the empty transactions are a branch of
     # their own. It is optimised away wherever only rows with a split are kept.
-    empty = transactions.join(splits.select(TRANSACTION_KEY).distinct(), TRANSACTION_KEY, "left_anti")
+    empty = empty_transactions(transactions, splits)
     return transactions.join(splits, TRANSACTION_KEY).unionByName(empty, allowMissingColumns=True)
 
 
@@ -149,9 +161,7 @@ def with_outcome(joined: DataFrame) -> DataFrame:
 def rejected_rows(books: Books, denominator: Denominator = "quantity_denom") -> DataFrame:
     """The joined rows that are not postings, with the reason and the raw values to repair."""
     joined = joined_rows(books, "raw_post_date", denominator=denominator)
-    return joined.where(~is_posting()).select(
-        "book_id", "tx_guid", "split_guid", rejection_reason().alias("reason"), "raw_code", "raw_post_date"
-    )
+    return joined.where(~is_posting()).withColumn("reason", rejection_reason()).select(*REJECTED_COLUMNS)
 
 
 def all_postings(books: Books, *details: str, denominator: Denominator = "quantity_denom") -> DataFrame:
@@ -168,3 +178,17 @@ def reported_postings(books: Books, *details: str, denominator: Denominator = "q
     transactions = typed_transactions(books.transactions, details, books.periods)
     splits = join_accounts(typed_splits(books.splits, details, denominator), books.accounts)
     return valid_rows(join_splits(transactions, splits))
+
+
+def account_totals(books: Books, *keys: str) -> DataFrame:
+    """`reported_postings` summed per account and further `keys`: their `value` and the number of `postings`.
+
+    Only the sums meet the accounts, which spares the splits one of their three shuffles.
+    """
+    transactions = typed_transactions(books.transactions, periods=books.periods)
+    totals = (
+        transactions.join(typed_splits(books.splits), TRANSACTION_KEY)
+        .groupBy(*ACCOUNT_KEY, *keys)
+        .agg(F.sum("value").alias("value"), F.count("value").alias("postings"))
+    )
+    return coded_rows(join_accounts(totals.where("postings > 0"), books.accounts))

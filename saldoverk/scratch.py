@@ -11,6 +11,13 @@ from saldoverk.filesystem import locate
 from saldoverk.session import is_local
 
 
+def _until_exit(spark: SparkSession, new: str) -> str:
+    files, path = locate(spark, new)
+    files.mkdirs(path)
+    files.deleteOnExit(path)
+    return new
+
+
 def _shared_folder(spark: SparkSession) -> str:
     """The application's own folder under `spark.checkpoint.dir`."""
     context = spark.sparkContext
@@ -18,17 +25,20 @@ def _shared_folder(spark: SparkSession) -> str:
         configured = spark.conf.get("spark.checkpoint.dir", None)
         if configured is None and not is_local(spark):
             raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="saldoverk-"))
+        context.setCheckpointDir(configured or _until_exit(spark, tempfile.mkdtemp(prefix="saldoverk-")))
     return context.getCheckpointDir()
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """Make a folder that lasts until the application ends."""
-    folder = f"{_shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    return _until_exit(spark, f"{_shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}")
+
+
+def _remove_own(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that `new_folder` made in this run."""
     files, path = locate(spark, folder)
-    files.mkdirs(path)
-    files.deleteOnExit(path)
-    return folder
+    files.delete(path, True)
+    files.cancelDeleteOnExit(path)
 
 
 @contextmanager
@@ -38,9 +48,7 @@ def short_lived_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
     try:
         yield folder
     finally:
-        files, path = locate(spark, folder)
-        files.delete(path, True)
-        files.cancelDeleteOnExit(path)
+        _remove_own(spark, folder)
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -58,6 +66,20 @@ def stored(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     return write_table(rows, f"{new_folder(rows.sparkSession, 'table')}/rows", partition_by)
 
 
+class Passes:
+    """Stores the state of an iteration. Each pass is removed once the next is written; the last one stays."""
+
+    def __init__(self) -> None:
+        self._folder: str | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        earlier, self._folder = self._folder, new_folder(rows.sparkSession, "pass")
+        table = write_table(rows, f"{self._folder}/rows")
+        if earlier:
+            _remove_own(rows.sparkSession, earlier)
+        return table
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute rows once as a checkpoint, which is cheaper than a table for rows that are read whole."""
     _shared_folder(rows.sparkSession)

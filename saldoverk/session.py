@@ -23,6 +23,9 @@ RUNTIME_DEFAULTS = {
     "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
     # The reports share their first stages. Without a stage number in its name, they share the compiled code.
     "spark.sql.codegen.useIdInClassName": "false",
+}
+
+STREAM_DEFAULTS = {
     # A repeated row may come at any time, so streams remember every key. That must not be on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -47,7 +50,8 @@ def build_session(master: str | None = None, overrides: Mapping[str, str] | None
     if master:
         builder = builder.master(master)
     spark = builder.getOrCreate()
-    fit_partitions_to_machine(spark)
+    for key, value in _unset(spark, _fitted_to_machine(spark)).items():
+        spark.conf.set(key, value)
     return apply_defaults(spark)
 
 
@@ -56,12 +60,13 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
-def fit_partitions_to_machine(spark: SparkSession) -> bool:
-    """Give a local session a shuffle partition per core, unless it has chosen a number. Returns whether it did."""
-    is_unset = is_local(spark) and spark.conf.get(SHUFFLE_PARTITIONS, None) is None
-    if is_unset:
-        spark.conf.set(SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
-    return is_unset
+def _fitted_to_machine(spark: SparkSession) -> dict[str, str]:
+    """A shuffle partition per core, for a local session."""
+    return {SHUFFLE_PARTITIONS: str(spark.sparkContext.defaultParallelism)} if is_local(spark) else {}
+
+
+def _unset(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, str]:
+    return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
 
 
 def apply_defaults(spark: SparkSession) -> SparkSession:
@@ -71,12 +76,17 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
         # Exports have a folder per book: list them with a task per core rather than a task per folder.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(task_count(spark)),
     }
-    for key, value in defaults.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+    for key, value in _unset(spark, defaults).items():
+        spark.conf.set(key, value)
     return spark
 
 
+def stream_defaults(spark: SparkSession) -> dict[str, str]:
+    """What a stream should start with, where the session has no value of its own."""
+    # A stream keeps a state store per shuffle partition for good, and Spark's default 200 swamp one machine.
+    return _unset(spark, STREAM_DEFAULTS | _fitted_to_machine(spark))
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change settings for one block, and then put back what the session had."""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from saldoverk.sinks.versions import VersionedFolder
+from saldoverk.sinks.versions import Label, VersionedFolder
 
 
 class KeyedTable:
@@ -38,10 +38,10 @@ class KeyedTable:
             rows = rows.join(keys, self._keys, "left_semi")
         return self._latest(rows).drop("_version")
 
-    def has_applied(self, label: str) -> bool:
-        return label in self.folder.labels()
+    def has_applied(self, label: Label) -> bool:
+        return self.folder.has_applied(label)
 
-    def upsert(self, rows: DataFrame, label: str) -> bool:
+    def upsert(self, rows: DataFrame, label: Label) -> bool:
         """Insert or replace rows with distinct keys. Returns False, and does nothing, for a known label."""
         if self.has_applied(label):
             return False
@@ -50,10 +50,10 @@ class KeyedTable:
             changes = rows.withColumn("_version", F.lit(version.number)).to(self._schema)
             if compact:
                 changes = self._latest(self._history().unionByName(changes))
-            changes.write.parquet(f"{version.path}/rows")
+            changes.write.parquet(f"{version.draft}/rows")
         return True
 
-    def add(self, increments: DataFrame, label: str) -> bool:
+    def add(self, increments: DataFrame, label: Label) -> bool:
         """`upsert` for a table of sums: add the rows to what their keys hold. They are read twice."""
         sums = [F.sum(name).alias(name) for name in increments.columns if name not in self._keys]
         return self.upsert(self.read(keys=increments).unionByName(increments).groupBy(*self._keys).agg(*sums), label)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from saldoverk.sinks.versions import VersionedFolder
+from saldoverk.sinks.versions import Label, VersionedFolder
 from saldoverk.sources.saves import SAVE_COLUMNS, recency
 from saldoverk.sources.schemas import TABLES
 
@@ -46,11 +46,11 @@ class SaveTable:
         is_newer = F.isnull("reflected") | (recency() > F.col("reflected"))
         return saves.join(reflected, "book_id", "left").where(is_newer).select(SAVE_COLUMNS)
 
-    def reset(self, rows: DataFrame, label: str) -> None:
+    def reset(self, rows: DataFrame, label: Label) -> None:
         """Start over from rows that come from no file."""
         self._write(rows.withColumn("file_id", F.lit(None).cast("bigint")), self.sources().limit(0), label, full=True)
 
-    def replace(self, saves: DataFrame, rows: DataFrame, label: str) -> None:
+    def replace(self, saves: DataFrame, rows: DataFrame, label: Label) -> None:
         """Make each book in `saves` reflect that save, whose rows are given. It may have none."""
         others = self.sources().join(saves, "book_id", "left_anti")
         self._write(rows, others.unionByName(saves), label, full=False)
@@ -59,9 +59,10 @@ class SaveTable:
 
     def compact(self) -> None:
         """Write the table out whole, so that readers no longer pass over replaced rows."""
-        self._write(self.read(), self.sources(), "compaction", full=True)
+        # The newest version must go on saying what was applied last.
+        self._write(self.read(), self.sources(), self.folder.latest().label, full=True)
 
-    def _write(self, rows: DataFrame, sources: DataFrame, label: str, *, full: bool) -> None:
+    def _write(self, rows: DataFrame, sources: DataFrame, label: Label, *, full: bool) -> None:
         with self.folder.publish(label, full=full) as version:
-            rows.write.partitionBy(*self._partition_by).parquet(f"{version.path}/rows")
-            sources.write.parquet(f"{version.path}/sources")
+            rows.write.partitionBy(*self._partition_by).parquet(f"{version.draft}/rows")
+            sources.write.parquet(f"{version.draft}/sources")

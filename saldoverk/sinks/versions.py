@@ -1,96 +1,141 @@
 """Output folders that change in one step, however many files a run writes.
 
-A run writes into a version folder of its own and then publishes it with an empty marker file::
+A run writes a draft out of sight, moves it into place when it is complete, and publishes it with an empty
+marker file::
 
+    <root>/_drafts/v00000002-full-export-1f3a9c07/...
     <root>/v00000002-full-export-1f3a9c07/...
-    <root>/_published/v00000002-full-export-1f3a9c07
+    <root>/_published/0000/00/v00000002-full-export-1f3a9c07
 
-Readers go by the markers alone, so a run that stops half way is never seen and can simply be
-repeated. No folder is renamed, overwritten or removed, which makes this as safe on object stores as
-on HDFS. A folder has one writer at a time.
+A run that fails or is interrupted removes its own draft. One that is killed outright leaves it under
+`_drafts`, which no reader opens; a run never removes what another wrote. Readers go by the markers, so this
+is also safe on object stores, where a move is not atomic. Markers are filed by hundreds, which keeps finding
+the newest cheap however many there are. A folder has one writer at a time.
 """
 
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import islice
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from saldoverk.filesystem import create_marker, list_entries
+from saldoverk.filesystem import create_marker, list_names, locate
 from saldoverk.frames import union_all
-from saldoverk.scratch import write_table
+
+# What a version applies: something with a name, or the number of a stream's batch.
+Label = str | int
+
+_LAST_NUMBER = 99_999_999
 
 
 @dataclass(frozen=True)
 class Version:
-    """A `full` version replaces all earlier ones; any other adds to them."""
+    """Holds the content of the versions from number `first` to itself, and so replaces those before it."""
 
+    root: str
     name: str
-    path: str
     number: int
-    full: bool
+    first: int
     label: str
 
+    @property
+    def draft(self) -> str:
+        return f"{self.root}/_drafts/{self.name}"
+
+    @property
+    def path(self) -> str:
+        return f"{self.root}/{self.name}"
+
+    @property
+    def marker(self) -> str:
+        return f"{self.root}/_published/{self.name[1:5]}/{self.name[5:7]}/{self.name}"
+
 
 class VersionedFolder:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
-        self._published: list[Version] = []
 
     def published(self) -> list[Version]:
         """Every version ever published, oldest first."""
-        markers = list_entries(self.spark, f"{self.root}/_published")
-        # A long-running stream has many markers and asks often. They are only ever added.
-        if len(markers) != len(self._published):
-            self._published = [self._version(name) for name in sorted(each.getPath().getName() for each in markers)]
-        return self._published
+        return list(self._newest_first())[::-1]
 
     def current(self) -> list[Version]:
-        """The versions that make up the present content: the last full one and those after it."""
-        versions = self.published()
-        start = max((index for index, version in enumerate(versions) if version.full), default=0)
-        return versions[start:]
+        """The versions that make up the present content, oldest first."""
+        versions: list[Version] = []
+        for version in self._newest_first(lambda: versions[0].first - 1 if versions else _LAST_NUMBER):
+            versions.insert(0, version)
+        return versions
 
     def superseded(self) -> list[Version]:
         """The versions that no new reader needs. Their owner may remove the folders, not the markers."""
         current = self.current()
-        return [version for version in self.published() if current and version.number < current[0].number]
+        return [version for version in self.published() if version not in current]
+
+    def abandoned(self) -> list[str]:
+        """The folders that killed runs have left. Their owner may remove them while no run is writing."""
+        published = {version.name for version in self.published()}
+        unmarked = [name for name in list_names(self.spark, self.root) if name[1:9].isdigit() and name not in published]
+        drafts = [f"_drafts/{name}" for name in list_names(self.spark, f"{self.root}/_drafts")]
+        return [f"{self.root}/{name}" for name in [*unmarked, *drafts]]
 
     def latest(self) -> Version:
-        versions = self.published()
-        if not versions:
-            raise FileNotFoundError(f"Nothing has been published in {self.root}")
-        return versions[-1]
+        for version in self._newest():
+            return version
+        raise FileNotFoundError(f"Nothing has been published in {self.root}")
 
     def labels(self) -> list[str]:
         """What has been applied to the folder so far, in order."""
         return [version.label for version in self.published()]
 
+    def has_applied(self, label: Label) -> bool:
+        """Batches come in order, so the newest version answers for them. A name is looked up among all."""
+        if isinstance(label, int):
+            return any(version.label.isdigit() and int(version.label) >= label for version in self._newest())
+        return any(version.label == label for version in self._newest_first())
+
     @contextmanager
-    def publish(self, label: str, *, full: bool) -> Iterator[Version]:
-        """Give out a new version to write into, and publish it if the block ends without an error."""
-        before = self.published()
-        number = before[-1].number + 1 if before else 1
-        name = f"v{number:08d}-{'full' if full else 'part'}-{quote(label, safe='')}-{uuid.uuid4().hex[:8]}"
-        yield self._version(name)
-        if self.published() != before:
-            raise RuntimeError(f"Another run published to {self.root} while this one was writing")
-        create_marker(self.spark, f"{self.root}/_published/{name}")
-        self._published = [*before, self._version(name)]
+    def publish(self, label: Label, *, full: bool = False, replacing: Sequence[Version] = ()) -> Iterator[Version]:
+        """Give out a new version, whose `draft` is published if the block ends without an error.
+
+        It adds to the content, unless it is `full` or is `replacing` the last of the current versions.
+        """
+        before = self._newest()
+        number = before[0].number + 1 if before else 1
+        kind = "full" if full else f"from{replacing[0].first}" if replacing else "part"
+        version = self._version(f"v{number:08d}-{kind}-{quote(str(label), safe='')}-{uuid.uuid4().hex[:8]}")
+        (files, draft), (_, path) = locate(self.spark, version.draft), locate(self.spark, version.path)
+        files.mkdirs(draft)
+        files.deleteOnExit(draft)
+        try:
+            yield version
+            if self._newest() != before:
+                raise RuntimeError(f"Another run published to {self.root} while this one was writing")
+            if not files.rename(draft, path):
+                raise OSError(f"Could not move {version.draft} into place")
+            create_marker(self.spark, version.marker)
+        except BaseException:
+            if not files.exists(locate(self.spark, version.marker)[1]):
+                files.delete(draft, True)
+                files.delete(path, True)
+            raise
+        files.cancelDeleteOnExit(draft)
 
     def read(self, table: str, schema: StructType | str, *, partitioned: bool = False) -> DataFrame:
         """A Parquet table of which every current version holds a share; empty before the first version."""
-        return self._read(self.current(), table, schema, partitioned)
+        return self.read_versions(self.current(), table, schema, partitioned=partitioned)
 
     def read_latest(self, table: str, schema: StructType | str) -> DataFrame:
         """A Parquet table that every version holds whole; empty before the first version."""
-        return self._read(self.published()[-1:], table, schema, partitioned=False)
+        return self.read_versions(self._newest(), table, schema)
 
-    def _read(self, versions: list[Version], table: str, schema: StructType | str, partitioned: bool) -> DataFrame:
+    def read_versions(
+        self, versions: Sequence[Version], table: str, schema: StructType | str, *, partitioned: bool = False
+    ) -> DataFrame:
         paths = [f"{version.path}/{table}" for version in versions]
         reader = self.spark.read.schema(schema)
         if not paths:
@@ -100,15 +145,33 @@ class VersionedFolder:
             return union_all(map(reader.parquet, paths))
         return reader.parquet(*paths)
 
+    def _newest(self) -> list[Version]:
+        return list(islice(self._newest_first(), 1))
+
+    def _newest_first(self, up_to: Callable[[], int] = lambda: _LAST_NUMBER) -> Iterator[Version]:
+        """Published versions, without opening the marker folders above a number that may fall on the way."""
+
+        def walk(folder: str, digits: str) -> Iterator[Version]:
+            for name in reversed(list_names(self.spark, folder)):
+                if name.isdigit():
+                    if up_to() and digits + name <= f"{up_to():08d}":
+                        yield from walk(f"{folder}/{name}", digits + name)
+                elif (version := self._version(name)).number <= up_to():
+                    yield version
+
+        return walk(f"{self.root}/_published", "")
+
     def _version(self, name: str) -> Version:
-        number, kind, label = name.rpartition("-")[0].split("-", 2)
-        return Version(name, f"{self.root}/{name}", int(number[1:]), kind == "full", unquote(label))
+        number, kind, label = name[1:].rpartition("-")[0].split("-", 2)
+        first = {"full": "1", "part": number}.get(kind, kind.removeprefix("from"))
+        return Version(self.root, name, int(number), int(first), unquote(label))
 
 
 def replace_table(rows: DataFrame, root: str, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Publish a Parquet table in place of the one that `root` holds, and return it as read from there."""
     with VersionedFolder(rows.sparkSession, root).publish(label, full=True) as version:
-        return write_table(rows, f"{version.path}/rows", partition_by)
+        rows.write.partitionBy(*partition_by).parquet(f"{version.draft}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{version.path}/rows")
 
 
 def read_table(spark: SparkSession, root: str) -> DataFrame:

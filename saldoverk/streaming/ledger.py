@@ -11,6 +11,7 @@ from saldoverk.operators import invoices
 from saldoverk.operators.ledger import LEDGER_COLUMNS, LEDGER_DETAILS
 from saldoverk.operators.periods import current_years
 from saldoverk.operators.postings import (
+    REJECTED_COLUMNS,
     TRANSACTION_KEY,
     join_accounts,
     rejection_reason,
@@ -18,7 +19,7 @@ from saldoverk.operators.postings import (
     typed_transactions,
 )
 from saldoverk.scratch import short_lived_folder, stored
-from saldoverk.sinks.versions import VersionedFolder
+from saldoverk.sinks.append_table import AppendTable
 from saldoverk.sources.books import Books
 from saldoverk.streaming.live_report import LiveReport
 
@@ -30,12 +31,13 @@ class LiveLedger(LiveReport):
     """Every arriving split once: in the ledger with its account, invoice and party, or in quarantine."""
 
     @cached_property
-    def _folder(self) -> VersionedFolder:
-        return VersionedFolder(self.spark, f"{self.root}/table")
+    def _table(self) -> AppendTable:
+        schema = ", ".join(f"{name} {_TYPES.get(name, 'string')}" for name in _COLUMNS)
+        return AppendTable(self.spark, f"{self.root}/table", schema)
 
     def follow(self, splits: DataFrame, books: Books) -> StreamingQuery:
         """Append a stream of splits. The other tables are taken from `books` as they are now."""
-        index = stored(invoices.invoice_index(invoices.owned_invoices(books)))
+        index = invoices.invoice_index(invoices.owned_invoices(books))
         numbered = invoices.look_up_by_number(typed_transactions(books.transactions, LEDGER_DETAILS), index)
         transactions = stored(
             invoices.look_up_by_transaction(numbered, index)
@@ -43,24 +45,20 @@ class LiveLedger(LiveReport):
             .withColumn("has_transaction", F.lit(True))
         )
 
-        def append(batch: DataFrame, label: str) -> None:
-            with short_lived_folder(self.spark, "batch") as scratch, self._folder.publish(label, full=False) as version:
+        def append(batch: DataFrame, batch_id: int) -> None:
+            with short_lived_folder(self.spark, "batch") as scratch:
                 new = invoices.look_up_by_lot(join_accounts(self._as_table(batch, scratch), books.accounts), index)
                 rows = _posted_or_rejected(invoices.choose_invoice(new.join(transactions, TRANSACTION_KEY, "left")))
-                rows.write.parquet(f"{version.path}/rows")
+                self._table.append(rows, batch_id)
 
-        return self._once_per_batch(typed_splits(splits, LEDGER_DETAILS), self._folder, append)
+        return self._once_per_batch(typed_splits(splits, LEDGER_DETAILS), self._table.folder, append)
 
     def read(self) -> DataFrame:
-        return self._rows().where("reason IS NULL").select(*LEDGER_COLUMNS)
+        return self._table.read().where("reason IS NULL").select(*LEDGER_COLUMNS)
 
     def quarantined(self) -> DataFrame:
         """The rejected splits, as `postings.rejected_rows` lists them, and those with 'no_transaction'."""
-        rejected = self._rows().where("reason IS NOT NULL")
-        return rejected.select("book_id", "tx_guid", "split_guid", "reason", "raw_code", "raw_post_date")
-
-    def _rows(self) -> DataFrame:
-        return self._folder.read("rows", ", ".join(f"{name} {_TYPES.get(name, 'string')}" for name in _COLUMNS))
+        return self._table.read().where("reason IS NOT NULL").select(*REJECTED_COLUMNS)
 
 
 def _posted_or_rejected(joined: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from saldoverk.scratch import short_lived_folder, write_table
-from saldoverk.session import SHUFFLE_PARTITIONS, fit_partitions_to_machine
+from saldoverk.session import settings, stream_defaults
 from saldoverk.sinks.keyed_table import KeyedTable
 from saldoverk.sinks.versions import VersionedFolder
 
@@ -37,26 +37,21 @@ class LiveReport:
         self._trigger = {"processingTime": interval} if interval else {"availableNow": True}
 
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
-        # A stream keeps a state store per shuffle partition for good, and Spark's default 200 swamp one machine.
-        fitted = fit_partitions_to_machine(self.spark)
-        try:
+        # A stream takes a copy of the settings as it starts, so the session's other streams are not affected.
+        with settings(self.spark, stream_defaults(self.spark)):
             return writer.option("checkpointLocation", f"{self.root}/checkpoint").trigger(**self._trigger).start()
-        finally:
-            if fitted:
-                self.spark.conf.unset(SHUFFLE_PARTITIONS)
 
     def _once_per_batch(
-        self, stream: DataFrame, output: VersionedFolder, apply: Callable[[DataFrame, str], object]
+        self, stream: DataFrame, output: VersionedFolder, apply: Callable[[DataFrame, int], object]
     ) -> StreamingQuery:
-        """Call `apply` with each batch and the label it must publish in `output`, unless it already has."""
+        """Call `apply` with each batch and the number it must publish in `output`, unless it already has."""
 
         def on_batch(batch: DataFrame, batch_id: int) -> None:
-            label = f"batch{batch_id}"
-            if label in output.labels():
+            if output.has_applied(batch_id):
                 # Spark stopped between our publishing and its own commit. Its state still needs the rows.
                 batch.write.format("noop").mode("append").save()
             else:
-                apply(batch, label)
+                apply(batch, batch_id)
 
         return self._start(stream.writeStream.outputMode("update").foreachBatch(on_batch))
 
@@ -67,9 +62,9 @@ class LiveReport:
     def _add_into(self, table: KeyedTable, stream: DataFrame, sums: Callable[[DataFrame], DataFrame]) -> StreamingQuery:
         """Add the `sums` of each batch of new rows to a table."""
 
-        def add(batch: DataFrame, label: str) -> None:
+        def add(batch: DataFrame, batch_id: int) -> None:
             with short_lived_folder(self.spark, "batch") as scratch:
-                table.add(write_table(sums(self._as_table(batch, scratch)), f"{scratch}/sums"), label)
+                table.add(write_table(sums(self._as_table(batch, scratch)), f"{scratch}/sums"), batch_id)
 
         return self._once_per_batch(stream, table.folder, add)
 

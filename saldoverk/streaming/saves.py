@@ -10,8 +10,8 @@ from saldoverk.functions.money import MONEY_SUM
 from saldoverk.operators.periods import behind_current_figures
 from saldoverk.operators.postings import reported_postings
 from saldoverk.scratch import short_lived_folder, write_table
+from saldoverk.sinks.append_table import AppendTable
 from saldoverk.sinks.save_table import SaveTable
-from saldoverk.sinks.versions import VersionedFolder
 from saldoverk.sources.saves import Saves
 from saldoverk.streaming.live_report import LiveReport
 
@@ -28,25 +28,24 @@ class LiveSavedFigures(LiveReport):
         return SaveTable(self.spark, f"{self.root}/table", schema)
 
     @cached_property
-    def _quarantine(self) -> VersionedFolder:
-        return VersionedFolder(self.spark, f"{self.root}/quarantine")
+    def _quarantine(self) -> AppendTable:
+        schema = "book_id string, file_id bigint, saved_at timestamp, reason string"
+        return AppendTable(self.spark, f"{self.root}/quarantine", schema)
 
     def follow(self, files: DataFrame, periods: DataFrame) -> StreamingQuery:
         """Take in a stream of uploads."""
 
-        def take_in(batch: DataFrame, label: str) -> None:
+        def take_in(batch: DataFrame, batch_id: int) -> None:
             with short_lived_folder(self.spark, "batch") as scratch:
                 saves = Saves.unpack(batch, f"{scratch}/saves")
-                if label not in self._quarantine.labels():
-                    with self._quarantine.publish(label, full=False) as version:
-                        saves.quarantined.write.parquet(f"{version.path}/rows")
+                self._quarantine.append(saves.quarantined, batch_id)
                 newer = write_table(self._table.newer(saves.newest()), f"{scratch}/newer")
                 figures = (
                     behind_current_figures(reported_postings(saves.books(newer).replace(periods=periods)))
                     .groupBy("book_id", "code")
                     .agg(F.sum("value").alias("value"), F.count("*").alias("posting_count"))
                 )
-                self._table.replace(newer, figures.join(newer.drop("saved_at"), "book_id"), label)
+                self._table.replace(newer, figures.join(newer.drop("saved_at"), "book_id"), batch_id)
 
         return self._once_per_batch(files, self._table.folder, take_in)
 
@@ -55,4 +54,4 @@ class LiveSavedFigures(LiveReport):
 
     def quarantined(self) -> DataFrame:
         """The unreadable uploads so far, each with the `reason`."""
-        return self._quarantine.read("rows", "book_id string, file_id bigint, saved_at timestamp, reason string")
+        return self._quarantine.read()

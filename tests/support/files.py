@@ -21,3 +21,10 @@ def csv_rows(file: str | Path) -> list[list[str]]:
 def snapshot(folder: str) -> dict[Path, int]:
     """Every file under a folder, with the time it was last written."""
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+
+
+def unpublished(folder: str) -> list[Path]:
+    """The version folders anywhere under a folder, drafts included, that have no marker."""
+    versions = list(Path(folder).rglob("v[0-9]*-*"))
+    markers = {path.name for path in versions if path.is_file()}
+    return [path for path in versions if path.name not in markers]

@@ -7,9 +7,13 @@ from urllib.parse import urlparse
 import pytest
 
 from saldoverk import scratch
+from saldoverk.sinks import versions
+from saldoverk.sinks.append_table import AppendTable
 from saldoverk.sinks.keyed_table import KeyedTable
 from saldoverk.sinks.versions import VersionedFolder
 from tests.support.comparing import rows_of
+from tests.support.failures import stopped_before_publishing
+from tests.support.files import unpublished
 
 
 def test_a_full_version_supersedes_all_before_it(spark, output):
@@ -18,7 +22,7 @@ def test_a_full_version_supersedes_all_before_it(spark, output):
         folder.latest()
     for label, full in [("a", True), ("b", False), ("c-d/é*", True), ("e", False)]:
         with folder.publish(label, full=full) as version:
-            spark.range(version.number, version.number + 1).write.parquet(f"{version.path}/rows")
+            spark.range(version.number, version.number + 1).write.parquet(f"{version.draft}/rows")
     assert [version.label for version in folder.current()] == ["c-d/é*", "e"]
     assert [version.label for version in folder.superseded()] == ["a", "b"]
     assert rows_of(folder.read("rows", "id long")) == [(3,), (4,)]
@@ -29,7 +33,56 @@ def test_the_slower_of_two_writers_is_refused(spark, output):
     with pytest.raises(RuntimeError, match="Another run"):
         with folder.publish("slow", full=True), folder.publish("fast", full=True):
             pass
-    assert folder.labels() == ["fast"]
+    assert folder.labels() == ["fast"] and not unpublished(output)
+
+
+def test_an_interrupted_run_removes_its_draft_and_a_killed_one_leaves_it_out_of_sight(spark, output):
+    folder = VersionedFolder(spark, output)
+    with pytest.raises(KeyboardInterrupt), folder.publish("interrupted") as version:
+        Path(version.draft, "half").touch()
+        raise KeyboardInterrupt
+    assert not unpublished(output)
+
+    never_resumed = folder.publish("killed")
+    draft = never_resumed.__enter__().draft
+    with folder.publish("restarted") as version:
+        pass
+    assert [path.name for path in Path(output).glob("v*")] == [version.name]
+    assert folder.abandoned() == [draft]
+
+
+def test_fifty_appends_leave_five_folders_and_a_repeated_batch_adds_nothing(spark, output):
+    table = AppendTable(spark, output, "id long")
+    for batch in range(50):
+        if batch == 15:
+            with stopped_before_publishing():
+                table.append(spark.range(batch, batch + 1, numPartitions=1), batch)
+        assert table.append(spark.range(batch, batch + 1, numPartitions=1), batch)
+    assert not AppendTable(spark, output, "id long").append(spark.range(49, 50), 49)
+    assert [version.first for version in table.folder.current()] == [1, 17, 33, 49, 50]
+    assert len(table.folder.superseded()) == 45
+    assert rows_of(table.read()) == [(batch,) for batch in range(50)]
+
+
+def test_the_last_batch_is_found_without_listing_every_marker(spark, output, monkeypatch):
+    for number in range(1, 1206):
+        name = f"v{number:08d}-{'part' if number % 16 else 'full'}-{number - 1}-0"
+        marker = Path(output, "_published", name[1:5], name[5:7], name)
+        marker.parent.mkdir(parents=True, exist_ok=True)
+        marker.touch()
+    listed, list_names = [], versions.list_names
+    monkeypatch.setattr(versions, "list_names", lambda *at: listed.extend(names := list_names(*at)) or names)
+    folder = VersionedFolder(spark, output)
+    assert folder.has_applied(1204) and not folder.has_applied(1205)
+    assert [version.number for version in folder.current()] == list(range(1200, 1206))
+    assert len(listed) < 100
+
+
+def test_a_pass_is_released_once_the_next_is_stored(spark):
+    passes = scratch.Passes()
+    first = passes.store(spark.range(3))
+    second = passes.store(first.where("id > 0"))
+    assert not any(Path(urlparse(file).path).exists() for file in first.inputFiles()) and second.count() == 2
 
 
 def test_upserts_replace_withdraw_and_survive_compaction(spark, output):

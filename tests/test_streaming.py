@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from saldoverk import build_ledger
 from saldoverk.operators.ledger import LEDGER_COLUMNS
+from saldoverk.session import STREAM_DEFAULTS
 from saldoverk.sinks import versions
 from saldoverk.streaming.arrivals import read_arrivals
 from saldoverk.streaming.figures import LiveStatements, LiveVat
@@ -127,6 +128,15 @@ def test_a_late_entry_raises_one_alert(spark, books_of, inbox, output):
         assert rows_of(report.read(), "tx_guid", "year_code", "days_after_end") == [("late", -1, 2)]
 
 
+def test_a_report_keeps_its_state_off_the_heap_without_changing_the_session(spark, books_of, inbox, output):
+    transactions = inbox("transactions")
+    transactions.deliver(example_book()["transactions"])
+    query = LiveLateEntries(spark, output).follow(transactions.stream, books_of(example_book()).periods)
+    query.awaitTermination()
+    assert "rocksdb" in query.lastProgress.json
+    assert not any(spark.conf.get(key, None) for key in STREAM_DEFAULTS)
+
+
 def test_figures_follow_the_newest_readable_save(spark, books_of, inbox, output):
     smaller, files, report = Book("ex"), inbox("files"), LiveSavedFigures(spark, output)
     smaller.post("t", "2024-01-01", (1910, 5))

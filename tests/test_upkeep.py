@@ -1,6 +1,7 @@
 """Jobs that update something stored end where a fresh run would, however they are stopped or repeated."""
 
 from collections import defaultdict
+from pathlib import Path
 
 import pytest
 
@@ -8,7 +9,7 @@ from saldoverk import all_postings
 from saldoverk.jobs.document_folder import DocumentFolder
 from saldoverk.jobs.month_totals import MonthTotals
 from saldoverk.jobs.saved_books import BookStore
-from saldoverk.plans.exports.queries import saved_books_export
+from saldoverk.plans.exports.queries import saved_books_export, year_end_export
 from saldoverk.plans.streams.queries import stream_book_saves
 from saldoverk.plans.upkeep import queries
 from saldoverk.sources.saves import Saves
@@ -17,7 +18,7 @@ from tests.support.books import Book, land, merged, sqlite_file, upload
 from tests.support.comparing import assert_same, defined_result, rows_of
 from tests.support.example_book import DOCUMENT, example_book
 from tests.support.failures import stopped_before_publishing
-from tests.support.files import file_bytes, snapshot
+from tests.support.files import file_bytes, snapshot, unpublished
 from tests.support.saves import after_saves, newest_uploads
 
 
@@ -105,6 +106,25 @@ def test_a_refresh_touches_only_documents_that_change(spark, books_of, output):
     assert folder.documents().count() == 3 * DOCUMENT.count("\n")
 
 
+@pytest.mark.parametrize(
+    ("query", "successes"), [(year_end_export, 0), (saved_books_export, 0), (queries.reexport_changed_books, 4)]
+)
+def test_a_stopped_export_leaves_no_files_and_spares_foreign_ones(spark, landed, output, query, successes):
+    book = example_book()
+    book["files"] = [upload(1, "ex", 1, sqlite_file(book, "UPDATE splits SET memo = 'Ny text'"))]
+    folder, foreign = landed(book), Path(output, "notes.txt")
+    foreign.parent.mkdir()
+    foreign.write_text("Mine")
+    with stopped_before_publishing(successes):
+        query(spark, folder, output)
+    assert not unpublished(output)
+
+    assert not query(spark, folder, output).isEmpty()
+    assert not unpublished(output) and foreign.read_text() == "Mine"
+    documents = [file_bytes(file) for file in Path(output).rglob("sie/book_id=ex")]
+    assert documents and len(documents) == len(set(documents))
+
+
 def test_a_merge_is_all_or_nothing_and_never_goes_back(spark, books_of, tmp_path):
     def saves(name: str, *files: dict) -> Saves:
         return Saves.unpack(books_of({"files": list(files)}).files, str(tmp_path / name))

@@ -7,11 +7,12 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from saldoverk import Export, ExportOptions, export_documents, export_saved_books, export_year_end, read_books
+from saldoverk.jobs.closing import Closing
 from saldoverk.jobs.year_end import export_report
 from saldoverk.operators.ledger import SHOWN_COLUMNS, build_ledger, with_posting_time
 from saldoverk.operators.periods import fiscal_years
 from saldoverk.plans.exports.queries import year_end_export
-from saldoverk.sinks import csv_reports
+from saldoverk.sinks import csv_reports, sie_files
 from saldoverk.sources.books import landed_path
 from saldoverk.sources.schemas import TABLES
 from tests.support.books import Book, land, merged, sqlite_file, upload, write_rows
@@ -177,6 +178,19 @@ def test_saved_files_give_the_same_document_as_landed_tables(books_of, output, c
     assert "File 4 of book ex is unreadable" in caplog.text
 
 
+@pytest.mark.parametrize("most_broadcast", [0, 10])
+def test_pieces_stay_in_order_when_books_are_left_out(books_of, output, as_if_large, monkeypatch, most_broadcast):
+    monkeypatch.setattr(sie_files, "_MOST_BROADCAST_BOOKS", most_broadcast)
+    export = export_documents(books_of(merged(example_book(), with_memo("euro", "10 €"))), output, cp437=True)
+    [file] = Path(export.path).glob("sie_cp437/book_id=*")
+    assert len(pieces(file)) > 1 and file_bytes(file) == DOCUMENT.encode("cp437")
+
+
+def test_the_export_rejects_the_rows_that_the_definition_rejects(spark, sample_folder):
+    closing = Closing.of(read_books(spark, sample_folder), ExportOptions(match="all"), whole_ledger=True)
+    assert_same(closing.rejected, defined_result("rejected_rows", sample_folder))
+
+
 def test_large_files_are_written_in_pieces_that_join_up(spark, sample_folder, output, as_if_large, configure):
     books = read_books(spark, sample_folder).only(["007"])
     document = export_documents(books, f"{output}/sie")
