@@ -92,9 +92,9 @@ def record_group(tag: ColumnOrName) -> Column:
 
 
 def is_well_formed(line: ColumnOrName) -> Column:
-    """Whether a line has a tag of `RECORD_GROUPS` and the fields that go with it."""
+    """Whether a line has a known tag and the fields that go with it."""
     layouts = []
-    for group in reversed(RECORD_GROUPS):
+    for group in [*reversed(RECORD_GROUPS), {CHECKSUM_TAG: ([], [_NUMBER])}]:
         for tag, (required, optional) in group.items():
             fields = "".join(rf"[ \t]++{field}" for field in required)
             further = "".join(rf"(?:[ \t]++{field}" for field in optional) + ")?" * len(optional)

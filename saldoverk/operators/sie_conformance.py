@@ -19,7 +19,7 @@ from saldoverk.functions.sie_standard import (
     record_group,
 )
 from saldoverk.operators.headers import stated_years
-from saldoverk.operators.running import accumulate, earlier_max, in_slices
+from saldoverk.operators.running import accumulate, earlier_max, in_slices, running
 from saldoverk.scratch import stored
 
 # Importers may refuse a document with an error. They usually let a warning pass.
@@ -31,6 +31,7 @@ SEVERITIES = {
     "control_character": "error",
     "outside_code_page": "error",
     "missing_record": "error",
+    "checksum_place": "error",
     "record_order": "warning",
     "voucher_structure": "error",
     "voucher_numbering": "error",
@@ -42,6 +43,9 @@ SEVERITIES = {
     "opening_not_carried": "warning",
 }
 
+# What the two checksum records state.
+_CHECKSUM_START, _CHECKSUM_VALUE = f"{CHECKSUM_TAG} start", f"{CHECKSUM_TAG} value"
+
 
 def check_documents(lines: DataFrame) -> DataFrame:
     """One row per violation in (book_id, line_no, line): its `rule`, `severity` and `detail`.
@@ -55,12 +59,14 @@ def check_documents(lines: DataFrame) -> DataFrame:
         ["book_id"],
         ["line_no"],
         previous=earlier_max(F.struct("line_no", "tag", "place")),
-        voucher=earlier_max(F.expr("if(tag = '#VER', struct(line_no, series, number), NULL)")),
+        voucher=earlier_max(F.expr("if(tag = '#VER', line_no, NULL)")),
     )
     violations = [
         _single_lines(records),
         _whole_documents(records),
+        _checksums(records),
         _sequence(in_context),
+        _voucher_numbers(records),
         _voucher_balances(in_context),
         _voucher_dates(records),
         _declarations(records),
@@ -83,6 +89,8 @@ def _parse(lines: DataFrame) -> DataFrame:
     subject = (
         F.when(is_figure | (tag == "#OBJEKT"), F.concat_ws(" ", tag, _field(1), _field(2)))
         .when(tag.isin("#KONTO", "#DIM", "#RAR"), F.concat_ws(" ", tag, _field(1)))
+        .when(tag == "#UNDERDIM", F.concat_ws(" ", F.lit("#DIM"), _field(1)))
+        .when(tag == CHECKSUM_TAG, F.when(F.size("fields") == 1, _CHECKSUM_START).otherwise(_CHECKSUM_VALUE))
         .when((F.col("place") <= 1) & (tag != "#PROSA"), tag)
     )
     dates = [F.when(tag == name, _field(at)) for name, positions in DATE_FIELDS.items() for at in positions]
@@ -100,7 +108,7 @@ def _parse(lines: DataFrame) -> DataFrame:
                 "impossible_date": F.coalesce(*impossible),
                 "subject": subject,
                 "account": F.when(is_posting, _field(1)).when(is_figure, _field(2)),
-                "dimension": F.when(tag == "#OBJEKT", _field(1)),
+                "dimension": F.when(tag == "#OBJEKT", _field(1)).when(tag == "#UNDERDIM", _field(3)),
                 "objects": F.when(is_posting, listed_objects(F.get("fields", 2))),
                 "year_code": F.when(is_figure, _field(1)),
                 "value": F.when(is_figure | is_posting, _field(3).try_cast(MONEY)),
@@ -121,11 +129,11 @@ def _violations(rows: DataFrame, **details: Column) -> DataFrame:
 
 def _single_lines(records: DataFrame) -> DataFrame:
     tag, line = F.col("tag"), F.col("line")
-    is_known = F.isnotnull("place")
+    is_known = F.isnotnull("place") | (tag == CHECKSUM_TAG)
     return _violations(
         records,
         not_a_record=F.when(~is_known & ~tag.startswith("#"), line),
-        unknown_tag=F.when(~is_known & tag.startswith("#") & (tag != CHECKSUM_TAG), tag),
+        unknown_tag=F.when(~is_known & tag.startswith("#"), tag),
         malformed_record=F.when(is_known & ~F.col("well_formed"), line),
         impossible_date=F.col("impossible_date"),
         control_character=F.when(F.col("has_control"), line),
@@ -146,6 +154,23 @@ def _whole_documents(records: DataFrame) -> DataFrame:
     )
 
 
+def _checksums(records: DataFrame) -> DataFrame:
+    """A checksum is announced right after #FLAGGA and given in the last record. Its value is not recomputed."""
+    documents = records.groupBy("book_id").agg(
+        F.expr(f"min(line_no) FILTER (WHERE subject = '{_CHECKSUM_START}') AS announced"),
+        F.expr(f"max(line_no) FILTER (WHERE subject = '{_CHECKSUM_VALUE}') AS given"),
+        F.expr("min(line_no) FILTER (WHERE tag = '#FLAGGA') AS flag"),
+        F.expr("min(line_no) FILTER (WHERE place > 0) AS first_summed"),
+        F.expr("max(line_no) AS last"),
+    )
+    detail = """CASE WHEN announced IS NULL THEN 'given but not announced'
+                     WHEN given IS NULL THEN 'announced but not given'
+                     WHEN announced NOT BETWEEN flag AND first_summed THEN 'not announced right after #FLAGGA'
+                     WHEN given < last THEN 'not given last' END"""
+    summed = documents.withColumn("line_no", F.coalesce("announced", "given")).where("line_no IS NOT NULL")
+    return _violations(summed, checksum_place=F.expr(detail))
+
+
 def _sequence(in_context: DataFrame) -> DataFrame:
     """Rules that compare a record with the one before it."""
     follows = "concat(tag, ' after ', coalesce(previous.tag, 'nothing'))"
@@ -156,16 +181,22 @@ def _sequence(in_context: DataFrame) -> DataFrame:
         in_context,
         record_order=F.expr(f"if(place < previous.place, {follows}, NULL)"),
         voucher_structure=F.when(opens_wrongly | continues_wrongly, F.expr(follows)),
-        voucher_numbering=F.expr(
-            "if(series = voucher.series AND number <= voucher.number, concat(number, ' after ', voucher.number), NULL)"
-        ),
+    )
+
+
+def _voucher_numbers(records: DataFrame) -> DataFrame:
+    """Numbers must rise within each series, however the series are interleaved."""
+    vouchers = records.where("tag = '#VER'").select("book_id", "series", "line_no", "number").dropna()
+    return _violations(
+        running(vouchers, ["book_id", "series"], ["line_no"], highest=earlier_max("number")),
+        voucher_numbering=F.expr("if(number <= highest, concat(number, ' after ', highest), NULL)"),
     )
 
 
 def _voucher_balances(in_context: DataFrame) -> DataFrame:
     balances = (
         in_context.where("tag = '#TRANS' AND voucher IS NOT NULL")
-        .groupBy("book_id", F.col("voucher.line_no").alias("line_no"))
+        .groupBy("book_id", F.col("voucher").alias("line_no"))
         .agg(F.sum("value").alias("balance"))
     )
     return _violations(

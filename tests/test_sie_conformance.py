@@ -33,6 +33,8 @@ VALID = """\
 {
 }"""
 
+SUMMED = VALID.replace("#FLAGGA 0", "#FLAGGA 0\n#KSUMMA") + "\n#KSUMMA 1234567"
+
 # What to replace with what, and the violations that should follow.
 DAMAGE = {
     "none": ("", "", []),
@@ -52,6 +54,19 @@ DAMAGE = {
     "cut off": ("20241231\n{\n}", "20241231\n{", [(23, "voucher_structure")]),
     "same number": ("#VER A 2", "#VER A 1", [(23, "voucher_numbering")]),
     "other series": ("#VER A 2", "#VER B 1", []),
+    "same number after another series": (
+        "#VER A 2", "#VER B 1 20240301\n{\n}\n#VER A 1", [(26, "voucher_numbering")]
+    ),
+    "subdimension": ("#DIM 8 Kund", "#DIM 1 Område\n#UNDERDIM 8 Kund 1", []),
+    "subdimension of nothing": ("#DIM 8 Kund", "#UNDERDIM 8 Kund 1", [(12, "undeclared")]),
+    "checksum": (VALID, SUMMED, []),
+    "junk checksum": (VALID, SUMMED.replace("1234567", "junk"), [(27, "malformed_record")]),
+    "checksum too early": (VALID, SUMMED.replace("}\n#KSUMMA 1234567", "#KSUMMA 1\n}"), [(2, "checksum_place")]),
+    "checksum announced late": (
+        VALID, VALID.replace("#KPTYP BAS2020", "#KSUMMA") + "\n#KSUMMA 1", [(8, "checksum_place")]
+    ),
+    "checksum not announced": (VALID, f"{VALID}\n#KSUMMA 1", [(26, "checksum_place")]),
+    "checksum not given": ("#FLAGGA 0", "#FLAGGA 0\n#KSUMMA", [(2, "checksum_place")]),
     "unbalanced": ("{} 10.00", "{} 10.01", [(15, "figures_disagree"), (18, "unbalanced_voucher")]),
     "next year": ("A 2 20241231", "A 2 20250101", [(23, "voucher_outside_year")]),
     "no account": ('#KONTO 3010 "Försäljning"', "", [(17, "undeclared"), (21, "undeclared")]),
