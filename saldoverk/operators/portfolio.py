@@ -87,12 +87,16 @@ def account_pair_rules(postings: DataFrame, min_count: int = 5, min_confidence:
     taken apart only once. A set is no larger than the chart of accounts, however long its voucher.
     """
     vouchers = postings.select(*TRANSACTION_KEY, "code").groupBy(*TRANSACTION_KEY)
-    code_sets = stored(vouchers.agg(F.sort_array(F.collect_set("code")).alias("codes")).groupBy("codes").count())
-    members = code_sets.selectExpr("explode(codes) AS if_code", "codes", "count")
-    common = members.groupBy("if_code").agg(F.sum("count").alias("if_count")).where(F.col("if_count") >= min_count)
+    counted = vouchers.agg(F.sort_array(F.collect_set("code")).alias("codes")).groupBy("codes").count()
+    code_sets = stored(counted.withColumn("set_no", F.monotonically_increasing_id()))
+    every_member = code_sets.selectExpr("set_no", "explode(codes) AS if_code", "count")
+    totals = every_member.groupBy("if_code").agg(F.sum("count").alias("if_count"))
+    common = stored(totals.where(F.col("if_count") >= min_count))
+    # Rare codes go before any pairing, and a join lets Spark share out the pairs of one long set.
+    members = stored(every_member.join(common, "if_code"))
     rules = (
-        members.join(common, "if_code")
-        .selectExpr("if_code", "if_count", "explode(array_remove(codes, if_code)) AS then_code", "count")
+        members.join(members.selectExpr("set_no", "if_code AS then_code"), "set_no")
+        .where("if_code <> then_code")
         .groupBy("if_code", "then_code", "if_count")
         .agg(F.sum("count").alias("pair_count"))
         .withColumn("confidence", F.expr("pair_count / if_count"))

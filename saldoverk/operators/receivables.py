@@ -64,7 +64,8 @@ def invoice_settlement(postings: DataFrame, invoices: DataFrame) -> DataFrame:
         F.max("post_date").alias("last_date"),
     )
     status = "CASE WHEN open_cents = 0 THEN 'settled' WHEN lot_postings = postings THEN 'unpaid' ELSE 'partial' END"
-    return invoices.join(entries.join(lots, lot), [*lot, "post_txn"]).select(
+    # Only the billing entries meet their lot's totals. A lot's payments, however many, are just summed.
+    return invoices.join(entries, ["post_txn", *lot]).join(stored(lots), lot).select(
         "book_id",
         "invoice_guid",
         "side",

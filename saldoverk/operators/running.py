@@ -69,7 +69,7 @@ def running(rows: DataFrame, group: Sequence[str], order: Sequence[str], **measu
     """Add a column per measure, as a window partitioned by `group` and ordered by `order` would.
 
     Group columns must not be null. Rows with equal group and order stay in one slice, so the order
-    should tell rows apart. The input is computed here, once.
+    should tell rows apart. The input is computed here; its last stage twice, as the cuts come from a sample.
     """
     return accumulate(in_slices(rows, [*group, *order]), group, order, **measures).drop(SLICE)
 

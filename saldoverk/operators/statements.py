@@ -2,6 +2,7 @@
 
 All take postings cut by `periods.through_year_end`, or the ledger. Accounts that share a code merge.
 Postings are summed before any join or window here, so those see a row per account, not per posting.
+The chart and the figures also take `postings.account_totals`, which is cheaper to make.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -36,6 +37,13 @@ def _code_name() -> Column:
     return F.coalesce(F.min_by("name", "name"), F.lit("")).alias("name")
 
 
+def _summed(postings: DataFrame, *keys: str) -> DataFrame:
+    """The `value` and number of `postings` per key. Rows that are such totals already are left as they are."""
+    if "postings" in postings.columns:
+        return postings
+    return postings.groupBy(*keys).agg(F.sum("value").alias("value"), F.count("*").alias("postings"))
+
+
 def account_universe(postings: DataFrame) -> DataFrame:
     """(book_id, kind, code) of every code that has been posted to."""
     return postings.select("book_id", statement_kind().alias("kind"), "code").distinct()
@@ -43,7 +51,7 @@ def account_universe(postings: DataFrame) -> DataFrame:
 
 def chart_of_accounts(postings: DataFrame) -> DataFrame:
     """The codes in use, each with the first of its accounts' names and its place `seq` in the book's list."""
-    accounts = postings.select("book_id", "code", "account_guid", "name").distinct()
+    accounts = _summed(postings, "book_id", "code", "account_guid", "name")
     return (
         accounts.groupBy("book_id", "code")
         .agg(_code_name(), statement_kind().alias("kind"), F.count("*").alias("account_count"))
@@ -57,9 +65,7 @@ def account_figures(postings: DataFrame, periods: DataFrame) -> DataFrame:
     `value` is the figure on the code's statement, a closing balance or the period's result, and
     `posting_count` the number of postings in it. `opening` sums all postings before the period.
     """
-    days = postings.groupBy("book_id", "code", "post_date").agg(
-        F.sum("value").alias("value"), F.count("*").alias("postings")
-    )
+    days = _summed(postings, "book_id", "code", "post_date")
     on_statement = counts_in_period("statement")
     return (
         days.join(periods, "book_id")

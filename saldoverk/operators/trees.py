@@ -10,15 +10,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from saldoverk.scratch import stored
+from saldoverk.scratch import Passes, stored
 
 _NODE = ["node", "book_id"]
 _JUMP = ["jump", "book_id"]
 
 
-def _stored_counting(rows: DataFrame, *conditions: str) -> tuple[DataFrame, list[int]]:
+def _stored_counting(passes: Passes, rows: DataFrame, *conditions: str) -> tuple[DataFrame, list[int]]:
     """Store one pass, and count its rows that meet each condition."""
-    rows = stored(rows)
+    rows = passes.store(rows)
     return rows, list(rows.agg(*(F.count_if(F.expr(condition)) for condition in conditions)).first())
 
 
@@ -31,7 +31,7 @@ def _with_next(state: DataFrame, how: str) -> DataFrame:
 def cycle_members(nodes: DataFrame) -> DataFrame:
     """(book_id, node, cycle) of the nodes that are their own ancestors. `cycle` is its lowest member."""
     state = nodes.where("parent IS NOT NULL").selectExpr(*_NODE, "parent AS jump", "node AS cycle")
-    size = None
+    passes, size = Passes(), None
     while True:
         # On a cycle, every node jumps to one and is jumped to by one. Others drop out from both ends.
         reached = state.selectExpr("jump AS node", "book_id").distinct()
@@ -39,7 +39,7 @@ def cycle_members(nodes: DataFrame) -> DataFrame:
         doubled = inner_nodes.selectExpr(
             *_NODE, "next.jump AS jump", "least(cycle, next.cycle) AS cycle", "cycle <> next.cycle AS unsettled"
         )
-        state, (left, unsettled) = _stored_counting(doubled, "true", "unsettled")
+        state, (left, unsettled) = _stored_counting(passes, doubled, "true", "unsettled")
         if left in (0, size) and not unsettled:
             return state.select(*_NODE, "cycle")
         size = left
@@ -47,7 +47,9 @@ def cycle_members(nodes: DataFrame) -> DataFrame:
 
 def _roll_up_forest(nodes: DataFrame, sums: Sequence[str]) -> DataFrame:
     """Each node's `root`, `depth` and subtree sums, where all parents are known and there is no cycle."""
+    passes = Passes()
     state, (walking,) = _stored_counting(
+        passes,
         nodes.selectExpr(
             *_NODE, "parent AS jump", "coalesce(parent, node) AS root", "int(parent IS NOT NULL) AS depth", *sums
         ),
@@ -69,7 +71,7 @@ def _roll_up_forest(nodes: DataFrame, sums: Sequence[str]) -> DataFrame:
             "depth + coalesce(next.depth, 0) AS depth",
             *(f"{name} + coalesce(below.{name}, 0) AS {name}" for name in sums),
         )
-        state, (walking,) = _stored_counting(doubled, "jump IS NOT NULL")
+        state, (walking,) = _stored_counting(passes, doubled, "jump IS NOT NULL")
     return state.drop("jump")
 
 
@@ -93,7 +95,7 @@ def roll_up(nodes: DataFrame, sums: Sequence[str]) -> DataFrame:
         .groupBy("cycle", "book_id")
         .agg(F.struct(F.count("*").alias("members"), *(F.sum(name).alias(name) for name in sums)).alias("whole"))
     )
-    by_root = cycles.join(whole_cycles, ["cycle", "book_id"]).selectExpr("node AS root", "book_id", "whole")
+    by_root = cycles.join(stored(whole_cycles), ["cycle", "book_id"]).selectExpr("node AS root", "book_id", "whole")
     return trees.join(by_root, ["root", "book_id"], "left").selectExpr(
         *_NODE,
         "int(depth + coalesce(whole.members - 1, 0)) AS depth",
@@ -105,8 +107,9 @@ def nearest_marked_ancestor(nodes: DataFrame) -> DataFrame:
     """(book_id, node, ancestor, distance) for each unmarked node below one whose column `marked` is true."""
     marked = nodes.where("marked").selectExpr("node AS jump", "book_id", "marked AS found")
     start = nodes.where("NOT marked AND parent IS NOT NULL").selectExpr(*_NODE, "parent AS jump", "1L AS distance")
+    passes = Passes()
     state, (found, searching) = _stored_counting(
-        start.join(marked, _JUMP, "left").fillna({"found": False}), "found", "NOT found"
+        passes, start.join(marked, _JUMP, "left").fillna({"found": False}), "found", "NOT found"
     )
     # While any node can still reach a mark, some node reaches one in every pass. The rest go in circles.
     found_before = 0
@@ -114,6 +117,6 @@ def nearest_marked_ancestor(nodes: DataFrame) -> DataFrame:
         further = _with_next(state, "inner").selectExpr(
             *_NODE, "next.jump AS jump", "distance + next.distance AS distance", "next.found AS found"
         )
-        found_before = found
-        state, (found, searching) = _stored_counting(state.where("found").unionByName(further), "found", "NOT found")
+        found_before, walked = found, state.where("found").unionByName(further)
+        state, (found, searching) = _stored_counting(passes, walked, "found", "NOT found")
     return state.where("found").selectExpr(*_NODE, "jump AS ancestor", "int(distance) AS distance")

@@ -11,7 +11,6 @@ from saldoverk.jobs import year_end
 from saldoverk.jobs.closing import ExportOptions
 from saldoverk.operators import statements, vat
 from saldoverk.operators.ledger import SHOWN_COLUMNS, build_ledger, with_posting_time
-from saldoverk.operators.postings import reported_postings
 from saldoverk.plans.statements.queries import figures_of
 from saldoverk.scratch import new_folder
 from saldoverk.sinks import csv_reports
@@ -78,7 +77,8 @@ def vat_debit_credit_csv(
 ) -> DataFrame:
     """Monthly debit and credit of each book's VAT accounts, over all history up to the year end."""
     books = read_books(spark, folder)
-    rows = _written(csv_reports.VAT, vat.vat_debit_credit(reported_postings(books), codes), books, output)
+    months = vat.vat_debit_credit(vat.reported_vat_postings(books, codes), codes)
+    rows = _written(csv_reports.VAT, months, books, output)
     return rows.select("book_id", "code", "month", *in_cents("debit", "credit"))
 
 
@@ -87,7 +87,7 @@ def vat_net_csv(
 ) -> DataFrame:
     """The monthly net of each book's VAT accounts, over all history up to the year end."""
     books = read_books(spark, folder)
-    net = vat.vat_net(vat.vat_debit_credit(reported_postings(books), codes))
+    net = vat.vat_net(vat.vat_debit_credit(vat.reported_vat_postings(books, codes), codes))
     return _written(csv_reports.VAT_TOTAL, net, books, output).select("book_id", "code", "month", *in_cents("value"))
 
 

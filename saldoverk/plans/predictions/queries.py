@@ -5,13 +5,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saldoverk.functions.accounts import code_within
+from saldoverk.functions.accounts import SALES_CODES, code_within
 from saldoverk.jobs.notices import log
 from saldoverk.models import account_codes, payment_delay, segments
 from saldoverk.models.sales_forecast import forecast_sales, monthly_sales
 from saldoverk.models.surprise import rank_by_surprise
 from saldoverk.operators.periods import current_year_postings
-from saldoverk.operators.postings import all_postings, is_posting, joined_rows, reported_postings
+from saldoverk.operators.postings import all_postings, is_posting, joined_rows, on_accounts, reported_postings
 from saldoverk.plans.receivables.queries import settlement_of
 from saldoverk.scratch import new_folder, stored
 from saldoverk.sinks.versions import replace_table
@@ -64,7 +64,8 @@ def payment_delay_model(
 
 def sales_forecast(spark: SparkSession, folder: str, known_through: date = date(2024, 6, 30)) -> DataFrame:
     """Each book's sales for the six months after a given one, forecast and actual."""
-    return forecast_sales(monthly_sales(all_postings(read_books(spark, folder))), known_through, horizon=6)
+    books = on_accounts(read_books(spark, folder), code_within(SALES_CODES))
+    return forecast_sales(monthly_sales(all_postings(books)), known_through, horizon=6)
 
 
 def book_segments(spark: SparkSession, folder: str) -> DataFrame:

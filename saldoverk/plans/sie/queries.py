@@ -5,10 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from saldoverk.jobs.closing import Closing
 from saldoverk.jobs.year_end import export_documents
 from saldoverk.operators import headers, objects, sie_conformance, sie_reading, sie_records
-from saldoverk.operators.postings import reported_postings
-from saldoverk.operators.statements import chart_of_accounts
 from saldoverk.plans.journal.queries import current_ledger
-from saldoverk.plans.statements.queries import figures_of
+from saldoverk.plans.statements.queries import chart_and_figures_of
 from saldoverk.scratch import new_folder
 from saldoverk.sources.books import read_books
 
@@ -32,8 +30,7 @@ def corrected_headers(spark: SparkSession, folder: str) -> DataFrame:
 
 def sie_account_records(spark: SparkSession, folder: str) -> DataFrame:
     """Each book's #KONTO, #IB, #UB and #RES lines in order."""
-    books = read_books(spark, folder)
-    return sie_records.account_records(chart_of_accounts(reported_postings(books)), figures_of(books))
+    return sie_records.account_records(*chart_and_figures_of(read_books(spark, folder)))
 
 
 def sie_voucher_records(spark: SparkSession, folder: str) -> DataFrame:

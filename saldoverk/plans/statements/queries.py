@@ -2,21 +2,28 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from saldoverk.functions.accounts import CASH_CODES, code_within
 from saldoverk.functions.money import cents, format_amount, in_cents
 from saldoverk.operators import account_tree, cash, statements
 from saldoverk.operators.periods import current_year_postings
-from saldoverk.operators.postings import reported_postings
+from saldoverk.operators.postings import account_totals, on_accounts, reported_postings
 from saldoverk.operators.statements import PERIOD_KEY
+from saldoverk.scratch import stored
 from saldoverk.sources.books import Books, read_books
 
 
 def figures_of(books: Books) -> DataFrame:
-    return statements.account_figures(reported_postings(books), books.periods)
+    return statements.account_figures(account_totals(books, "post_date"), books.periods)
+
+
+def chart_and_figures_of(books: Books) -> tuple[DataFrame, DataFrame]:
+    days = stored(account_totals(books, "post_date"))
+    return statements.chart_of_accounts(days), statements.account_figures(days, books.periods)
 
 
 def chart_of_accounts(spark: SparkSession, folder: str) -> DataFrame:
     """The account codes that each book has posted to, with one name each and their statement."""
-    return statements.chart_of_accounts(reported_postings(read_books(spark, folder)))
+    return statements.chart_of_accounts(account_totals(read_books(spark, folder)))
 
 
 def opening_closing_balances(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,8 +51,7 @@ def statement_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def report_previews(spark: SparkSession, folder: str) -> DataFrame:
     """The first hundred accounts of each chart and statement, for a look before exporting."""
-    books = read_books(spark, folder)
-    previews = statements.report_previews(statements.chart_of_accounts(reported_postings(books)), figures_of(books))
+    previews = statements.report_previews(*chart_and_figures_of(read_books(spark, folder)))
     return previews.select("book_id", "report", "year_code", "seq", "code", "name", *in_cents("value"))
 
 
@@ -92,7 +98,8 @@ def account_tree_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_cash_position(spark: SparkSession, folder: str) -> DataFrame:
     """Cash in, cash out, the balance and its thirty-day low for every day of the current year."""
-    days = cash.daily_cash_position(reported_postings(read_books(spark, folder)), low_days=30)
+    books = on_accounts(read_books(spark, folder), code_within(CASH_CODES))
+    days = cash.daily_cash_position(reported_postings(books), low_days=30)
     return days.select("book_id", "day", *in_cents("inflow", "outflow", "balance"), cents("low").alias("low_30_cents"))
 
 

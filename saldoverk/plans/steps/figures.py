@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from saldoverk.functions.money import cents, in_cents
 from saldoverk.operators import filling, periods, statements, vat
-from saldoverk.operators.postings import reported_postings
+from saldoverk.operators.postings import account_totals, reported_postings
 from saldoverk.operators.statements import PERIOD_KEY
 from saldoverk.plans.statements.queries import figures_of
 from saldoverk.plans.steps.ledger import listed
@@ -26,7 +26,7 @@ def result_postings(spark: SparkSession, folder: str) -> DataFrame:
 
 def vat_postings(spark: SparkSession, folder: str) -> DataFrame:
     """The postings behind the VAT reports."""
-    return listed(vat.vat_postings(reported_postings(read_books(spark, folder))))
+    return listed(vat.reported_vat_postings(read_books(spark, folder)))
 
 
 def assign_periods(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,7 +37,7 @@ def assign_periods(spark: SparkSession, folder: str) -> DataFrame:
 
 def account_universe(spark: SparkSession, folder: str) -> DataFrame:
     """The codes that each of a book's two statements lists in a document."""
-    return statements.account_universe(reported_postings(read_books(spark, folder)))
+    return statements.account_universe(account_totals(read_books(spark, folder)))
 
 
 def zero_fill(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,11 +76,11 @@ def net_result(spark: SparkSession, folder: str) -> DataFrame:
 
 def vat_debit_credit(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly debit and credit of the VAT accounts, without writing a file."""
-    months = vat.vat_debit_credit(reported_postings(read_books(spark, folder)))
+    months = vat.vat_debit_credit(vat.reported_vat_postings(read_books(spark, folder)))
     return months.select("book_id", "code", "month", *in_cents("debit", "credit"))
 
 
 def vat_net(spark: SparkSession, folder: str) -> DataFrame:
     """The monthly net of the VAT accounts, without writing a file."""
-    months = vat.vat_net(vat.vat_debit_credit(reported_postings(read_books(spark, folder))))
+    months = vat.vat_net(vat.vat_debit_credit(vat.reported_vat_postings(read_books(spark, folder))))
     return months.select("book_id", "code", "month", *in_cents("value"))

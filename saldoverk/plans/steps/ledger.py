@@ -15,9 +15,9 @@ def listed(rows: DataFrame) -> DataFrame:
     return rows.select("book_id", "split_guid", "post_date", "code", *in_cents("value"))
 
 
-def _with_every_match(books: Books, typed_invoices: DataFrame) -> DataFrame:
+def _matched(books: Books, typed_invoices: DataFrame, match: ledger.Match) -> DataFrame:
     transactions = postings.typed_transactions(books.transactions, ["num"])
-    return ledger.match_invoices(transactions, postings.typed_splits(books.splits, ["lot_guid"]), typed_invoices, "all")
+    return ledger.match_invoices(transactions, postings.typed_splits(books.splits, ["lot_guid"]), typed_invoices, match)
 
 
 def join_splits(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,24 +33,24 @@ def join_accounts(spark: SparkSession, folder: str) -> DataFrame:
     return postings.joined_rows(read_books(spark, folder)).select(*_ROW, "name", "account_type", "raw_code")
 
 
-def match_invoices(spark: SparkSession, folder: str) -> DataFrame:
-    """The joined rows, once per invoice that they match and once if they match none."""
+def match_invoices(spark: SparkSession, folder: str, match: ledger.Match = "best") -> DataFrame:
+    """The joined rows, each with its best invoice if it matches any."""
     books = read_books(spark, folder)
-    return _with_every_match(books, invoices.typed_invoices(books.invoices)).select(*_ROW, "invoice_guid", "invoice_id")
+    return _matched(books, invoices.typed_invoices(books.invoices), match).select(*_ROW, "invoice_guid", "invoice_id")
 
 
-def join_customers(spark: SparkSession, folder: str) -> DataFrame:
+def join_customers(spark: SparkSession, folder: str, match: ledger.Match = "best") -> DataFrame:
     """The matched rows with the customer that owns their invoice, if one does."""
     books = read_books(spark, folder)
     owned = invoices.join_customers(invoices.typed_invoices(books.invoices), books.customers)
-    return _with_every_match(books, owned).select(*_ROW, "invoice_guid", "customer_id", "customer_name")
+    return _matched(books, owned, match).select(*_ROW, "invoice_guid", "customer_id", "customer_name")
 
 
-def join_vendors(spark: SparkSession, folder: str) -> DataFrame:
+def join_vendors(spark: SparkSession, folder: str, match: ledger.Match = "best") -> DataFrame:
     """The matched rows with the vendor that owns their invoice, if one does."""
     books = read_books(spark, folder)
     owned = invoices.join_vendors(invoices.typed_invoices(books.invoices), books.vendors)
-    return _with_every_match(books, owned).select(*_ROW, "invoice_guid", "vendor_id", "vendor_name")
+    return _matched(books, owned, match).select(*_ROW, "invoice_guid", "vendor_id", "vendor_name")
 
 
 def coded_rows(spark: SparkSession, folder: str) -> DataFrame:

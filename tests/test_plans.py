@@ -5,8 +5,9 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
-from saldoverk import build_ledger, read_books
+from saldoverk import build_ledger, read_books, scratch
 from saldoverk.operators.postings import rejected_rows
+from saldoverk.operators.receivables import invoice_settlement
 from saldoverk.plans.catalog import all_queries
 from saldoverk.scratch import stored
 from tests.support.example_book import example_book
@@ -23,6 +24,28 @@ def plan_of(capsys):
     return explained
 
 
+@pytest.fixture
+def small_partitions(configure) -> None:
+    configure(
+        {
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        }
+    )
+
+
+@pytest.fixture
+def stored_plans(monkeypatch, plan_of) -> list[str]:
+    """Collects the plan of every intermediate table."""
+    plans, write_table = [], scratch.write_table
+    monkeypatch.setattr(scratch, "write_table", lambda rows, *to: plans.append(plan_of(rows)) or write_table(rows, *to))
+    return plans
+
+
+def scans(plan: str, table: str) -> int:
+    return len(re.findall(rf"Location: .*book_{table}\.parquet", plan))
+
+
 @pytest.mark.parametrize("match", ["best", "all"])
 def test_the_ledger_needs_only_equality_joins_and_no_python(spark, sample_folder, plan_of, match):
     plan = plan_of(build_ledger(read_books(spark, sample_folder), match))
@@ -32,13 +55,8 @@ def test_the_ledger_needs_only_equality_joins_and_no_python(spark, sample_folder
 
 
 @pytest.mark.parametrize(("rows_from", "hot_joins"), [(build_ledger, 4), (rejected_rows, 2)])
-def test_hot_transactions_accounts_and_lots_are_split(spark, books_of, configure, plan_of, rows_from, hot_joins):
-    configure(
-        {
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-        }
-    )
+@pytest.mark.usefixtures("small_partitions")
+def test_hot_transactions_accounts_and_lots_are_split(spark, books_of, plan_of, rows_from, hot_joins):
     books = books_of(example_book())
     hot = spark.range(50_000).selectExpr(
         "'ex'", "md5(string(id))", "'t3'", "'a1510'", "'lot1'", "''", "id", "100", "100"
@@ -49,6 +67,45 @@ def test_hot_transactions_accounts_and_lots_are_split(spark, books_of, configure
     assert final_plan.count("skew=true") == hot_joins
 
 
+@pytest.mark.usefixtures("small_partitions")
+def test_no_task_takes_all_payments_or_all_invoices_of_a_hot_lot(spark, plan_of):
+    in_lot = spark.range(100_000).selectExpr("'ex' AS book_id", "'lot' AS lot_guid", "md5(string(id)) AS tx_guid")
+    postings = stored(in_lot.selectExpr("*", "date'2024-01-01' AS post_date", "1.000000 AS value"))
+    invoices = in_lot.limit(20_000).selectExpr(
+        "book_id", "lot_guid AS post_lot", "tx_guid AS post_txn", "tx_guid AS invoice_guid", "'' side", "'' owner_guid"
+    )
+    settlement = invoice_settlement(postings, stored(invoices))
+    assert set(settlement.toArrow()["payment_count"].to_pylist()) == {99_999}
+    # Of the two joins, one is on the transaction too, and the one on the lot alone is split.
+    plan = plan_of(settlement)
+    assert plan.partition("== Initial Plan ==")[0].count("skew=true") == 1
+    by_lot = re.findall(r"Exchange\nInput.*: (.*)\nArguments: hashpartitioning\(post_lot", plan)
+    assert by_lot and all("invoice_guid" in columns or "lot_postings" in columns for columns in by_lot)
+
+
+def test_the_ledger_scans_invoices_and_their_owners_once(spark, sample_folder, plan_of, stored_plans):
+    plans = plan_of(build_ledger(read_books(spark, sample_folder))) + "".join(stored_plans)
+    assert [scans(plans, table) for table in ("invoices", "customers", "vendors")] == [1, 1, 1]
+
+
+@pytest.mark.parametrize("name", ["report_previews", "sie_account_records"])
+def test_chart_and_figures_share_one_pass(spark, sample_folder, plan_of, stored_plans, name):
+    assert scans(plan_of(all_queries()[name](spark, sample_folder)) + "".join(stored_plans), "splits") == 1
+
+
+@pytest.mark.parametrize("name", ["vat_debit_credit", "daily_cash_position"])
+def test_other_accounts_are_dropped_before_copies_are(spark, sample_folder, capsys, name):
+    all_queries()[name](spark, sample_folder).explain()
+    below_distinct = capsys.readouterr().out.rpartition("HashAggregate(keys=[")[2]
+    assert "split_guid" in below_distinct.partition("]")[0] and "LeftSemi" in below_distinct
+
+
+def test_statements_shuffle_only_sums_by_account(spark, sample_folder, plan_of):
+    plan = plan_of(all_queries()["opening_closing_balances"](spark, sample_folder))
+    by_account = re.findall(r"Exchange\nInput.*: (.*)\nArguments: hashpartitioning\(account_guid", plan)
+    assert by_account and not any("tx_guid" in columns and "split_guid" not in columns for columns in by_account)
+
+
 def test_statements_read_no_text_and_push_the_year_to_the_scan(spark, sample_folder, plan_of):
     plan = plan_of(all_queries()["opening_closing_balances"](spark, sample_folder))
     columns_read = " ".join(re.findall("ReadSchema: (.*)", plan))
@@ -57,9 +114,10 @@ def test_statements_read_no_text_and_push_the_year_to_the_scan(spark, sample_fol
     assert "EqualTo(year_code,0)" in plan
 
 
-def test_choosing_companies_reaches_every_scan(spark, sample_folder, plan_of):
-    plan = plan_of(build_ledger(read_books(spark, sample_folder).only(["007"])))
-    assert all("EqualTo(book_id,007)" in filters for filters in re.findall("PushedFilters: (.*)", plan))
+def test_choosing_companies_reaches_every_scan(spark, sample_folder, plan_of, stored_plans):
+    plan = plan_of(build_ledger(read_books(spark, sample_folder).only(["007"]))) + "".join(stored_plans)
+    of_landed_tables = re.findall(r"Location: .*book_\w+\.parquet.*\n(.*)", plan)
+    assert len(of_landed_tables) >= 7 and all("EqualTo(book_id,007)" in filters for filters in of_landed_tables)
 
 
 @pytest.mark.parametrize("name", ["voucher_register", "general_ledger", "party_statements", "dimension_objects"])
