@@ -57,17 +57,19 @@ def even_ranges(offsets: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
         start = stop
 
 
-def by_bytes(texts: pa.Array, size: int) -> Iterator[pa.Array]:
-    """Slices of about `size` bytes, since a count of rows says little about the memory that texts need."""
-    for start, stop in even_ranges(offsets_of(pc.binary_length(texts).to_numpy() + 1), size):
+def by_bytes(texts: pa.Array, size: int, per_row: int = 1) -> Iterator[pa.Array]:
+    """Slices of about `size` bytes, counting `per_row` more for each text. A number of rows would bound nothing."""
+    for start, stop in even_ranges(offsets_of(pc.binary_length(texts).to_numpy() + per_row), size):
         yield texts[start:stop]
 
 
-def rows_by_bytes(batches: Iterable[pa.RecordBatch], column: str, size: int) -> Iterator[pa.RecordBatch]:
+def rows_by_bytes(
+    batches: Iterable[pa.RecordBatch], column: str, size: int, per_row: int = 1
+) -> Iterator[pa.RecordBatch]:
     """`by_bytes` for whole rows."""
     for batch in batches:
         start = 0
-        for texts in by_bytes(batch[column], size):
+        for texts in by_bytes(batch[column], size, per_row):
             yield batch.slice(start, len(texts))
             start += len(texts)
 

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saldoverk.functions.columns import ColumnOrName
+from saldoverk.operators.running import row_number, running
 from saldoverk.scratch import stored
 from saldoverk.session import settings
 
@@ -61,6 +62,28 @@ def attach(docs: DataFrame, facts: DataFrame, *also: str) -> DataFrame:
     return docs.join(facts, [value == key for value, key in zip(values, keys)], "left").drop(*keys)
 
 
+def take_copies(docs: DataFrame, shares: DataFrame, *also: str) -> DataFrame:
+    """Drop, keep or repeat rows, with their columns unchanged.
+
+    `shares` says per `row_key(*also)` how many `rows` have it and how many `copies` they are to give in
+    all. Rows whose key it lacks are dropped.
+    """
+    times, copy = unused_name(docs, "times"), unused_name(docs, "copy")
+    shares = settled(shares)
+    evenly = attach(docs, shares.selectExpr(*ROW_KEY, f"int(copies DIV rows) AS {times}"), *also)
+    taken = evenly.withColumn(copy, F.explode(F.array_repeat(F.lit(0), F.col(times)))).drop(times, copy)
+    left_over = shares.selectExpr(*ROW_KEY, f"copies % rows AS {times}").where(F.col(times) > 0)
+    if left_over.isEmpty():
+        return taken
+
+    # Repeated rows cannot be told apart, so they are numbered, in slices, to give that many one copy more.
+    repeated = attach(docs, left_over, *also).where(F.col(times) > 0)
+    packed = repeated.select(*row_key(*also), F.struct("*").alias("row"))
+    queue = settled(packed.withColumn("id", F.monotonically_increasing_id()))
+    first = running(queue, ROW_KEY, ["id"], place=row_number()).where(F.col("place") <= F.col("row")[times])
+    return taken.union(first.select("row.*").drop(times))
+
+
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     """Add the fields of a costly struct as columns. Unlike plain ones, a filter on them does not compute it again."""
     fields = F.inline(F.array(struct))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from saldoverk.llm.arrays import random_words
-from saldoverk.llm.corpus import ROW_KEY, attach, row_key, settled, unused_name, words
+from saldoverk.llm.corpus import ROW_KEY, row_key, settled, take_copies, words
 from saldoverk.operators.running import row_number, running
 
 
@@ -122,7 +122,9 @@ def plan_mix(
     """
     size = F.greatest(F.size(words()) if size is None else size, F.lit(0)).cast("long")
     group = F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))
-    rows = settled(docs.select("doc_id", *row_key("source"), "source", group.alias("group"), size.alias("size")))
+    sized = docs.select("doc_id", *row_key("source"), "source", group.alias("group"), size.alias("size"))
+    # The serial number only lets the ranking cut through a mass of repeated rows.
+    rows = settled(sized.withColumn("serial", F.monotonically_increasing_id()))
 
     histogram = rows.groupBy("group", "size").count()
     sources = rows.groupBy("group", "source").agg(F.sum("size").alias("source_size")).withColumn("weight", weight)
@@ -139,7 +141,7 @@ def plan_mix(
     quotas = budgets.groupBy("group").applyInArrow(lambda lengths: _quotas(lengths, seed), with_quota)
 
     drawn = rows.withColumn("draw", F.xxhash64(F.lit(seed), *ROW_KEY))
-    ranked = running(drawn, ["group", "size"], ["draw", *ROW_KEY], rank=row_number())
+    ranked = running(drawn, ["group", "size"], ["draw", *ROW_KEY, "serial"], rank=row_number())
     copies = F.when(F.col("size") > 0, F.col("epochs") + (F.col("rank") <= F.col("quota")).cast("long")).otherwise(0)
     return ranked.join(settled(quotas), ["group", "size"]).select(
         "doc_id", *ROW_KEY, "source", "size", "source_size", "target", copies.alias("copies")
@@ -148,10 +150,5 @@ def plan_mix(
 
 def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """The mix itself: each row of `docs` as many times as its plan says, with the columns unchanged."""
-    share, copy = unused_name(docs, "share"), unused_name(docs, "copy")
-    shares = plan.groupBy(*ROW_KEY).agg(F.expr("struct(sum(copies) AS copies, count(*) AS rows)").alias(share))
-    # Repeated rows cannot be told apart, so they deal their copies out again, as evenly as they got them.
-    place = F.row_number().over(Window.partitionBy(*row_key("source")).orderBy(F.lit(0)))
-    copies = F.floor((F.col(share)["copies"] + F.col(share)["rows"] - place) / F.col(share)["rows"]).cast("int")
-    counted = attach(docs, settled(shares), "source").withColumn(share, copies)
-    return counted.withColumn(copy, F.explode(F.array_repeat(F.lit(0), F.col(share)))).drop(share, copy)
+    shares = plan.groupBy(*ROW_KEY).agg(F.sum("copies").alias("copies"), F.count("*").alias("rows"))
+    return take_copies(docs, shares, "source")

@@ -5,6 +5,8 @@
 3. Each cluster's full sets are brought together once, and the pairs that the sketches pass are confirmed.
 
 No step lists pairs, and `group_links` splits any bucket or cluster that is too large for one task.
+Work is linear in groups of copies and near copies. It is quadratic, though spread over tasks, only among
+texts that share a bucket without being alike.
 """
 
 from collections.abc import Iterable, Iterator
@@ -12,11 +14,11 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from saldoverk.llm.arrays import binary_array, flat_bytes, list_array, mix, offsets_of, rows_by_bytes
-from saldoverk.llm.corpus import ROW_KEY, attach, or_empty, row_key, settled, unused_name
+from saldoverk.llm.corpus import ROW_KEY, or_empty, row_key, settled, take_copies
 from saldoverk.llm.group_links import PairTest, link_groups
 from saldoverk.llm.sketches import MinHash, shingle_sets
 
@@ -27,7 +29,7 @@ _SIGNED = "doc_id long, row_id long, row_hash long, n_shingles long, digest bina
 
 
 def _sign(batches: Iterable[pa.RecordBatch], minhash: MinHash) -> Iterator[pa.RecordBatch]:
-    for rows in rows_by_bytes(batches, "text", _BATCH_BYTES):
+    for rows in rows_by_bytes(batches, "text", _BATCH_BYTES, per_row=minhash.samples):
         shingles, offsets = shingle_sets(rows["text"], minhash.shingle_words)
         sizes = np.diff(offsets)
         starts, filled = offsets[:-1][sizes > 0], offsets_of(sizes > 0)
@@ -121,8 +123,5 @@ def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash(), block_r
 
 def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     """The first row of each group of `near_duplicate_groups`, once, with the columns unchanged."""
-    mark = unused_name(docs, "stays")
-    firsts = near_duplicate_groups(docs, minhash).where("is_first").select(*ROW_KEY, F.lit(True).alias(mark))
-    staying = attach(docs, settled(firsts.distinct())).where(mark)
-    is_first_copy = F.row_number().over(Window.partitionBy(*row_key()).orderBy(F.lit(0))) == 1
-    return staying.withColumn(mark, is_first_copy).where(mark).drop(mark)
+    firsts = near_duplicate_groups(docs, minhash).where("is_first").groupBy(*ROW_KEY)
+    return take_copies(docs, firsts.agg(F.count("*").alias("rows"), F.lit(1).alias("copies")))

@@ -55,7 +55,11 @@ class MinHash:
 
     @property
     def most_odd_bits(self) -> int:
-        """The most bits that the sketches of two alike texts plausibly differ in."""
+        """The most bits that the sketches of two alike texts plausibly differ in.
+
+        With k samples, z of n differing bits estimate a similarity of 1 + n / (4k) * ln(1 - 2z / n). This is
+        the z of the threshold, plus a margin for the noise of sampling and of folding.
+        """
         differing = 1 - self.percent / 100
         load = 2 * self.samples * differing / self.sketch_bits
         mean = self.sketch_bits * (1 - exp(-2 * load)) / 2
