@@ -131,6 +131,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], reputation: DataFrame
     Repeated rows get the same verdict, and an empty table stays empty. Other columns pass through, null
     or not, unless an output replaces them.
     """
+    # The scores pass through the column that the verdict ends up in, so that they clash with no other.
     known = reputation.select("host", F.struct("trust", "distrust", "is_blocked").alias("verdict"))
     located = pages.drop("verdict").withColumns({"host": host_of("url"), "path": path_of("url")})
 

@@ -48,7 +48,8 @@ def test_a_budget_of_trillions_is_met_to_the_word_with_every_length_in_proportio
 
 
 def test_odd_rows_are_planned_and_repeated_as_planned(spark, as_if_large):
-    docs = ODD_DOCS + [Doc(at, prose(at, 80), source="B") for at in range(20)] + [Doc(50, "a b " * 100, source="é")] * 900
+    docs = ODD_DOCS + [Doc(at, prose(at, 80), source="B") for at in range(20)]
+    docs += [Doc(50, "a b " * 100, source="é")] * 900
     table = cluttered(frame(spark, docs))
     plan = training_mix(table)
     assert dict(rows_of(plan.select("source", "target").distinct())) == pytest.approx(targets_by_resharing(docs))

@@ -21,7 +21,6 @@ from tests.llm.support import (
     frame,
     in_order,
     numbered,
-    prose,
     shared_table,
 )
 from tests.support.comparing import data_folder, rows_of
