@@ -1,8 +1,9 @@
 """From raw documents to token ids for training: filter, deduplicate twice, mix and encode.
 
 Each stage is written as Parquet on shared storage and read back as the next one's documents, so losing an
-executor never repeats an earlier stage. All stages but the last return the columns that they were given,
-whatever their names, and an empty table stays empty throughout.
+executor never repeats an earlier stage. Every stage reads whole texts, however long, takes nulls in any
+column and leaves an empty table empty. All but the last return the columns that they were given, whatever
+their names.
 """
 
 from collections.abc import Callable
@@ -26,17 +27,28 @@ def _keeping_columns(docs: DataFrame, step: Callable[[DataFrame], DataFrame]) ->
 
 
 def filter_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that break a quality rule, as null and empty texts do. No rule limits the length."""
+    """Drop the documents that break a quality rule.
+
+    Null and empty texts are too short, and none is too long. A text right on a bound stays, and repeated
+    rows stay or go together.
+    """
     return _keeping_columns(docs, lambda rows: apply_rules(rows).where("kept"))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id, null last, of texts that share 80% of their five-word shingles, and repeated rows once."""
+    """Keep one of each group of texts that share 80% or more of their five-word shingles.
+
+    It is the one with the smallest id, null last, and stays once if its row is repeated. Null and empty
+    texts are like no others and stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every passage of 200 bytes that occurs twice, count `n_chars` anew, and drop texts without a word."""
+    """Cut every passage of 200 bytes that occurs twice out of all its texts, and count `n_chars` anew.
+
+    Texts that are left without a word go, as do null and empty ones. Repeated rows are copies like any others.
+    """
 
     def cut(rows: DataFrame) -> DataFrame:
         remaining = remove_repeats(rows, whole_characters=True).withColumn("text", F.col("kept_bytes").cast("string"))
@@ -46,12 +58,19 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop, keep or double each row so that every source, null included, meets its target. Doubles share their id."""
+    """Drop, keep or double each row so that every source, null included, meets its target.
+
+    Doubles share their id. Null and empty texts go, repeated rows count one by one, and a seeded draw
+    chooses among texts of equal length.
+    """
     return apply_mix(docs, training_mix(docs))
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each row's text by its SentencePiece ids. A null or empty text has none."""
+    """Replace each row's text by `token_ids`, `n_tokens` and `round_trips`, in place of columns so named.
+
+    A null or empty text has no ids, and repeated rows get the same ones.
+    """
     return encode_documents(docs, tokenizer_file(PIECE_MODEL)).drop("text")
 
 
