@@ -61,21 +61,35 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def _repeated(values: Column, are_equal: Callable[[Column, Column], Column]) -> Column:
+    """The values that have an equal among the others. Sorting must make such values neighbours."""
+
+    def beside_an_equal(ordered: Column) -> Column:
+        return F.filter(
+            ordered, lambda one, at: are_equal(one, F.get(ordered, at - 1)) | are_equal(one, F.get(ordered, at + 1))
+        )
+
+    return _let(F.sort_array(values), beside_an_equal)
+
+
 def _repeat_words(tokens: Column) -> Column:
-    """How many words lie in a three-word window that occurs twice: sorted, equal windows are neighbours."""
-    last = F.size(tokens) - 3
+    """How many words lie in a three-word window that occurs twice.
 
-    def window(at: Column) -> Column:
-        return F.struct(F.concat_ws(" ", tokens[at], tokens[at + 1], tokens[at + 2]).alias("gram"), at.alias("at"))
+    Windows are first sorted as longs, with a hash above their place. Only the few that share a hash are
+    then sorted by their words, which costs several times as much.
+    """
 
-    def covered(windows: Column) -> Column:
-        repeats = F.filter(F.sequence(F.lit(1), last), lambda i: windows[i]["gram"] == windows[i - 1]["gram"])
-        places = F.transform(
-            repeats, lambda i: F.array(*(windows[each]["at"] + word for each in (i - 1, i) for word in range(3)))
-        )
-        return F.size(F.array_distinct(F.flatten(places)))
+    def key(third: Column, at: Column) -> Column:
+        return F.shiftleft(F.xxhash64(tokens[at], tokens[at + 1], third), 32).bitwiseOR(at)
+
+    def window(key: Column) -> Column:
+        at = key.bitwiseAND(0xFFFFFFFF).cast("int")
+        return F.struct(F.concat_ws(" ", tokens[at], tokens[at + 1], tokens[at + 2]).alias("gram"), at.alias("at"))
 
-    return F.when(last > 0, _let(F.sort_array(F.transform(F.sequence(F.lit(0), last), window)), covered)).otherwise(0)
+    keys = F.transform(F.slice(tokens, 3, F.size(tokens)), key)
+    suspects = _repeated(keys, lambda a, b: F.shiftright(a.bitwiseXOR(b), 32) == 0)
+    repeats = _repeated(F.transform(suspects, window), lambda a, b: a["gram"] == b["gram"])
+    return F.size(F.array_distinct(F.flatten(F.transform(repeats["at"], lambda at: F.array(at, at + 1, at + 2)))))
 
 
 def with_capitalised(stop_words: Collection[str]) -> list[str]:

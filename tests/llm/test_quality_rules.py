@@ -79,7 +79,7 @@ def test_a_filter_on_the_verdict_reads_each_text_once_without_python_or_a_shuffl
     assert kept.isEmpty()
     kept.explain()
     plan = capsys.readouterr().out
-    assert not re.search("Python|Arrow|Exchange", plan) and plan.count("sort_array") == 1
+    assert not re.search("Python|Arrow|Exchange", plan) and plan.count("xxhash64") == 1
 
 
 def test_the_query_matches_its_sql_and_the_labels(spark):
