@@ -13,6 +13,7 @@ is also safe on object stores, where a move is not atomic. Markers are filed by
 the newest cheap however many there are. A folder has one writer at a time.
 """
 
+import re
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
@@ -29,6 +30,7 @@ from saldoverk.frames import union_all
 # What a version applies: something with a name, or the number of a stream's batch.
 Label = str | int
 
+_NAME = re.compile(r"v([0-9]{8})-(full|part|from[0-9]+)-(.*)-[0-9a-f]+")
 _LAST_NUMBER = 99_999_999
 
 
@@ -79,7 +81,7 @@ class VersionedFolder:
     def abandoned(self) -> list[str]:
         """The folders that killed runs have left. Their owner may remove them while no run is writing."""
         published = {version.name for version in self.published()}
-        unmarked = [name for name in list_names(self.spark, self.root) if name[1:9].isdigit() and name not in published]
+        unmarked = sorted(set(filter(_NAME.fullmatch, list_names(self.spark, self.root))) - published)
         drafts = [f"_drafts/{name}" for name in list_names(self.spark, f"{self.root}/_drafts")]
         return [f"{self.root}/{name}" for name in [*unmarked, *drafts]]
 
@@ -162,7 +164,7 @@ class VersionedFolder:
         return walk(f"{self.root}/_published", "")
 
     def _version(self, name: str) -> Version:
-        number, kind, label = name[1:].rpartition("-")[0].split("-", 2)
+        number, kind, label = _NAME.fullmatch(name).groups()
         first = {"full": "1", "part": number}.get(kind, kind.removeprefix("from"))
         return Version(self.root, name, int(number), int(first), unquote(label))
 
