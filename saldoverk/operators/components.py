@@ -21,7 +21,7 @@ _NODE = ["node", "book_id"]
 def _local_roots(links: DataFrame, seed: int, batches_per_chunk: int, fits_one_chunk: bool) -> DataFrame:
     # With both directions a node meets all its neighbours. Fresh random ranks keep long chains shrinking.
     both_ways = links.selectExpr("book_id", "stack(2, a, b, b, a) AS (a, b)").distinct()
-    find_roots = partial(chunk_roots, batches_per_chunk=batches_per_chunk)
+    find_roots = partial(chunk_roots, batches_per_chunk=None if fits_one_chunk else batches_per_chunk)
     spread = both_ways.repartition(1) if fits_one_chunk else both_ways.repartitionByRange("book_id", "a", "b")
     return (
         spread.sortWithinPartitions("book_id", "a", "b")
@@ -40,6 +40,9 @@ def connected_components(links: DataFrame, batches_per_chunk: int = 50) -> DataF
     levels, fits_one_chunk = [], False
     for seed in count():
         roots = stored(_local_roots(links, seed, batches_per_chunk, fits_one_chunk))
+        if fits_one_chunk:
+            levels.append(roots.withColumnRenamed("root", "component"))
+            break
         level = stored(
             roots.groupBy(*_NODE).agg(
                 F.min("root").alias("component"), F.max("root").alias("other"), F.count("*").alias("chunks")

@@ -6,7 +6,7 @@ install of their own.
 
 import sys
 from collections.abc import Iterable, Iterator
-from itertools import batched
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -25,9 +25,10 @@ def _lowest_connected(node_count: int, a: np.ndarray, b: np.ndarray) -> np.ndarr
     return root
 
 
-def chunk_roots(batches: Iterable[pd.DataFrame], batches_per_chunk: int) -> Iterator[pd.DataFrame]:
+def chunk_roots(batches: Iterable[pd.DataFrame], batches_per_chunk: int | None) -> Iterator[pd.DataFrame]:
     """Give each node of each chunk the node of lowest rank that the chunk's own links connect it to."""
-    for chunk in batched(batches, batches_per_chunk):
+    batches = iter(batches)
+    while chunk := list(islice(batches, batches_per_chunk)):
         links = pd.concat(chunk)
         ends = pd.concat(
             links[[f"{end}_rank", "book_id", end]].set_axis(["rank", "book_id", "node"], axis=1) for end in "ab"
