@@ -9,6 +9,7 @@ there a path is scored by its transitions: impossible unless merging would leave
 side. Either way the ids are those of the sentencepiece library, but for unigram paths that tie within rounding.
 """
 
+from array import array
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -23,9 +24,10 @@ from saldoverk.llm.arrays import BASE, CACHE_BYTES, binary_array, by_bytes, flat
 from saldoverk.llm.corpus import or_empty, shipped, with_fields
 from saldoverk.llm.piece_vocabulary import NO_PIECE, RememberedMergeOrder, Vocabulary, read_vocabulary
 
-# The search takes a step per character, which only pays with many words of that length. The rare text
-# with a longer word, such as a megabyte of one letter, gets the same ids from the library instead.
-LONGEST_WORD = 256
+# A numpy step per character only pays with many words of that length. A longer word, such as a megabyte
+# of one letter, is searched by itself, and the substrings of a stretch of it are probed together instead.
+LONGEST_BATCHED = 256
+STRETCH = 4096
 
 _BATCH_BYTES = 8 << 20
 _WORDS_PER_SEARCH = 8192
@@ -39,16 +41,17 @@ class PieceCodec:
         self.library = SentencePieceProcessor(model_proto=vocabulary.model)
         self.surfaces = pa.array(vocabulary.surfaces, pa.binary())
         self.merge_order = vocabulary.merge_order and RememberedMergeOrder(vocabulary.merge_order)
+        self.reach = int(vocabulary.lengths.max())
 
     def _backpointers(self, words: np.ndarray) -> np.ndarray:
         """The last piece of the best path through each prefix of each word. Words are columns of code points."""
         length, count = words.shape
-        reach, every_word = int(self.vocabulary.lengths.max()), np.arange(count)
+        every_word = np.arange(count)
         best = np.zeros((length + 1, count), np.float32)
         back = np.full((length + 1, count), NO_PIECE, np.int32)
         hashes = np.zeros((length, count), np.uint64)
         for end in range(1, length + 1):
-            starts = slice(max(end - reach, 0), end)
+            starts = slice(max(end - self.reach, 0), end)
             hashes[starts] += words[end - 1] + np.uint64(1)
             hashes[starts] *= np.uint64(BASE)
             pieces = self.vocabulary.pieces.probe(hashes[starts])
@@ -61,9 +64,44 @@ class PieceCodec:
             best[end], back[end] = totals[choice, every_word], pieces[choice, every_word]
         return back
 
+    def _substring_pieces(self, letters: np.ndarray) -> np.ndarray:
+        """The piece of each length, from 1, that starts at each place. The last row, past the end, has none."""
+        pieces, hashes = np.full((len(letters) + 1, self.reach), NO_PIECE, np.int32), np.zeros(len(letters), np.uint64)
+        for step in range(min(self.reach, len(letters))):
+            hashes = (hashes[: len(letters) - step] + letters[step:] + np.uint64(1)) * np.uint64(BASE)
+            pieces[: len(hashes), step] = self.vocabulary.pieces.probe(hashes)
+        return pieces
+
+    def _barred_pairs(self, pieces: np.ndarray, followers: np.ndarray) -> set[int]:
+        """Of each piece and its row of followers, the pairs that merging never leaves, as `left << 32 | right`."""
+        if not self.merge_order:
+            return set()
+        pairs = np.unique((pieces[:, None].astype(np.int64) << 32 | followers)[followers != NO_PIECE])
+        return set(pairs[~self.merge_order.can_follow(pairs >> 32, pairs & 0xFFFFFFFF)].tolist())
+
+    def _lone_backpointers(self, word: np.ndarray) -> np.ndarray:
+        """One word's column of `_backpointers`, without a numpy step per character."""
+        best, back = array("f", [0]) + array("f", [-np.inf]) * len(word), array("i", [NO_PIECE]) * (len(word) + 1)
+        for first in range(0, len(word), STRETCH):
+            # Looking back shows the pieces that this stretch's first ones may follow.
+            low = max(first - self.reach, 0)
+            table = self._substring_pieces(word[low : first + STRETCH + self.reach])
+            places, steps = np.nonzero(table != NO_PIECE)
+            pieces, starts = table[places, steps], low + places
+            barred = self._barred_pairs(pieces, table[places + steps + 1])
+            own = (first <= starts) & (starts < first + STRETCH)
+            matches = starts, starts + steps + 1, pieces, self.vocabulary.scores.take(pieces)
+            for start, end, piece, score in zip(*(column[own].tolist() for column in matches)):
+                if (total := best[start] + score) > best[end] and (back[start] << 32 | piece) not in barred:
+                    best[end], back[end] = total, piece
+        return np.asarray(back)
+
     def _best_paths(self, words: np.ndarray) -> np.ndarray:
         """In the shape of `words`: each piece of the best path at its last character, else `NO_PIECE`."""
-        back = self._backpointers(words)
+        if len(words) <= LONGEST_BATCHED:
+            back = self._backpointers(words)
+        else:
+            back = np.column_stack([self._lone_backpointers(word) for word in words.T])
         paths = np.full(words.shape, NO_PIECE, np.int32)
         ends, going = np.full(words.shape[1], len(words)), np.arange(words.shape[1])
         while len(going):
@@ -73,9 +111,9 @@ class PieceCodec:
         return paths
 
     def _encode_words(self, codes: np.ndarray, offsets: np.ndarray) -> pa.Array:
-        """The ids of each word; none for those above `LONGEST_WORD`."""
+        """The ids of each word."""
         lengths, ids = np.diff(offsets), np.full(len(codes), NO_PIECE, np.int32)
-        for length in np.flatnonzero(np.bincount(lengths[lengths <= LONGEST_WORD])):
+        for length in np.unique(lengths):
             starts = offsets[:-1][lengths == length]
             for first in range(0, len(starts), _WORDS_PER_SEARCH):
                 places = starts[first : first + _WORDS_PER_SEARCH] + np.arange(length)[:, None]
@@ -115,15 +153,7 @@ class PieceCodec:
         # A run of unknown characters within a text is one unknown piece.
         unknown = np.flatnonzero(ids == self.vocabulary.unknown_id)
         surplus = np.setdiff1d(unknown[1:][np.diff(unknown) == 1], starts)
-        encoded = list_array(np.delete(ids, surplus), starts - np.searchsorted(surplus, starts))
-
-        unwieldy = np.unique(np.searchsorted(offsets, cuts[:-1][np.diff(cuts) > LONGEST_WORD], "right") - 1)
-        if not len(unwieldy):
-            return encoded
-        by_library = pa.array(self.library.encode(texts.take(unwieldy).to_pylist(), num_threads=1), encoded.type)
-        rows = np.arange(len(texts))
-        rows[unwieldy] = len(texts) + np.arange(len(unwieldy))
-        return pa.concat_arrays([encoded, by_library]).take(rows)
+        return list_array(np.delete(ids, surplus), starts - np.searchsorted(surplus, starts))
 
     def decode(self, ids: pa.Array) -> pa.Array:
         offsets = ids.offsets.to_numpy()

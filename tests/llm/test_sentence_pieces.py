@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 from saldoverk.llm.corpus import tokenizer_file
 from saldoverk.llm.piece_vocabulary import read_vocabulary
 from saldoverk.llm.queries import PIECE_MODEL, piece_encoding
-from saldoverk.llm.sentence_pieces import LONGEST_WORD, PieceCodec, decode_documents, encode_documents
+from saldoverk.llm.sentence_pieces import LONGEST_BATCHED, STRETCH, PieceCodec, decode_documents, encode_documents
 from tests.llm.support import ODD_DOCS, assert_clutter_survives, cluttered, frame, in_order, shared_table
 from tests.support.comparing import data_folder, rows_of
 
@@ -52,11 +52,17 @@ def test_runs_of_random_pieces_merge_as_in_the_library():
     assert_as_library("bpe", ["".join(random.choices(pieces, k=random.randrange(10))) for _ in range(5000)])
 
 
-def test_tied_merges_and_words_around_the_longest_searched():
-    lengths = [*range(40), *range(LONGEST_WORD - 2, LONGEST_WORD + 2)]
+def test_tied_merges_and_words_around_the_longest_batched():
+    lengths = [*range(40), *range(LONGEST_BATCHED - 2, LONGEST_BATCHED + 2)]
     assert_as_library("bpe", [character * length for character in " =a-" for length in lengths])
 
 
+@pytest.mark.parametrize(("kind", "letters"), [("bpe", "x"), ("bpe", " "), ("bpe", "aeinrst"), ("unigram", "abc")])
+def test_words_that_span_several_stretches_are_searched_whole(kind, letters):
+    random, lengths = Random(2), [*range(STRETCH - 2, STRETCH + 3), *[3 * STRETCH + 7] * 2]
+    assert_as_library(kind, ["".join(random.choices(letters, k=length)) + " ab" for length in lengths])
+
+
 @settings(max_examples=200, deadline=None, database=None)
 @given(st.lists(st.text(), min_size=1, max_size=4))
 def test_any_text_is_encoded_as_in_the_library(texts):
