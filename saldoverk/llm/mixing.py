@@ -9,12 +9,12 @@ from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from saldoverk.llm.arrays import random_words
 from saldoverk.llm.corpus import ROW_KEY, row_key, settled, take_copies, words
-from saldoverk.operators.running import row_number, running
+from saldoverk.operators.running import accumulate, group_sum, in_slices, row_number, running, running_sum
 
 
 def fixed_weights(weights: Mapping[str | None, float]) -> Column:
@@ -25,23 +25,29 @@ def fixed_weights(weights: Mapping[str | None, float]) -> Column:
 
 def repeating_weights(weights: Sequence[float]) -> Column:
     """The weights in turn, over and over, for the sources in code point order with null last."""
-    place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
-    return F.lit([float(weight) for weight in weights])[place % len(weights)]
+    return F.lit([float(weight) for weight in weights])[((F.col("source_rank") - 1) % len(weights)).cast("int")]
+
+
+def _sources(rows: DataFrame) -> DataFrame:
+    """Each source's size and rank. Sources may be as many as hosts on the web, so no task sees them all."""
+    totals = rows.groupBy("group", "source").agg(F.sum("size").alias("source_size"))
+    return running(totals.withColumn("unnamed", F.isnull("source")), [], ["unnamed", "group"], source_rank=row_number())
 
 
 def _with_targets(sources: DataFrame, budget_share: float, max_epochs: int) -> DataFrame:
     """Share the budget by weight, and share again what sources cannot take.
 
     Sources fill up in order of size per weight. Supposing that all before one are full gives a level of
-    words per weight for the rest, and the highest such level is the true one. The windows see a row per source.
+    words per weight for the rest, and the highest such level is the true one.
     """
-    everything = Window.partitionBy()
-    earlier = Window.orderBy(F.try_divide("source_size", "weight"), "source").rowsBetween(Window.unboundedPreceding, -1)
     limit = F.when(F.col("weight") > 0, max_epochs * F.col("source_size")).otherwise(0)
-    budget_left = budget_share * F.sum("source_size").over(everything) - F.zeroifnull(F.sum(limit).over(earlier))
-    weight_left = F.sum("weight").over(everything) - F.zeroifnull(F.sum("weight").over(earlier))
-    levels = sources.withColumn("level", F.try_divide(budget_left, weight_left))
-    return levels.withColumn("target", F.least(limit.cast("double"), F.max("level").over(everything) * F.col("weight")))
+    order = ["size_per_weight", "group"]
+    queue = in_slices(sources.withColumn("size_per_weight", F.try_divide("source_size", "weight")), order)
+    so_far = {"limits": running_sum(limit), "weights": running_sum("weight")}
+    sums = accumulate(queue, [], order, **so_far, all_sizes=group_sum("source_size"), all_weights=group_sum("weight"))
+    budget_left = budget_share * F.col("all_sizes") - (F.col("limits") - limit)
+    level = sums.agg(F.max(F.try_divide(budget_left, F.expr("all_weights - weights + weight")))).first()[0] or 0.0
+    return queue.withColumn("target", F.least(limit.cast("double"), level * F.col("weight")))
 
 
 def _proportional(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
@@ -111,10 +117,10 @@ def plan_mix(
 ) -> DataFrame:
     """A row per document: doc_id, `ROW_KEY`, source, size, source_size, target and `copies` to take.
 
-    The sources share `budget_share` times all sizes by `weight`, an expression over `source` and
-    `source_size`. No document is taken more than `max_epochs` times. `size` defaults to the number of
-    words; give the column of `count_tokens` to mix by tokens. The plan depends on the seed and the rows,
-    not on their order or partitioning.
+    The sources share `budget_share` times all sizes by `weight`, an expression over `source`, `source_size`
+    and `source_rank` (from 1, by code point with null last). No document is taken more than `max_epochs`
+    times. `size` defaults to the number of words; give the column of `count_tokens` to mix by tokens. The
+    plan depends on the seed and the rows, not on their order or partitioning.
 
     Null is a source like any other. A null or empty text has size 0 and is never taken; a long one is
     taken whole or not at all. Rows with null or repeated ids count one by one, and ties of length are
@@ -127,13 +133,14 @@ def plan_mix(
     rows = settled(sized.withColumn("serial", F.monotonically_increasing_id()))
 
     histogram = rows.groupBy("group", "size").count()
-    sources = rows.groupBy("group", "source").agg(F.sum("size").alias("source_size")).withColumn("weight", weight)
-    targets = _with_targets(sources, budget_share, max_epochs).selectExpr(
+    # Rounding twice hides the order in which fractional weights were added, so that half a word always goes up.
+    whole_words = "bigint(round(round(target, 4)))"
+    targets = _with_targets(_sources(rows).withColumn("weight", weight), budget_share, max_epochs).selectExpr(
         "group",
         "source_size",
         "target",
-        "bigint(round(target)) DIV greatest(source_size, 1) AS epochs",
-        "bigint(round(target)) % greatest(source_size, 1) AS rest",
+        f"{whole_words} DIV greatest(source_size, 1) AS epochs",
+        f"{whole_words} % greatest(source_size, 1) AS rest",
     )
     # A source of n words has fewer than sqrt(2n) + 1 different lengths.
     budgets = histogram.join(targets, "group")

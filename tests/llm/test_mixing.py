@@ -63,6 +63,13 @@ def test_odd_rows_are_planned_and_repeated_as_planned(spark, as_if_large):
     assert_clutter_survives(mix)
 
 
+def test_sources_spread_over_many_tasks_get_the_same_targets(spark, as_if_large):
+    names = [None, "", "\uffff", "😀", *(f"host-{at}" for at in range(200))]
+    docs = [Doc(at, "word " * (1 + at * at % 97), source=name) for at, name in enumerate(names)]
+    targets = rows_of(training_mix(frame(spark, docs)), "source", "target")
+    assert dict(targets) == pytest.approx(targets_by_resharing(docs))
+
+
 def test_the_seed_alone_decides_among_documents_of_one_length(spark):
     docs = [Doc(at, None, source="abc"[at % 3], n_chars=10) for at in range(300)]
 
