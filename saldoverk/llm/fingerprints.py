@@ -91,6 +91,17 @@ def containment(part: ColumnOrName, whole: ColumnOrName) -> Column:
     return F.coalesce(share, (F.size(whole) == 0).cast("double"))
 
 
+def compare_texts(docs: DataFrame, *others: str, chunk_bytes: int = 64) -> DataFrame:
+    """Measure how much of each row's `text` is found in its other text columns, such as later revisions.
+
+    Adds `fingerprint`, and for each of the others `<name>_fingerprint` and `in_<name>`, the `containment`
+    of the text in it. Nulls count as empty texts. Rows and columns fare as in `fingerprint_documents`.
+    """
+    theirs = {f"{name}_fingerprint": fingerprint(name, chunk_bytes) for name in others}
+    shares = {f"in_{name}": containment("fingerprint", f"{name}_fingerprint") for name in others}
+    return fingerprint_documents(docs, chunk_bytes).withColumns(theirs).withColumns(shares)
+
+
 def as_text(chunks: ColumnOrName) -> Column:
     """A fingerprint as a string of 16 hex digits per chunk."""
     return F.array_join(F.transform(chunks, lambda chunk: F.lpad(F.hex(chunk), 16, "0")), "")

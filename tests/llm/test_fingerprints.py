@@ -4,7 +4,14 @@ import numpy as np
 import pytest
 from xxhash import xxh3_64_intdigest
 
-from saldoverk.llm.fingerprints import as_text, containment, fingerprint, fingerprint_documents, gear_hashes
+from saldoverk.llm.fingerprints import (
+    as_text,
+    compare_texts,
+    containment,
+    fingerprint,
+    fingerprint_documents,
+    gear_hashes,
+)
 from tests.llm.support import ODD_DOCS, assert_clutter_survives, cluttered, frame, in_order, numbered, prose
 from tests.support.comparing import rows_of
 
@@ -50,3 +57,10 @@ def test_containment_weighs_chunks_by_length_and_survives_shifts(spark):
     assert min(shifted, inside) > 0.97
     longer = chunks_of(other + text)
     assert around == pytest.approx(sum(map(len, longer & chunks_of(text))) / sum(map(len, longer)))
+
+
+def test_a_text_is_compared_with_each_of_its_revisions(spark):
+    text = prose(1, 400)
+    rows = [(0, text, text, prose(2, 400)), (1, text, None, text), (2, None, "", text)]
+    compared = compare_texts(spark.createDataFrame(rows, "doc_id long, text string, a string, b string"), "a", "b")
+    assert rows_of(compared, "doc_id", "in_a", "in_b") == [(0, 1.0, 0.0), (1, 0.0, 1.0), (2, 1.0, 0.0)]
