@@ -2,11 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from saldoverk.functions.money import in_cents
+from saldoverk.functions.money import in_cents, millionths
 from saldoverk.jobs.document_folder import DocumentFolder
 from saldoverk.jobs.month_totals import MonthTotals
+from saldoverk.jobs.posting_archive import PostingArchive
 from saldoverk.jobs.saved_books import BookStore, SaveArchive
 from saldoverk.operators.integrity import book_changes
+from saldoverk.operators.ledger import LEDGER_DETAILS
 from saldoverk.operators.postings import all_postings
 from saldoverk.scratch import new_folder, stored
 from saldoverk.session import run_together
@@ -53,3 +55,11 @@ def incremental_month_totals(spark: SparkSession, folder: str, output: str | Non
     totals = MonthTotals(spark, output or new_folder(spark, "month-totals"))
     totals.catch_up(all_postings(read_books(spark, folder), "entered_on"))
     return totals.read().select("book_id", "code", "month", *in_cents("debit", "credit"), "posting_count", "load_count")
+
+
+def archive_closed_years(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Archive the postings from before each book's periods, and return the live table that carries their sums."""
+    books, archive = read_books(spark, folder), PostingArchive(spark, output or new_folder(spark, "postings"))
+    archive.update(all_postings(books, *LEDGER_DETAILS), books.periods)
+    value = millionths("value").alias("value_millionths")
+    return archive.live().select("book_id", "split_guid", "code", "lot_guid", "post_date", value, "source_count")
