@@ -1,7 +1,7 @@
 """Double-entry bookkeeping reports and SIE exports on Spark, for any number of companies at once."""
 
 from saldoverk.jobs.closing import ExportOptions
-from saldoverk.jobs.year_end import Export, export_documents, export_saved_books, export_year_end
+from saldoverk.jobs.year_end import Export, export_book_folder, export_documents, export_saved_books, export_year_end
 from saldoverk.operators.ledger import build_ledger
 from saldoverk.operators.periods import fiscal_years
 from saldoverk.operators.postings import all_postings, reported_postings
@@ -16,6 +16,7 @@ __all__ = [
     "all_postings",
     "build_ledger",
     "build_session",
+    "export_book_folder",
     "export_documents",
     "export_saved_books",
     "export_year_end",

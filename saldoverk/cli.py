@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 from saldoverk.functions.accounts import VAT_CODES
 from saldoverk.functions.money import format_amount
 from saldoverk.jobs.closing import ExportOptions
-from saldoverk.jobs.year_end import export_saved_books, export_year_end
+from saldoverk.jobs.year_end import Export, export_book_folder, export_saved_books, export_year_end
 from saldoverk.operators.headers import corrected_headers
 from saldoverk.operators.periods import fiscal_years
 from saldoverk.plans.catalog import all_queries
@@ -28,6 +28,7 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--landed", metavar="FOLDER", help="books landed as book_<table>.parquet")
     source.add_argument("--uploads", metavar="FOLDER", help="the same folder, taking books from its book_files table")
     source.add_argument("--sqlite", metavar="PATH", nargs="+", help="SQLite files named <book>.<extension>")
+    source.add_argument("--folder", metavar="FOLDER", help="SQLite files and headers; unreadable ones are reported")
     export.add_argument("--output", metavar="FOLDER", required=True)
     export.add_argument("--headers", metavar="PATH", nargs="+", help="<book>_header.se files, in place of book_headers")
     export.add_argument("--year", type=int, help="the year in which the fiscal year ends, in place of book_periods")
@@ -58,12 +59,19 @@ def _books_to_export(spark: SparkSession, args: argparse.Namespace) -> Books:
     return books.only(args.books) if args.books else books
 
 
-def _export(spark: SparkSession, args: argparse.Namespace) -> None:
-    books, options = _books_to_export(spark, args), ExportOptions(args.match, args.denominator, args.vat_codes)
+def _written_export(spark: SparkSession, args: argparse.Namespace) -> Export:
+    options = ExportOptions(args.match, args.denominator, args.vat_codes)
+    if args.folder:
+        periods = fiscal_years(scan_headers(spark, args.folder), args.year, args.end_month)
+        return export_book_folder(args.folder, periods, args.output, options)
+    books = _books_to_export(spark, args)
     if args.uploads:
-        export = export_saved_books(books.files, books.headers, books.periods, args.output, options)
-    else:
-        export = export_year_end(books, args.output, options)
+        return export_saved_books(books.files, books.headers, books.periods, args.output, options)
+    return export_year_end(books, args.output, options)
+
+
+def _export(spark: SparkSession, args: argparse.Namespace) -> None:
+    export = _written_export(spark, args)
     amounts = ("assets", "equity_liabilities", "computed_result", "net_result")
     totals = export.findings("year_totals").withColumns({name: format_amount(name, grouped=True) for name in amounts})
     totals.orderBy("book_id", "year_code").show()
@@ -87,6 +95,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
     if args.command == "export" and args.sqlite and not (args.headers and args.year):
         parser.error("--sqlite needs --headers and --year")
+    if args.command == "export" and args.folder:
+        if not args.year or args.headers or args.correct_headers or args.books:
+            parser.error("--folder needs --year, and takes all its books and headers as they are")
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("saldoverk").setLevel(logging.INFO)
     run = _export if args.command == "export" else _query

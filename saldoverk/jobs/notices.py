@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 log = logging.getLogger("saldoverk")
 
 UNREADABLE_FILE = "File {file_id} of book {book_id} is unreadable: {reason}"
+UNREADABLE_PATH = "File {path} of book {book_id} is unreadable: {reason}"
 
 _ROWS_IN_LOG = 25
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from saldoverk.frames import union_all
 from saldoverk.jobs.closing import DEFAULT_OPTIONS, Closing, ExportOptions
-from saldoverk.jobs.notices import UNREADABLE_FILE, log, warn_of
+from saldoverk.jobs.notices import UNREADABLE_FILE, UNREADABLE_PATH, log, warn_of
 from saldoverk.operators import journal, statements, vat
 from saldoverk.operators.headers import header_period_check
 from saldoverk.operators.ledger import with_posting_time
@@ -24,6 +24,7 @@ from saldoverk.sinks import csv_reports, sie_files
 from saldoverk.sinks.csv_reports import CsvReport
 from saldoverk.sinks.versions import VersionedFolder
 from saldoverk.sources.books import Books
+from saldoverk.sources.loose_files import sort_out_book_files, sort_out_headers
 from saldoverk.sources.saves import Saves
 from saldoverk.sources.schemas import BOOK_TABLES
 
@@ -64,7 +65,7 @@ class Export:
         return sie_files.read_document_bytes(self.spark, f"{self.path}/{CP437_DOCUMENTS}")
 
     def findings(self, name: str) -> DataFrame:
-        """One of the `FINDINGS`. The two about files exist only in an export of saved files."""
+        """One of the `FINDINGS`. The two about files exist only in an export of SQLite files."""
         return self.spark.read.parquet(f"{self.path}/findings/{name}")
 
     def inventory(self) -> DataFrame:
@@ -104,15 +105,29 @@ def export_saved_books(
     """`export_year_end` straight from uploaded SQLite files, using each book's newest readable one."""
     saves = Saves.unpack(files, f"{new_folder(files.sparkSession, 'saves')}/rows")
     with _publishing(files.sparkSession, output) as export:
-        _report(export, "unreadable_files", saves.quarantined)
+        unreadable = _report(export, "unreadable_files", saves.quarantined)
         used = _report(export, "used_files", saves.newest())
-        # A book without a readable file is reported as such, not exported as if it were empty.
-        setup = Books.of(headers=headers, periods=periods).only(used)
-        books = saves.books(used).replace(headers=setup.headers, periods=setup.periods)
-        known = union_all(table.select("book_id") for table in (files, headers, periods)).distinct()
-        without_file = known.join(used, "book_id", "left_anti").withColumn("reason", F.lit("no readable file"))
-        _report(export, "skipped_books", blocked_books(books).union(without_file))
-        _write_everything(export, books, options)
+        _write_readable(export, saves.books(used).replace(headers=headers, periods=periods), used, unreadable, options)
+    return export
+
+
+def export_book_folder(
+    folder: str, periods: DataFrame, output: str, options: ExportOptions = DEFAULT_OPTIONS
+) -> Export:
+    """`export_year_end` from a folder of SQLite books and their header files, named as `loose_files` says.
+
+    Books may still be open: every committed row counts, and nothing in the folder is changed. A book or
+    header that cannot be read becomes a finding, and the other books are exported.
+    """
+    spark = periods.sparkSession
+    files, headers = run_together(
+        spark, [partial(sort_out, spark, folder) for sort_out in (sort_out_book_files, sort_out_headers)]
+    )
+    bad_headers = headers.where("reason IS NOT NULL").drop("content")
+    books = files.books.replace(headers=headers.where("reason IS NULL").select("book_id", "content"), periods=periods)
+    with _publishing(spark, output) as export:
+        unreadable = _report(export, "unreadable_files", files.unreadable.unionByName(bad_headers), UNREADABLE_PATH)
+        _write_readable(export, books, _report(export, "used_files", files.readable), unreadable, options)
     return export
 
 
@@ -147,6 +162,18 @@ def _publishing(spark: SparkSession, output: str) -> Iterator[Export]:
     log.info("Published %s", version.path)
 
 
+def _write_readable(
+    export: Export, books: Books, used: DataFrame, unreadable: DataFrame, options: ExportOptions
+) -> None:
+    """A book without a file among those `used` is reported as such, not exported as if it were empty."""
+    known = union_all(table.select("book_id") for table in (unreadable, books.headers, books.periods)).distinct()
+    without_file = known.join(used, "book_id", "left_anti").withColumn("reason", F.lit("no readable file"))
+    setup = books.only(used)
+    books = books.replace(headers=setup.headers, periods=setup.periods)
+    _report(export, "skipped_books", blocked_books(books, used).union(without_file))
+    _write_everything(export, books, options)
+
+
 def _write_everything(export: Export, books: Books, options: ExportOptions) -> None:
     closing = Closing.of(books, options, whole_ledger=True)
     vat_months = vat.vat_debit_credit(closing.ledger, options.vat_codes)
@@ -178,9 +205,9 @@ def _write_everything(export: Export, books: Books, options: ExportOptions) -> N
     )
 
 
-def _report(export: Export, finding: str, rows: DataFrame) -> DataFrame:
+def _report(export: Export, finding: str, rows: DataFrame, warning: str | None = None) -> DataFrame:
     written = write_table(rows, f"{export.path}/findings/{finding}")
-    if warning := FINDINGS[finding]:
+    if warning := warning or FINDINGS[finding]:
         warn_of(written, f"findings/{finding}", warning)
     return written
 

@@ -22,6 +22,16 @@ def test_sqlite_files_are_exported_for_the_chosen_company_and_year(spark, tmp_pa
     assert not list(export.glob("*/book_id=bb"))
 
 
+def test_a_folder_is_exported_despite_a_file_that_is_no_book(spark, tmp_path, output, capsys, caplog):
+    (tmp_path / "aa.sqlite").write_bytes(sqlite_file(example_book()))
+    (tmp_path / "aa_header.se").write_bytes(HEADER.encode())
+    (tmp_path / "letter.txt").write_text("Not a book. " * 20)
+    main(["export", "--folder", str(tmp_path), "--year", "2024", "--output", output])
+    export = Path(capsys.readouterr().out.splitlines()[-1])
+    assert file_bytes(export / "sie/book_id=aa").decode() == DOCUMENT
+    assert "letter.txt of book letter is unreadable" in caplog.text
+
+
 def test_a_query_is_written_as_parquet(spark, landed, output):
     main(["query", "net_result", "--landed", landed(example_book()), "--output", output])
     assert rows_of(spark.read.parquet(output)) == [("ex", -1, -40000), ("ex", 0, -72000)]
