@@ -80,7 +80,7 @@ def double_count_impact(books: Books) -> DataFrame:
     """How far year 0's figures are off when a split counts once per matching invoice, for the codes affected."""
     rows = with_ambiguity(
         typed_transactions(books.transactions, ["num"], books.periods),
-        join_accounts(typed_splits(books.splits, ["lot_guid"]), books.accounts),
+        join_accounts(typed_splits(books.splits, ["lot_guid"], copies=True), books.accounts),
         typed_invoices(books.invoices),
         even_empty=True,
     )

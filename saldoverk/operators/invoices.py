@@ -114,7 +114,7 @@ def look_up_by_number(transactions: DataFrame, index: DataFrame, even_empty: boo
 
 
 def _with_candidates(transactions: DataFrame, splits: DataFrame, index: DataFrame, even_empty: bool) -> DataFrame:
-    rows = join_splits(look_up_by_number(transactions, index, even_empty), look_up_by_lot(splits, index))
+    rows = join_splits(look_up_by_number(transactions, index, even_empty), look_up_by_lot(splits, index), copies=True)
     # This look-up reuses the join's partitioning. Done first, it would keep Spark from splitting a hot key.
     return look_up_by_transaction(rows, index)
 
@@ -156,13 +156,44 @@ def _matching_pairs(rows: DataFrame, invoices: DataFrame) -> DataFrame:
     )
 
 
+def _with_matches(transactions: DataFrame, splits: DataFrame, invoices: DataFrame) -> DataFrame:
+    """`with_all_invoices` with each pair's `match_rule`, and the `best_guid` among its row's invoices.
+
+    Most keys belong to one invoice, which the look-up gives. Only rows with a shared key are joined again.
+    """
+    invoice = F.struct(*_shown_columns(invoices), *_INVOICE_KEYS.values())
+    entry = F.struct(F.min(invoice).alias("found"), F.count("*").alias("sharing"))
+    rows = _with_candidates(transactions, splits, stored(_by_key(invoices).agg(entry.alias("invoice"))), True)
+    by_transaction, by_lot, by_number = map(F.col, _CANDIDATES)
+    best = F.coalesce(by_transaction, by_lot, F.when(F.col("num") != "", by_number))
+    options = [
+        F.when(F.isnotnull(name), F.struct(F.lit(rule).alias("match_rule"), F.col(key).alias("match_key"), f"{name}.*"))
+        for (rule, key), name in zip(_SPLIT_KEYS.items(), _CANDIDATES)
+    ]
+    hits = rows.select(
+        "*", best["found"]["invoice_guid"].alias("best_guid"), F.inline_outer(F.array_compact(F.array(*options)))
+    ).drop(*_CANDIDATES)
+
+    keys, is_shared = ["match_key", "book_id", "match_rule"], F.expr("coalesce(sharing, 0) > 1")
+    sharers = _per_rule(invoices, _INVOICE_KEYS).select(*keys, invoice.alias("found"))
+    pairs = hits.where(~is_shared).unionByName(hits.where(is_shared).drop("found").join(sharers, keys))
+    # A pair that meets under several rules can see that from its own columns, so no shuffle is needed.
+    lowest_rule = F.coalesce(
+        *(F.when(F.col(key) == F.col("found")[_INVOICE_KEYS[rule]], rule) for rule, key in _SPLIT_KEYS.items())
+    )
+    rule = F.col("match_rule")
+    by_empty_number = (rule == BY_NUMBER) & (F.col("num") == "")
+    return pairs.where(rule.eqNullSafe(lowest_rule)).select(
+        *(name for name in rows.columns if name not in _CANDIDATES),
+        *(f"found.{name}" for name in _shown_columns(invoices)),
+        F.when(by_empty_number, BY_EMPTY_NUMBER).otherwise(rule).alias("match_rule"),
+        "best_guid",
+    )
+
+
 def with_all_invoices(transactions: DataFrame, splits: DataFrame, invoices: DataFrame) -> DataFrame:
     """`join_splits` with a row per matching invoice, or one row without an invoice if none matches."""
-    # A transaction without splits can match too, so the row key must do without a null.
-    rows = join_splits(transactions, splits).withColumn("row_guid", F.coalesce("split_guid", F.lit("")))
-    row_key = ["row_guid", "tx_guid", "book_id"]
-    pairs = _matching_pairs(rows.select(*row_key, "lot_guid", "num"), invoices)
-    return rows.join(pairs.select(*row_key, *_shown_columns(invoices)), row_key, "left").drop("row_guid")
+    return _with_matches(transactions, splits, invoices).drop("match_rule", "best_guid")
 
 
 def invoice_matches(transactions: DataFrame, splits: DataFrame, invoices: DataFrame) -> DataFrame:

@@ -5,15 +5,15 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from saldoverk.functions.guids import unpack_guids
 from saldoverk.operators.invoices import owned_invoices, with_all_invoices, with_best_invoice
 from saldoverk.operators.periods import current_years
 from saldoverk.operators.postings import (
     Denominator,
     empty_transactions,
     is_posting,
-    join_accounts,
     rejection_reason,
-    typed_splits,
+    splits_to_join,
     typed_transactions,
     valid_rows,
 )
@@ -62,10 +62,10 @@ def matched_postings(
     books: Books, *details: str, match: Match = "best", denominator: Denominator = "quantity_denom"
 ) -> DataFrame:
     """`postings.reported_postings` with `invoice_guid` and the `INVOICE_COLUMNS`: a ledger of chosen details."""
-    details = (*details, "num", "lot_guid")
+    books, details = books.packed(), (*details, "num", "lot_guid")
     transactions = typed_transactions(books.transactions, details, books.periods)
-    splits = join_accounts(typed_splits(books.splits, details, denominator), books.accounts)
-    return valid_rows(match_invoices(transactions, splits, owned_invoices(books), match))
+    splits = splits_to_join(books, details, denominator)
+    return unpack_guids(valid_rows(match_invoices(transactions, splits, owned_invoices(books), match)))
 
 
 def build_ledger(books: Books, match: Match = "best", denominator: Denominator = "quantity_denom") -> DataFrame:
@@ -79,10 +79,11 @@ def ledger_and_rejects(books: Books, match: Match = "best", denominator: Denomin
 
     Under 'all', a rejected split too comes once per invoice that it matches.
     """
+    books = books.packed()
     transactions = typed_transactions(books.transactions, LEDGER_DETAILS)
-    splits = join_accounts(typed_splits(books.splits, LEDGER_DETAILS, denominator), books.accounts)
+    splits = splits_to_join(books, LEDGER_DETAILS, denominator)
     dated = transactions.join(current_years(books.periods), "book_id", "left")
-    return (
+    return unpack_guids(
         match_invoices(dated, splits, owned_invoices(books), match)
         .where("split_guid IS NOT NULL")
         .unionByName(empty_transactions(transactions, books.splits), allowMissingColumns=True)

@@ -1,8 +1,9 @@
 """From raw splits to postings: splits with a transaction, an account and a valid code, date and value.
 
 Each table is typed before it is joined, so a date is parsed once per transaction and a code once per
-account. Repeated rows go through `distinct`, which collapses them on the map side however many copies
-there are. As that keeps Spark from pruning columns, callers name the `DETAILS` they need.
+account. Repeated transactions go through `distinct` first, so that copies never multiply each other. Repeated
+splits may wait until after the join, which brings them together anyway and can split a hot key. As
+`distinct` keeps Spark from pruning columns, callers name the `DETAILS` they need.
 """
 
 from collections.abc import Collection
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from saldoverk.functions.accounts import account_code
 from saldoverk.functions.dates import posting_date
+from saldoverk.functions.guids import unpack_guids
 from saldoverk.functions.money import amount
 from saldoverk.functions.text import one_line, strip_newlines
 from saldoverk.operators.periods import through_year_end
@@ -66,9 +68,9 @@ def typed_transactions(
 
 
 def typed_splits(
-    splits: DataFrame, details: Collection[str] = (), denominator: Denominator = "quantity_denom"
+    splits: DataFrame, details: Collection[str] = (), denominator: Denominator = "quantity_denom", copies: bool = False
 ) -> DataFrame:
-    """Each split once, with its exact `value` (null if invalid).
+    """Each split once, with its exact `value` (null if invalid). `copies` leaves repeats for `join_splits` to drop.
 
     Reports divide by the quantity's denominator unless told otherwise. The amount's own denominator
     differs from it mainly on fund accounts.
@@ -80,7 +82,7 @@ def typed_splits(
     typed = {"value": amount("value_num", denominator)}
     if "memo" in kept:
         typed["memo"] = one_line("memo")
-    return _once(rows, "split_guid").withColumns(typed)
+    return (rows if copies else _once(rows, "split_guid")).withColumns(typed)
 
 
 def typed_accounts(accounts: DataFrame) -> DataFrame:
@@ -102,6 +104,13 @@ def join_accounts(splits: DataFrame, accounts: DataFrame) -> DataFrame:
     return splits.join(known, ACCOUNT_KEY, "left")
 
 
+def splits_to_join(
+    books: Books, details: Collection[str] = (), denominator: Denominator = "quantity_denom"
+) -> DataFrame:
+    """The splits for `join_splits`: typed and with their accounts, but still with their copies."""
+    return join_accounts(typed_splits(books.splits, details, denominator, copies=True), books.accounts)
+
+
 def on_accounts(books: Books, wanted: Column) -> Books:
     """The books with only the splits whose typed account is wanted, so that no later step handles the others."""
     accounts = typed_accounts(books.accounts).where(wanted)
@@ -112,12 +121,16 @@ def empty_transactions(transactions: DataFrame, splits: DataFrame) -> DataFrame:
     return transactions.join(splits.select(TRANSACTION_KEY).distinct(), TRANSACTION_KEY, "left_anti")
 
 
-def join_splits(transactions: DataFrame, splits: DataFrame) -> DataFrame:
-    """Typed transactions with their typed splits. Empty transactions stay and orphan splits vanish."""
+def join_splits(transactions: DataFrame, splits: DataFrame, copies: bool = False) -> DataFrame:
+    """Typed transactions with their typed splits. Empty transactions stay and orphan splits vanish.
+
+    If the splits still have their `copies`, these are dropped where the join leaves them, without a shuffle.
+    """
     # Spark cannot split a hot key on the right of a left join, so the empty transactions are a branch of
     # their own. It is optimised away wherever only rows with a split are kept.
     empty = empty_transactions(transactions, splits)
-    return transactions.join(splits, TRANSACTION_KEY).unionByName(empty, allowMissingColumns=True)
+    joined = transactions.join(splits, TRANSACTION_KEY)
+    return (joined.distinct() if copies else joined).unionByName(empty, allowMissingColumns=True)
 
 
 def joined_rows(books: Books, *details: str, denominator: Denominator = "quantity_denom") -> DataFrame:

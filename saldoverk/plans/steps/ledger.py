@@ -17,7 +17,8 @@ def listed(rows: DataFrame) -> DataFrame:
 
 def _matched(books: Books, typed_invoices: DataFrame, match: ledger.Match) -> DataFrame:
     transactions = postings.typed_transactions(books.transactions, ["num"])
-    return ledger.match_invoices(transactions, postings.typed_splits(books.splits, ["lot_guid"]), typed_invoices, match)
+    splits = postings.typed_splits(books.splits, ["lot_guid"], copies=True)
+    return ledger.match_invoices(transactions, splits, typed_invoices, match)
 
 
 def join_splits(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,9 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saldoverk.frames import union_all
+from saldoverk.functions.guids import SPLIT_REFERENCES, pack_guids
 from saldoverk.session import apply_defaults
 from saldoverk.sources.schemas import BOOK_TABLES, STACKED, TABLES, TABLES_WITH_COPIES
 
+# The guids that travel with a split or are compared with one. An invoice's own guid is ranked, so it stays text.
+_PACKED_GUIDS = {
+    "transactions": ("guid",),
+    "splits": ("guid", *SPLIT_REFERENCES),
+    "accounts": ("guid", "parent_guid"),
+    "invoices": ("post_txn", "post_lot"),
+}
+
 
 class Books:
     """Any number of books, told apart by `book_id`. A table is opened when it is first used."""
@@ -89,6 +98,10 @@ class Books:
         """A table with every row once."""
         return self.table(name).distinct() if name in TABLES_WITH_COPIES else self.table(name)
 
+    def packed(self) -> Books:
+        """The same books for joining with fewer bytes. Postings made of them need `guids.unpack_guids`."""
+        return Books(lambda name: pack_guids(self.table(name), _PACKED_GUIDS.get(name, ())))
+
     def stacked(self) -> DataFrame:
         """The six book tables, every row once, in the `schemas.STACKED` layout."""
         tables = [self.without_copies(name).withColumn("table_name", F.lit(name)) for name in BOOK_TABLES]
