@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from saldoverk.frames import union_all
 from saldoverk.functions.fingerprints import fingerprint
 from saldoverk.jobs.closing import DEFAULT_OPTIONS, Closing, ExportOptions
-from saldoverk.operators.sie_records import number_lines
 from saldoverk.scratch import stored
-from saldoverk.sinks.sie_files import read_documents, write_documents
+from saldoverk.sinks.sie_files import in_pieces, numbered, read_documents, without_books, write_pieces
 from saldoverk.sinks.versions import VersionedFolder
 from saldoverk.sources.books import Books
 
@@ -53,16 +52,16 @@ class DocumentFolder:
         """
         before = self.record()
         closing = Closing.of(books if only is None else books.only(only), options)
-        lines = stored(number_lines(closing.document_lines()))
-        rendered = lines.groupBy("book_id").agg(
+        pieces = in_pieces(closing.document_lines())
+        rendered = numbered(pieces).groupBy("book_id").agg(
             F.count("*").alias("line_count"), fingerprint("line_no", "line").alias("fingerprint")
         )
         # A document that is as recorded finds its folder here. The others are left without one.
         compared = stored(rendered.join(before, ["book_id", "line_count", "fingerprint"], "left"))
         untouched = before.limit(0) if only is None else before.join(only, "book_id", "left_anti")
         with self.folder.publish("refresh") as version:
-            changed = lines.join(compared.where("folder IS NULL"), "book_id", "left_semi")
-            write_documents(changed, f"{version.draft}/sie", order=["line_no"])
+            unchanged = compared.where("folder IS NOT NULL").select("book_id")
+            write_pieces(without_books(pieces, unchanged), f"{version.draft}/sie")
             record = compared.fillna({"folder": f"{version.name}/sie"}).unionByName(untouched)
             record.write.parquet(f"{version.draft}/record")
         return (

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from saldoverk.scratch import compact_writer
 from saldoverk.sinks.versions import Label, VersionedFolder
 from saldoverk.sources.saves import SAVE_COLUMNS, recency
 from saldoverk.sources.schemas import TABLES
@@ -64,5 +65,5 @@ class SaveTable:
 
     def _write(self, rows: DataFrame, sources: DataFrame, label: Label, *, full: bool) -> None:
         with self.folder.publish(label, full=full) as version:
-            rows.write.partitionBy(*self._partition_by).parquet(f"{version.draft}/rows")
+            compact_writer(rows).partitionBy(*self._partition_by).parquet(f"{version.draft}/rows")
             sources.write.parquet(f"{version.draft}/sources")

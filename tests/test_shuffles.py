@@ -6,7 +6,8 @@ import pytest
 
 from saldoverk import read_books
 from saldoverk.functions.guids import pack_guids, unpack_guids
-from saldoverk.operators import ledger
+from saldoverk.operators import ledger, sie_records
+from saldoverk.sinks import sie_files
 from tests.support.comparing import rows_of
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -40,3 +41,9 @@ def test_packing_halves_a_guid_and_loses_no_other_text(spark):
 @pytest.mark.parametrize("match", ["best", "all"])
 def test_the_ledger_of_documents_is_never_shuffled_by_split(books, shuffle_keys, match):
     assert not re.search("split_guid|row_guid", shuffle_keys(ledger.document_ledger(books, match)))
+
+
+def test_pieces_are_numbered_without_sorting_them_again(spark):
+    order = [f"id AS {name}" for name in sie_records.DOCUMENT_ORDER]
+    pieces = sie_files.in_pieces(spark.range(300).selectExpr("string(id % 3) AS book_id", "string(id) AS line", *order))
+    assert set(rows_of(sie_files.numbered(pieces))) == {(str(n % 3), n // 3 + 1, str(n)) for n in range(300)}
