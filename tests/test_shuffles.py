@@ -7,6 +7,7 @@ import pytest
 from saldoverk import read_books
 from saldoverk.functions.guids import pack_guids, unpack_guids
 from saldoverk.operators import ledger, sie_records
+from saldoverk.plans.catalog import all_queries
 from saldoverk.sinks import sie_files
 from tests.support.comparing import rows_of
 
@@ -47,3 +48,7 @@ def test_pieces_are_numbered_without_sorting_them_again(spark):
     order = [f"id AS {name}" for name in sie_records.DOCUMENT_ORDER]
     pieces = sie_files.in_pieces(spark.range(300).selectExpr("string(id % 3) AS book_id", "string(id) AS line", *order))
     assert set(rows_of(sie_files.numbered(pieces))) == {(str(n % 3), n // 3 + 1, str(n)) for n in range(300)}
+
+
+def test_all_matches_are_not_joined_back_to_their_rows(spark, sample_folder, shuffle_keys):
+    assert "row_guid" not in shuffle_keys(all_queries()["ledger_all_matches"](spark, sample_folder))
