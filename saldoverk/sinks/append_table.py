@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from saldoverk.scratch import compact_writer
 from saldoverk.sinks.versions import Label, Version, VersionedFolder
 
 
@@ -27,7 +28,7 @@ class AppendTable:
         if merged := self._carried():
             rows = self.folder.read_versions(merged, "rows", self._schema).unionByName(rows)
         with self.folder.publish(label, replacing=merged) as version:
-            rows.write.parquet(f"{version.draft}/rows")
+            compact_writer(rows).parquet(f"{version.draft}/rows")
         return True
 
     def _carried(self) -> list[Version]:

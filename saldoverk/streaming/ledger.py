@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from saldoverk.functions.guids import SPLIT_REFERENCES, pack_guids, unpack_guids
 from saldoverk.functions.money import MONEY
 from saldoverk.operators import invoices
 from saldoverk.operators.ledger import LEDGER_COLUMNS, LEDGER_DETAILS
@@ -18,13 +19,14 @@ from saldoverk.operators.postings import (
     typed_splits,
     typed_transactions,
 )
-from saldoverk.scratch import short_lived_folder, stored
+from saldoverk.scratch import short_lived_folder, stored, write_table
 from saldoverk.sinks.append_table import AppendTable
 from saldoverk.sources.books import Books
 from saldoverk.streaming.live_report import LiveReport
 
 _COLUMNS = (*LEDGER_COLUMNS, "raw_code", "reason")
 _TYPES = {"current_year": "boolean", "post_date": "date", "code": "int", "value": MONEY}
+_MOST_BROADCAST_BOOKS = 500_000
 
 
 class LiveLedger(LiveReport):
@@ -37,21 +39,24 @@ class LiveLedger(LiveReport):
 
     def follow(self, splits: DataFrame, books: Books) -> StreamingQuery:
         """Append a stream of splits. The other tables are taken from `books` as they are now."""
+        books = books.packed()
         index = invoices.invoice_index(invoices.owned_invoices(books))
         numbered = invoices.look_up_by_number(typed_transactions(books.transactions, LEDGER_DETAILS), index)
         transactions = stored(
-            invoices.look_up_by_transaction(numbered, index)
-            .join(current_years(books.periods), "book_id", "left")
-            .withColumn("has_transaction", F.lit(True))
+            numbered.join(current_years(books.periods), "book_id", "left").withColumn("has_transaction", F.lit(True))
         )
 
         def append(batch: DataFrame, batch_id: int) -> None:
             with short_lived_folder(self.spark, "batch") as scratch:
-                new = invoices.look_up_by_lot(join_accounts(self._as_table(batch, scratch), books.accounts), index)
-                rows = _posted_or_rejected(invoices.choose_invoice(new.join(transactions, TRANSACTION_KEY, "left")))
-                self._table.append(rows, batch_id)
+                new = self._as_table(pack_guids(batch, ["split_guid"]), scratch)
+                accounts, candidates, known = _of_same_books(new, scratch, books.accounts, index, transactions)
+                rows = invoices.look_up_by_lot(join_accounts(new, accounts), candidates)
+                rows = invoices.look_up_by_transaction(rows.join(known, TRANSACTION_KEY, "left"), candidates)
+                self._table.append(unpack_guids(_posted_or_rejected(invoices.choose_invoice(rows))), batch_id)
 
-        return self._once_per_batch(typed_splits(splits, LEDGER_DETAILS), self._table.folder, append)
+        # A split's own guid is the key of the stream's state, which outlives a run, so it is packed afterwards.
+        arriving = typed_splits(pack_guids(splits, SPLIT_REFERENCES), LEDGER_DETAILS)
+        return self._once_per_batch(arriving, self._table.folder, append)
 
     def read(self) -> DataFrame:
         return self._table.read().where("reason IS NULL").select(*LEDGER_COLUMNS)
@@ -61,6 +66,14 @@ class LiveLedger(LiveReport):
         return self._table.read().where("reason IS NOT NULL").select(*REJECTED_COLUMNS)
 
 
+def _of_same_books(batch: DataFrame, scratch: str, *tables: DataFrame) -> list[DataFrame]:
+    """The tables without the books that a batch does not touch, unless there are too many ids to broadcast."""
+    book_ids = write_table(batch.select("book_id").distinct(), f"{scratch}/books")
+    if book_ids.count() > _MOST_BROADCAST_BOOKS:
+        return list(tables)
+    return [table.join(F.broadcast(book_ids), "book_id", "left_semi") for table in tables]
+
+
 def _posted_or_rejected(joined: DataFrame) -> DataFrame:
     """The ledger rows and the rejected rows among joined splits. Valid ones beyond year 0 are neither."""
     return (

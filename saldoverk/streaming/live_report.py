@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from saldoverk.scratch import short_lived_folder, write_table
+from saldoverk.scratch import compact_writer, short_lived_folder, write_table
 from saldoverk.session import settings, stream_defaults
 from saldoverk.sinks.keyed_table import KeyedTable
 from saldoverk.sinks.versions import VersionedFolder
@@ -74,5 +74,5 @@ class LiveReport:
         Inside a stateful stream Spark plans without adaptive execution, so it could neither split a
         hot key nor see that the batch is small enough to spare the other side a shuffle.
         """
-        batch.write.parquet(f"{scratch}/batch")
+        compact_writer(batch).parquet(f"{scratch}/batch")
         return self.spark.read.schema(batch.schema).parquet(f"{scratch}/batch")

@@ -9,6 +9,7 @@ from saldoverk.functions.guids import pack_guids, unpack_guids
 from saldoverk.operators import ledger, sie_records
 from saldoverk.plans.catalog import all_queries
 from saldoverk.sinks import sie_files
+from saldoverk.streaming.ledger import _of_same_books
 from tests.support.comparing import rows_of
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -52,3 +53,8 @@ def test_pieces_are_numbered_without_sorting_them_again(spark):
 
 def test_all_matches_are_not_joined_back_to_their_rows(spark, sample_folder, shuffle_keys):
     assert "row_guid" not in shuffle_keys(all_queries()["ledger_all_matches"](spark, sample_folder))
+
+
+def test_a_batch_meets_only_the_transactions_of_its_own_books(books, output):
+    [met] = _of_same_books(books.only(["007"]).splits, output, books.transactions)
+    assert 0 < met.count() == books.only(["007"]).transactions.count() < books.transactions.count()
