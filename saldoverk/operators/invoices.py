@@ -138,24 +138,6 @@ def with_ambiguity(transactions: DataFrame, splits: DataFrame, invoices: DataFra
     return rows.withColumn("ambiguous", F.coalesce(ambiguous, F.lit(False))).drop(*_CANDIDATES)
 
 
-def _matching_pairs(rows: DataFrame, invoices: DataFrame) -> DataFrame:
-    """One row per row and invoice that match, with `match_rule`."""
-    pairs = _per_rule(rows, _SPLIT_KEYS).join(
-        _per_rule(invoices, _INVOICE_KEYS), ["match_key", "book_id", "match_rule"]
-    )
-    # A pair that meets under several rules can see that from its own columns, so no shuffle is needed.
-    lowest_rule = F.coalesce(
-        *(F.when(F.col(key) == F.col(_INVOICE_KEYS[rule]), rule) for rule, key in _SPLIT_KEYS.items())
-    )
-    rule = F.col("match_rule")
-    by_empty_number = (rule == BY_NUMBER) & (F.col("num") == "")
-    return pairs.where(rule == lowest_rule).select(
-        *rows.columns,
-        *_shown_columns(invoices),
-        F.when(by_empty_number, BY_EMPTY_NUMBER).otherwise(rule).alias("match_rule"),
-    )
-
-
 def _with_matches(transactions: DataFrame, splits: DataFrame, invoices: DataFrame) -> DataFrame:
     """`with_all_invoices` with each pair's `match_rule`, and the `best_guid` among its row's invoices.
 
@@ -199,12 +181,8 @@ def with_all_invoices(transactions: DataFrame, splits: DataFrame, invoices: Data
 def invoice_matches(transactions: DataFrame, splits: DataFrame, invoices: DataFrame) -> DataFrame:
     """Every matching pair of a split and an invoice, with its rule and whether it is the split's best."""
     invoices = invoices.select("invoice_guid", "book_id", *_INVOICE_KEYS.values())
-    rows = (
-        with_best_invoice(transactions, splits, invoices)
-        .where("split_guid IS NOT NULL")
-        .selectExpr("book_id", "split_guid", *_SPLIT_KEYS.values(), "invoice_guid AS best_guid")
-    )
-    return _matching_pairs(rows, invoices).selectExpr(
+    pairs = _with_matches(transactions, splits, invoices).where("split_guid IS NOT NULL AND match_rule IS NOT NULL")
+    return pairs.selectExpr(
         "book_id", "split_guid", "invoice_guid", "tx_guid", "match_rule", "invoice_guid <=> best_guid AS is_best"
     )
 

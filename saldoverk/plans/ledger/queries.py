@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from saldoverk.functions.guids import unpack_guids
 from saldoverk.functions.money import in_cents
 from saldoverk.jobs import tables
 from saldoverk.operators import invoices
@@ -63,12 +64,13 @@ def rejected_rows(spark: SparkSession, folder: str, output: str | None = None) -
 
 def invoice_matches(spark: SparkSession, folder: str) -> DataFrame:
     """Every invoice that each split belongs to, by transaction, lot or number, with the best one marked."""
-    books = read_books(spark, folder)
-    return invoices.invoice_matches(
+    books = read_books(spark, folder).packed()
+    matches = invoices.invoice_matches(
         typed_transactions(books.transactions, ["num"]),
-        typed_splits(books.splits, ["lot_guid"]),
+        typed_splits(books.splits, ["lot_guid"], copies=True),
         invoices.typed_invoices(books.invoices),
     )
+    return unpack_guids(matches)
 
 
 def clean_ledger(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

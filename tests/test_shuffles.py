@@ -58,3 +58,7 @@ def test_all_matches_are_not_joined_back_to_their_rows(spark, sample_folder, shu
 def test_a_batch_meets_only_the_transactions_of_its_own_books(books, output):
     [met] = _of_same_books(books.only(["007"]).splits, output, books.transactions)
     assert 0 < met.count() == books.only(["007"]).transactions.count() < books.transactions.count()
+
+
+def test_invoice_matches_are_never_shuffled_by_split(spark, sample_folder, shuffle_keys):
+    assert "split_guid" not in shuffle_keys(all_queries()["invoice_matches"](spark, sample_folder))
