@@ -128,15 +128,19 @@ def join_splits(transactions: DataFrame, splits: DataFrame, copies: bool = False
     """
     # Spark cannot split a hot key on the right of a left join, so the empty transactions are a branch of
     # their own. It is optimised away wherever only rows with a split are kept.
-    empty = empty_transactions(transactions, splits)
-    joined = transactions.join(splits, TRANSACTION_KEY)
+    # Without the transactions that lack a key, both branches read the same rows and share one shuffle.
+    has_key = F.expr("tx_guid IS NOT NULL AND book_id IS NOT NULL")
+    keyed = transactions.where(has_key)
+    empty = empty_transactions(keyed, splits).unionByName(transactions.where(~has_key))
+    joined = keyed.join(splits, TRANSACTION_KEY)
     return (joined.distinct() if copies else joined).unionByName(empty, allowMissingColumns=True)
 
 
 def joined_rows(books: Books, *details: str, denominator: Denominator = "quantity_denom") -> DataFrame:
     """Every transaction with its splits and their accounts, typed but not yet checked."""
-    splits = join_accounts(typed_splits(books.splits, details, denominator), books.accounts)
-    return join_splits(typed_transactions(books.transactions, details), splits)
+    books = books.packed()
+    splits = splits_to_join(books, details, denominator)
+    return unpack_guids(join_splits(typed_transactions(books.transactions, details), splits, copies=True))
 
 
 def is_posting() -> Column:

@@ -26,6 +26,7 @@ from pyspark.sql.types import StructType
 
 from saldoverk.filesystem import create_marker, list_names, locate
 from saldoverk.frames import union_all
+from saldoverk.scratch import compact_writer
 
 # What a version applies: something with a name, or the number of a stream's batch.
 Label = str | int
@@ -172,7 +173,7 @@ class VersionedFolder:
 def replace_table(rows: DataFrame, root: str, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Publish a Parquet table in place of the one that `root` holds, and return it as read from there."""
     with VersionedFolder(rows.sparkSession, root).publish(label, full=True) as version:
-        rows.write.partitionBy(*partition_by).parquet(f"{version.draft}/rows")
+        compact_writer(rows).partitionBy(*partition_by).parquet(f"{version.draft}/rows")
     return rows.sparkSession.read.schema(rows.schema).parquet(f"{version.path}/rows")
 
 

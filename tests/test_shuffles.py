@@ -6,7 +6,7 @@ import pytest
 
 from saldoverk import read_books
 from saldoverk.functions.guids import pack_guids, unpack_guids
-from saldoverk.operators import ledger, sie_records
+from saldoverk.operators import ledger, postings, sie_records
 from saldoverk.plans.catalog import all_queries
 from saldoverk.sinks import sie_files
 from saldoverk.streaming.ledger import _of_same_books
@@ -62,3 +62,7 @@ def test_a_batch_meets_only_the_transactions_of_its_own_books(books, output):
 
 def test_invoice_matches_are_never_shuffled_by_split(spark, sample_folder, shuffle_keys):
     assert "split_guid" not in shuffle_keys(all_queries()["invoice_matches"](spark, sample_folder))
+
+
+def test_joined_rows_are_never_shuffled_by_split(books, shuffle_keys):
+    assert "split_guid" not in shuffle_keys(postings.joined_rows(books, *ledger.LEDGER_DETAILS))
