@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saldoverk.frames import union_all
+from saldoverk.functions.guids import pack_guids, unpack_guids
 from saldoverk.operators.carrying import book_cuts, carried_rows, carry_date, is_carried, is_closed
-from saldoverk.scratch import stored
+from saldoverk.scratch import compact_writer, stored
 from saldoverk.session import run_together
 from saldoverk.sinks.versions import VersionedFolder
 
@@ -42,7 +43,8 @@ class PostingArchive:
         moved. As periods move on, earlier carried rows become part of the new ones. Periods that reach back
         into what has been archived are refused, since the live table cannot give their figures.
         """
-        new = stored(self._unseen(postings)).withColumn("source_count", F.lit(1).cast("bigint"))
+        unseen = unpack_guids(stored(pack_guids(self._unseen(postings))))
+        new = unseen.withColumn("source_count", F.lit(1).cast("bigint"))
         earlier = [self.live()] if self.folder.current() else []
         rows = union_all([*earlier, new]).join(stored(book_cuts(periods)), "book_id", "left")
         if earlier:
@@ -57,7 +59,9 @@ class PostingArchive:
             "archive": rows.where(is_closed() & ~is_carried()).drop("cut", "source_count"),
         }
         with self.folder.publish("archive") as version:
-            writes = [partial(table.write.parquet, f"{version.draft}/{name}") for name, table in tables.items()]
+            writes = [
+                partial(compact_writer(table).parquet, f"{version.draft}/{name}") for name, table in tables.items()
+            ]
             run_together(self.folder.spark, writes)
         return True
 

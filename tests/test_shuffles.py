@@ -6,6 +6,7 @@ import pytest
 
 from saldoverk import read_books
 from saldoverk.functions.guids import pack_guids, unpack_guids
+from saldoverk.jobs.posting_archive import PostingArchive
 from saldoverk.operators import ledger, postings, sie_records
 from saldoverk.plans.catalog import all_queries
 from saldoverk.sinks import sie_files
@@ -66,3 +67,10 @@ def test_invoice_matches_are_never_shuffled_by_split(spark, sample_folder, shuff
 
 def test_joined_rows_are_never_shuffled_by_split(books, shuffle_keys):
     assert "split_guid" not in shuffle_keys(postings.joined_rows(books, *ledger.LEDGER_DETAILS))
+
+
+def test_both_tables_of_an_archive_are_written_compactly(spark, books, output):
+    archive = PostingArchive(spark, output)
+    archive.update(postings.all_postings(books, "lot_guid"), books.periods)
+    files = [*archive.live().inputFiles(), *archive.archived().inputFiles()]
+    assert files and all(file.endswith(".zstd.parquet") for file in files)
