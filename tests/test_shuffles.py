@@ -74,3 +74,7 @@ def test_both_tables_of_an_archive_are_written_compactly(spark, books, output):
     archive.update(postings.all_postings(books, "lot_guid"), books.periods)
     files = [*archive.live().inputFiles(), *archive.archived().inputFiles()]
     assert files and all(file.endswith(".zstd.parquet") for file in files)
+
+
+def test_the_whole_ledger_is_never_shuffled_by_split(books, shuffle_keys):
+    assert "split_guid" not in shuffle_keys(ledger.build_ledger(books))
