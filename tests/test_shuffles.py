@@ -78,3 +78,7 @@ def test_both_tables_of_an_archive_are_written_compactly(spark, books, output):
 
 def test_the_whole_ledger_is_never_shuffled_by_split(books, shuffle_keys):
     assert "split_guid" not in shuffle_keys(ledger.build_ledger(books))
+
+
+def test_defects_are_counted_without_a_shuffle_by_split(spark, sample_folder, shuffle_keys):
+    assert "split_guid" not in shuffle_keys(all_queries()["export_readiness"](spark, sample_folder))
