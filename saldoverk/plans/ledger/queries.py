@@ -19,21 +19,39 @@ WITH invoiced_lots AS (
     LEFT JOIN customers c ON c.guid = i.owner_guid AND c.book_id = i.book_id
     LEFT JOIN vendors v ON v.guid = i.owner_guid AND v.book_id = i.book_id
     GROUP BY i.book_id, i.post_lot
+),
+marked_splits AS (
+    SELECT s.book_id, s.tx_guid, s.account_guid, l.post_lot IS NOT NULL AS invoiced, l.of_customer, l.of_vendor
+    FROM splits s
+    LEFT JOIN invoiced_lots l ON l.post_lot = s.lot_guid AND l.book_id = s.book_id
+    WHERE s.lot_guid IS NOT NULL
+    UNION ALL
+    -- Most splits have no lot, and are led past the join.
+    SELECT book_id, tx_guid, account_guid, false, false, false FROM splits WHERE lot_guid IS NULL
+),
+per_transaction AS (
+    SELECT s.book_id,
+           a.account_type,
+           count(*) AS split_count,
+           count_if(s.invoiced) AS invoiced_splits,
+           count_if(s.of_customer) AS customer_splits,
+           count_if(s.of_vendor) AS vendor_splits
+    FROM marked_splits s
+    LEFT JOIN accounts a ON a.guid = s.account_guid AND a.book_id = s.book_id
+    -- Joined last, the transactions leave their splits together for this grouping.
+    JOIN (SELECT /*+ REBALANCE */ DISTINCT guid, book_id FROM transactions) t
+      ON t.guid = s.tx_guid AND t.book_id = s.book_id
+    GROUP BY s.tx_guid, s.book_id, a.account_type
 )
-SELECT s.book_id,
-       a.account_type,
-       count(*) AS split_count,
-       count(DISTINCT s.tx_guid) AS transaction_count,
-       count(l.post_lot) AS invoiced_splits,
-       count_if(l.of_customer) AS customer_splits,
-       count_if(l.of_vendor) AS vendor_splits
-FROM splits s
-LEFT SEMI JOIN transactions t ON t.guid = s.tx_guid AND t.book_id = s.book_id
-LEFT JOIN accounts a ON a.guid = s.account_guid AND a.book_id = s.book_id
--- Splits without a lot are shuffled by their own guid, not all to the same task.
-LEFT JOIN invoiced_lots l
-       ON l.post_lot = coalesce(s.lot_guid, s.guid) AND l.book_id = s.book_id AND s.lot_guid IS NOT NULL
-GROUP BY s.book_id, a.account_type
+SELECT book_id,
+       account_type,
+       sum(split_count) AS split_count,
+       count(*) AS transaction_count,
+       sum(invoiced_splits) AS invoiced_splits,
+       sum(customer_splits) AS customer_splits,
+       sum(vendor_splits) AS vendor_splits
+FROM per_transaction
+GROUP BY book_id, account_type
 """
 
 
