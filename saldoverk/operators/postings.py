@@ -177,8 +177,11 @@ def with_outcome(joined: DataFrame) -> DataFrame:
 
 def rejected_rows(books: Books, denominator: Denominator = "quantity_denom") -> DataFrame:
     """The joined rows that are not postings, with the reason and the raw values to repair."""
-    joined = joined_rows(books, "raw_post_date", denominator=denominator)
-    return joined.where(~is_posting()).withColumn("reason", rejection_reason()).select(*REJECTED_COLUMNS)
+    books = books.packed()
+    splits = splits_to_join(books, denominator=denominator).drop("name", "account_type")
+    transactions = typed_transactions(books.transactions, ["raw_post_date"])
+    rejected = join_splits(transactions, splits, copies=True).where(~is_posting())
+    return unpack_guids(rejected.withColumn("reason", rejection_reason()).select(*REJECTED_COLUMNS))
 
 
 def all_postings(books: Books, *details: str, denominator: Denominator = "quantity_denom") -> DataFrame:

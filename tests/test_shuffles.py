@@ -86,3 +86,7 @@ def test_defects_are_counted_without_a_shuffle_by_split(spark, sample_folder, sh
 
 def test_the_activity_count_leads_splits_without_a_lot_past_the_join(spark, sample_folder, shuffle_keys):
     assert "coalesce" not in shuffle_keys(all_queries()["book_sql"](spark, sample_folder))
+
+
+def test_rejected_rows_are_never_shuffled_by_split(books, shuffle_keys):
+    assert "split_guid" not in shuffle_keys(postings.rejected_rows(books))
