@@ -9,6 +9,7 @@ from saldoverk.functions.guids import pack_guids, unpack_guids
 from saldoverk.jobs.posting_archive import PostingArchive
 from saldoverk.operators import ledger, postings, sie_records
 from saldoverk.plans.catalog import all_queries
+from saldoverk.plans.journal.queries import current_ledger
 from saldoverk.sinks import sie_files
 from saldoverk.streaming.ledger import _of_same_books
 from tests.support.comparing import rows_of
@@ -90,3 +91,7 @@ def test_the_activity_count_leads_splits_without_a_lot_past_the_join(spark, samp
 
 def test_rejected_rows_are_never_shuffled_by_split(books, shuffle_keys):
     assert "split_guid" not in shuffle_keys(postings.rejected_rows(books))
+
+
+def test_the_ledger_of_vouchers_is_never_shuffled_by_split(books, shuffle_keys):
+    assert "split_guid" not in shuffle_keys(current_ledger(books, "description", "memo"))
