@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from saldoverk.functions.text import strip_newlines
 from saldoverk.operators.postings import join_splits
+from saldoverk.operators.shelves import SHELF, for_look_up, is_shelved, shelf_key
 from saldoverk.scratch import stored
 from saldoverk.sources.books import Books
 
@@ -64,7 +65,7 @@ def owned_invoices(books: Books) -> DataFrame:
 
 def _shown_columns(invoices: DataFrame) -> list[str]:
     """What a match adds to a split, the invoice's guid first."""
-    hidden = {"invoice_guid", "book_id", *_INVOICE_KEYS.values()}
+    hidden = {"invoice_guid", "book_id", SHELF, *_INVOICE_KEYS.values()}
     return ["invoice_guid", *(name for name in invoices.columns if name not in hidden)]
 
 
@@ -75,23 +76,25 @@ def _per_rule(rows: DataFrame, keys: dict[int, str]) -> DataFrame:
 
 
 def _by_key(invoices: DataFrame) -> GroupedData:
-    return _per_rule(invoices, _INVOICE_KEYS).groupBy("match_key", "book_id", "match_rule")
+    return _per_rule(invoices, _INVOICE_KEYS).groupBy("match_key", "book_id", "match_rule", *shelf_key(invoices))
 
 
-def invoice_index(invoices: DataFrame) -> DataFrame:
-    """The lowest-guid `invoice` per book, rule and key. Looking a row up in it never multiplies the row.
+def _for_all_rules(index: DataFrame) -> DataFrame:
+    """An index is stored, as each rule reads it, unless the rules can share the shuffle that shelved its invoices."""
+    return index if is_shelved(index) else stored(index)
 
-    It is stored, as each rule reads it.
-    """
-    return stored(_by_key(invoices).agg(F.min(F.struct(*_shown_columns(invoices))).alias("invoice")))
+
+def invoice_index(invoices: DataFrame) -> DataFrame:
+    """The lowest-guid `invoice` per book, rule and key. Looking a row up in it never multiplies the row."""
+    return _for_all_rules(_by_key(invoices).agg(F.min(F.struct(*_shown_columns(invoices))).alias("invoice")))
 
 
 def _look_up(rows: DataFrame, index: DataFrame, rule: int, condition: str) -> DataFrame:
-    found = index.where(f"match_rule = {rule}").selectExpr(
-        "match_key", "book_id AS match_book", f"invoice AS invoice_{rule}"
-    )
-    joined = rows.join(found, F.expr(f"{condition} AND book_id = match_book"), "left")
-    return joined.drop("match_key", "match_book")
+    book = {name: f"match_{name}" for name in ("book_id", *shelf_key(index))}
+    found = index.where(f"match_rule = {rule}").selectExpr("match_key", *book, f"invoice AS invoice_{rule}")
+    same_book = " AND ".join(map(" = ".join, book.items()))
+    joined = rows.join(for_look_up(found).withColumnsRenamed(book), F.expr(f"{condition} AND {same_book}"), "left")
+    return joined.drop("match_key", *book.values())
 
 
 def look_up_by_transaction(rows: DataFrame, index: DataFrame) -> DataFrame:
@@ -101,6 +104,8 @@ def look_up_by_transaction(rows: DataFrame, index: DataFrame) -> DataFrame:
 
 def look_up_by_lot(splits: DataFrame, index: DataFrame) -> DataFrame:
     """Attach the candidate invoice that has a split's lot."""
+    if is_shelved(splits):
+        return _look_up(splits, index, BY_LOT, "lot_guid = match_key")
     # Most splits have no lot. Scanning twice to lead them past the join costs less than shuffling them.
     in_lots = _look_up(splits.where("lot_guid IS NOT NULL"), index, BY_LOT, "lot_guid = match_key")
     return in_lots.unionByName(splits.where("lot_guid IS NULL"), allowMissingColumns=True)
@@ -141,11 +146,11 @@ def with_ambiguity(transactions: DataFrame, splits: DataFrame, invoices: DataFra
 def _with_matches(transactions: DataFrame, splits: DataFrame, invoices: DataFrame) -> DataFrame:
     """`with_all_invoices` with each pair's `match_rule`, and the `best_guid` among its row's invoices.
 
-    Most keys belong to one invoice, which the look-up gives. Only rows with a shared key are joined again.
+    Most keys belong to one invoice, which the look-up gives. Only rows with a shared key are shuffled again.
     """
     invoice = F.struct(*_shown_columns(invoices), *_INVOICE_KEYS.values())
     entry = F.struct(F.min(invoice).alias("found"), F.count("*").alias("sharing"))
-    rows = _with_candidates(transactions, splits, stored(_by_key(invoices).agg(entry.alias("invoice"))), True)
+    rows = _with_candidates(transactions, splits, _for_all_rules(_by_key(invoices).agg(entry.alias("invoice"))), True)
     by_transaction, by_lot, by_number = map(F.col, _CANDIDATES)
     best = F.coalesce(by_transaction, by_lot, F.when(F.col("num") != "", by_number))
     options = [
@@ -156,9 +161,12 @@ def _with_matches(transactions: DataFrame, splits: DataFrame, invoices: DataFram
         "*", best["found"]["invoice_guid"].alias("best_guid"), F.inline_outer(F.array_compact(F.array(*options)))
     ).drop(*_CANDIDATES)
 
-    keys, is_shared = ["match_key", "book_id", "match_rule"], F.expr("coalesce(sharing, 0) > 1")
+    keys, is_shared = ["match_key", "book_id", "match_rule", *shelf_key(hits)], F.expr("coalesce(sharing, 0) > 1")
     sharers = _per_rule(invoices, _INVOICE_KEYS).select(*keys, invoice.alias("found"))
-    pairs = hits.where(~is_shared).unionByName(hits.where(is_shared).drop("found").join(sharers, keys))
+    if is_shelved(hits):
+        pairs = hits.drop("found").join(for_look_up(sharers), keys, "left")
+    else:
+        pairs = hits.where(~is_shared).unionByName(hits.where(is_shared).drop("found").join(sharers, keys))
     # A pair that meets under several rules can see that from its own columns, so no shuffle is needed.
     lowest_rule = F.coalesce(
         *(F.when(F.col(key) == F.col("found")[_INVOICE_KEYS[rule]], rule) for rule, key in _SPLIT_KEYS.items())

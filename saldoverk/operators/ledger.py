@@ -1,10 +1,12 @@
 """The ledger: every posting up to the year end with its account, invoice, customer and vendor."""
 
+from collections.abc import Collection
 from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from saldoverk.frames import union_all
 from saldoverk.functions.guids import unpack_guids
 from saldoverk.operators.invoices import owned_invoices, with_all_invoices, with_best_invoice
 from saldoverk.operators.periods import current_years
@@ -12,11 +14,14 @@ from saldoverk.operators.postings import (
     Denominator,
     empty_transactions,
     is_posting,
+    join_accounts,
     rejection_reason,
-    splits_to_join,
+    typed_splits,
     typed_transactions,
     valid_rows,
 )
+from saldoverk.operators.shelves import SHELF, placements
+from saldoverk.scratch import stored
 from saldoverk.sources.books import Books
 
 Match = Literal["best", "all"]
@@ -58,14 +63,33 @@ def match_invoices(transactions: DataFrame, splits: DataFrame, invoices: DataFra
     return _MATCHERS[match](transactions, splits, invoices)
 
 
+def _matched_rows(
+    books: Books, transactions: DataFrame, details: Collection[str], match: Match, denominator: Denominator
+) -> DataFrame:
+    """`match_invoices` for typed transactions with their copies. A book that fits a shelf is shuffled only once."""
+    splits = typed_splits(books.splits, details, denominator, copies=True)
+    invoices = stored(owned_invoices(books))
+    places = placements(
+        books.transactions.select("book_id", "description"),
+        books.splits.select("book_id", "memo"),
+        books.accounts.select("book_id", "name"),
+        invoices,
+    )
+    return union_all(
+        match_invoices(
+            place(transactions).distinct(), join_accounts(place(splits), place(books.accounts)), place(invoices), match
+        ).drop(SHELF)
+        for place in places
+    )
+
+
 def matched_postings(
     books: Books, *details: str, match: Match = "best", denominator: Denominator = "quantity_denom"
 ) -> DataFrame:
     """`postings.reported_postings` with `invoice_guid` and the `INVOICE_COLUMNS`: a ledger of chosen details."""
     books, details = books.packed(), (*details, "num", "lot_guid")
-    transactions = typed_transactions(books.transactions, details, books.periods)
-    splits = splits_to_join(books, details, denominator)
-    return unpack_guids(valid_rows(match_invoices(transactions, splits, owned_invoices(books), match)))
+    transactions = typed_transactions(books.transactions, details, books.periods, copies=True)
+    return unpack_guids(valid_rows(_matched_rows(books, transactions, details, match, denominator)))
 
 
 def build_ledger(books: Books, match: Match = "best", denominator: Denominator = "quantity_denom") -> DataFrame:
@@ -80,13 +104,12 @@ def ledger_and_rejects(books: Books, match: Match = "best", denominator: Denomin
     Under 'all', a rejected split too comes once per invoice that it matches.
     """
     books = books.packed()
-    transactions = typed_transactions(books.transactions, LEDGER_DETAILS)
-    splits = splits_to_join(books, LEDGER_DETAILS, denominator)
+    transactions = typed_transactions(books.transactions, LEDGER_DETAILS, copies=True)
     dated = transactions.join(current_years(books.periods), "book_id", "left")
     return unpack_guids(
-        match_invoices(dated, splits, owned_invoices(books), match)
+        _matched_rows(books, dated, LEDGER_DETAILS, match, denominator)
         .where("split_guid IS NOT NULL")
-        .unionByName(empty_transactions(transactions, books.splits), allowMissingColumns=True)
+        .unionByName(empty_transactions(transactions.distinct(), books.splits), allowMissingColumns=True)
         .withColumns({"reason": rejection_reason(), "current_year": F.expr("post_date >= year_start")})
         .where(~is_posting() | F.expr("post_date <= year_end"))
         .select(*LEDGER_COLUMNS, "year_start", "year_end", "reason", "raw_code")

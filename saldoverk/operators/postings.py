@@ -19,6 +19,7 @@ from saldoverk.functions.guids import unpack_guids
 from saldoverk.functions.money import amount
 from saldoverk.functions.text import one_line, strip_newlines
 from saldoverk.operators.periods import through_year_end
+from saldoverk.operators.shelves import for_look_up, shelf_key
 from saldoverk.sources.books import Books
 
 Denominator = Literal["quantity_denom", "value_denom"]
@@ -52,11 +53,12 @@ def _once(rows: DataFrame, guid: str) -> DataFrame:
 
 
 def typed_transactions(
-    transactions: DataFrame, details: Collection[str] = (), periods: DataFrame | None = None
+    transactions: DataFrame, details: Collection[str] = (), periods: DataFrame | None = None, copies: bool = False
 ) -> DataFrame:
     """Each transaction once, with `post_date` as a date (null if invalid).
 
     With `periods` they are cut by `through_year_end`, so that no later step handles those beyond it.
+    `copies` leaves repeats for the caller to drop.
     """
     rows = transactions.select(
         F.col("guid").alias("tx_guid"),
@@ -64,7 +66,9 @@ def typed_transactions(
         posting_date("post_date").alias("post_date"),
         *(_TRANSACTION_DETAILS[name]().alias(name) for name in _chosen(details, _TRANSACTION_DETAILS)),
     )
-    return _once(rows if periods is None else through_year_end(rows, periods), "tx_guid")
+    if periods is not None:
+        rows = through_year_end(rows, periods)
+    return rows if copies else _once(rows, "tx_guid")
 
 
 def typed_splits(
@@ -95,13 +99,14 @@ def typed_accounts(accounts: DataFrame) -> DataFrame:
         strip_newlines("account_type").alias("account_type"),
         F.col("code").alias("raw_code"),
         account_code("code").alias("code"),
+        *shelf_key(accounts),
     )
 
 
 def join_accounts(splits: DataFrame, accounts: DataFrame) -> DataFrame:
     """Typed splits with their typed account. `has_account` is null where the book has no such account."""
     known = typed_accounts(accounts).drop("parent_guid").withColumn("has_account", F.lit(True))
-    return splits.join(known, ACCOUNT_KEY, "left")
+    return splits.join(for_look_up(known), [*ACCOUNT_KEY, *shelf_key(known)], "left")
 
 
 def splits_to_join(
@@ -118,7 +123,8 @@ def on_accounts(books: Books, wanted: Column) -> Books:
 
 
 def empty_transactions(transactions: DataFrame, splits: DataFrame) -> DataFrame:
-    return transactions.join(splits.select(TRANSACTION_KEY).distinct(), TRANSACTION_KEY, "left_anti")
+    key = [*TRANSACTION_KEY, *shelf_key(splits)]
+    return transactions.join(splits.select(key).distinct(), key, "left_anti")
 
 
 def join_splits(transactions: DataFrame, splits: DataFrame, copies: bool = False) -> DataFrame:
@@ -132,7 +138,7 @@ def join_splits(transactions: DataFrame, splits: DataFrame, copies: bool = False
     has_key = F.expr("tx_guid IS NOT NULL AND book_id IS NOT NULL")
     keyed = transactions.where(has_key)
     empty = empty_transactions(keyed, splits).unionByName(transactions.where(~has_key))
-    joined = keyed.join(splits, TRANSACTION_KEY)
+    joined = for_look_up(keyed).join(splits, [*TRANSACTION_KEY, *shelf_key(splits)])
     return (joined.distinct() if copies else joined).unionByName(empty, allowMissingColumns=True)
 
 

@@ -1,5 +1,6 @@
 """Spark settings that the jobs are tuned for, and a way to run independent actions side by side."""
 
+import re
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -108,6 +109,13 @@ def task_count(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get(SHUFFLE_PARTITIONS)))
 
 
+def partition_bytes(spark: SparkSession) -> int:
+    """The size that the session wants a shuffle partition to have."""
+    size = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes", None) or "64m"
+    number, unit = re.match(r"(\d+)([kmgtp]?)", size.strip().lower()).groups()
+    return max(1, int(number) * 1024 ** "bkmgtp".index(unit or "b"))
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions at once, so that the tail of one does not leave the cluster idle.
 
