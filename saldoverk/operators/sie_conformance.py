@@ -53,7 +53,7 @@ def check_documents(lines: DataFrame) -> DataFrame:
     What a document lacks altogether is reported at line 0.
     """
     # Slicing first gives the costly parsing evenly sized tasks, however the files were cut.
-    records = stored(_parse(in_slices(lines, ["book_id", "line_no"])))
+    records = stored(_parse(in_slices(lines, ["book_id", "line_no"])), compact=True)
     in_context = accumulate(
         records.where("place IS NOT NULL"),
         ["book_id"],

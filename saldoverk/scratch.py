@@ -56,19 +56,20 @@ def compact_writer(rows: DataFrame) -> DataFrameWriter:
     return rows.write.option("compression", "zstd")
 
 
-def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = (), compact: bool = False) -> DataFrame:
     """Write a new Parquet table and return it as read from there."""
-    rows.write.partitionBy(*partition_by).parquet(path)
+    (compact_writer(rows) if compact else rows.write).partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def stored(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+def stored(rows: DataFrame, partition_by: Sequence[str] = (), compact: bool = False) -> DataFrame:
     """Compute rows once as a table: its readers prune columns, and the planner knows its true size.
 
     Also worth doing for totals that are joined back on their own grouping keys. Spark splits the hot
     key of a join between two tables, but not of a join that reads straight from an aggregate.
+    `compact` is for tables with a row per posting; see `compact_writer`.
     """
-    return write_table(rows, f"{new_folder(rows.sparkSession, 'table')}/rows", partition_by)
+    return write_table(rows, f"{new_folder(rows.sparkSession, 'table')}/rows", partition_by, compact)
 
 
 class Passes:
