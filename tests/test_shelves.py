@@ -71,3 +71,7 @@ def test_the_conformance_check_stores_its_records_compactly(spark, landed):
     files = all_queries()["sie_conformance_check"](spark, landed(example_book())).inputFiles()
     records = [file for file in files if "well_formed" in spark.read.parquet(file).columns]
     assert records and all(file.endswith(".zstd.parquet") for file in records)
+
+
+def test_the_ledger_file_shuffles_the_splits_once_to_join_and_once_to_sort(shuffles_of):
+    assert len(shuffles_of("ledger_csv", carrying="split_guid")) == 2
