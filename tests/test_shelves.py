@@ -75,3 +75,9 @@ def test_the_conformance_check_stores_its_records_compactly(spark, landed):
 
 def test_the_ledger_file_shuffles_the_splits_once_to_join_and_once_to_sort(shuffles_of):
     assert len(shuffles_of("ledger_csv", carrying="split_guid")) == 2
+
+
+def test_the_stored_ledger_shuffles_the_transactions_once(shuffles_of):
+    # Without broadcasts, they are also shuffled to meet their fiscal years.
+    shuffles = shuffles_of("clean_ledger", carrying="description")
+    assert ["year_end" in columns for columns in shuffles] == [False, True]
