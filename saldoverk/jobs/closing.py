@@ -51,7 +51,8 @@ class Closing:
         headers = books.only(current_years(books.periods)).headers
         periods = stored(books.only(headers).periods)
         build = ledger_and_rejects if whole_ledger else document_ledger
-        ledger, rejected = stored(build(books.replace(periods=periods), options.match, options.denominator)), None
+        ledger = stored(build(books.replace(periods=periods), options.match, options.denominator), compact=True)
+        rejected = None
         if whole_ledger:
             rejected = ledger.where("reason IS NOT NULL").select(*REJECTED_COLUMNS).distinct()
             ledger = ledger.where("reason IS NULL").drop("reason", "raw_code")

@@ -6,6 +6,7 @@ import pytest
 
 from saldoverk import read_books, scratch
 from saldoverk.frames import union_all
+from saldoverk.jobs.closing import Closing
 from saldoverk.operators.shelves import SHELF, placements
 from saldoverk.plans.catalog import all_queries
 from saldoverk.sinks import csv_reports, versions
@@ -81,3 +82,8 @@ def test_the_stored_ledger_shuffles_the_transactions_once(shuffles_of):
     # Without broadcasts, they are also shuffled to meet their fiscal years.
     shuffles = shuffles_of("clean_ledger", carrying="description")
     assert ["year_end" in columns for columns in shuffles] == [False, True]
+
+
+def test_the_ledger_of_documents_is_stored_compactly(books_of):
+    files = Closing.of(books_of(example_book())).ledger.inputFiles()
+    assert files and all(file.endswith(".zstd.parquet") for file in files)
