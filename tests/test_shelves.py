@@ -87,3 +87,7 @@ def test_the_stored_ledger_shuffles_the_transactions_once(shuffles_of):
 def test_the_ledger_of_documents_is_stored_compactly(books_of):
     files = Closing.of(books_of(example_book())).ledger.inputFiles()
     assert files and all(file.endswith(".zstd.parquet") for file in files)
+
+
+def test_encoded_documents_shuffle_the_splits_once_to_join_and_once_to_sort(shuffles_of):
+    assert len(shuffles_of("sie_document_cp437", carrying="split_guid")) == 2
