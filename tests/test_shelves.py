@@ -91,3 +91,7 @@ def test_the_ledger_of_documents_is_stored_compactly(books_of):
 
 def test_encoded_documents_shuffle_the_splits_once_to_join_and_once_to_sort(shuffles_of):
     assert len(shuffles_of("sie_document_cp437", carrying="split_guid")) == 2
+
+
+def test_the_encoding_audit_shuffles_the_lines_once(shuffles_of):
+    assert len(shuffles_of("cp437_audit", carrying="section")) == 1
