@@ -95,3 +95,7 @@ def test_encoded_documents_shuffle_the_splits_once_to_join_and_once_to_sort(shuf
 
 def test_the_encoding_audit_shuffles_the_lines_once(shuffles_of):
     assert len(shuffles_of("cp437_audit", carrying="section")) == 1
+
+
+def test_documents_that_are_read_back_join_their_splits_in_one_shuffle(shuffles_of):
+    assert len(shuffles_of("sie_read_back", carrying="lot_guid")) == 1
