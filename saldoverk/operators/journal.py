@@ -59,7 +59,8 @@ def voucher_lines(ledger: DataFrame) -> DataFrame:
         line_count=group_sum(F.lit(1)),
     )
     first_lines = running_sum(F.expr("if(line_no = 1, 1, 0)"))
-    return accumulate(lines, ["book_id"], order, journal_no=row_number(), voucher_no=first_lines).drop(SLICE)
+    numbered = accumulate(lines, ["book_id"], order, in_place=True, journal_no=row_number(), voucher_no=first_lines)
+    return numbered.drop(SLICE)
 
 
 def general_ledger(postings: DataFrame) -> DataFrame:

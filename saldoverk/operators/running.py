@@ -81,9 +81,12 @@ def in_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
 
 
 def accumulate(
-    sliced: DataFrame, group: Sequence[str], order: Sequence[str], **measures: Measure
+    sliced: DataFrame, group: Sequence[str], order: Sequence[str], in_place: bool = False, **measures: Measure
 ) -> DataFrame:
-    """`running` for rows that `in_slices` has cut along `group` followed by `order`."""
+    """`running` for rows that `in_slices` has cut along `group` followed by `order`.
+
+    Rows straight from another `accumulate` are `in_place`: their slices are together and need no further shuffle.
+    """
     slices = Window.partitionBy(*group).orderBy(SLICE)
     carried = (
         sliced.groupBy(*group, SLICE)
@@ -99,10 +102,10 @@ def accumulate(
     )
     rows = Window.partitionBy(SLICE, *group).orderBy(*order)
     merged = {name: measure.merge(measure.within_slice(rows), f"_{name}") for name, measure in measures.items()}
+    together = sliced if in_place else sliced.repartitionById(task_count(sliced.sparkSession), SLICE)
     # Only a slice's first and last group can reach beyond it: the broadcast has at most two rows per slice.
     return (
-        sliced.repartitionById(task_count(sliced.sparkSession), SLICE)
-        .join(F.broadcast(carried), [*group, SLICE], "left")
+        together.join(F.broadcast(carried), [*group, SLICE], "left")
         .withColumns(merged)
         .drop(*(f"_{name}" for name in measures))
     )

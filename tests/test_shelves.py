@@ -99,3 +99,7 @@ def test_the_encoding_audit_shuffles_the_lines_once(shuffles_of):
 
 def test_documents_that_are_read_back_join_their_splits_in_one_shuffle(shuffles_of):
     assert len(shuffles_of("sie_read_back", carrying="lot_guid")) == 1
+
+
+def test_voucher_records_shuffle_their_text_once_each_to_join_slice_and_number(shuffles_of):
+    assert len(shuffles_of("sie_voucher_records", carrying="memo")) == 3
