@@ -16,6 +16,7 @@ from tests.support.example_book import example_book
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
 PARTITION_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+BROADCAST_SIZE = "spark.sql.autoBroadcastJoinThreshold"
 
 
 @pytest.fixture
@@ -103,3 +104,13 @@ def test_documents_that_are_read_back_join_their_splits_in_one_shuffle(shuffles_
 
 def test_voucher_records_shuffle_their_text_once_each_to_join_slice_and_number(shuffles_of):
     assert len(shuffles_of("sie_voucher_records", carrying="memo")) == 3
+
+
+def test_the_ledger_file_is_sorted_as_finished_lines(shuffles_of):
+    [columns] = shuffles_of("ledger_csv", carrying="posting_time")
+    assert "line#" in columns and not re.search("description|memo|name|value", columns)
+
+
+def test_the_ledger_file_is_read_back_without_shuffling_its_rows(shuffles_of, configure):
+    configure({BROADCAST_SIZE: "1"})
+    assert not any("memo" in columns for columns in shuffles_of("ledger_csv", carrying="_block"))

@@ -4,8 +4,8 @@ import re
 
 import pytest
 
-from saldoverk import read_books
-from saldoverk.functions.guids import pack_guids, unpack_guids
+from saldoverk import broadcasts, read_books
+from saldoverk.functions.guids import guid_sort_key, pack_guids, unpack_guids
 from saldoverk.jobs.posting_archive import PostingArchive
 from saldoverk.operators import ledger, postings, sie_records
 from saldoverk.plans.catalog import all_queries
@@ -95,3 +95,23 @@ def test_rejected_rows_are_never_shuffled_by_split(books, shuffle_keys):
 
 def test_the_ledger_of_vouchers_is_never_shuffled_by_split(books, shuffle_keys):
     assert "split_guid" not in shuffle_keys(current_ledger(books, "description", "memo"))
+
+
+def test_a_sort_key_shortens_a_guid_and_keeps_the_order_of_any_text(spark):
+    # Made up for the test: whole and broken guids, with the characters on either side of each range of hex digits.
+    ends = ["", *"\0\n/019:A`aefgå😀"]
+    starts = {digit * count for digit in "09af" for count in (0, 1, 30, 31, 32)}
+    guids = [None, *sorted({start + middle + end for start in starts for middle in ends for end in ends})]
+    rows = spark.createDataFrame(list(enumerate(guids)), "id int, guid string").withColumn("key", guid_sort_key("guid"))
+    ordered = rows.orderBy("key", rows.id.desc()).collect()
+    assert [row.guid for row in ordered] == guids
+    assert len(ordered[guids.index("9" * 32)].key) == 17
+
+
+def test_only_few_rows_are_broadcast(spark, configure, shuffle_keys, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1"})
+    monkeypatch.setattr(broadcasts, "_MOST_ROWS", 3)
+    rows = spark.range(9).selectExpr("id % 5 AS book", "id % 2 AS side")
+    few, many = (broadcasts.broadcast_if_few(spark.range(count).toDF("book")) for count in (3, 4))
+    assert "book" not in shuffle_keys(rows.join(few, "book").groupBy("side").count())
+    assert "book" in shuffle_keys(rows.join(many, "book").groupBy("side").count())
