@@ -6,8 +6,10 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from saldoverk.broadcasts import broadcast_if_few
 from saldoverk.frames import union_all
 from saldoverk.functions.guids import unpack_guids
+from saldoverk.functions.money import amount
 from saldoverk.operators.invoices import owned_invoices, with_all_invoices, with_best_invoice
 from saldoverk.operators.periods import current_years
 from saldoverk.operators.postings import (
@@ -67,8 +69,9 @@ def _matched_rows(
     books: Books, transactions: DataFrame, details: Collection[str], match: Match, denominator: Denominator
 ) -> DataFrame:
     """`match_invoices` for typed transactions with their copies. A book that fits a shelf is shuffled only once."""
-    splits = typed_splits(books.splits, details, denominator, copies=True)
-    invoices = stored(owned_invoices(books))
+    # Values are worked out last. Until then two integers stand for each, at less than a decimal takes in a shuffle.
+    splits = typed_splits(books.splits, details, denominator, copies=True).drop("value")
+    invoices = stored(owned_invoices(books), compact=True)
     places = placements(
         books.transactions.select("book_id", "description"),
         books.splits.select("book_id", "memo"),
@@ -80,7 +83,7 @@ def _matched_rows(
             place(transactions).distinct(), join_accounts(place(splits), place(books.accounts)), place(invoices), match
         ).drop(SHELF)
         for place in places
-    )
+    ).withColumn("value", amount("value_num", denominator))
 
 
 def matched_postings(
@@ -88,7 +91,7 @@ def matched_postings(
 ) -> DataFrame:
     """`postings.reported_postings` with `invoice_guid` and the `INVOICE_COLUMNS`: a ledger of chosen details."""
     books, details = books.packed(), (*details, "num", "lot_guid")
-    transactions = typed_transactions(books.transactions, details, books.periods, copies=True)
+    transactions = typed_transactions(books.transactions, details, broadcast_if_few(books.periods), copies=True)
     return unpack_guids(valid_rows(_matched_rows(books, transactions, details, match, denominator)))
 
 
@@ -105,7 +108,7 @@ def ledger_and_rejects(books: Books, match: Match = "best", denominator: Denomin
     """
     books = books.packed()
     transactions = typed_transactions(books.transactions, LEDGER_DETAILS, copies=True)
-    dated = transactions.join(current_years(books.periods), "book_id", "left")
+    dated = transactions.join(current_years(broadcast_if_few(books.periods)), "book_id", "left")
     return unpack_guids(
         _matched_rows(books, dated, LEDGER_DETAILS, match, denominator)
         .where("split_guid IS NOT NULL")

@@ -114,3 +114,13 @@ def test_the_ledger_file_is_sorted_as_finished_lines(shuffles_of):
 def test_the_ledger_file_is_read_back_without_shuffling_its_rows(shuffles_of, configure):
     configure({BROADCAST_SIZE: "1"})
     assert not any("memo" in columns for columns in shuffles_of("ledger_csv", carrying="_block"))
+
+
+def test_the_stored_ledger_shuffles_each_amount_in_one_form(shuffles_of):
+    [columns] = shuffles_of("clean_ledger", carrying="split_guid")
+    assert "value_num#" in columns and "value#" not in columns
+
+
+def test_transactions_are_not_shuffled_to_meet_few_fiscal_years(shuffles_of, configure):
+    configure({BROADCAST_SIZE: "1"})
+    assert len(shuffles_of("clean_ledger", carrying="description")) == 1
