@@ -124,3 +124,14 @@ def test_the_stored_ledger_shuffles_each_amount_in_one_form(shuffles_of):
 def test_transactions_are_not_shuffled_to_meet_few_fiscal_years(shuffles_of, configure):
     configure({BROADCAST_SIZE: "1"})
     assert len(shuffles_of("clean_ledger", carrying="description")) == 1
+
+
+def test_the_figures_of_encoded_documents_are_not_shuffled_by_day(shuffles_of, configure):
+    configure({BROADCAST_SIZE: "1"})
+    of_accounts = [columns for columns in shuffles_of("sie_document_cp437", carrying="sum") if " code#" in columns]
+    assert len(of_accounts) == 1 and "post_date" not in of_accounts[0]
+
+
+def test_encoded_documents_shuffle_their_lines_only_to_sort_them(shuffles_of, configure):
+    configure({BROADCAST_SIZE: "1"})
+    assert len(shuffles_of("sie_document_cp437", carrying="line")) == 1
