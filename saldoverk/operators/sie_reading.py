@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from saldoverk.broadcasts import broadcast_if_few
 from saldoverk.functions.money import MONEY_SUM, cents, sum_if
 from saldoverk.functions.sie import text_lines
 
@@ -15,7 +16,7 @@ _POSTING_AMOUNT = rf'(?s)^.*\}} {_AMOUNT} [0-9]{{8}} ".*"\z'
 def after_header(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """The generated lines of numbered documents. A hand-edited header may say anything, even #KONTO."""
     lengths = headers.select("book_id", F.size(text_lines("content")).alias("header_length"))
-    return lines.join(lengths, "book_id").where("line_no > header_length").drop("header_length")
+    return lines.join(broadcast_if_few(lengths), "book_id").where("line_no > header_length").drop("header_length")
 
 
 def parse_account_records(lines: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from saldoverk.frames import union_all
 from saldoverk.functions.accounts import is_balance_code
 from saldoverk.functions.cp437 import fits_cp437, outside_cp437
 from saldoverk.functions.dates import compact_date
+from saldoverk.functions.guids import guid_sort_key
 from saldoverk.functions.money import format_amount
 from saldoverk.functions.sie import DIMENSION_COLUMNS, DIMENSION_NAMES, object_list, quoted, record
 from saldoverk.operators.headers import header_lines
@@ -44,6 +45,7 @@ _HEADING, _OPEN, _POSTING, _CLOSE = 1, 2, 3, 4
 _LAST_PART = 2**63 - 1
 
 DOCUMENT_ORDER = ["section", *OBJECT_ORDER, *VOUCHER_ORDER, "step", *LINE_ORDER]
+_ORDERING_GUIDS = ("tx_guid", "split_guid", "invoice_guid")
 
 # What `posting_records` needs of a ledger row.
 POSTING_COLUMNS = ["book_id", *VOUCHER_ORDER, *LINE_ORDER, *DIMENSION_COLUMNS.values(), "value", "memo"]
@@ -138,7 +140,10 @@ def document_lines(
     register: DataFrame,
     current_ledger: DataFrame,
 ) -> DataFrame:
-    """All eight sections, with an empty line after each but the last. All inputs cover the same books."""
+    """All eight sections, with an empty line after each but the last. All inputs cover the same books.
+
+    A document shows no guid, so the lines have only each one's `guid_sort_key`.
+    """
     sections = [
         header_section(headers),
         chart_records(chart),
@@ -149,7 +154,7 @@ def document_lines(
         posting_records(current_ledger),
         _section_ends(headers),
     ]
-    return union_all(sections)
+    return union_all(sections).withColumns({name: guid_sort_key(name) for name in _ORDERING_GUIDS})
 
 
 def number_lines(lines: DataFrame) -> DataFrame:

@@ -135,3 +135,13 @@ def test_the_figures_of_encoded_documents_are_not_shuffled_by_day(shuffles_of, c
 def test_encoded_documents_shuffle_their_lines_only_to_sort_them(shuffles_of, configure):
     configure({BROADCAST_SIZE: "1"})
     assert len(shuffles_of("sie_document_cp437", carrying="line")) == 1
+
+
+def test_documents_are_sorted_by_short_keys_in_place_of_guids(books_of):
+    lines = Closing.of(books_of(example_book())).document_lines()
+    assert [data_type for name, data_type in lines.dtypes if name.endswith("guid")] == ["binary"] * 3
+
+
+def test_lines_that_are_read_back_are_not_shuffled_to_meet_their_headers(shuffles_of, configure):
+    configure({BROADCAST_SIZE: "1"})
+    assert shuffles_of("sie_read_back", carrying="line") == []
